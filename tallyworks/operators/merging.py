@@ -1,0 +1,31 @@
+"""Inserting and replacing rows of a stored table by key."""
+
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame
+
+from tallyworks.sources.partitioned import Partition, PartitionedTable
+
+
+def partitions_of(rows: DataFrame, table: PartitionedTable) -> set[Partition]:
+    """The partitions of the table into which the rows fall."""
+    return {row[0] for row in rows.select(table.partition_column).distinct().collect()}
+
+
+def replace_by_key(stored: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The newer rows, and the stored rows whose key they lack. Null keys are equal."""
+    same_key = reduce(and_, (stored[key].eqNullSafe(newer[key]) for key in keys))
+    return stored.join(newer, same_key, "left_anti").unionByName(newer)
+
+
+def upsert(table: PartitionedTable, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Insert or replace rows, one per key, rewriting only the partitions they fall into.
+
+    The key must determine the partition. Repeating an upsert changes nothing.
+    """
+    table.recover()
+    rows = table.receive(rows)
+    if touched := partitions_of(rows, table):
+        table.replace(touched, replace_by_key(table.read(touched), rows, keys))
