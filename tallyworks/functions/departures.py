@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyworks.functions.parsing import DAY, MONTH, matches_whole
+from tallyworks.functions.parsing import matches_whole
 
 ON_TIME_MINUTES = 10
 
@@ -29,7 +29,8 @@ GAPLESS_BANDS = (
 
 def is_valid_flight_date(flight_date: Column) -> Column:
     """Whether the text is eight digits giving a month, a day, an hour and a minute."""
-    return matches_whole(flight_date, f"{MONTH}{DAY}(?:[01][0-9]|2[0-3])[0-5][0-9]")
+    month, day, hour = "0[1-9]|1[0-2]", "0[1-9]|[12][0-9]|3[01]", "[01][0-9]|2[0-3]"
+    return matches_whole(flight_date, f"(?:{month})(?:{day})(?:{hour})[0-5][0-9]")
 
 
 def flight_month(flight_date: Column) -> Column:

@@ -19,10 +19,8 @@ _SPELLINGS = {
     "boolean": r"(?i:true|false)",
 }
 
-MONTH = r"(?:0[1-9]|1[0-2])"
-DAY = r"(?:0[1-9]|[12][0-9]|3[01])"
-_US_DATE = rf"{MONTH}/{DAY}/(?!0000)[0-9]{{4}}"
-_CLOCK_12H = r"(?:0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] [AaPp][Mm]"
+_US_DATE = r"\d\d/\d\d/(?!0000)\d\d\d\d"
+_CLOCK_12H = r"(?:0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AaPp][Mm]"
 
 
 def matches_whole(text: Column, pattern: str) -> Column:

@@ -1,11 +1,10 @@
 """Inserting and replacing rows of a stored table by key."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 
+from tallyworks.operators.joins import join_null_safe
 from tallyworks.sources.partitioned import Partition, PartitionedTable
 
 
@@ -16,8 +15,7 @@ def partitions_of(rows: DataFrame, table: PartitionedTable) -> set[Partition]:
 
 def replace_by_key(stored: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The newer rows, and the stored rows whose key they lack. Null keys are equal."""
-    same_key = reduce(and_, (stored[key].eqNullSafe(newer[key]) for key in keys))
-    return stored.join(newer, same_key, "left_anti").unionByName(newer)
+    return join_null_safe(stored, newer.select(*keys), keys, "left_anti").unionByName(newer)
 
 
 def upsert(table: PartitionedTable, rows: DataFrame, keys: Sequence[str]) -> None:

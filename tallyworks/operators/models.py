@@ -1,103 +1,80 @@
-"""Additive models over categorical features, and weighted k-means, fitted with MLlib.
+"""Additive models over categorical features: each value of a feature adds its own effect.
 
-Training rows are first folded into one weighted row per combination of feature values. That gives
-the same fit, but the optimizer's passes run over the combinations instead of the full table.
-Features are hashed, so null and unseen values need no vocabulary and simply have no effect.
+Training rows are first folded into one weighted row per combination of values. That gives the same
+fit, but MLlib's passes run over the combinations instead of the full table. The result is a small
+table of effects, so scoring is an ordinary column expression and stays in generated code.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Transformer
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.sources.scratch import materialize
 
-_HASHED_FEATURES = 2**15
-# Each effect is pulled toward 0 as strongly as by this many rows without one.
+# The size of a model. Values rarer than the most frequent this many get no effect of their own.
+_EFFECTS = 2000
+# Each effect is pulled toward 0 about as strongly as by this many rows without one.
 _PRIOR_ROWS = 4.0
 
 
-@dataclass(frozen=True)
-class Model:
-    """A fitted model. With no training rows there is no ``fitted`` and the estimate is constant."""
-
-    features: Sequence[str]
-    fitted: Transformer | None
-    estimate: Column
+def _level(feature: str) -> Column:
+    """``feature=value``; null is a value too, written without the sign."""
+    return F.concat_ws("=", F.lit(feature), F.col(feature).cast("string"))
 
-    def score(self, rows: DataFrame, name: str) -> DataFrame:
-        """The rows with the model's estimate in a new column."""
-        scored = self.fitted.transform(_hash(rows, self.features)) if self.fitted else rows
-        return scored.select(*rows.columns, self.estimate.alias(name))
 
-
-def _hash(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    hasher = FeatureHasher(
-        numFeatures=_HASHED_FEATURES,
-        inputCols=list(features),
-        categoricalCols=list(features),
-        outputCol="features",
+@dataclass(frozen=True)
+class AdditiveModel:
+    """An intercept, and for each feature the effects of its levels."""
+
+    intercept: float
+    effects: Mapping[str, Mapping[str, float]]
+
+    def total(self) -> Column:
+        """The intercept plus the effects of a row's values; an unseen value adds nothing."""
+        total = F.lit(self.intercept)
+        for feature, effects in self.effects.items():
+            lookup = F.from_json(F.lit(json.dumps(effects)), "map<string,double>")
+            total += F.coalesce(F.try_element_at(lookup, _level(feature)), F.lit(0.0))
+        return total
+
+
+def _fit(rows: DataFrame, features: Sequence[str], target: Column, family: str) -> AdditiveModel:
+    cells = rows.groupBy(*features).agg(F.avg(target).alias("label"), F.count("*").alias("weight"))
+    levels = F.array(*map(_level, features)).alias("levels")
+    cells = materialize(cells.select(levels, "label", "weight"), "training")
+    row_count = cells.agg(F.sum("weight")).first()[0]
+    if not row_count:
+        return AdditiveModel(0.0, {})
+
+    encoder = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=_EFFECTS).fit(cells)
+    learner = GeneralizedLinearRegression(
+        family=family, weightCol="weight", regParam=_PRIOR_ROWS / row_count, tol=1e-3
     )
-    return hasher.transform(rows)
+    fitted = learner.fit(encoder.transform(cells))
+    effects = {feature: {} for feature in features}
+    for level, effect in zip(encoder.vocabulary, fitted.coefficients.toArray().tolist()):
+        effects[level.partition("=")[0]][level] = effect
+    return AdditiveModel(fitted.intercept, effects)
 
 
-def _fit(
-    learner: LogisticRegression | LinearRegression, cells: DataFrame, features: Sequence[str]
-) -> Transformer | None:
-    cells = materialize(cells, "training")
-    rows = cells.agg(F.sum("weight")).first()[0]
-    if not rows:
-        return None
-    learner.setParams(weightCol="weight", standardization=False, regParam=_PRIOR_ROWS / rows)
-    return learner.fit(_hash(cells, features))
+def learn_chance(rows: DataFrame, features: Sequence[str], outcome: str) -> Column:
+    """Fit a logistic regression, and return its chance that the boolean ``outcome`` is true.
 
-
-def fit_chance(rows: DataFrame, features: Sequence[str], outcome: str) -> Model:
-    """Logistic regression: the chance that the boolean ``outcome`` is true."""
-    label = F.col(outcome).cast("double").alias("label")
-    cells = rows.groupBy(*features, label).agg(F.count("*").alias("weight"))
-    learner = LogisticRegression(family="binomial", probabilityCol="chances", tol=1e-5)
-    fitted = _fit(learner, cells, features)
-    return Model(features, fitted, vector_to_array("chances")[1] if fitted else F.lit(0.5))
+    With no rows to learn from the chance is one half.
+    """
+    model = _fit(rows, features, F.col(outcome).cast("double"), "binomial")
+    return 1 / (1 + F.exp(-model.total()))
 
 
-def fit_typical_size(rows: DataFrame, features: Sequence[str], size: str) -> Model:
-    """Regression on the logarithm of a positive ``size``, so that each feature acts as a factor.
+def learn_typical_size(rows: DataFrame, features: Sequence[str], size: str) -> Column:
+    """Fit the logarithm of a positive ``size``, and return the size expected for a row.
 
-    For sizes with a long tail this estimates the median, which minimises the absolute error.
+    Each feature so acts as a factor. For sizes with a long tail this estimates the median, which
+    keeps the absolute error small. With no rows to learn from the size is 1.
     """
-    cells = rows.groupBy(*features).agg(
-        F.avg(F.log(size)).alias("label"), F.count("*").alias("weight")
-    )
-    fitted = _fit(LinearRegression(solver="l-bfgs", tol=1e-5), cells, features)
-    return Model(features, fitted, F.exp("prediction") if fitted else F.lit(1.0))
-
-
-def cluster_centres(
-    points: DataFrame, coordinates: Sequence[str], weight: str, clusters: int, seed: int = 1
-) -> list[list[float]]:
-    """The centres that weighted k-means settles on; fewer if there are fewer distinct points."""
-    if points.isEmpty():
-        return []
-    vectors = points.select(array_to_vector(F.array(*coordinates)).alias("features"), weight)
-    learner = KMeans(k=clusters, weightCol=weight, seed=seed, tol=1e-6, maxIter=300)
-    return sorted(centre.tolist() for centre in learner.fit(vectors).clusterCenters())
-
-
-def nearest_centre(coordinates: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
-    """A struct of the ``number`` and the ``centre`` that lies nearest to a row's point."""
-    candidates = []
-    for number, centre in enumerate(centres):
-        offsets = [F.col(name) - place for name, place in zip(coordinates, centre, strict=True)]
-        distance = sum(offset * offset for offset in offsets)
-        candidates.append(
-            F.struct(distance, F.lit(number).alias("number"), F.lit(list(centre)).alias("centre"))
-        )
-    return F.array_min(F.array(*candidates))
+    return F.exp(_fit(rows, features, F.log(size), "gaussian").total())

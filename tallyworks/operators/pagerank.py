@@ -6,7 +6,7 @@ step needs a global total. The solver keeps an estimate ``y`` and its residual `
 
 Plain iteration adds the residual to the estimate and applies M to it, and needs some 130 shuffles
 for nine digits as soon as the graph has an island. Here each sweep applies M several times, keeps
-the intermediate residuals as columns, and adds the mix of them that leaves the least behind
+the intermediate residuals, and adds the mix of them that leaves the least behind
 (restarted GMRES). That takes about a third of the shuffles.
 """
 
@@ -45,29 +45,31 @@ def _transitions(links: DataFrame, damping: float) -> DataFrame:
 
 
 def _sweep(estimate: DataFrame, transitions: DataFrame) -> DataFrame:
-    """Add columns ``r0``, ``r1``, ...: the residual with M applied that many times."""
-    rows = estimate.selectExpr("node", "value", "residual AS r0")
-    carried = ["value", "r0"]
-    for step in range(1, _STEPS_PER_SWEEP + 1):
-        rows = (
-            transitions.join(rows, F.col("source") == F.col("node"))
-            .groupBy(F.col("target").alias("node"))
-            .agg(
-                *(F.expr(f"max(CASE WHEN own THEN {name} END) AS {name}") for name in carried),
-                F.expr(f"sum(share * r{step - 1}) AS r{step}"),
-            )
-        )
-        carried.append(f"r{step}")
+    """Give each node its ``terms``: its value, its residual, and M applied to that repeatedly."""
+    along_link = F.col("source") == F.col("node")
+    node = F.col("target").alias("node")
+    terms = F.expr(
+        "array_append(max(CASE WHEN own THEN terms END), sum(share * element_at(terms, -1))) terms"
+    )
+    rows = estimate.selectExpr("node", "array(value, residual) AS terms")
+    for _ in range(_STEPS_PER_SWEEP):
+        rows = transitions.join(rows, along_link).groupBy(node).agg(terms)
     return materialize(rows, "sweep")
 
 
 def _best_corrections(swept: DataFrame) -> np.ndarray:
     """By how much each step's weight should differ from 1 to leave the least squared residual."""
     size = _STEPS_PER_SWEEP
-    vectors = [f"(r{step} - r{step + 1})" for step in range(size)] + [f"r{size}"]
-    terms = ", ".join(f"{left} * {right}" for left in vectors[:size] for right in vectors)
-    sums = swept.selectExpr(f"posexplode(array({terms}))").groupBy("pos").sum("col").collect()
-    products = np.array([total for _, total in sorted(sums)]).reshape(size, size + 1)
+    # What each step takes off the residual, followed by what the last one leaves.
+    drops = swept.selectExpr(
+        f"zip_with(slice(terms, 2, {size + 1}), slice(terms, 3, {size}), "
+        "(before, after) -> before - coalesce(after, 0)) AS drops"
+    )
+    pairs = drops.selectExpr(
+        "posexplode(flatten(transform(drops, a -> transform(drops, b -> a * b))))"
+    )
+    sums = sorted(pairs.groupBy("pos").sum("col").collect())
+    products = np.array([total for _, total in sums]).reshape(size + 1, size + 1)[:size]
     scale = np.sqrt(np.diag(products))
     scale[scale == 0] = 1
     normal = products[:, :size] / np.outer(scale, scale)
@@ -76,10 +78,10 @@ def _best_corrections(swept: DataFrame) -> np.ndarray:
 
 def _advance(swept: DataFrame, corrections: np.ndarray) -> _Estimate:
     """The estimate after a sweep. With no corrections this is plain iteration."""
-    value, residual = "value", f"r{_STEPS_PER_SWEEP}"
-    for step, correction in enumerate(corrections.tolist()):
-        value += f" + {1 + correction!r}D * r{step}"
-        residual += f" - {correction!r}D * (r{step} - r{step + 1})"
+    value, residual = "terms[0]", f"terms[{_STEPS_PER_SWEEP + 1}]"
+    for step, correction in enumerate(corrections.tolist(), 1):
+        value += f" + {1 + correction!r}D * terms[{step}]"
+        residual += f" - {correction!r}D * (terms[{step}] - terms[{step + 1}])"
     rows = swept.selectExpr("node", f"{value} AS value", f"{residual} AS residual")
     return _Estimate(rows, *rows.selectExpr("sum(abs(residual))", "max(abs(residual))").first())
 

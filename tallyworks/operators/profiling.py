@@ -19,17 +19,24 @@ def profile_cells(cells: DataFrame) -> DataFrame:
     """
     positions = F.posexplode(F.array(*map(quote_name, cells.columns))).alias("position", "cell")
     cell = F.col("cell")
+    # Signs, the point and the digits sort below the colon, and letters above it. That cheap test
+    # spares each cell the patterns it cannot match.
+    may_be_number = cell < ":"
     typed = cells.select(positions).select(
-        (F.col("position") + 1).alias("field_no"), cell, strict_cast(cell, "bigint").alias("whole")
+        (F.col("position") + 1).alias("field_no"),
+        cell,
+        F.when(may_be_number, strict_cast(cell, "bigint")).alias("whole"),
     )
+    whole = F.col("whole")
+    is_number = whole.isNotNull() | (may_be_number & is_spelled_as(cell, "double"))
     figures = typed.groupBy("field_no").agg(
         F.count("*").alias("lines"),
         F.count(cell).alias("filled"),
         F.max(F.length(cell)).alias("longest"),
-        F.count_if(F.col("whole").between(-(2**31), 2**31 - 1)).alias("fit_int"),
-        F.count("whole").alias("fit_bigint"),
-        F.count_if(is_spelled_as(cell, "double")).alias("fit_double"),
-        F.count_if(is_spelled_as(cell, "boolean")).alias("fit_boolean"),
+        F.count_if(whole.between(-(2**31), 2**31 - 1)).alias("fit_int"),
+        F.count(whole).alias("fit_bigint"),
+        F.count_if(is_number).alias("fit_double"),
+        F.count_if(~may_be_number & is_spelled_as(cell, "boolean")).alias("fit_boolean"),
     )
     names = literal_table(
         cells.sparkSession, enumerate(cells.columns, 1), {"field_no": "int", "column_name": "string"}

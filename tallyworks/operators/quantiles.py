@@ -2,11 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import divide_whole
+from tallyworks.operators.joins import join_null_safe
 
 _BINS_PER_DOUBLING = 64
 
@@ -29,32 +32,27 @@ def exact_quantiles(
     read twice. Running totals over coarse bins tell which bin holds each position; only the values
     of those bins are then put in order. The result has a column for each name in ``quantiles``.
     """
-    binned = histogram.select(
-        F.struct(*group).alias("group"),
-        _bin(F.col(value)).alias("bin"),
-        F.col(value).alias("value"),
-        "count",
-    )
-
-    whole_group = Window.partitionBy("group")
-    bins = binned.groupBy("group", "bin").agg(F.sum("count").alias("count")).withColumns({
-        "size": F.sum("count").over(whole_group),
-        "before": F.sum("count").over(whole_group.orderBy("bin")) - F.col("count"),
-    })
+    count = F.col("count")
+    binned = histogram.withColumn("_bin", _bin(F.col(value)))
+    bin_key = [*group, "_bin"]
+
+    whole_group = Window.partitionBy(*group)
+    size = F.sum(count).over(whole_group)
+    before = F.sum(count).over(whole_group.orderBy("_bin")) - count
+    # Each quantile's position, counted from the start of the bin.
     positions = {
-        f"_{name}": divide_whole(F.col("size") * q.numerator - 1, F.lit(q.denominator))
-        + 1
-        - F.col("before")
+        f"_{name}": divide_whole(size * q.numerator - 1, F.lit(q.denominator)) + 1 - before
         for name, q in quantiles.items()
     }
-    holds_one = F.greatest(F.lit(False), *(F.col(p).between(1, F.col("count")) for p in positions))
-    wanted = bins.withColumns(positions).where(holds_one).select("group", "bin", *positions)
+    bins = binned.groupBy(*bin_key).agg(F.sum(count).alias("count")).withColumns(positions)
+    holds_one = reduce(or_, (F.col(position).between(1, count) for position in positions))
+    wanted = bins.where(holds_one).drop("count")
 
-    last = F.sum("count").over(Window.partitionBy("group", "bin").orderBy("value"))
-    ordered = binned.join(wanted, ["group", "bin"]).withColumn("last", last)
-    first = F.col("last") - F.col("count") + 1
+    running = F.sum(count).over(Window.partitionBy(*bin_key).orderBy(value))
+    ordered = join_null_safe(binned, wanted, bin_key).withColumn("_last", running)
+    first, last = F.col("_last") - count + 1, F.col("_last")
     picks = [
-        F.max(F.when(F.col(f"_{name}").between(first, F.col("last")), F.col("value"))).alias(name)
+        F.max(F.when(F.col(f"_{name}").between(first, last), F.col(value))).alias(name)
         for name in quantiles
     ]
-    return ordered.groupBy("group").agg(*picks).select("group.*", *quantiles)
+    return ordered.groupBy(*group).agg(*picks)

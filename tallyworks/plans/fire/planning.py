@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.parsing import PLAIN_DECIMAL, matches_whole
 from tallyworks.operators.aggregates import count_by
-from tallyworks.operators.models import cluster_centres, fit_typical_size, nearest_centre
+from tallyworks.operators.clustering import cluster_centres, nearest_centre
+from tallyworks.operators.models import learn_typical_size
 from tallyworks.plans.fire.calls import DISPATCH_KEY, RESPONSE, incident_year, once_per_dispatch
 from tallyworks.sources.scratch import materialize
 
@@ -29,17 +30,20 @@ def predict_responses(calls: DataFrame, year: int) -> DataFrame:
     def dispatches(when: Column) -> DataFrame:
         return once_per_dispatch(usable.where(when), response.alias("delay"), *_FEATURES)
 
-    model = fit_typical_size(dispatches(incident_year() < year), _FEATURES, "delay")
-    predicted = model.score(dispatches(incident_year() == year), "predicted_delay")
-    return predicted.select(*DISPATCH_KEY, "delay", "predicted_delay")
+    expected = learn_typical_size(dispatches(incident_year() < year), _FEATURES, "delay")
+    held_out = dispatches(incident_year() == year)
+    return held_out.select(*DISPATCH_KEY, "delay", expected.alias("predicted_delay"))
 
 
 def _locations(raw: DataFrame) -> DataFrame:
-    """The distinct usable ``(latitude, longitude)`` texts, parsed, with their numbers of rows."""
+    """The distinct usable ``(latitude, longitude)`` texts, parsed, with their numbers of rows.
+
+    The counts are written out first. Spark would otherwise push the parsing down to every row.
+    """
+    counts = materialize(count_by(raw, "dispatches", "geo_location"), "locations")
     text = F.col("geo_location")
     pattern = rf"\(({PLAIN_DECIMAL}), ({PLAIN_DECIMAL})\)"
-    parsed = count_by(raw, "dispatches", "geo_location").where(matches_whole(text, pattern))
-    parsed = parsed.withColumns({
+    parsed = counts.where(matches_whole(text, pattern)).withColumns({
         "lat": F.regexp_extract(text, pattern, 1).try_cast("double"),
         "lon": F.regexp_extract(text, pattern, 2).try_cast("double"),
     })
@@ -49,7 +53,7 @@ def _locations(raw: DataFrame) -> DataFrame:
 
 def demand_zones(raw: DataFrame, zones: int = 10) -> DataFrame:
     """Divide the call locations into compact zones, weighting each by its dispatches."""
-    locations = materialize(_locations(raw), "locations")
+    locations = _locations(raw)
     centres = cluster_centres(locations, ["lat", "lon"], "dispatches", zones)
     # Without locations there are no rows either, and any centre gives the columns their types.
     zone = nearest_centre(["lat", "lon"], centres or [[0.0, 0.0]])

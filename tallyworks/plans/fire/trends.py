@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.numbers import is_finite
 from tallyworks.operators.aggregates import count_by, overall, share_within
 from tallyworks.operators.grids import daily_with_trailing_mean
+from tallyworks.operators.joins import join_null_safe
 from tallyworks.operators.quantiles import exact_quantiles
 from tallyworks.operators.ranking import top_ranks
 from tallyworks.plans.fire.calls import RESPONSE, SLOW_MINUTES, incident_year, once_per_dispatch
@@ -48,10 +49,8 @@ def neighborhood_scorecard(calls: DataFrame) -> DataFrame:
     centiles = exact_quantiles(
         histogram, group, RESPONSE, {"median_delay": Fraction(1, 2), "p90_delay": Fraction(9, 10)}
     )
-    keyed_means = means.withColumn("group", F.struct(*group)).drop(*group)
-    scores = centiles.withColumn("group", F.struct(*group)).join(keyed_means, "group")
     rank = F.dense_rank().over(Window.partitionBy("incident_year").orderBy(F.desc("p90_delay")))
-    return scores.select(
+    return join_null_safe(centiles, means, group).select(
         *group,
         "dispatches",
         "avg_delay",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions import departures
-from tallyworks.operators.models import fit_chance
+from tallyworks.operators.models import learn_chance
 
 # Delays build up over the day, follow the seasons and differ by airport. On held-out flights the
 # destination and the distance add nothing to these three.
@@ -23,7 +23,7 @@ def predict_delays(flights: DataFrame, last_training_day: int = 24) -> DataFrame
         "is_delayed": ~departures.is_on_time(delay),
     })
     training = departures.flight_day(date) <= last_training_day
-    model = fit_chance(usable.where(training), _FEATURES, "is_delayed")
-    return model.score(usable.where(~training), "probability").select(
-        "flight_date", "origin", "destination", "distance", "is_delayed", "probability"
+    chance = learn_chance(usable.where(training), _FEATURES, "is_delayed")
+    return usable.where(~training).select(
+        "flight_date", "origin", "destination", "distance", "is_delayed", chance.alias("probability")
     )

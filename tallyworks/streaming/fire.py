@@ -13,6 +13,7 @@ from tallyworks.plans.fire.calls import DISPATCH_KEY, RESPONSE, SLOW_MINUTES, ty
 from tallyworks.sources.partitioned import PartitionedTable
 from tallyworks.streaming.runner import Pace, append_to_table, first_seen, run_stream
 
+VERSION_VALUES = ("call_type", "call_final_disposition", "neighborhood", "delay")
 SPELL_GAP = timedelta(minutes=60)
 _SPELL_COLUMNS = {
     "address": "string",
@@ -69,14 +70,13 @@ def track_battalion_load(raw: DataFrame, folder: str, pace: Pace = Pace()) -> Da
 
 def track_latest_versions(updates: DataFrame, folder: str, pace: Pace = Pace()) -> DataFrame:
     """Keep the newest version of each corrected dispatch, and how many versions it has had."""
-    values = ["call_type", "call_final_disposition", "neighborhood", "delay"]
-    version = F.struct("changed_at", "update_id", *values).alias("version")
+    version = F.struct("changed_at", "update_id", *VERSION_VALUES).alias("version")
     latest = (
         first_seen(updates.select(*DISPATCH_KEY, "update_id", version), ["update_id"])
         .groupBy(*DISPATCH_KEY)
         .agg(F.max("version").alias("version"), F.count("*").alias("versions"))
         .select(*DISPATCH_KEY, "version.*", "versions")
-        .select(*DISPATCH_KEY, "update_id", "changed_at", *values, "versions")
+        .select(*DISPATCH_KEY, "update_id", "changed_at", *VERSION_VALUES, "versions")
     )
     block = divide_whole(F.col("call_number"), F.lit(_CALLS_PER_BLOCK))
     partition = F.pmod(block, F.lit(_VERSION_PARTITIONS))
