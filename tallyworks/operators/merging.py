@@ -5,17 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallyworks.operators.joins import join_null_safe
-from tallyworks.sources.partitioned import Partition, PartitionedTable
+from tallyworks.sources.partitioned import PartitionedTable
+from tallyworks.sources.scratch import cached
 
 
-def partitions_of(rows: DataFrame, table: PartitionedTable) -> set[Partition]:
-    """The partitions of the table into which the rows fall."""
-    return {row[0] for row in rows.select(table.partition_column).distinct().collect()}
-
-
-def replace_by_key(stored: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The newer rows, and the stored rows whose key they lack. Null keys are equal."""
-    return join_null_safe(stored, newer.select(*keys), keys, "left_anti").unionByName(newer)
+def without_keys_of(stored: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that no newer row replaces. Null keys are equal."""
+    return join_null_safe(stored, newer.select(*keys), keys, "left_anti")
 
 
 def upsert(table: PartitionedTable, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -23,7 +19,8 @@ def upsert(table: PartitionedTable, rows: DataFrame, keys: Sequence[str]) -> Non
 
     The key must determine the partition. Repeating an upsert changes nothing.
     """
-    table.recover()
-    rows = table.receive(rows)
-    if touched := partitions_of(rows, table):
-        table.replace(touched, replace_by_key(table.read(touched), rows, keys))
+    # The union drops the sort order of a streaming batch, with which Spark 4.1 cannot cache it.
+    with cached(table.read(()).unionByName(rows)) as rows:
+        if touched := table.partitions_of(rows):
+            kept = without_keys_of(table.read(touched), rows, keys)
+            table.replace(touched, table.gathered(kept.unionByName(rows)))

@@ -1,13 +1,11 @@
 """The stored fire calls, kept by year and corrected by later versions of single dispatches."""
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.parsing import us_date
 from tallyworks.operators.aggregates import count_by
-from tallyworks.operators.merging import partitions_of, replace_by_key
+from tallyworks.operators.merging import without_keys_of
 from tallyworks.operators.ranking import first_rows
 from tallyworks.plans.fire.calls import DISPATCH_KEY
 from tallyworks.sources import schemas
@@ -27,6 +25,11 @@ def _version() -> Column:
     return F.struct("changed_at", "update_id")
 
 
+def newest_versions(updates: DataFrame) -> DataFrame:
+    """Of each dispatch, the version changed last; of those, the one delivered last."""
+    return first_rows(updates, DISPATCH_KEY, 1, F.desc("changed_at"), F.desc("update_id"))
+
+
 class CallStore:
     """One row per dispatch, with one folder per year of the call date and one for undated rows.
 
@@ -43,45 +46,42 @@ class CallStore:
             name: F.lit(None).cast(schemas.FIRE_CALL_UPDATE[name])
             for name in ("update_id", "changed_at")
         }
-        self.table.load(_with_year(raw.distinct()).withColumns(uncorrected))
+        self.table.replace_all(_with_year(raw.distinct()).withColumns(uncorrected))
 
     def rows(self) -> DataFrame:
         """The raw columns, and the ``update_id`` of the version if the row was corrected."""
         return self.table.read().select(*schemas.FIRE_CALL, "update_id")
 
     def rows_per_year(self) -> dict[Partition, int]:
-        """How many rows each year holds. Parquet's footers answer this without a scan."""
+        """How many rows each year holds. No column is read for this."""
         return dict(count_by(self.table.read(), "rows", _YEAR).collect())
 
     def merge(self, updates: DataFrame) -> set[Partition]:
-        """Let the newest version of each dispatch replace or add its row; return the years rewritten.
+        """Let the newest version of each dispatch replace or add its row; return the years touched.
 
         A narrow scan finds where the old rows lie, as a correction can move a row to another year.
-        Only the years that lose or gain a row are then read in full.
+        Only the years that lose or gain a row are then read in full. As long as Spark finds the
+        corrected keys small enough to broadcast, those years are rewritten without a shuffle.
         """
-        self.table.recover()
-        newest = first_rows(updates, DISPATCH_KEY, 1, _version().desc())
-        stored = self.table.read().select(
-            *DISPATCH_KEY, _version().alias("old_version"), F.col(_YEAR).alias("old_year")
-        )
-        offered = self.table.receive(_with_year(newest))
-        # An inner join, unlike an outer one, lets Spark broadcast a small batch to the large table.
-        found = materialize(stored.join(offered.select(*DISPATCH_KEY), list(DISPATCH_KEY)), "found")
-        winners = offered.join(found, list(DISPATCH_KEY), "left").where(
-            F.col("old_version").isNull() | (_version() >= F.col("old_version"))
+        key = list(DISPATCH_KEY)
+        offered = materialize(_with_year(newest_versions(updates)), "corrections")
+        old = F.struct(_version().alias("version"), _YEAR).alias("old")
+        found = self.table.read().select(*key, old).join(offered, key, "left_semi")
+        is_new = F.col("old").isNull()
+        winners = offered.join(materialize(found, "corrected"), key, "left").where(
+            is_new | (_version() >= F.col("old.version"))
         )
-        old_years = winners.where(F.col("old_version").isNotNull()).selectExpr(f"old_year {_YEAR}")
-        years = partitions_of(winners.select(_YEAR).union(old_years), self.table)
-        if years:
-            new_rows = winners.drop("old_version", "old_year")
-            self.table.replace(years, replace_by_key(self.table.read(years), new_rows, DISPATCH_KEY))
+        vacated = winners.where(~is_new).select(f"old.{_YEAR}")
+        if years := self.table.partitions_of(winners.select(_YEAR).union(vacated)):
+            kept = without_keys_of(self.table.read(years), winners, key)
+            self.table.replace(years, kept.unionByName(self.table.gathered(winners.drop("old"))))
         return years
 
 
 def refresh_years(store: CallStore, updates: DataFrame) -> DataFrame:
-    """Merge the updates, and give each year's rows before and after and whether it was rewritten."""
+    """Merge the updates; give each year's rows before and after, and whether it was rewritten."""
     before = store.rows_per_year()
-    rewritten: Collection[Partition] = store.merge(updates)
+    rewritten = store.merge(updates)
     after = store.rows_per_year()
     return literal_table(
         store.table.spark,

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from tallyworks.functions.parsing import strict_cast, us_date, us_timestamp
 from tallyworks.operators.profiling import narrowest_type, profile_cells
 from tallyworks.plans.fire.calls import DISPATCH_KEY, LAYOUT
-from tallyworks.sources import files
 from tallyworks.sources.delimited import read_cells, read_records, split_lines
+from tallyworks.sources.files import Folder
 from tallyworks.sources.scratch import materialize
-from tallyworks.sources.text import read_text
+from tallyworks.sources.text import read_placed_text, read_text
 from tallyworks.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -58,7 +58,7 @@ def sampled_schema(
     A type is chosen when ``min_fit`` of the filled cells fit it, so that the guess does not turn on
     whether a stray cell was drawn. For small files the fraction is raised to a useful sample.
     """
-    enough = _SMALLEST_SAMPLE_BYTES / max(files.total_bytes(spark, input_folder), 1)
+    enough = _SMALLEST_SAMPLE_BYTES / max(Folder(spark, input_folder).total_bytes(), 1)
     sample = read_text(spark, input_folder).sample(min(max(fraction, enough), 1.0), seed=1)
     return profile_cells(split_lines(sample, LAYOUT)).select(
         "field_no",
@@ -119,3 +119,8 @@ def screen(lines: DataFrame, warehouse: Warehouse) -> Screened:
         raise RuntimeError(f"{total} lines were read, but they are accounted for as {counts}")
     log.info("screened %d fire-call lines: %s", total, counts)
     return Screened(accepted, rejected, counts)
+
+
+def screen_files(input_folder: str, warehouse: Warehouse) -> Screened:
+    """Screen the lines of CSV files. A quarantined line names the file it came from."""
+    return screen(read_placed_text(warehouse.spark, input_folder).drop("position"), warehouse)

@@ -5,7 +5,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.sources import files, formats, schemas
+from tallyworks.sources import formats, schemas
+from tallyworks.sources.files import Folder
 from tallyworks.sources.tables import literal_table
 from tallyworks.sources.views import Scope, drop_view, read_view, register_view
 from tallyworks.sources.warehouse import Warehouse
@@ -51,7 +52,8 @@ def check_table_life_cycle(flights: DataFrame, warehouse: Warehouse) -> DataFram
             log.info("%s table %s: %s", facts.table_type, name, schemas.ddl(facts.columns))
             rows, delays = warehouse.table(name).agg(F.count("*"), F.sum("delay")).first()
             warehouse.drop_table(name)
-            report.append((name, facts.table_type, rows, delays, files.exists(spark, facts.location)))
+            survived = Folder(spark, facts.location).exists()
+            report.append((name, facts.table_type, rows, delays, survived))
     return literal_table(spark, report, _REPORT_COLUMNS)
 
 

@@ -1,61 +1,66 @@
-"""Bookkeeping on whichever file system a path names: local, HDFS or an object store."""
+"""Bookkeeping on whichever file system a path names: local, HDFS or a cloud store."""
 
 import json
-from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
-
-
-def absolute(spark: SparkSession, path: str) -> str:
-    """The path with its scheme and from the root."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toString()
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at the path."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
-
-
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside the folder; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
-
-
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
-def write_note(spark: SparkSession, path: str, note: dict) -> None:
-    """Store a small JSON document."""
-    file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
-    try:
-        stream.write(json.dumps(note).encode())
-    finally:
-        stream.close()
-
-
-def read_note(spark: SparkSession, path: str) -> dict | None:
-    """A document stored by ``write_note``; None if there is none or its writer was cut off."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location) or file_system.getFileStatus(location).getLen() == 0:
-        return None
-    stream = file_system.open(location)
-    try:
-        return json.loads(stream.readAllBytes())
-    except json.JSONDecodeError:
-        return None
-    finally:
-        stream.close()
+class Folder:
+    """A folder that need not exist yet. Names are relative to it; no name means the folder."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._hadoop_path(path)
+        self._store = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.path = self._store.makeQualified(given).toString()
+
+    def _at(self, name: str) -> JavaObject:
+        return self._hadoop_path(f"{self.path}/{name}")
+
+    def exists(self, name: str = "") -> bool:
+        """Whether there is such a file or folder."""
+        return self._store.exists(self._at(name))
+
+    def names(self, name: str = "") -> list[str]:
+        """What lies directly inside a folder; nothing if it does not exist."""
+        if not self.exists(name):
+            return []
+        return [status.getPath().getName() for status in self._store.listStatus(self._at(name))]
+
+    def total_bytes(self) -> int:
+        """The size of all files below the folder."""
+        return self._store.getContentSummary(self._at("")).getLength()
+
+    def make(self, name: str) -> None:
+        """Create a folder if it is absent."""
+        self._store.mkdirs(self._at(name))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder. The folder that is to hold it must exist."""
+        if not self._store.rename(self._at(source), self._at(target)):
+            raise OSError(f"could not move {source} to {target} in {self.path}")
+
+    def remove(self, name: str) -> None:
+        """Remove a folder that the caller has made and filled itself."""
+        self._store.delete(self._at(name), True)
+
+    def write_note(self, name: str, note: dict) -> None:
+        """Store a small JSON document."""
+        stream = self._store.create(self._at(name), True)
+        try:
+            stream.write(json.dumps(note).encode())
+        finally:
+            stream.close()
+
+    def read_note(self, name: str) -> dict | None:
+        """A document stored by ``write_note``; None if there is none or its writer was cut off."""
+        if not self.exists(name) or self._store.getFileStatus(self._at(name)).getLen() == 0:
+            return None
+        stream = self._store.open(self._at(name))
+        try:
+            return json.loads(stream.readAllBytes())
+        except json.JSONDecodeError:
+            return None
+        finally:
+            stream.close()

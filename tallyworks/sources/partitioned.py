@@ -1,23 +1,26 @@
 """A plain partitioned Parquet table whose partitions can be replaced without risk to its rows.
 
 Spark's dynamic partition overwrite deletes a partition before it moves the new files in, so a stop
-at that moment loses rows that exist nowhere else. Here the new content is first written in full to
-``pending`` and announced in ``staged.json``. Only then is it copied into ``data`` and confirmed in
-``published.json``. When the two notes differ, a writer was stopped, and the next one copies again.
-One writer at a time is assumed.
+at that moment loses rows that exist nowhere else. Here the new partitions are written in full
+beside the table, announced in ``last_change.json``, and only then swapped in by renaming folders.
+Whoever uses the table after a stop finishes the swap.
+
+One job at a time may hold a table, and the file system must rename folders atomically. Other
+programs read ``<folder>/data`` like any Parquet folder.
 """
 
 import uuid
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.sources import files, schemas
+from tallyworks.sources import schemas
+from tallyworks.sources.files import Folder
 from tallyworks.sources.tables import literal_table
 
 Partition = int | None
 
+_LAST_CHANGE = "last_change.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -31,46 +34,39 @@ class PartitionedTable:
         self.spark = spark
         self.partition_column = partition_column
         self.columns = {**columns, partition_column: "int"}
-        self.data = f"{folder}/data"
-        self._incoming = f"{folder}/incoming"
-        self._pending = f"{folder}/pending"
-        self._staged = f"{folder}/staged.json"
-        self._published = f"{folder}/published.json"
-
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The rows, or those of some partitions. A half-copied change is seen as complete."""
-        rows = self._scan(self.data)
-        if change := self._unfinished_change():
-            untouched = rows.where(~F.coalesce(self._within(change["partitions"]), F.lit(False)))
-            rows = untouched.unionByName(self._scan(self._pending))
-        return rows if partitions is None else rows.where(self._within(partitions))
+        self._folder = Folder(spark, folder)
+        self._own_partitions: set[Partition] = set()
+        self._swap_may_be_open = True
 
     def partitions(self) -> set[Partition]:
-        """The partitions that have a folder."""
-        return self._partitions_in(self.data)
+        """The partitions that hold rows."""
+        self._finish_swap()
+        return self._partitions_in("data")
 
-    def last_batch(self) -> int | None:
-        """The ``batch_id`` of the latest published change."""
-        return (files.read_note(self.spark, self._published) or {}).get("batch_id")
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions into which the rows fall."""
+        return {row[0] for row in rows.select(self.partition_column).distinct().collect()}
 
-    def recover(self) -> None:
-        """Finish the change of a stopped writer. Call this before reading in order to write."""
-        if change := self._unfinished_change():
-            self._publish(change)
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The rows, or those of some partitions. The files of the others are not even listed."""
+        wanted = [each for each in self.partitions() if partitions is None or each in partitions]
+        if not wanted:
+            return literal_table(self.spark, [], self.columns)
+        data = f"{self._folder.path}/data"
+        reader = self.spark.read.schema(schemas.ddl(self.columns)).option("basePath", data)
+        return reader.parquet(*(f"{data}/{self._name(partition)}" for partition in wanted))
 
-    def receive(self, rows: DataFrame) -> DataFrame:
-        """Hold a batch beside the table until the next one arrives, and return a scan of it.
+    def last_batch(self) -> int | None:
+        """The ``batch_id`` of the latest change, by which a stream knows a repeated batch."""
+        return (self._folder.read_note(_LAST_CHANGE) or {}).get("batch_id")
 
-        The batch is then computed once however often it is read, and the planner knows its size.
-        """
-        rows.write.parquet(self._incoming, mode="overwrite")
-        return self.spark.read.schema(rows.schema).parquet(self._incoming)
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows shuffled for writing: one task for a small partition, many for a large one."""
+        return rows.hint("rebalance", self.partition_column)
 
-    def load(self, rows: DataFrame) -> None:
-        """Start the table afresh from rows that are kept elsewhere."""
-        for note in (self._staged, self._published):
-            files.write_note(self.spark, note, {})
-        self._write(self._balanced(rows), self.data, "static")
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make the rows the whole content of the table."""
+        self.replace(self.partitions(), self.gathered(rows))
 
     def replace(
         self, partitions: Collection[Partition], rows: DataFrame, batch_id: int | None = None
@@ -78,52 +74,45 @@ class PartitionedTable:
         """Make ``rows`` the whole content of ``partitions`` and of any other partition they fill.
 
         The rows may be computed from this table. The files of all other partitions stay as they
-        are.
+        are. Superseded files are removed only if this object wrote them, which keeps a stream from
+        filling the disk. Those of earlier runs are kept under ``changes``.
         """
-        if self._unfinished_change():
-            raise RuntimeError(f"{self.data} has an unfinished change; call recover() first")
-        self._write(self._balanced(rows), self._pending, "static")
-        replaced = list({*partitions, *self._partitions_in(self._pending)})
-        change = {"id": uuid.uuid4().hex, "partitions": replaced, "batch_id": batch_id}
-        files.write_note(self.spark, self._staged, change)
-        self._publish(change)
-
-    def _unfinished_change(self) -> dict | None:
-        staged = files.read_note(self.spark, self._staged)
-        return staged if staged and staged != files.read_note(self.spark, self._published) else None
-
-    def _publish(self, change: dict) -> None:
-        self._write(self._scan(self._pending), self.data, "dynamic")
-        emptied = set(change["partitions"]) - self._partitions_in(self._pending)
-        for partition in emptied & self.partitions():
-            value = _NULL_PARTITION if partition is None else partition
-            no_rows = self._no_rows().drop(self.partition_column)
-            no_rows.write.parquet(f"{self.data}/{self.partition_column}={value}", mode="overwrite")
-        files.write_note(self.spark, self._published, change)
-
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Gather small partitions into one task each, and spread a large one over many."""
-        return rows.select(*self.columns).hint("rebalance", self.partition_column)
-
-    def _write(self, rows: DataFrame, folder: str, overwrite_mode: str) -> None:
-        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(folder, mode="overwrite", partitionBy=self.partition_column)
-
-    def _no_rows(self) -> DataFrame:
-        return literal_table(self.spark, [], self.columns)
-
-    def _scan(self, folder: str) -> DataFrame:
-        if not files.exists(self.spark, folder):
-            return self._no_rows()
-        return self.spark.read.schema(schemas.ddl(self.columns)).parquet(folder)
+        existing = self.partitions()
+        change = f"changes/{uuid.uuid4().hex}"
+        writer = rows.select(*self.columns).write.partitionBy(self.partition_column)
+        writer.parquet(f"{self._folder.path}/{change}/new")
+        filled = self._partitions_in(f"{change}/new")
+        emptied = set(partitions) - filled
+
+        self._swap_may_be_open = True
+        note = {"change": change, "emptied": list(emptied), "batch_id": batch_id}
+        self._folder.write_note(_LAST_CHANGE, note)
+        self._finish_swap()
+
+        if existing & (filled | emptied) <= self._own_partitions:
+            self._folder.remove(change)
+        self._own_partitions |= filled
+
+    def _finish_swap(self) -> None:
+        """Move in what the last change still holds. This may be stopped and repeated anywhere."""
+        if self._swap_may_be_open and (note := self._folder.read_note(_LAST_CHANGE)):
+            new, old = f"{note['change']}/new", f"{note['change']}/old"
+            waiting, existing = self._partitions_in(new), self._partitions_in("data")
+            self._folder.make("data")
+            for partition in waiting | set(note["emptied"]):
+                name = self._name(partition)
+                if partition in existing:
+                    self._folder.make(old)
+                    self._folder.move(f"data/{name}", f"{old}/{name}")
+                if partition in waiting:
+                    self._folder.move(f"{new}/{name}", f"data/{name}")
+        self._swap_may_be_open = False
+
+    def _name(self, partition: Partition) -> str:
+        return f"{self.partition_column}={_NULL_PARTITION if partition is None else partition}"
 
     def _partitions_in(self, folder: str) -> set[Partition]:
         prefix = f"{self.partition_column}="
-        names = files.child_names(self.spark, folder)
-        values = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
+        names = [name for name in self._folder.names(folder) if name.startswith(prefix)]
+        values = (name.removeprefix(prefix) for name in names)
         return {None if value == _NULL_PARTITION else int(value) for value in values}
-
-    def _within(self, partitions: Collection[Partition]) -> Column:
-        column = F.col(self.partition_column)
-        listed = column.isin([value for value in partitions if value is not None])
-        return listed | column.isNull() if None in partitions else listed

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.sources import files, formats, schemas
+from tallyworks.sources import formats, schemas
+from tallyworks.sources.files import Folder
 
 
 @dataclass(frozen=True)
@@ -35,8 +36,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str, database: str | None = None):
         """Create the database if it is absent. By default it is named after the folder."""
         self.spark = spark
-        self.folder = files.absolute(spark, folder)
-        digest = hashlib.sha256(self.folder.encode()).hexdigest()
+        self.folder = Folder(spark, folder)
+        digest = hashlib.sha256(self.folder.path.encode()).hexdigest()
         self.database = database or f"tallyworks_{digest[:12]}"
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {schemas.quote_name(self.database)} "
@@ -45,19 +46,16 @@ class Warehouse:
 
     def path(self, name: str) -> str:
         """The place of a folder of files."""
-        return f"{self.folder}/{name}"
+        return f"{self.folder.path}/{name}"
 
     def full_name(self, name: str) -> str:
         """A table's name for use in SQL."""
         return f"{schemas.quote_name(self.database)}.{schemas.quote_name(name)}"
 
-    def _table_path(self, name: str) -> str:
-        return self.path(f"tables/{name}")
-
     def has_table(self, name: str) -> bool:
         """Whether the catalog lists the table, or an earlier application left its files."""
         listed = self.spark.catalog.tableExists(self.full_name(name))
-        return listed or bool(files.child_names(self.spark, self._table_path(name)))
+        return listed or bool(self.folder.names(f"tables/{name}"))
 
     def table(self, name: str) -> DataFrame:
         """Scan a table by name."""
@@ -71,9 +69,9 @@ class Warehouse:
 
     def create_table(self, name: str, columns: schemas.Columns) -> None:
         """Declare a managed Parquet table if it is absent."""
-        table = self.full_name(name)
+        table, location = self.full_name(name), self.path(f"tables/{name}")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schemas.ddl(columns)}) USING parquet")
-        self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_sql_text(self._table_path(name))}")
+        self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_sql_text(location)}")
 
     def save_table(self, name: str, rows: DataFrame, overwrite: bool = False) -> DataFrame:
         """Store the rows as a managed table and return a scan of it."""
@@ -94,8 +92,8 @@ class Warehouse:
         The table is filled from the folder, so the rows are computed once and both agree.
         """
         folder = self.path(name)
-        if not overwrite and (files.exists(self.spark, folder) or self.has_table(name)):
-            raise FileExistsError(f"{name} already exists in {self.folder}")
+        if not overwrite and (self.folder.exists(name) or self.has_table(name)):
+            raise FileExistsError(f"{name} already exists in {self.folder.path}")
         formats.write_files(rows, folder, "parquet", overwrite)
         stored = formats.read_files(self.spark, folder, "parquet", rows.schema)
         return self.save_table(name, stored, overwrite)
@@ -109,7 +107,7 @@ class Warehouse:
         options: Mapping[str, object],
     ) -> None:
         """Declare, if it is absent, an external table over files that the catalog does not own."""
-        settings = {"path": files.absolute(self.spark, location), **options}
+        settings = {"path": Folder(self.spark, location).path, **options}
         pairs = ", ".join(f"{key} {_sql_text(str(value))}" for key, value in settings.items())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.full_name(name)} ({schemas.ddl(columns)}) "

@@ -10,7 +10,8 @@ from tallyworks.functions.numbers import divide_whole, is_finite
 from tallyworks.operators.merging import upsert
 from tallyworks.operators.spells import join_spells, short_spells
 from tallyworks.plans.fire.calls import DISPATCH_KEY, RESPONSE, SLOW_MINUTES, typed
-from tallyworks.sources.partitioned import PartitionedTable
+from tallyworks.sources.partitioned import Partition, PartitionedTable
+from tallyworks.sources.scratch import cached
 from tallyworks.streaming.runner import Pace, append_to_table, first_seen, run_stream
 
 VERSION_VALUES = ("call_type", "call_final_disposition", "neighborhood", "delay")
@@ -65,7 +66,8 @@ def track_battalion_load(raw: DataFrame, folder: str, pace: Pace = Pace()) -> Da
         )
         .select(F.col("window.start").alias("window_start"), "battalion", "dispatches", "slow")
     )
-    return _keep_current(totals, ["window_start", "battalion"], F.year("window_start"), folder, pace)
+    keys = ["window_start", "battalion"]
+    return _keep_current(totals, keys, F.year("window_start"), folder, pace)
 
 
 def track_latest_versions(updates: DataFrame, folder: str, pace: Pace = Pace()) -> DataFrame:
@@ -83,23 +85,31 @@ def track_latest_versions(updates: DataFrame, folder: str, pace: Pace = Pace())
     return _keep_current(latest, DISPATCH_KEY, partition, folder, pace)
 
 
+def _years_at_stake(table: PartitionedTable, pieces: DataFrame) -> set[Partition]:
+    """The years within a gap of the pieces, and those in which a spell over one of them ends."""
+    reach = F.array(F.year(F.col("first_time") - SPELL_GAP), F.year(F.col("last_time") + SPELL_GAP))
+    near = table.partitions_of(pieces.select(F.explode(reach).alias("end_year")))
+    later = {year for year in table.partitions() - near if near and year > min(near)}
+    if not later:
+        return near
+    spanned = F.sequence(F.year("first_time"), "end_year")
+    reaching_back = table.read(later).where(F.arrays_overlap(spanned, F.lit(list(near))))
+    return near | table.partitions_of(reaching_back)
+
+
 def _merge_spells(table: PartitionedTable, events: DataFrame, batch_id: int) -> None:
     """Fold a batch into the stored spells, unless a stopped run has already done so.
 
-    Spells are stored by the year they end in. An event cannot touch a spell that ended more than
-    the gap before it, so the years before that are neither read nor rewritten.
+    Spells are stored by the year they end in, and only the years at stake are rewritten.
     """
-    table.recover()
     if table.last_batch() == batch_id:
         return
-    pieces = table.receive(short_spells(events, "address", "time", SPELL_GAP))
-    first_year = pieces.agg(F.year(F.min("first_time") - SPELL_GAP)).first()[0]
-    if first_year is None:
-        return
-    years = {year for year in table.partitions() if year >= first_year}
-    stored = table.read(years).drop("end_year")
-    spells = join_spells(stored.unionByName(pieces), "address", SPELL_GAP)
-    table.replace(years, spells.withColumn("end_year", F.year("last_time")), batch_id)
+    with cached(short_spells(events, "address", "time", SPELL_GAP)) as pieces:
+        if years := _years_at_stake(table, pieces):
+            stored = table.read(years).drop("end_year")
+            spells = join_spells(stored.unionByName(pieces), "address", SPELL_GAP)
+            dated = spells.withColumn("end_year", F.year("last_time"))
+            table.replace(years, table.gathered(dated), batch_id)
 
 
 def track_address_spells(raw: DataFrame, folder: str, pace: Pace = Pace()) -> DataFrame:

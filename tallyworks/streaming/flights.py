@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 from tallyworks.functions.departures import flight_status
 from tallyworks.plans.flights.airports import by_code
 from tallyworks.plans.flights.loading import LAYOUT
-from tallyworks.sources import files
 from tallyworks.sources.delimited import split_lines
-from tallyworks.sources.formats import read_files, write_files
-from tallyworks.sources.tables import literal_table
+from tallyworks.sources.partitioned import PartitionedTable
 from tallyworks.sources.text import watch_text
-from tallyworks.streaming.runner import Pace, append_to_table, run_stream
+from tallyworks.streaming.runner import FILES_PER_BATCH, Pace, append_to_table, run_stream
 
 _STATUS_COLUMNS = {
     "origin_state": "string",
@@ -25,7 +23,7 @@ def load_arriving_files(
     spark: SparkSession,
     input_folder: str,
     folder: str,
-    files_per_batch: int = 1000,
+    files_per_batch: int = FILES_PER_BATCH,
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Append the records of each new CSV file to a table exactly once, with their ``file_name``."""
@@ -50,7 +48,8 @@ def track_state_status(
     The stream is aggregated per origin, and only those totals meet the airport list, so a busy
     airport weighs on no join. Each batch replaces the small table from the stream's state.
     """
-    spark, data = flights.sparkSession, f"{folder}/data"
+    spark = flights.sparkSession
+    table = PartitionedTable(spark, folder, _STATUS_COLUMNS, "part")
     states = by_code(airports, "state", "origin", "origin_state")
 
     def publish(per_origin: DataFrame, _: int) -> None:
@@ -59,12 +58,10 @@ def track_state_status(
             .groupBy("origin_state", "flight_status")
             .agg(F.sum("flights").alias("flights"), F.sum("total_delay").alias("total_delay"))
         )
-        write_files(per_state, data, "parquet", overwrite=True)
+        table.replace_all(per_state.withColumn("part", F.lit(0)))
 
     totals = flights.groupBy("origin", flight_status(F.col("delay")).alias("flight_status")).agg(
         F.count("*").alias("flights"), F.sum("delay").alias("total_delay")
     )
     run_stream(spark, totals.writeStream.outputMode("complete").foreachBatch(publish), folder, pace)
-    if not files.exists(spark, data):
-        return literal_table(spark, [], _STATUS_COLUMNS)
-    return read_files(spark, data, "parquet")
+    return table.read().drop("part")

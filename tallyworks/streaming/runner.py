@@ -1,13 +1,13 @@
 """Starting a stream, and the settings that all streaming jobs share."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyworks.session import temporary_settings
 from tallyworks.sources import schemas
 
 # State lives on the executors' disks instead of their heaps, and only its changes are uploaded.
@@ -19,6 +19,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _COPY_LANES = 16
+FILES_PER_BATCH = 1000
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,10 @@ class Pace:
 
 
 def watch_parquet(
-    spark: SparkSession, folder: str, columns: schemas.Columns, files_per_batch: int
+    spark: SparkSession,
+    folder: str,
+    columns: schemas.Columns,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """A stream of the rows of the Parquet files that appear below the folder."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
@@ -52,28 +56,13 @@ def first_seen(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return laned.dropDuplicates([*keys, "_lane"]).drop("_lane").dropDuplicates(list(keys))
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def run_stream(spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace) -> None:
-    """Run a stream with its checkpoint in ``folder``. The session's settings are left as they were."""
+    """Run a stream with its checkpoint in ``folder``. The session keeps its own settings."""
     settings = dict(_STATE_SETTINGS)
     if pace.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(pace.state_partitions)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with _settings(spark, settings):
+    with temporary_settings(spark, settings):
         query = writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
     try:
         query.awaitTermination()

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyworks.session import build_session
+from tallyworks.session import build_session, temporary_settings
 from tests import awkward_tables
 from tests.support import sample_data
 
@@ -38,3 +38,11 @@ def data_dirs(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 def data_dir(request: pytest.FixtureRequest, data_dirs: dict[str, str]) -> str:
     """Each of: the sample tables, hand-made tables of boundary cases, and tables without rows."""
     return data_dirs[request.param]
+
+
+@pytest.fixture(params=["broadcast", "shuffle"])
+def join_strategy(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
+    """Run once as with small tables, and once as if no table were small enough to broadcast."""
+    threshold = "10MB" if request.param == "broadcast" else "-1"
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        yield

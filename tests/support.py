@@ -1,9 +1,12 @@
-"""Building small tables, and comparing results with DuckDB."""
+"""Building small tables, comparing results with DuckDB, and stopping jobs midway."""
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -38,7 +41,7 @@ def frame(
     spark: SparkSession, rows: Iterable[Sequence | Mapping], columns: schemas.Columns
 ) -> DataFrame:
     """A table of tuples or dicts; what a row leaves out is null."""
-    return spark.createDataFrame(_arrow(rows, columns))
+    return spark.createDataFrame(_arrow(rows, columns), schemas.ddl(columns))
 
 
 def write_parquet(path: Path, rows: Iterable[Sequence | Mapping], columns: schemas.Columns) -> None:
@@ -54,6 +57,11 @@ def write_lines(path: Path, *lines: str) -> str:
     return str(path.parent)
 
 
+def parquet_files(folder: Path) -> set[Path]:
+    """The Parquet files below a folder. Spark never uses a file name twice."""
+    return set(folder.rglob("*.parquet"))
+
+
 def tuples(table: DataFrame) -> list[tuple]:
     """The rows in the order Spark returns them."""
     return list(zip(*(column.to_pylist() for column in table.toArrow().columns)))
@@ -86,7 +94,9 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str, order: Sequence[str] = ()) -> None:
+def assert_matches_sql(
+    actual: DataFrame, sql: str, data_dir: str, order: Sequence[str] = ()
+) -> None:
     """The same names, types and rows as the SQL gives, and the same sequence of ``order`` values."""
     with duck(data_dir) as connection:
         expected = connection.sql(sql)
@@ -103,4 +113,30 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str, order: Sequen
 def executed_plan(table: DataFrame) -> str:
     """Run the query and return the plan that Spark ended up with."""
     table.collect()
-    return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    kept, skip_from = [], math.inf
+    for line in table._jdf.queryExecution().executedPlan().toString().splitlines():
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if indent < skip_from:
+            kept.append(line)
+            skip_from = indent if "== Initial Plan ==" in line else math.inf
+    return "\n".join(kept)
+
+
+class Stopped(Exception):
+    """Stands in for the loss of the process."""
+
+
+@contextmanager
+def stop_at(owner: type, method: str, call: int = 1, after: bool = False) -> Iterator[None]:
+    """Raise ``Stopped`` in place of the method's nth call, or just after it."""
+    original, calls = getattr(owner, method), count(1)
+
+    def stopping(*args: object, **kwargs: object) -> object:
+        if next(calls) != call:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Stopped
+
+    with mock.patch.object(owner, method, stopping):
+        yield
