@@ -5,13 +5,18 @@ its measured size allows it, and otherwise splits the hot keys of the shuffle jo
 not do if one side were an aggregation on the join key.
 """
 
-from itertools import count
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.sources.scratch import materialize
 
+# How many edges a task holds in memory at once, in about 200 MB.
+EDGES_PER_CHUNK = 2_000_000
+
 
 def star_edges(members: DataFrame) -> DataFrame:
     """Edges ``(a, b)`` that connect all ``node`` values sharing a ``hub``.
@@ -25,23 +30,53 @@ def star_edges(members: DataFrame) -> DataFrame:
 
 def _simple(edges: DataFrame) -> DataFrame:
     """The edges without loops and repeats, written out."""
-    oriented = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    oriented = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return materialize(oriented.where(F.col("a") != F.col("b")).distinct(), "edges")
 
 
-def _choose_labels(edges: DataFrame, step: int) -> DataFrame:
-    """Label each node with the first among itself and its neighbors, in this step's order.
+def _choose_labels(edges: DataFrame, step: int, edges_per_chunk: int) -> DataFrame:
+    """Label each node with a node it is connected to, such that many share a label.
 
-    The first step orders by id, which collapses stars at once. Later steps order by a fresh hash,
-    as a path with rising ids would otherwise lose only one node per step.
+    The edges are cut into chunks of neighboring ids. A chunk proposes, for each piece of the graph
+    that it holds, the node with the lowest lot, and every node takes the lowest proposal it gets.
+    Lots are drawn anew in each step, so that no numbering of the nodes can stall the merging.
     """
 
-    def place(node: str) -> Column:
-        return F.xxhash64(F.lit(step), node) if step else F.col(node)
-
-    first_end = F.when(place("a") < place("b"), F.col("a")).otherwise(F.col("b"))
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("label"))
-    labels = ends.groupBy("node").agg(F.min_by("label", place("label")).alias("label"))
+    # Both functions are nested so that they travel with the task, and executors need no package.
+    def propose(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
+        a, b, lot_a, lot_b = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
+        nodes, seen_at, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
+        lots = np.r_[lot_a, lot_b][seen_at]
+        by_lot = np.argsort(lots)
+        nodes, lots, ends = nodes[by_lot], lots[by_lot], np.argsort(by_lot)[ends].reshape(2, -1)
+        leader = np.arange(len(nodes))
+        while ends.size:
+            np.minimum.at(leader, ends.max(axis=0), ends.min(axis=0))
+            while (leader != leader[leader]).any():
+                leader = leader[leader]
+            ends = leader[ends]
+            ends = ends[:, ends[0] != ends[1]]
+        return pa.record_batch([nodes, nodes[leader], lots[leader]], ["node", "label", "lot"])
+
+    def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, size = [], 0
+        for batch in batches:
+            for start in range(0, batch.num_rows, edges_per_chunk):
+                chunk.append(batch.slice(start, edges_per_chunk))
+                size += chunk[-1].num_rows
+                if size >= edges_per_chunk:
+                    yield propose(chunk)
+                    chunk, size = [], 0
+        if chunk:
+            yield propose(chunk)
+
+    lots = (F.xxhash64(F.lit(step), end).alias(f"lot_{end}") for end in "ab")
+    proposals = (
+        edges.repartitionByRange("a", "b")
+        .select("a", "b", *lots)
+        .mapInArrow(in_chunks, "node bigint, label bigint, lot bigint")
+    )
+    labels = proposals.groupBy("node").agg(F.min_by("label", "lot").alias("label"))
     return materialize(labels, "labels")
 
 
@@ -52,24 +87,23 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return relabelled.select(*rows.columns)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """For each ``node`` linked to another: its ``component`` (the smallest node) and its ``size``.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Nodes with the same label
-    merge, which removes a constant share of the nodes in each step, so the number of steps grows
-    with the logarithm of the largest component, however long its chains are.
+    ``edges`` has the bigint columns ``a`` and ``b``. This is randomised contraction (Bögeholz,
+    Brand and Todor, 2020). Nodes with the same label merge, which removes a constant share of the
+    nodes in each step, so the number of steps grows with the logarithm of the largest component,
+    however long its chains are.
     """
     edges = _simple(edges)
-    steps = []
-    for step in count():
-        steps.append(_choose_labels(edges, step))
+    steps: list[DataFrame] = []
+    while not (steps and edges.isEmpty()):
+        steps.append(_choose_labels(edges, len(steps), edges_per_chunk))
         edges = _simple(_relabel(_relabel(edges, "a", steps[-1]), "b", steps[-1]))
-        if edges.isEmpty():
-            break
 
     labels = steps.pop()
     while steps:
-        labels = _relabel(steps.pop(), "label", labels)
-    labels = materialize(labels, "labels")
-    groups = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return labels.join(materialize(groups, "components"), "label").drop("label")
+        labels = materialize(_relabel(steps.pop(), "label", labels), "labels")
+    figures = F.min("node").alias("component"), F.count("*").alias("size")
+    groups = materialize(labels.groupBy("label").agg(*figures), "components")
+    return labels.join(groups, "label").drop("label")

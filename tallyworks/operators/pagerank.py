@@ -6,8 +6,8 @@ step needs a global total. The solver keeps an estimate ``y`` and its residual `
 
 Plain iteration adds the residual to the estimate and applies M to it, and needs some 130 shuffles
 for nine digits as soon as the graph has an island. Here each sweep applies M several times, keeps
-the intermediate residuals, and adds the mix of them that leaves the least behind
-(restarted GMRES). That takes about a third of the shuffles.
+the intermediate residuals, and adds the mix of them that leaves the least behind (restarted GMRES;
+Saad and Schultz, 1986). That takes about a third of the shuffles.
 """
 
 from dataclasses import dataclass
@@ -17,93 +17,91 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.aggregates import overall
+from tallyworks.operators.lanes import LanedGraph
 from tallyworks.sources.scratch import materialize
 
-_STEPS_PER_SWEEP = 12
+_STEPS = 20
 
 
 @dataclass(frozen=True)
 class _Estimate:
-    """Rows of ``node``, ``value`` and ``residual``, with the residual's sum and maximum."""
+    """Each node's ``lanes``, ``value`` and ``residual``, with the residuals' sum and maximum."""
 
     rows: DataFrame
     total_error: float
     worst_error: float
 
 
-def _transitions(links: DataFrame, damping: float) -> DataFrame:
-    """The entries of M, plus an ``own`` entry per node along which its row is carried forward."""
-    links = materialize(links.select("source", "target", "weight"), "links")
-    outflow = materialize(links.groupBy("source").agg(F.sum("weight").alias("outflow")), "outflow")
-    share = damping * F.col("weight") / F.col("outflow")
-    moves = links.join(outflow, "source").select(
-        "source", "target", share.alias("share"), F.lit(False).alias("own")
-    )
-    nodes = links.select(F.explode(F.array("source", "target")).alias("source")).distinct()
-    stays = nodes.withColumns({"target": F.col("source"), "share": F.lit(0.0), "own": F.lit(True)})
-    return materialize(moves.unionByName(stays), "transitions")
+def _measured(rows: DataFrame) -> _Estimate:
+    total, worst = rows.agg(F.sum(F.abs("residual")), F.max(F.abs("residual"))).first()
+    return _Estimate(rows, total or 0.0, worst or 0.0)
+
 
+def _sweep(estimate: DataFrame, graph: LanedGraph, damping: float) -> DataFrame:
+    """Give each node its ``terms``: its value, its residual, and M applied to that repeatedly.
 
-def _sweep(estimate: DataFrame, transitions: DataFrame) -> DataFrame:
-    """Give each node its ``terms``: its value, its residual, and M applied to that repeatedly."""
-    along_link = F.col("source") == F.col("node")
-    node = F.col("target").alias("node")
-    terms = F.expr(
-        "array_append(max(CASE WHEN own THEN terms END), sum(share * element_at(terms, -1))) terms"
+    In each step the youngest term of a node travels along its links, and all terms age by one.
+    """
+    stays = F.col("lane") == 0
+    arrival = (
+        F.col("target").alias("node"),
+        F.col("target_lanes").alias("lanes"),
+        F.when(stays, F.col("age") + 1).otherwise(0).alias("age"),
     )
-    rows = estimate.selectExpr("node", "array(value, residual) AS terms")
-    for _ in range(_STEPS_PER_SWEEP):
-        rows = transitions.join(rows, along_link).groupBy(node).agg(terms)
-    return materialize(rows, "sweep")
+    term = F.sum(F.col("term") * F.when(stays, 1).otherwise(damping * F.col("share"))).alias("term")
+
+    rows = estimate.selectExpr("node", "lanes", "posexplode(array(residual, value)) AS (age, term)")
+    for _ in range(_STEPS):
+        rows = graph.follow(rows, moving="age = 0").groupBy(*arrival).agg(term)
+    by_age = F.map_from_entries(F.collect_list(F.struct("age", "term"))).alias("by_age")
+    terms = f"transform(sequence({_STEPS + 1}, 0), age -> coalesce(by_age[age], 0)) AS terms"
+    swept = rows.groupBy("node", "lanes").agg(by_age).selectExpr("node", "lanes", terms)
+    return materialize(swept, "sweep")
 
 
 def _best_corrections(swept: DataFrame) -> np.ndarray:
     """By how much each step's weight should differ from 1 to leave the least squared residual."""
-    size = _STEPS_PER_SWEEP
     # What each step takes off the residual, followed by what the last one leaves.
     drops = swept.selectExpr(
-        f"zip_with(slice(terms, 2, {size + 1}), slice(terms, 3, {size}), "
+        f"zip_with(slice(terms, 2, {_STEPS + 1}), slice(terms, 3, {_STEPS}), "
         "(before, after) -> before - coalesce(after, 0)) AS drops"
     )
     pairs = drops.selectExpr(
         "posexplode(flatten(transform(drops, a -> transform(drops, b -> a * b))))"
     )
     sums = sorted(pairs.groupBy("pos").sum("col").collect())
-    products = np.array([total for _, total in sums]).reshape(size + 1, size + 1)[:size]
+    products = np.array([total for _, total in sums]).reshape(_STEPS + 1, _STEPS + 1)[:_STEPS]
     scale = np.sqrt(np.diag(products))
     scale[scale == 0] = 1
-    normal = products[:, :size] / np.outer(scale, scale)
-    return np.linalg.lstsq(normal, products[:, size] / scale, rcond=1e-14)[0] / scale
+    normal = products[:, :_STEPS] / np.outer(scale, scale)
+    return np.linalg.lstsq(normal, products[:, _STEPS] / scale, rcond=1e-14)[0] / scale
 
 
 def _advance(swept: DataFrame, corrections: np.ndarray) -> _Estimate:
     """The estimate after a sweep. With no corrections this is plain iteration."""
-    value, residual = "terms[0]", f"terms[{_STEPS_PER_SWEEP + 1}]"
+    value, residual = "terms[0]", f"terms[{_STEPS + 1}]"
     for step, correction in enumerate(corrections.tolist(), 1):
         value += f" + {1 + correction!r}D * terms[{step}]"
         residual += f" - {correction!r}D * (terms[{step}] - terms[{step + 1}])"
-    rows = swept.selectExpr("node", f"{value} AS value", f"{residual} AS residual")
-    return _Estimate(rows, *rows.selectExpr("sum(abs(residual))", "max(abs(residual))").first())
+    return _measured(swept.selectExpr("node", "lanes", f"{value} value", f"{residual} residual"))
 
 
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """The ``score`` of each ``node`` of the links ``(source, target, weight)``; they add up to 1.
+def page_rank(graph: LanedGraph, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+    """The ``score`` of each ``node``; the scores add up to 1.
 
     Weights must be positive. The run ends when no residual exceeds ``tolerance``, which bounds the
     relative error of every score by about twice that.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    transitions = _transitions(links, damping)
-    start = transitions.where("own").selectExpr("source AS node", "0D AS value", "1D AS residual")
-    nodes = start.count()
-    estimate = _Estimate(start, total_error=nodes, worst_error=min(nodes, 1))
-    while estimate.worst_error > tolerance:
-        swept = _sweep(estimate.rows, transitions)
-        # Plain iteration is sure to reach this, so a mix that does worse is not taken.
-        assured = estimate.total_error * damping**_STEPS_PER_SWEEP
-        estimate = _advance(swept, _best_corrections(swept))
-        if not estimate.total_error <= assured:
-            estimate = _advance(swept, np.zeros(_STEPS_PER_SWEEP))
+    with graph.looping():
+        estimate = _measured(graph.nodes.selectExpr("*", "0D AS value", "1D AS residual"))
+        while estimate.worst_error > tolerance:
+            swept = _sweep(estimate.rows, graph, damping)
+            # Plain iteration is sure to reach this, so a mix that does worse is not taken.
+            assured = estimate.total_error * damping**_STEPS
+            estimate = _advance(swept, _best_corrections(swept))
+            if not estimate.total_error <= assured:
+                estimate = _advance(swept, np.zeros(_STEPS))
     score = F.col("value") / overall(estimate.rows, F.sum("value"))
     return estimate.rows.select("node", score.alias("score"))

@@ -5,51 +5,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.operators.lanes import LanedGraph
 from tallyworks.sources.scratch import materialize
-from tallyworks.sources.tables import literal_table
 
-_HOPS_PER_WRITE = 4
+_HOPS_PER_WRITE = 6
 
 
-def _extend(reached: DataFrame, links: DataFrame, hops: int) -> DataFrame:
-    """Add the nodes that lie one link beyond those reached in exactly ``hops`` links.
-
-    The outer join keeps the known rows beside the new ones. The plan so mentions ``reached`` once,
-    and grows by a constant with each hop instead of doubling.
-    """
-    at_frontier = (F.col("node") == F.col("source")) & (F.col("hops") == hops)
-    known = F.struct("node", "hops", "via")
-    found = F.struct(
-        F.col("target").alias("node"), (F.col("hops") + 1).alias("hops"), F.col("node").alias("via")
-    )
-    candidates = reached.join(links, at_frontier, "left").select(
-        "start", F.inline(F.array(known, found))
-    )
-    return (
-        candidates.where(F.col("node").isNotNull())
-        .groupBy("start", "node")
-        .agg(F.min(F.struct("hops", "via")).alias("best"))
-        .select("start", "node", "best.*")
+def _extend(reached: DataFrame, graph: LanedGraph) -> DataFrame:
+    """Go several hops further. Only the nodes of the ``frontier`` follow their links."""
+    moves = F.col("lane") > 0
+    arrival = "start", F.col("target").alias("node"), F.col("target_lanes").alias("lanes")
+    path = F.struct(
+        (F.col("hops") + moves.cast("int")).alias("hops"),
+        F.when(moves, F.col("node")).otherwise(F.col("via")).alias("via"),
+        moves.alias("frontier"),
     )
+    best = [F.min(path)[name].alias(name) for name in ("hops", "via", "frontier")]
+    for _ in range(_HOPS_PER_WRITE):
+        reached = graph.follow(reached, moving="frontier").groupBy(*arrival).agg(*best)
+    return materialize(reached, "reached")
 
 
-def fewest_hops(links: DataFrame, starts: Sequence[str]) -> DataFrame:
-    """Breadth-first search along one-way links ``(source, target)``, from all starts at once.
+def fewest_hops(graph: LanedGraph, starts: Sequence[str]) -> DataFrame:
+    """Breadth-first search along the one-way links, from all starts at once.
 
     One row per ``start`` and other ``node`` that can be reached from it, with the fewest ``hops``
     and ``via``, the smallest node from which the last link of such a path can leave.
     """
-    links = materialize(links.select("source", "target").dropna().distinct(), "links")
-    reached = literal_table(
-        links.sparkSession,
-        [(start, start, 0, None) for start in dict.fromkeys(starts)],
-        {"start": "string", "node": "string", "hops": "int", "via": "string"},
+    reached = graph.nodes.where(F.col("node").isin(*starts)).selectExpr(
+        "node AS start", "node", "lanes", "0 AS hops", "node AS via", "true AS frontier"
     )
-    hops = 0
-    while True:
-        for _ in range(_HOPS_PER_WRITE):
-            reached = _extend(reached, links, hops)
-            hops += 1
-        reached = materialize(reached, "reached")
-        if reached.where(F.col("hops") == hops).isEmpty():
-            return reached.where(F.col("hops") > 0)
+    with graph.looping():
+        while not reached.where("frontier").isEmpty():
+            reached = _extend(reached, graph)
+    return reached.where(F.col("hops") > 0).select("start", "node", "hops", "via")

@@ -4,26 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.components import connected_components, star_edges
-from tallyworks.sources.scratch import materialize
 
 
 def linked_calls(raw: DataFrame) -> DataFrame:
     """Each call with the smallest call number of its group and the number of calls in the group.
 
     Calls are linked by a shared incident number, or by the same address and date text. A group is
-    all calls connected through such links, however long the chain.
+    all calls connected through such links, however long the chain. Only linked calls enter the
+    graph, and no pairs of calls are ever listed.
     """
-    placed = (F.col("address") != "") & (F.col("call_date") != "")
-    place = F.when(placed, F.struct("address", "call_date")).alias("place")
-    reports = raw.select(F.col("call_number").alias("node"), "incident_number", place)
-    reports = materialize(reports.distinct(), "call-reports")
-
-    by_incident = reports.select("node", F.col("incident_number").alias("hub")).dropna()
-    by_place = reports.select("node", F.col("place").alias("hub")).dropna()
+    node = F.col("call_number").alias("node")
+    placed = raw.where((F.col("address") != "") & (F.col("call_date") != ""))
+    by_place = placed.select(node, F.struct("address", "call_date").alias("hub"))
+    by_incident = raw.select(node, F.col("incident_number").alias("hub"))
     groups = connected_components(star_edges(by_incident).union(star_edges(by_place)))
-
     return (
-        reports.select("node")
+        raw.select(node)
         .distinct()
         .join(groups, "node", "left")
         .select(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.departures import is_on_time
 from tallyworks.operators.aggregates import count_by, zero_if_null
+from tallyworks.operators.lanes import LanedGraph, lay_out
 from tallyworks.operators.pagerank import page_rank
 from tallyworks.operators.paths import fewest_hops
 from tallyworks.operators.ranking import top_ranks
@@ -42,7 +43,8 @@ def on_time_scorecard(flights: DataFrame) -> DataFrame:
 
 def watchlist(flights: DataFrame, routes: Sequence[tuple[str, str]]) -> DataFrame:
     """Flights and delays for each of the caller's routes, also for those never flown."""
-    wanted = literal_table(flights.sparkSession, dict.fromkeys(routes), dict.fromkeys(ROUTE, "string"))
+    columns = dict.fromkeys(ROUTE, "string")
+    wanted = literal_table(flights.sparkSession, dict.fromkeys(routes), columns)
     nearby = between(flights, [route[0] for route in routes], [route[1] for route in routes])
     flown = nearby.groupBy(*ROUTE).agg(F.count("*").alias("flights"), *_delay_figures())
     return wanted.join(flown, ROUTE, "left").withColumn("flights", zero_if_null("flights"))
@@ -66,19 +68,19 @@ def worst_destinations_with_city(flights: DataFrame, airports: DataFrame) -> Dat
     return named.select(*ROUTE, "destination_city", "total_delays", "delay_rank")
 
 
+def network(flights: DataFrame) -> LanedGraph:
+    """The routes between different airports, weighted by their flights, which are scanned once."""
+    ends = F.col("origin").alias("source"), F.col("destination").alias("target")
+    leaving = flights.where(F.col("origin") != F.col("destination"))
+    return lay_out(count_by(leaving, "weight", *ends))
+
+
 def fewest_legs(flights: DataFrame, starts: Sequence[str]) -> DataFrame:
     """The fewest flights that reach each airport from each start, and the last stop on the way."""
-    links = flights.select(F.col("origin").alias("source"), F.col("destination").alias("target"))
     renamed = {"start": "start_code", "node": "airport", "hops": "legs"}
-    return fewest_hops(links, starts).withColumnsRenamed(renamed)
+    return fewest_hops(network(flights), starts).withColumnsRenamed(renamed)
 
 
 def airport_importance(flights: DataFrame) -> DataFrame:
     """Each airport's PageRank in the route network, with routes weighted by their flights."""
-    links = count_by(
-        flights.where(F.col("origin") != F.col("destination")),
-        "weight",
-        F.col("origin").alias("source"),
-        F.col("destination").alias("target"),
-    )
-    return page_rank(links).withColumnRenamed("node", "airport")
+    return page_rank(network(flights)).withColumnRenamed("node", "airport")
