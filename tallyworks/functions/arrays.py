@@ -1,5 +1,7 @@
 """Map, filter, test and fold over arrays of whole numbers, each within its own row."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +33,13 @@ def total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("bigint"), lambda so_far, value: so_far + value)
 
 
-def whole_mean(values: Column) -> Column:
-    """The mean truncated toward zero; null for an empty array or if any element is null."""
-    return divide_whole(total(values), F.array_size(values))
+def longest_run(values: Column, test: Callable[[Column], Column]) -> Column:
+    """How many elements in a row pass the test at most. A null element ends a run."""
+
+    def runs(current: Column, longest: Column) -> Column:
+        return F.struct(current.alias("current"), F.greatest(current, longest).alias("longest"))
+
+    def extend(so_far: Column, value: Column) -> Column:
+        return runs(F.when(test(value), so_far["current"] + 1).otherwise(0), so_far["longest"])
+
+    return F.aggregate(values, runs(F.lit(0), F.lit(0)), extend, lambda last: last["longest"])

@@ -2,11 +2,10 @@
 
 Training rows are first folded into one weighted row per combination of values. That gives the same
 fit, but MLlib's passes run over the combinations instead of the full table. The result is a small
-table of effects, so scoring is an ordinary column expression and stays in generated code.
+table of effects, so scoring is a few hash lookups and stays in generated code.
 """
 
-import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import CountVectorizer
@@ -15,8 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.sources.scratch import materialize
+from tallyworks.sources.tables import literal_table
 
-# The size of a model. Values rarer than the most frequent this many get no effect of their own.
+# The size of a model, which also bounds what scoring broadcasts. Values rarer than the most
+# frequent this many get no effect of their own; their rows are still learned from and scored.
 _EFFECTS = 2000
 # Each effect is pulled toward 0 about as strongly as by this many rows without one.
 _PRIOR_ROWS = 4.0
@@ -29,29 +30,36 @@ def _level(feature: str) -> Column:
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """An intercept, and for each feature the effects of its levels."""
+    """An intercept, the effects of each feature's levels, and how their sum becomes an answer."""
 
     intercept: float
     effects: Mapping[str, Mapping[str, float]]
+    finish: Callable[[Column], Column]
 
-    def total(self) -> Column:
-        """The intercept plus the effects of a row's values; an unseen value adds nothing."""
-        total = F.lit(self.intercept)
+    def score(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the model's answer as a column. A value it has not seen has no effect."""
+        scored, total = rows, F.lit(self.intercept)
         for feature, effects in self.effects.items():
-            lookup = F.from_json(F.lit(json.dumps(effects)), "map<string,double>")
-            total += F.coalesce(F.try_element_at(lookup, _level(feature)), F.lit(0.0))
-        return total
+            level, effect = f"_{feature}_level", f"_{feature}_effect"
+            columns = {level: "string", effect: "double"}
+            lookup = F.broadcast(literal_table(rows.sparkSession, effects.items(), columns))
+            scored = scored.join(lookup, _level(feature) == F.col(level), "left")
+            total += F.coalesce(effect, F.lit(0.0))
+        return scored.select(*rows.columns, self.finish(total).alias(name))
 
 
-def _fit(rows: DataFrame, features: Sequence[str], target: Column, family: str) -> AdditiveModel:
+def _fit(
+    rows: DataFrame, features: Sequence[str], target: Column, family: str
+) -> tuple[float, dict[str, dict[str, float]]]:
     cells = rows.groupBy(*features).agg(F.avg(target).alias("label"), F.count("*").alias("weight"))
     levels = F.array(*map(_level, features)).alias("levels")
     cells = materialize(cells.select(levels, "label", "weight"), "training")
     row_count = cells.agg(F.sum("weight")).first()[0]
     if not row_count:
-        return AdditiveModel(0.0, {})
+        return 0.0, {}
 
-    encoder = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=_EFFECTS).fit(cells)
+    counter = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=_EFFECTS)
+    encoder = counter.fit(cells)
     learner = GeneralizedLinearRegression(
         family=family, weightCol="weight", regParam=_PRIOR_ROWS / row_count, tol=1e-3
     )
@@ -59,22 +67,23 @@ def _fit(rows: DataFrame, features: Sequence[str], target: Column, family: str)
     effects = {feature: {} for feature in features}
     for level, effect in zip(encoder.vocabulary, fitted.coefficients.toArray().tolist()):
         effects[level.partition("=")[0]][level] = effect
-    return AdditiveModel(fitted.intercept, effects)
+    return fitted.intercept, effects
 
 
-def learn_chance(rows: DataFrame, features: Sequence[str], outcome: str) -> Column:
-    """Fit a logistic regression, and return its chance that the boolean ``outcome`` is true.
+def learn_chance(rows: DataFrame, features: Sequence[str], outcome: str) -> AdditiveModel:
+    """A logistic regression for the chance that the boolean ``outcome`` is true.
 
     With no rows to learn from the chance is one half.
     """
-    model = _fit(rows, features, F.col(outcome).cast("double"), "binomial")
-    return 1 / (1 + F.exp(-model.total()))
+    intercept, effects = _fit(rows, features, F.col(outcome).cast("double"), "binomial")
+    return AdditiveModel(intercept, effects, lambda total: 1 / (1 + F.exp(-total)))
 
 
-def learn_typical_size(rows: DataFrame, features: Sequence[str], size: str) -> Column:
-    """Fit the logarithm of a positive ``size``, and return the size expected for a row.
+def learn_typical_size(rows: DataFrame, features: Sequence[str], size: str) -> AdditiveModel:
+    """A regression on the logarithm of a positive ``size``, so each feature acts as a factor.
 
-    Each feature so acts as a factor. For sizes with a long tail this estimates the median, which
-    keeps the absolute error small. With no rows to learn from the size is 1.
+    For sizes with a long tail this estimates the median, which keeps the absolute error small.
+    With no rows to learn from the size is 1.
     """
-    return F.exp(_fit(rows, features, F.log(size), "gaussian").total())
+    intercept, effects = _fit(rows, features, F.log(size), "gaussian")
+    return AdditiveModel(intercept, effects, F.exp)

@@ -9,7 +9,8 @@ _UNTOUCHED = [name for name in FIRE_CALL if name not in _REPLACED]
 # Templates for the strict reading of a date or time text.
 DATE = r"""CASE WHEN regexp_full_match({0}, '\d\d/\d\d/\d{{4}}') AND {0}[7:10] <> '0000'
     THEN try_strptime({0}, '%m/%d/%Y') END"""
-TIME = r"""CASE WHEN regexp_full_match({0}, '\d\d/\d\d/\d{{4}} (0[1-9]|1[0-2])(:[0-5]\d){{2}} (?i:[ap]m)')
+TIME = r"""CASE
+    WHEN regexp_full_match({0}, '\d\d/\d\d/\d{{4}} (0[1-9]|1[0-2])(:[0-5]\d){{2}} (?i:[ap]m)')
     AND {0}[7:10] <> '0000' THEN try_strptime(upper({0}), '%m/%d/%Y %I:%M:%S %p') END"""
 
 _DATED = f"(SELECT *, ({DATE.format('call_date')})::DATE AS day FROM fire_calls)"
@@ -163,6 +164,49 @@ FROM (
     UNION ALL SELECT {_YEAR}, 0, 1 FROM {_WINNERS})
 GROUP BY 1"""
 
+_AUDITS = (
+    f"""SELECT '{name}' AS column_name, count(*) FILTER (s.{name} <> w.{name}) AS changed,
+        count(*) FILTER (s.{name} IS NOT NULL AND w.{name} IS NULL) AS cleared,
+        count(*) FILTER (s.{name} IS NULL AND w.{name} IS NOT NULL) AS filled
+    FROM stored s JOIN winners w USING (call_number, unit_id)"""
+    for name in FIRE_CALL
+)
+
+CORRECTION_AUDIT = f"""
+WITH stored AS (SELECT DISTINCT * FROM fire_calls), winners AS {_WINNERS}
+SELECT * FROM ({' UNION ALL '.join(_AUDITS)}) WHERE changed + cleared + filled > 0"""
+
+_NUMBER = r"([+-]?(?:\d+\.?\d*|\.\d+))"
+_LOCATION = rf"'^\({_NUMBER}, {_NUMBER}\)$'"
+
+QUALITY_REPORT = f"""
+WITH calls AS (
+    SELECT *, response_delayed_in_mins AS delay,
+           abs(try_cast(regexp_extract(geo_location, {_LOCATION}, 1) AS DOUBLE)) AS lat,
+           abs(try_cast(regexp_extract(geo_location, {_LOCATION}, 2) AS DOUBLE)) AS lon
+    FROM ({TYPED_CALLS}))
+SELECT rule_name, bad_rows, total_rows FROM (
+    SELECT count(*) AS total_rows,
+           count(*) - count(incident_date) AS bad_call_date,
+           count(*) - count(available_dt_ts) AS bad_available_time,
+           count(*) FILTER (available_dt_ts < incident_date) AS free_before_call,
+           count(*) FILTER ((isfinite(delay) AND delay >= 0) IS NOT true) AS bad_delay,
+           count(*) FILTER (coalesce(trim(call_type, ' '), '') = '') AS no_call_type,
+           count(*) FILTER ((lat <= 90 AND lon <= 180 AND lat + lon > 0) IS NOT true)
+               AS bad_location,
+           count(*) - count(DISTINCT (call_number, unit_id)) AS repeated
+    FROM calls)
+UNPIVOT (bad_rows FOR rule_name IN (COLUMNS(* EXCLUDE (total_rows))))"""
+
+SPELLING_VARIANTS = """
+SELECT column_name, spelling,
+       first(spelling) OVER (PARTITION BY column_name, lower(trim(spelling, ' '))
+                             ORDER BY count(*) DESC, spelling) AS usual,
+       count(*) AS dispatches
+FROM fire_calls
+UNPIVOT (spelling FOR column_name IN (call_type, city, battalion, unit_type, neighborhood))
+GROUP BY 1, 2 QUALIFY spelling <> usual"""
+
 # Whether a cell fits a type, as templates.
 FITS = {
     "int": r"regexp_full_match({0}, '[+-]?\d+') AND try_cast({0} AS INT) IS NOT NULL",

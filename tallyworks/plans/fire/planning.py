@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.parsing import PLAIN_DECIMAL, matches_whole
+from tallyworks.functions.places import is_location, latitude, longitude
 from tallyworks.operators.aggregates import count_by
 from tallyworks.operators.clustering import cluster_centres, nearest_centre
 from tallyworks.operators.models import learn_typical_size
@@ -30,9 +30,9 @@ def predict_responses(calls: DataFrame, year: int) -> DataFrame:
     def dispatches(when: Column) -> DataFrame:
         return once_per_dispatch(usable.where(when), response.alias("delay"), *_FEATURES)
 
-    expected = learn_typical_size(dispatches(incident_year() < year), _FEATURES, "delay")
-    held_out = dispatches(incident_year() == year)
-    return held_out.select(*DISPATCH_KEY, "delay", expected.alias("predicted_delay"))
+    model = learn_typical_size(dispatches(incident_year() < year), _FEATURES, "delay")
+    scored = model.score(dispatches(incident_year() == year), "predicted_delay")
+    return scored.select(*DISPATCH_KEY, "delay", "predicted_delay")
 
 
 def _locations(raw: DataFrame) -> DataFrame:
@@ -42,13 +42,8 @@ def _locations(raw: DataFrame) -> DataFrame:
     """
     counts = materialize(count_by(raw, "dispatches", "geo_location"), "locations")
     text = F.col("geo_location")
-    pattern = rf"\(({PLAIN_DECIMAL}), ({PLAIN_DECIMAL})\)"
-    parsed = counts.where(matches_whole(text, pattern)).withColumns({
-        "lat": F.regexp_extract(text, pattern, 1).try_cast("double"),
-        "lon": F.regexp_extract(text, pattern, 2).try_cast("double"),
-    })
-    lat, lon = F.abs("lat"), F.abs("lon")
-    return parsed.where((lat <= 90) & (lon <= 180) & (lat + lon > 0))
+    usable = counts.where(is_location(text))
+    return usable.withColumns({"lat": latitude(text), "lon": longitude(text)})
 
 
 def demand_zones(raw: DataFrame, zones: int = 10) -> DataFrame:

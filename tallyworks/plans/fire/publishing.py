@@ -1,4 +1,4 @@
-"""Getting the typed calls out. Each function replaces its output and returns it as read back."""
+"""Getting the typed calls out, and reading an export as its recipients will."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,42 +15,37 @@ _JSON_TYPES = {"int": "bigint", "bigint": "bigint", "float": "double", "boolean"
 
 
 def publish(calls: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store the calls as a Parquet folder and a managed table."""
+    """Replace the Parquet folder and the managed table of the calls, and return the table."""
     return warehouse.save_folder_and_table(TYPED_CALLS, calls, overwrite=True)
 
 
-def export_avro(calls: DataFrame, folder: str) -> DataFrame:
-    """Write Avro files. They carry their schema, so names, types and values all come back."""
-    write_files(calls, folder, "avro", overwrite=True)
-    return read_files(calls.sparkSession, folder, "avro")
+def export(calls: DataFrame, output_folder: str, file_format: str) -> str:
+    """Replace ``fire_calls_<format>`` in the output folder, and return its path.
 
-
-def export_json(calls: DataFrame, folder: str) -> DataFrame:
-    """Write JSON lines and read them back with an inferred schema, in alphabetical column order.
-
-    JSON has no NaN or infinity, so these go out as null. Inference learns nothing from a column
-    without values; such a column gets the type it would have had.
+    CSV files get no header. JSON has no NaN or infinity, so there these go out as null.
     """
-    finite = calls.withColumn(RESPONSE, finite_or_null(F.col(RESPONSE)))
-    write_files(finite, folder, "json", overwrite=True)
-    inferred = read_files(calls.sparkSession, folder, "json")
-    found = set(inferred.columns)
-    columns = []
-    for name, data_type in sorted(calls.dtypes):
-        values = F.col(name) if name in found else F.lit(None)
-        columns.append(values.cast(_JSON_TYPES.get(data_type, "string")).alias(name))
-    return inferred.select(columns)
+    if file_format == "json":
+        calls = calls.withColumn(RESPONSE, finite_or_null(F.col(RESPONSE)))
+    folder = f"{output_folder}/fire_calls_{file_format}"
+    write_files(calls, folder, file_format, overwrite=True)
+    return folder
 
 
-def export_csv(calls: DataFrame, folder: str) -> DataFrame:
-    """Write CSV files without a header and read them back as the text columns ``_c0``, ``_c1``, ...
+def round_trip(calls: DataFrame, output_folder: str, file_format: str) -> DataFrame:
+    """Export the calls and read them back without a schema.
 
-    Null and empty text both come back as null. All other text is unchanged.
+    Avro and Parquet carry their schema, so nothing is lost. JSON comes back with inferred types
+    and in alphabetical column order. CSV comes back as the text columns ``_c0``, ``_c1``, ..., with
+    null for empty text too.
     """
-    write_files(calls, folder, "csv", overwrite=True)
-    cells = read_files(calls.sparkSession, folder, "csv")
-    if cells.columns:
-        return cells
-    # Empty files have no line from which to count the columns.
-    names = (f"_c{position}" for position in range(len(calls.columns)))
-    return cells.withColumns(dict.fromkeys(names, F.lit(None).cast("string")))
+    found = read_files(calls.sparkSession, export(calls, output_folder, file_format), file_format)
+    if file_format == "json":
+        expected = {name: _JSON_TYPES.get(kind, "string") for name, kind in sorted(calls.dtypes)}
+    elif file_format == "csv":
+        expected = {f"_c{position}": "string" for position in range(len(calls.columns))}
+    else:
+        return found
+    # Files tell nothing about a column without values, and empty files not even its name.
+    absent = expected.keys() - set(found.columns)
+    whole = found.withColumns(dict.fromkeys(absent, F.lit(None)))
+    return whole.select([F.col(name).cast(kind) for name, kind in expected.items()])

@@ -5,7 +5,16 @@ Those that store something do so in a new folder of the cluster's shared scratch
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.plans.fire import estimates, events, loading, planning, publishing, reports, trends
+from tallyworks.plans.fire import (
+    estimates,
+    events,
+    loading,
+    planning,
+    publishing,
+    quality,
+    reports,
+    trends,
+)
 from tallyworks.plans.fire.calls import typed, typed_in_year
 from tallyworks.plans.fire.corrections import CallStore, refresh_years
 from tallyworks.sources.scratch import new_folder
@@ -28,6 +37,10 @@ def _calls_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_in_year(_raw(spark, data_dir), REPORT_YEAR)
 
 
+def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "fire_call_updates")
+
+
 def _loaded_store(spark: SparkSession, data_dir: str) -> CallStore:
     store = CallStore(spark, new_folder(spark, "call-store"))
     store.load(_raw(spark, data_dir))
@@ -164,27 +177,41 @@ def fire_typed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fire_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed calls as a reader of their JSON export gets them."""
-    return publishing.export_json(_calls(spark, data_dir), new_folder(spark, "json-export"))
+    return publishing.round_trip(_calls(spark, data_dir), new_folder(spark, "export"), "json")
 
 
 def fire_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed calls as a reader of their headerless CSV export gets them."""
-    return publishing.export_csv(_calls(spark, data_dir), new_folder(spark, "csv-export"))
+    return publishing.round_trip(_calls(spark, data_dir), new_folder(spark, "export"), "csv")
 
 
 def fire_avro_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed calls as a reader of their Avro export gets them."""
-    return publishing.export_avro(_calls(spark, data_dir), new_folder(spark, "avro-export"))
+    return publishing.round_trip(_calls(spark, data_dir), new_folder(spark, "export"), "avro")
 
 
 def fire_calls_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored calls after the corrections are merged in."""
     store = _loaded_store(spark, data_dir)
-    store.merge(read_table(spark, data_dir, "fire_call_updates"))
+    store.merge(_updates(spark, data_dir))
     return store.rows()
 
 
 def fire_year_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging the corrections does to each stored year."""
-    updates = read_table(spark, data_dir, "fire_call_updates")
-    return refresh_years(_loaded_store(spark, data_dir), updates)
+    return refresh_years(_loaded_store(spark, data_dir), _updates(spark, data_dir))
+
+
+def fire_correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored values the corrections would change, clear or fill in each column."""
+    return quality.correction_audit(_raw(spark, data_dir), _updates(spark, data_dir))
+
+
+def fire_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many dispatch rows break each basic data rule."""
+    return quality.quality_report(_calls(spark, data_dir))
+
+
+def fire_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that differ from a more common one only in case and spaces."""
+    return quality.spelling_variants(_raw(spark, data_dir))

@@ -30,9 +30,20 @@ SELECT flight_date[1:2]::INT AS flight_month,
        count(*) AS flights, flights / sum(flights) OVER (PARTITION BY flight_month) AS month_share
 FROM departure_delays WHERE {VALID_DATE} GROUP BY 1, 2"""
 
+DELAYS_BY_HOUR = f"""
+SELECT flight_date[5:6]::INT AS flight_hour, count(*) AS flights,
+       count(*) FILTER (delay <= 10) / flights AS on_time_share, avg(delay) AS avg_delay,
+       count(*) FILTER (delay > 120) AS long_delays
+FROM departure_delays WHERE {VALID_DATE} GROUP BY 1 ORDER BY 1"""
+
+MONTH_DELAYS = """
+SELECT destination, try_cast(regexp_extract(flight_date, '^[0-9]{2}') AS INT) AS flight_month, delay
+FROM departure_delays WHERE origin = 'SEA'"""
+
 # The mean in whole hundredths, halves away from zero, in integer arithmetic.
-_MEAN = """try_cast((sign(sum({0})) * ((200 * abs(sum({0})) + count({0})) // (2 * count({0}))))::BIGINT
-    * 0.01 AS DECIMAL(4, 2))"""
+_MEAN = """try_cast(
+    (sign(sum({0})) * ((200 * abs(sum({0})) + count({0})) // (2 * count({0}))))::BIGINT * 0.01
+    AS DECIMAL(4, 2))"""
 
 MONTH_PIVOT = f"""
 SELECT destination, {_MEAN.format('jan')} AS jan_avg_delay, max(jan) AS jan_max_delay,
@@ -96,8 +107,7 @@ SELECT rule_name, bad_rows, total_rows FROM (
            count(*) FILTER (origin = destination) AS same_airport,
            count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM departure_delays)) AS repeated
     FROM departure_delays)
-UNPIVOT (bad_rows FOR rule_name IN (
-    bad_date, no_delay, bad_distance, unknown_origin, unknown_destination, same_airport, repeated))"""
+UNPIVOT (bad_rows FOR rule_name IN (COLUMNS(* EXCLUDE (total_rows))))"""
 
 WATCHLIST = """
 SELECT w.origin, w.destination, count(f.origin) AS flights, avg(delay) AS avg_delay,

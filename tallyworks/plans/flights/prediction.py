@@ -23,7 +23,7 @@ def predict_delays(flights: DataFrame, last_training_day: int = 24) -> DataFrame
         "is_delayed": ~departures.is_on_time(delay),
     })
     training = departures.flight_day(date) <= last_training_day
-    chance = learn_chance(usable.where(training), _FEATURES, "is_delayed")
-    return usable.where(~training).select(
-        "flight_date", "origin", "destination", "distance", "is_delayed", chance.alias("probability")
+    model = learn_chance(usable.where(training), _FEATURES, "is_delayed")
+    return model.score(usable.where(~training), "probability").select(
+        "flight_date", "origin", "destination", "distance", "is_delayed", "probability"
     )

@@ -1,18 +1,14 @@
 """The basic data rules that flights should meet before they reach any report."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.departures import is_valid_flight_date
 from tallyworks.operators.aggregates import count_by
+from tallyworks.operators.rules import one_row_per_rule, rows_unless
 from tallyworks.plans.flights.airports import by_code
 
 
-def _rows_unless(sound: Column) -> Column:
-    """Aggregate: the rows that are not known to meet the condition."""
-    return F.sum(F.when(sound, 0).otherwise(F.col("copies")))
-
-
 def quality_report(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """One row per rule with the number of flights that break it, from a single scan.
 
@@ -23,9 +19,9 @@ def quality_report(flights: DataFrame, airports: DataFrame) -> DataFrame:
         count_by(flights, "copies", *flights.columns)
         .groupBy("origin", "destination")
         .agg(
-            _rows_unless(is_valid_flight_date(F.col("flight_date"))).alias("bad_date"),
-            _rows_unless(F.col("delay").isNotNull()).alias("no_delay"),
-            _rows_unless(F.col("distance") > 0).alias("bad_distance"),
+            rows_unless(is_valid_flight_date(F.col("flight_date"))).alias("bad_date"),
+            rows_unless(F.col("delay").isNotNull()).alias("no_delay"),
+            rows_unless(F.col("distance") > 0).alias("bad_distance"),
             F.sum(F.col("copies") - 1).alias("repeated"),
             F.sum("copies").alias("copies"),
         )
@@ -37,13 +33,9 @@ def quality_report(flights: DataFrame, airports: DataFrame) -> DataFrame:
         "bad_date": F.sum("bad_date"),
         "no_delay": F.sum("no_delay"),
         "bad_distance": F.sum("bad_distance"),
-        "unknown_origin": _rows_unless(F.col("listed_origin").isNotNull()),
-        "unknown_destination": _rows_unless(F.col("listed_destination").isNotNull()),
+        "unknown_origin": rows_unless(F.col("listed_origin").isNotNull()),
+        "unknown_destination": rows_unless(F.col("listed_destination").isNotNull()),
         "same_airport": F.sum(F.when(F.col("origin") == F.col("destination"), F.col("copies"))),
         "repeated": F.sum("repeated"),
     }
-    totals = routes.agg(
-        F.sum("copies").alias("total_rows"), *(rows.alias(rule) for rule, rows in rules.items())
-    )
-    by_rule = totals.fillna(0).unpivot("total_rows", list(rules), "rule_name", "bad_rows")
-    return by_rule.select("rule_name", "bad_rows", "total_rows")
+    return one_row_per_rule(routes, rules)

@@ -47,6 +47,16 @@ def flight_bands_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.bands_by_month(_flights(spark, data_dir))
 
 
+def flight_delays_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The on-time share and the delays for each hour of the day."""
+    return reports.delays_by_hour(_flights(spark, data_dir))
+
+
+def flight_month_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flight from SEA with its destination, month and delay."""
+    return reports.delays_with_month(_flights(spark, data_dir).where(F.col("origin") == "SEA"))
+
+
 def flight_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and worst delay from SEA per destination, January beside February."""
     from_seattle = _flights(spark, data_dir).where(F.col("origin") == "SEA")

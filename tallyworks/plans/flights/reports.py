@@ -47,6 +47,16 @@ def late_departures(flights: DataFrame, date_prefix: str) -> DataFrame:
     return flights.where(F.col("flight_date").startswith(date_prefix) & (F.col("delay") > 0))
 
 
+def delays_with_month(flights: DataFrame) -> DataFrame:
+    """Each flight's destination, month and delay: the rows behind ``month_pivot``, for any month.
+
+    As there, the month is the first two digits of the date, and the rest is not checked.
+    """
+    date = F.col("flight_date")
+    month = F.when(date.rlike(r"\A[0-9]{2}"), departures.flight_month(date))
+    return flights.select("destination", month.alias("flight_month"), "delay")
+
+
 def month_pivot(
     flights: DataFrame, months: Mapping[str, int], mean_type: str = "decimal(4,2)"
 ) -> DataFrame:
@@ -79,3 +89,19 @@ def bands_by_month(flights: DataFrame) -> DataFrame:
         departures.gapless_band(F.col("delay")).alias("band"),
     )
     return counts.withColumn("month_share", share_within("flights", "flight_month"))
+
+
+def delays_by_hour(flights: DataFrame) -> DataFrame:
+    """How delays build up over the scheduled hours of the day; invalid dates are left out."""
+    date, delay = F.col("flight_date"), F.col("delay")
+    return (
+        flights.where(departures.is_valid_flight_date(date))
+        .groupBy(departures.flight_hour(date).alias("flight_hour"))
+        .agg(
+            F.count("*").alias("flights"),
+            F.avg(departures.is_on_time(delay).cast("int")).alias("on_time_share"),
+            F.avg(delay).alias("avg_delay"),
+            F.count_if(delay > LONG_DELAY_MINUTES).alias("long_delays"),
+        )
+        .orderBy("flight_hour")
+    )

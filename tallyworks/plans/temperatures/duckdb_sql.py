@@ -15,3 +15,13 @@ SELECT degrees_c, degrees_c::BIGINT * 9 // 5 + 32 AS degrees_f, count(*) AS read
        count(DISTINCT series_id) AS series_count
 FROM (SELECT series_id, unnest(celsius) AS degrees_c FROM temperature_series)
 WHERE degrees_c IS NOT NULL GROUP BY degrees_c"""
+
+HOT_RUNS = """
+WITH hot AS (
+    SELECT series_id, t, place - row_number() OVER (PARTITION BY series_id ORDER BY place) AS run
+    FROM (SELECT series_id, unnest(celsius) AS t, generate_subscripts(celsius, 1) AS place
+          FROM temperature_series)
+    WHERE t > 38 AND t <> 2147483647)
+SELECT series_id, max(peak) AS peak_celsius, max(readings)::INT AS longest_run
+FROM (SELECT series_id, max(t) AS peak, count(*) AS readings FROM hot GROUP BY series_id, run)
+GROUP BY 1"""

@@ -18,3 +18,8 @@ def temperature_array_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def temperature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each temperature occurs across all series."""
     return reports.histogram(read_table(spark, data_dir, "temperature_series"))
+
+
+def temperature_hot_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series that rose above 38 degrees, with their peak and their longest run of heat."""
+    return reports.hot_runs(read_table(spark, data_dir, "temperature_series"))

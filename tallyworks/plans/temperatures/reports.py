@@ -1,12 +1,15 @@
-"""Figures per series and across series. Sensor faults are not filtered; they count as readings."""
+"""Figures per series and across series. Sensor faults count as readings unless stated."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions import arrays
+from tallyworks.functions.numbers import divide_whole
 from tallyworks.sources.views import register_view
 
 SERIES_VIEW = "temperature_series_view"
+# What a sensor reports in place of a reading when it fails.
+FAULT_CODES = (-9999, 2**31 - 1)
 
 
 def series_figures(series: DataFrame, threshold: int = 38, offset: int = 32) -> DataFrame:
@@ -22,9 +25,26 @@ def series_figures(series: DataFrame, threshold: int = 38, offset: int = 32) ->
         arrays.above(celsius, threshold).alias("high"),
         arrays.holds(celsius, threshold).alias(f"has_{threshold}"),
         arrays.total(celsius).alias("total"),
-        arrays.whole_mean(celsius).alias("avg_celsius"),
     )
-    return figures.withColumn("avg_fahrenheit", arrays.to_fahrenheit(F.col("avg_celsius")))
+    mean = divide_whole(F.col("total"), F.array_size("fahrenheit"))
+    return figures.withColumns({"avg_celsius": mean, "avg_fahrenheit": arrays.to_fahrenheit(mean)})
+
+
+def hot_runs(series: DataFrame, threshold: int = 38) -> DataFrame:
+    """The series with a true reading above the threshold, their peak, and how long the heat held.
+
+    A sensor fault is no reading here: it is never the peak, and it ends a run as a gap does.
+    """
+
+    def is_hot(reading: Column) -> Column:
+        return (reading > threshold) & ~reading.isin(*FAULT_CODES)
+
+    celsius = F.col("celsius")
+    return series.where(F.exists(celsius, is_hot)).select(
+        "series_id",
+        F.array_max(F.filter(celsius, is_hot)).alias("peak_celsius"),
+        arrays.longest_run(celsius, is_hot).alias("longest_run"),
+    )
 
 
 def histogram(series: DataFrame) -> DataFrame:

@@ -54,7 +54,12 @@ class Layout:
         return cells.withColumns(conversions)
 
     def pinned(self, columns: schemas.Columns) -> "Layout":
-        """This layout with the types of ``columns``; those it lacks are added at the end."""
+        """This layout with the types of ``columns``, all of which it must have.
+
+        Files without a single line have no columns of their own, and get these.
+        """
+        if self.columns and (missing := [name for name in columns if name not in self.columns]):
+            raise ValueError(f"the header {list(self.columns)} lacks the columns {missing}")
         return replace(self, columns={**self.columns, **columns})
 
 

@@ -1,4 +1,4 @@
-"""Plain text files, one row per line.
+"""Plain UTF-8 text files, one row per line. A line ends with LF or CRLF.
 
 A large file may be delivered as a folder of ``part-`` files. Such a folder counts as one file: it
 has the folder's name, and its parts follow each other in the order of their names.
@@ -7,10 +7,18 @@ has the folder's name, and its parts follow each other in the order of their nam
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+
+
+def _line_text() -> Column:
+    line = F.col("value")
+    without_return = F.left(line, F.length(line) - 1)
+    return F.when(line.endswith("\r"), without_return).otherwise(line).alias("line_text")
+
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file, or of all files below a folder, as ``line_text``."""
-    return spark.read.text(path, recursiveFileLookup=True).select(F.col("value").alias("line_text"))
+    return spark.read.options(**_OPTIONS).text(path).select(_line_text())
 
 
 def read_placed_text(spark: SparkSession, path: str) -> DataFrame:
@@ -20,22 +28,19 @@ def read_placed_text(spark: SparkSession, path: str) -> DataFrame:
     counter order the lines without a shuffle.
     """
     position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-    return spark.read.text(path, recursiveFileLookup=True).select(
-        "_metadata.file_path", position.alias("position"), F.col("value").alias("line_text")
-    )
+    lines = spark.read.options(**_OPTIONS).text(path)
+    return lines.select("_metadata.file_path", position.alias("position"), _line_text())
 
 
 def watch_text(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """A stream of the lines of the files that appear below the folder, with their ``file_name``."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-    return reader.text(folder).select(
-        file_name_of(F.col("_metadata.file_path")).alias("file_name"),
-        F.col("value").alias("line_text"),
-    )
+    lines = spark.readStream.options(**_OPTIONS, maxFilesPerTrigger=files_per_batch).text(folder)
+    return lines.select(file_name_of(F.col("_metadata.file_path")).alias("file_name"), _line_text())
 
 
 def _unescape(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.when(text.contains("%"), decoded), text)
 
 
 def file_name_of(file_path: Column) -> Column:

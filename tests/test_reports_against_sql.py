@@ -40,10 +40,15 @@ CASES = {
     fire.fire_avro_export: [fire_sql.TYPED_CALLS],
     fire.fire_calls_upsert: [fire_sql.CORRECTED_CALLS],
     fire.fire_year_refresh: [fire_sql.YEAR_REFRESH],
+    fire.fire_correction_audit: [fire_sql.CORRECTION_AUDIT],
+    fire.fire_quality_report: [fire_sql.QUALITY_REPORT],
+    fire.fire_spelling_variants: [fire_sql.SPELLING_VARIANTS],
     flights.flight_long_distances: [flights_sql.LONG_DISTANCES, "distance"],
     flights.flight_sfo_ord_delays: [flights_sql.SFO_ORD_DELAYS, "delay"],
     flights.flight_delay_bands: [flights_sql.DELAY_BANDS, "origin", "delay"],
     flights.flight_bands_by_month: [flights_sql.BANDS_BY_MONTH],
+    flights.flight_delays_by_hour: [flights_sql.DELAYS_BY_HOUR, "flight_hour"],
+    flights.flight_month_delays: [flights_sql.MONTH_DELAYS],
     flights.flight_month_pivot: [flights_sql.MONTH_PIVOT, "destination"],
     flights.flight_union_subset: [flights_sql.FLIGHTS_WITH_SUBSET],
     flights.flight_origin_views: [flights_sql.ORIGIN_VIEWS],
@@ -68,6 +73,7 @@ CASES = {
     books.book_word_counts: [books_sql.WORD_COUNTS],
     temperatures.temperature_array_job: [temperatures_sql.SERIES_FIGURES],
     temperatures.temperature_histogram: [temperatures_sql.HISTOGRAM],
+    temperatures.temperature_hot_runs: [temperatures_sql.HOT_RUNS],
 }
 
 
