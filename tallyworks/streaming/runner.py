@@ -1,10 +1,11 @@
 """Starting a stream, and the settings that all streaming jobs share."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyworks.session import temporary_settings
@@ -18,7 +19,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_COPY_LANES = 16
 FILES_PER_BATCH = 1000
 
 
@@ -50,10 +50,18 @@ def first_seen(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row of each key, however late its copies arrive.
 
     Streaming deduplication has no step before its shuffle, so a row resent millions of times would
-    land in one task. A first pass spreads the copies over lanes and lets one per lane through.
+    land in one task. Each task therefore first drops the copies within each of its Arrow batches,
+    which needs no state. The state holds only the keys.
     """
-    laned = stream.withColumn("_lane", F.spark_partition_id() % _COPY_LANES)
-    return laned.dropDuplicates([*keys, "_lane"]).drop("_lane").dropDuplicates(list(keys))
+    keys = list(keys)
+
+    def without_near_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return stream.mapInArrow(without_near_copies, stream.schema).dropDuplicates(keys)
 
 
 def run_stream(spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace) -> None:
