@@ -1,6 +1,6 @@
 """The jobs as the command line offers them.
 
-Each public function is one command. Its positional parameters are the command's arguments, its
+Each marked function is one command. Its positional parameters are the command's arguments, its
 keyword parameters the options, and the table it returns is shown when the job is done.
 """
 
@@ -11,6 +11,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.functions.sql import register_sql_functions
 from tallyworks.operators.aggregates import count_by
 from tallyworks.plans.books import loading as book_loading
 from tallyworks.plans.books import queries as book_queries
@@ -29,6 +30,7 @@ from tallyworks.plans.flights.loading import read_flights
 from tallyworks.plans.temperatures import queries as temperature_queries
 from tallyworks.sources import schemas
 from tallyworks.sources.formats import read_files, write_files
+from tallyworks.sources.tables import offer_tables
 from tallyworks.sources.warehouse import Warehouse
 from tallyworks.streaming import fire as fire_streams
 from tallyworks.streaming import flights as flight_streams
@@ -74,6 +76,14 @@ def report(
     return None
 
 
+@_command
+def sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
+    """Run Spark SQL, with the tables of a data folder as views and the library's SQL functions."""
+    offer_tables(spark, data_dir)
+    register_sql_functions(spark)
+    return spark.sql(statement)
+
+
 @_command
 def fire_profile(spark: SparkSession, csv_folder: str, *, sample: bool = False) -> DataFrame:
     """Show what the columns of fire-call CSV files hold, from all lines or from a 0.1% sample."""

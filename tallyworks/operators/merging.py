@@ -9,18 +9,13 @@ from tallyworks.sources.partitioned import PartitionedTable
 from tallyworks.sources.scratch import cached
 
 
-def without_keys_of(stored: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows that no newer row replaces. Null keys are equal."""
-    return join_null_safe(stored, newer.select(*keys), keys, "left_anti")
-
-
 def upsert(table: PartitionedTable, rows: DataFrame, keys: Sequence[str]) -> None:
     """Insert or replace rows, one per key, rewriting only the partitions they fall into.
 
-    The key must determine the partition. Repeating an upsert changes nothing.
+    The key must determine the partition; null keys are equal. Repeating an upsert changes nothing.
     """
     # The union drops the sort order of a streaming batch, with which Spark 4.1 cannot cache it.
     with cached(table.read(()).unionByName(rows)) as rows:
         if touched := table.partitions_of(rows):
-            kept = without_keys_of(table.read(touched), rows, keys)
+            kept = join_null_safe(table.read(touched), rows.select(*keys), keys, "left_anti")
             table.replace(touched, table.gathered(kept.unionByName(rows)))

@@ -38,9 +38,8 @@ def profile_cells(cells: DataFrame) -> DataFrame:
         F.count_if(is_number).alias("fit_double"),
         F.count_if(~may_be_number & is_spelled_as(cell, "boolean")).alias("fit_boolean"),
     )
-    names = literal_table(
-        cells.sparkSession, enumerate(cells.columns, 1), {"field_no": "int", "column_name": "string"}
-    )
+    columns = {"field_no": "int", "column_name": "string"}
+    names = literal_table(cells.sparkSession, enumerate(cells.columns, 1), columns)
     counters = ["lines", "filled", *(f"fit_{name}" for name in CANDIDATE_TYPES)]
     return names.join(figures, "field_no", "left").fillna(0, counters)
 

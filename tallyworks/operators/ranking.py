@@ -20,7 +20,9 @@ def top_rows(rows: DataFrame, count: int, *order: Column) -> DataFrame:
     return rows.orderBy(*order).limit(count)
 
 
-def most_frequent_first(counts: DataFrame, count_column: str, limit: int | None = None) -> DataFrame:
+def most_frequent_first(
+    counts: DataFrame, count_column: str, limit: int | None = None
+) -> DataFrame:
     """Order counted groups, largest first. Ties go to the smaller key, null last."""
     keys = [F.asc_nulls_last(name) for name in counts.columns if name != count_column]
     ordered = counts.orderBy(F.desc(count_column), *keys)
@@ -40,5 +42,5 @@ def top_ranks(
 
 def first_rows(rows: DataFrame, group: Sequence[str], count: int, *order: Column) -> DataFrame:
     """The first ``count`` rows of each group. No task ships more than that many of one group."""
-    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("_position", position).where(F.col("_position") <= count).drop("_position")
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")

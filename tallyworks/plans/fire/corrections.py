@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.parsing import us_date
 from tallyworks.operators.aggregates import count_by
-from tallyworks.operators.merging import without_keys_of
 from tallyworks.operators.ranking import first_rows
 from tallyworks.plans.fire.calls import DISPATCH_KEY
 from tallyworks.sources import schemas
@@ -65,16 +64,14 @@ class CallStore:
         """
         key = list(DISPATCH_KEY)
         offered = materialize(_with_year(newest_versions(updates)), "corrections")
-        old = F.struct(_version().alias("version"), _YEAR).alias("old")
-        found = self.table.read().select(*key, old).join(offered, key, "left_semi")
-        is_new = F.col("old").isNull()
-        winners = offered.join(materialize(found, "corrected"), key, "left").where(
-            is_new | (_version() >= F.col("old.version"))
-        )
-        vacated = winners.where(~is_new).select(f"old.{_YEAR}")
-        if years := self.table.partitions_of(winners.select(_YEAR).union(vacated)):
-            kept = without_keys_of(self.table.read(years), winners, key)
-            self.table.replace(years, kept.unionByName(self.table.gathered(winners.drop("old"))))
+        stored = self.table.read().select(*key, _YEAR, _version().alias("old"))
+        matches = stored.join(offered.select(*key, _version().alias("new")), key)
+        matches = materialize(matches.selectExpr(*key, _YEAR, "new < old AS stale"), "matches")
+        winners = offered.join(matches.where("stale"), key, "left_anti")
+        replaced = matches.where("NOT stale")
+        if years := self.table.partitions_of(winners.select(_YEAR).union(replaced.select(_YEAR))):
+            kept = self.table.read(years).join(replaced, key, "left_anti")
+            self.table.replace(years, kept.unionByName(self.table.gathered(winners)))
         return years
 
 

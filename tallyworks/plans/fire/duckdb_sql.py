@@ -150,7 +150,8 @@ _WINNERS = """(
 CORRECTED_CALLS = f"""
 SELECT {_COLUMNS}, update_id FROM {_WINNERS}
 UNION ALL
-SELECT DISTINCT {_COLUMNS}, NULL FROM fire_calls ANTI JOIN {_WINNERS} USING (call_number, unit_id)"""
+SELECT DISTINCT {_COLUMNS}, NULL
+FROM fire_calls ANTI JOIN {_WINNERS} USING (call_number, unit_id)"""
 
 _YEAR = f"year({DATE.format('call_date')})::INT"
 

@@ -17,7 +17,7 @@ def distinct_counts(raw: DataFrame) -> DataFrame:
 
 
 def delay_percentiles(raw: DataFrame, accuracy: int = 2000) -> DataFrame:
-    """Per call type: the median and tail of its finite delays, off by at most n / accuracy places."""
+    """Per call type: the median and tail of its n finite delays, within n / accuracy places."""
     centiles = F.percentile_approx("delay", [0.5, 0.9, 0.99], accuracy)
     return (
         raw.where(is_finite(F.col("delay")))
@@ -31,6 +31,8 @@ def delay_percentiles(raw: DataFrame, accuracy: int = 2000) -> DataFrame:
     )
 
 
-def frequent_addresses(raw: DataFrame, min_share: float = 0.004, error: float = 0.0005) -> DataFrame:
+def frequent_addresses(
+    raw: DataFrame, min_share: float = 0.004, error: float = 0.0005
+) -> DataFrame:
     """The addresses with more than ``min_share`` of the dispatches, give or take ``error``."""
     return frequent_values(raw, "address", min_share, error, "dispatches")

@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.parsing import strict_cast, us_date, us_timestamp
@@ -82,38 +82,46 @@ def _fault(reason: str, column: str | None) -> Column:
     return F.struct(F.lit(reason).alias("reason"), F.lit(column).cast("string").alias("bad_column"))
 
 
-def _first_fault() -> Column:
-    """Over a line and its text cells: the most basic fault, in the leftmost column; else null."""
+def _judged(cells: DataFrame) -> DataFrame:
+    """Type the cells of each line, and add its most basic ``fault`` in the leftmost column."""
     faults = F.when(~LAYOUT.is_well_formed(F.col("line_text")), _fault("bad_shape", None))
     for name in DISPATCH_KEY:
-        faults = faults.when(F.col(name).isNull(), _fault("missing_key", name))
+        faults = faults.when(F.expr(f"written.{name} IS NULL"), _fault("missing_key", name))
     for name, data_type in LAYOUT.columns.items():
         if data_type != "string":
-            unfit = F.col(name).isNotNull() & strict_cast(F.col(name), data_type).isNull()
+            unfit = F.expr(f"written.{name} IS NOT NULL AND {name} IS NULL")
             faults = faults.when(unfit, _fault("bad_type", name))
     for name, read in _DATE_READERS.items():
         unreadable = F.col(name).isNotNull() & read(F.col(name)).isNull()
         faults = faults.when(unreadable, _fault("bad_date", name))
-    return faults
+    typed = LAYOUT.typed(cells.withColumn("written", F.struct(*LAYOUT.columns)))
+    return typed.withColumn("fault", faults).drop("written")
 
 
 def screen(lines: DataFrame, warehouse: Warehouse) -> Screened:
     """Load the sound lines as typed rows, and quarantine the others with their text and a reason.
 
     ``lines`` has ``line_text`` and any columns that identify a line. Both tables are replaced. The
-    lines are parsed and judged once, and the run fails unless every line is accounted for.
+    lines are read and written once, and the run fails unless every line is accounted for.
     """
-    line, fault = F.col("line_text"), F.col("fault")
-    cells = lines.where(LAYOUT.holds_record(line)).select("*", LAYOUT.cells(line))
-    judged = LAYOUT.typed(cells.withColumn("fault", _first_fault()))
-    judged = materialize(judged.withColumn("line_text", F.when(fault.isNotNull(), line)), "judged")
-
-    sound = judged.where(fault.isNull()).select(*LAYOUT.columns)
-    faulty = judged.where(fault.isNotNull()).select(*lines.columns, "fault.*")
-    accepted = warehouse.save_table(ACCEPTED_CALLS, sound, overwrite=True)
-    rejected = warehouse.save_table(QUARANTINE, faulty, overwrite=True)
-
-    total, skipped = lines.agg(F.count("*"), F.count_if(~LAYOUT.holds_record(line))).first()
+    line, fault, seen = F.col("line_text"), F.col("fault"), Observation()
+    is_record = LAYOUT.holds_record(line)
+    tallies = F.count("*").alias("all"), F.count_if(~is_record).alias("skipped")
+    cells = lines.observe(seen, *tallies).where(is_record).select("*", LAYOUT.cells(line))
+    judged = (
+        _judged(cells)
+        .withColumn("line_text", F.when(fault.isNotNull(), line))
+        .select(*lines.columns, *LAYOUT.columns, "fault.*")
+    )
+    verdict = F.when(F.col("reason").isNull(), ACCEPTED_CALLS).otherwise(QUARANTINE)
+    tables = {
+        ACCEPTED_CALLS: list(LAYOUT.columns),
+        QUARANTINE: [*lines.columns, "reason", "bad_column"],
+    }
+    warehouse.save_split("screened", judged, verdict, tables)
+
+    accepted, rejected = warehouse.table(ACCEPTED_CALLS), warehouse.table(QUARANTINE)
+    total, skipped = seen.get["all"], seen.get["skipped"]
     counts = {"accepted": accepted.count(), "rejected": rejected.count(), "skipped": skipped}
     if sum(counts.values()) != total:
         raise RuntimeError(f"{total} lines were read, but they are accounted for as {counts}")

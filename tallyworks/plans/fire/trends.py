@@ -19,8 +19,8 @@ def call_rollup(calls: DataFrame) -> DataFrame:
     """One row per call, with the first unit to arrive and the time the last one was free again."""
     response = F.col(RESPONSE)
     arrival = F.when(is_finite(response) & (response >= 0), F.struct(RESPONSE, "unit_id"))
-    dispatches = once_per_dispatch(calls, "incident_date", "num_alarms", RESPONSE, "available_dt_ts")
-    return dispatches.groupBy("call_number").agg(
+    units = once_per_dispatch(calls, "incident_date", "num_alarms", RESPONSE, "available_dt_ts")
+    return units.groupBy("call_number").agg(
         F.count("*").alias("units"),
         F.min("incident_date").cast("date").alias("call_day"),
         F.max("num_alarms").alias("alarms"),

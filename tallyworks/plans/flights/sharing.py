@@ -35,7 +35,8 @@ def create_tables(flights: DataFrame, warehouse: Warehouse) -> None:
     loaded = warehouse.save_table("loaded", flights, overwrite=True)
     folder = warehouse.path("linked_files")
     formats.write_files(loaded, folder, "csv", overwrite=True, header=True)
-    warehouse.link_table("linked", schemas.FLIGHT, folder, "csv", formats.csv_options(header=True))
+    options = formats.csv_options(header=True)
+    warehouse.link_table("linked", schemas.FLIGHT, folder, "csv", **options)
 
 
 def check_table_life_cycle(flights: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.sources import schemas
+from tallyworks.sources.files import Folder
+from tallyworks.sources.views import register_view
 
 TABLES = {
     "fire_calls": schemas.FIRE_CALL,
@@ -28,6 +30,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
+def offer_tables(spark: SparkSession, data_dir: str) -> None:
+    """Register each table that the data folder holds as a session view of the same name."""
+    folder = Folder(spark, data_dir)
+    for name in TABLES:
+        if folder.exists(f"{name}.parquet"):
+            register_view(read_table(spark, data_dir, name), name)
+
+
 def literal_table(
     spark: SparkSession, rows: Iterable[Sequence], columns: schemas.Columns
 ) -> DataFrame:

@@ -1,11 +1,11 @@
 """The output of a job: one folder, and a catalog database whose tables are stored inside it."""
 
 import hashlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyworks.sources import formats, schemas
 from tallyworks.sources.files import Folder
@@ -98,13 +98,23 @@ class Warehouse:
         stored = formats.read_files(self.spark, folder, "parquet", rows.schema)
         return self.save_table(name, stored, overwrite)
 
+    def save_split(
+        self, name: str, rows: DataFrame, table_name: Column, tables: Mapping[str, Sequence[str]]
+    ) -> None:
+        """Replace several tables in a single pass, each row going to the one it names.
+
+        ``tables`` lists the columns of each. They are external tables in the folder ``name``.
+        """
+        writer = rows.withColumn("table", table_name).write.partitionBy("table")
+        writer.option("partitionOverwriteMode", "static").parquet(self.path(name), mode="overwrite")
+        for table, columns in tables.items():
+            part = f"{name}/table={table}"
+            self.folder.make(part)
+            self.drop_table(table)
+            self.link_table(table, dict(rows.select(*columns).dtypes), self.path(part), "parquet")
+
     def link_table(
-        self,
-        name: str,
-        columns: schemas.Columns,
-        location: str,
-        source: str,
-        options: Mapping[str, object],
+        self, name: str, columns: schemas.Columns, location: str, source: str, **options: object
     ) -> None:
         """Declare, if it is absent, an external table over files that the catalog does not own."""
         settings = {"path": Folder(self.spark, location).path, **options}

@@ -97,7 +97,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def assert_matches_sql(
     actual: DataFrame, sql: str, data_dir: str, order: Sequence[str] = ()
 ) -> None:
-    """The same names, types and rows as the SQL gives, and the same sequence of ``order`` values."""
+    """The same names, types and rows as the SQL gives, with ``order`` values in its sequence."""
     with duck(data_dir) as connection:
         expected = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]

@@ -1,5 +1,7 @@
 """Every command, run as a user would type it. The input files are made up for the tests."""
 
+import shlex
+
 import pytest
 
 from tallyworks.cli import main
@@ -11,6 +13,7 @@ from tests.support import parquet_files, write_lines, write_parquet
 # A command line, and a text that it must show or a folder in which it must leave Parquet files.
 SHOWN = {
     "report candy_count_stats {tables}": "2147483647",
+    "sql {tables} 'SELECT cubed(count(*)) FROM airports'": "729",
     "fire-profile {fire_call_lines}": "supervisor_district",
     "fire-profile {fire_call_lines} --sample": "sampled_lines",
     "fire-screen {fire_call_lines} {out}": "missing_key",
@@ -56,13 +59,13 @@ def test_all_commands_are_covered():
 
 @pytest.mark.parametrize("line", SHOWN)
 def test_command_shows_its_result(inputs, tmp_path, capsys, line):
-    main([word.format(out=tmp_path, **inputs) for word in line.split()])
+    main([word.format(out=tmp_path, **inputs) for word in shlex.split(line)])
     assert SHOWN[line] in capsys.readouterr().out
 
 
 @pytest.mark.parametrize("line", STORED)
 def test_command_stores_its_result(spark, inputs, tmp_path, line):
-    main([word.format(out=tmp_path, **inputs) for word in line.split()])
+    main([word.format(out=tmp_path, **inputs) for word in shlex.split(line)])
     assert spark.read.parquet(*map(str, parquet_files(tmp_path / STORED[line]))).count() > 0
 
 

@@ -134,7 +134,8 @@ def test_a_run_ends_at_a_null_or_a_failing_element(check):
 
 def test_words_and_shortening_count_code_points(check):
     check(text.words, "string", [("l'eau 2nd café", ["l", "eau", "nd", "café"])])
-    check(lambda line: text.shorten(line, 5), "string", [("🚒" * 5, "🚒" * 5), ("🚒" * 6, "🚒🚒...")])
+    cases = [("🚒" * 5, "🚒" * 5), ("🚒" * 6, "🚒🚒...")]
+    check(lambda line: text.shorten(line, 5), "string", cases)
 
 
 def test_locations_lie_on_the_globe_and_off_the_origin(check):
@@ -144,7 +145,12 @@ def test_locations_lie_on_the_globe_and_off_the_origin(check):
 
 @pytest.mark.parametrize(
     ("values", "mean"),
-    [([1] * 199 + [2], "1.01"), ([-1] * 199 + [-2], "-1.01"), ([100] * 199 + [99], None), ([], None)],
+    [
+        ([1] * 199 + [2], "1.01"),
+        ([-1] * 199 + [-2], "-1.01"),
+        ([100] * 199 + [99], None),
+        ([], None),
+    ],
 )
 def test_decimal_means_round_exact_halves_away_from_zero(spark, values, mean):
     rows = frame(spark, [(value,) for value in values], {"value": "int"})
