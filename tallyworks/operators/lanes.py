@@ -15,7 +15,8 @@ from tallyworks.sources.scratch import materialize
 
 LINKS_PER_LANE = 500_000
 BROADCAST_BYTES = 8 * 2**20
-_BYTES_PER_TASK = 32 * 2**20
+# A loop uses all cores if that leaves each task between these many bytes of links.
+_LEAST_PER_TASK, _MOST_PER_TASK = 2**20, 32 * 2**20
 _BYTES_PER_LINK = 64
 
 
@@ -33,7 +34,7 @@ class LanedGraph:
     links: DataFrame
     link_bytes: int
 
-    def follow(self, rows: DataFrame, moving: str) -> DataFrame:
+    def follow(self, rows: DataFrame, moving: str = "true") -> DataFrame:
         """Join rows of ``node`` and ``lanes`` with lane 0, and with all lanes if ``moving`` holds.
 
         The measured size of the links decides how. Spark's estimates deep in a loop are guesses.
@@ -47,13 +48,16 @@ class LanedGraph:
 
         Adaptive execution would find no more than that, and plan all later steps anew after each.
         """
+        spark = self.links.sparkSession
+        busy_cores = min(spark.sparkContext.defaultParallelism, self.link_bytes // _LEAST_PER_TASK)
+        tasks = max(2, busy_cores, self.link_bytes // _MOST_PER_TASK)
         settings = {
             "spark.sql.adaptive.enabled": "false",
-            "spark.sql.shuffle.partitions": str(self.link_bytes // _BYTES_PER_TASK + 2),
+            "spark.sql.shuffle.partitions": str(tasks),
             # Equal steps then generate equal code, which is compiled once.
             "spark.sql.codegen.useIdInClassName": "false",
         }
-        return temporary_settings(self.links.sparkSession, settings)
+        return temporary_settings(spark, settings)
 
 
 def lay_out(links: DataFrame, links_per_lane: int = LINKS_PER_LANE) -> LanedGraph:

@@ -4,10 +4,10 @@ Let M pass on ``damping`` times a node's value, split over its links by weight.
 ends both spread evenly, PageRank is the solution of ``y = 1 + M y`` scaled to a sum of 1, so no
 step needs a global total. The solver keeps an estimate ``y`` and its residual ``1 + M y - y``.
 
-Plain iteration adds the residual to the estimate and applies M to it, and needs some 130 shuffles
-for nine digits as soon as the graph has an island. Here each sweep applies M several times, keeps
+Plain iteration adds the residual to the estimate and applies M to it, and needs over 100 steps
+for eight digits as soon as the graph has an island. Here each sweep applies M several times, keeps
 the intermediate residuals, and adds the mix of them that leaves the least behind (restarted GMRES;
-Saad and Schultz, 1986). That takes about a third of the shuffles.
+Saad and Schultz, 1986). On a route network that takes about a third of the steps.
 """
 
 from dataclasses import dataclass
@@ -40,23 +40,18 @@ def _measured(rows: DataFrame) -> _Estimate:
 def _sweep(estimate: DataFrame, graph: LanedGraph, damping: float) -> DataFrame:
     """Give each node its ``terms``: its value, its residual, and M applied to that repeatedly.
 
-    In each step the youngest term of a node travels along its links, and all terms age by one.
+    In each step a node keeps its terms through lane 0, and its last term travels along its links.
     """
     stays = F.col("lane") == 0
-    arrival = (
-        F.col("target").alias("node"),
-        F.col("target_lanes").alias("lanes"),
-        F.when(stays, F.col("age") + 1).otherwise(0).alias("age"),
-    )
-    term = F.sum(F.col("term") * F.when(stays, 1).otherwise(damping * F.col("share"))).alias("term")
+    kept = F.any_value(F.when(stays, F.col("terms")), ignoreNulls=True)
+    inflow = F.sum(F.when(stays, 0).otherwise(F.col("share") * F.element_at("terms", -1)))
+    terms = F.array_append(kept, damping * inflow).alias("terms")
+    arrival = F.col("target").alias("node"), F.col("target_lanes").alias("lanes")
 
-    rows = estimate.selectExpr("node", "lanes", "posexplode(array(residual, value)) AS (age, term)")
+    rows = estimate.select("node", "lanes", F.array("value", "residual").alias("terms"))
     for _ in range(_STEPS):
-        rows = graph.follow(rows, moving="age = 0").groupBy(*arrival).agg(term)
-    by_age = F.map_from_entries(F.collect_list(F.struct("age", "term"))).alias("by_age")
-    terms = f"transform(sequence({_STEPS + 1}, 0), age -> coalesce(by_age[age], 0)) AS terms"
-    swept = rows.groupBy("node", "lanes").agg(by_age).selectExpr("node", "lanes", terms)
-    return materialize(swept, "sweep")
+        rows = graph.follow(rows).groupBy(*arrival).agg(terms)
+    return materialize(rows, "sweep")
 
 
 def _best_corrections(swept: DataFrame) -> np.ndarray:

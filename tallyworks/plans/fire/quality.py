@@ -59,20 +59,21 @@ def correction_audit(raw: DataFrame, updates: DataFrame) -> DataFrame:
     """Per column that the newest versions alter: how many values they change, clear and fill.
 
     A correction replaces the whole row, so a faulty batch can blank a column. Read this before
-    merging one. The stored rows are narrowed to the corrected ones before their copies are dropped.
+    merging one. A dispatch counts once however often it is stored, and new ones do not count.
     """
     key = list(DISPATCH_KEY)
     columns = [name for name in schemas.FIRE_CALL if name not in key]
     newest = materialize(newest_versions(updates), "corrections")
-    stored = raw.join(newest, key, "left_semi").distinct()
-    pairs = stored.alias("old").join(newest.alias("new"), key)
+    pairs = raw.alias("old").join(newest.alias("new"), key)
 
     effects = []
     for name in columns:
         old, new = F.col(f"old.{name}"), F.col(f"new.{name}")
         effect = F.when(old.isNull(), "filled").when(new.isNull(), "cleared").otherwise("changed")
         effects.append(F.when(~old.eqNullSafe(new), effect).alias(name))
-    altered = pairs.select(effects).unpivot([], columns, "column_name", "effect").dropna()
+    # With the key in a struct the copies get a shuffle of their own, so the join may be split.
+    dispatches = pairs.select(F.struct(*key).alias("dispatch"), *effects).distinct()
+    altered = dispatches.unpivot([], columns, "column_name", "effect").dropna()
     kinds = ("changed", "cleared", "filled")
     return altered.groupBy("column_name").agg(
         *(F.count_if(F.col("effect") == kind).alias(kind) for kind in kinds)

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tallyworks.operators.components import star_edges
 from tallyworks.plans.books import queries as books
 from tallyworks.plans.candy import queries as candy
 from tallyworks.plans.fire import queries as fire
@@ -87,10 +88,9 @@ def test_the_grid_is_built_without_a_cross_join(plan_of):
     assert not re.search("CartesianProduct|NestedLoop", plan_of(candy.candy_state_color_grid))
 
 
-def test_a_busy_origin_is_split_when_the_airport_list_is_too_large_to_broadcast(spark):
-    listed = read_table(spark, sample_data("sf0.01"), "airports")
-    origin = "IF(id % 3 = 0, 'ATL', string(id)) AS origin"
-    departures = spark.range(0, 60_000, numPartitions=8).selectExpr(origin, "md5(string(id))")
+@pytest.fixture
+def small_cluster(spark):
+    """Limits under which nothing is broadcast and some thousand rows make a hot key."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "1",
         "spark.sql.shuffle.partitions": "40",
@@ -98,4 +98,17 @@ def test_a_busy_origin_is_split_when_the_airport_list_is_too_large_to_broadcast(
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
     }
     with temporary_settings(spark, settings):
-        assert "skew=true" in executed_plan(airports.with_origin_city(departures, listed))
+        yield
+
+
+def test_a_busy_origin_is_split_when_the_airport_list_is_too_large(spark, small_cluster):
+    listed = read_table(spark, sample_data("sf0.01"), "airports")
+    origin = "IF(id % 3 = 0, 'ATL', string(id)) AS origin"
+    departures = spark.range(0, 60_000, numPartitions=8).selectExpr(origin, "md5(string(id))")
+    assert "skew=true" in executed_plan(airports.with_origin_city(departures, listed))
+
+
+def test_a_huge_incident_is_split_when_its_calls_are_linked(spark, small_cluster):
+    columns = "xxhash64(id) AS node", "IF(id % 3 = 0, -1, id DIV 2) AS hub"
+    members = spark.range(0, 60_000, numPartitions=8).selectExpr(*columns)
+    assert "skew=true" in executed_plan(star_edges(members).distinct())
