@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.parsing import strict_cast, us_date, us_timestamp
@@ -102,12 +102,10 @@ def screen(lines: DataFrame, warehouse: Warehouse) -> Screened:
     """Load the sound lines as typed rows, and quarantine the others with their text and a reason.
 
     ``lines`` has ``line_text`` and any columns that identify a line. Both tables are replaced. The
-    lines are read and written once, and the run fails unless every line is accounted for.
+    lines are parsed and written once. The run fails unless a recount of the input adds up.
     """
-    line, fault, seen = F.col("line_text"), F.col("fault"), Observation()
-    is_record = LAYOUT.holds_record(line)
-    tallies = F.count("*").alias("all"), F.count_if(~is_record).alias("skipped")
-    cells = lines.observe(seen, *tallies).where(is_record).select("*", LAYOUT.cells(line))
+    line, fault = F.col("line_text"), F.col("fault")
+    cells = lines.where(LAYOUT.holds_record(line)).select("*", LAYOUT.cells(line))
     judged = (
         _judged(cells)
         .withColumn("line_text", F.when(fault.isNotNull(), line))
@@ -121,7 +119,7 @@ def screen(lines: DataFrame, warehouse: Warehouse) -> Screened:
     warehouse.save_split("screened", judged, verdict, tables)
 
     accepted, rejected = warehouse.table(ACCEPTED_CALLS), warehouse.table(QUARANTINE)
-    total, skipped = seen.get["all"], seen.get["skipped"]
+    total, skipped = lines.agg(F.count("*"), F.count_if(~LAYOUT.holds_record(line))).first()
     counts = {"accepted": accepted.count(), "rejected": rejected.count(), "skipped": skipped}
     if sum(counts.values()) != total:
         raise RuntimeError(f"{total} lines were read, but they are accounted for as {counts}")

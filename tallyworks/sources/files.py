@@ -1,6 +1,7 @@
 """Bookkeeping on whichever file system a path names: local, HDFS or a cloud store."""
 
 import json
+import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -14,6 +15,7 @@ class Folder:
         given = self._hadoop_path(path)
         self._store = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path = self._store.makeQualified(given).toString()
+        self._workspaces: set[str] = set()
 
     def _at(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")
@@ -41,8 +43,18 @@ class Folder:
         if not self._store.rename(self._at(source), self._at(target)):
             raise OSError(f"could not move {source} to {target} in {self.path}")
 
-    def remove(self, name: str) -> None:
-        """Remove a folder that the caller has made and filled itself."""
+    def new_workspace(self, parent: str) -> str:
+        """Create a folder below ``parent`` under a name never used before, and return that name."""
+        name = f"{parent}/{uuid.uuid4().hex}"
+        self.make(name)
+        self._workspaces.add(name)
+        return name
+
+    def discard_workspace(self, name: str) -> None:
+        """Remove a folder that ``new_workspace`` of this object made. Any other is refused."""
+        if name not in self._workspaces:
+            raise ValueError(f"{name} is not a workspace of this run")
+        self._workspaces.discard(name)
         self._store.delete(self._at(name), True)
 
     def write_note(self, name: str, note: dict) -> None:

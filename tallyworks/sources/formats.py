@@ -18,8 +18,8 @@ _WRITE_OPTIONS = {
 _READ_OPTIONS = {"parquet": {}, "avro": {}, "json": _TIMESTAMPS, "csv": {"multiLine": True, **_CSV}}
 FORMATS = tuple(_WRITE_OPTIONS)
 
-# The spark-avro package registers the short name. Spark 4 also ships the format itself.
-_AVRO_SOURCES = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
+# Spark 4 ships the format under its class name. Only the spark-avro package adds the short one.
+_AVRO_SOURCES = ("org.apache.spark.sql.avro.AvroFileFormat", "avro")
 
 
 class AvroUnavailableError(RuntimeError):

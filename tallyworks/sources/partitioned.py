@@ -9,7 +9,6 @@ One job at a time may hold a table, and the file system must rename folders atom
 programs read ``<folder>/data`` like any Parquet folder.
 """
 
-import uuid
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,7 +77,7 @@ class PartitionedTable:
         filling the disk. Those of earlier runs are kept under ``changes``.
         """
         existing = self.partitions()
-        change = f"changes/{uuid.uuid4().hex}"
+        change = self._folder.new_workspace("changes")
         writer = rows.select(*self.columns).write.partitionBy(self.partition_column)
         writer.parquet(f"{self._folder.path}/{change}/new")
         filled = self._partitions_in(f"{change}/new")
@@ -90,7 +89,7 @@ class PartitionedTable:
         self._finish_swap()
 
         if existing & (filled | emptied) <= self._own_partitions:
-            self._folder.remove(change)
+            self._folder.discard_workspace(change)
         self._own_partitions |= filled
 
     def _finish_swap(self) -> None:

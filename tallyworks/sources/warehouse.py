@@ -55,7 +55,7 @@ class Warehouse:
     def has_table(self, name: str) -> bool:
         """Whether the catalog lists the table, or an earlier application left its files."""
         listed = self.spark.catalog.tableExists(self.full_name(name))
-        return listed or bool(self.folder.names(f"tables/{name}"))
+        return listed or self.folder.exists(f"tables/{name}")
 
     def table(self, name: str) -> DataFrame:
         """Scan a table by name."""

@@ -72,6 +72,13 @@ def test_a_run_removes_its_own_superseded_files_and_keeps_earlier_ones(spark, tm
     assert_rows(kept, [("a", 1)])
 
 
+def test_only_the_run_that_made_a_workspace_can_discard_it(spark, tmp_path):
+    name = Folder(spark, str(tmp_path)).new_workspace("changes")
+    with pytest.raises(ValueError, match="not a workspace"):
+        Folder(spark, str(tmp_path)).discard_workspace(name)
+    assert (tmp_path / name).is_dir()
+
+
 def test_an_upsert_matches_null_keys_and_can_be_repeated(spark, reopen, join_strategy):
     for _ in range(2):
         upsert(reopen(), rows(spark, [(None, 40, None), ("e", 6, 2)]), ["key"])
