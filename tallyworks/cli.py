@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from tallyworks.commands import COMMANDS, REPORTS
 from tallyworks.session import build_session
-from tallyworks.sources.formats import FORMATS
+from tallyworks.sources.formats import FORMATS, AvroUnavailableError
 
 _SHOWN_ROWS = 40
 _DETAILS = {
@@ -52,6 +52,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     name = arguments.pop("command")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tallyworks").setLevel(logging.INFO)
-    result = COMMANDS[name](build_session(f"tallyworks {name}"), **arguments)
+    try:
+        result = COMMANDS[name](build_session(f"tallyworks {name}"), **arguments)
+    except (AvroUnavailableError, FileExistsError) as refusal:
+        raise SystemExit(f"tallyworks {name}: {refusal}") from refusal
     if result is not None:
         result.show(_SHOWN_ROWS, truncate=False)

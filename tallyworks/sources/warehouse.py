@@ -70,6 +70,7 @@ class Warehouse:
     def create_table(self, name: str, columns: schemas.Columns) -> None:
         """Declare a managed Parquet table if it is absent."""
         table, location = self.full_name(name), self.path(f"tables/{name}")
+        self.folder.make(f"tables/{name}")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schemas.ddl(columns)}) USING parquet")
         self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_sql_text(location)}")
 

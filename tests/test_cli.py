@@ -69,6 +69,12 @@ def test_command_stores_its_result(spark, inputs, tmp_path, line):
     assert spark.read.parquet(*map(str, parquet_files(tmp_path / STORED[line]))).count() > 0
 
 
+def test_a_refusal_is_a_message_and_not_a_traceback(inputs, tmp_path):
+    (tmp_path / "fire_calls_raw").mkdir()
+    with pytest.raises(SystemExit, match="fire-ingest: fire_calls_raw already exists"):
+        main(["fire-ingest", str(inputs["fire_call_lines"]), str(tmp_path)])
+
+
 def test_help_describes_every_command_and_report(capsys):
     for arguments, listed in ((["--help"], COMMANDS), (["report", "--help"], REPORTS)):
         with pytest.raises(SystemExit, match="0"):
