@@ -10,13 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.session import temporary_settings
+from tallyworks.session import tasks_for, temporary_settings
 from tallyworks.sources.scratch import materialize
 
 LINKS_PER_LANE = 500_000
 BROADCAST_BYTES = 8 * 2**20
-# A loop uses all cores if that leaves each task between these many bytes of links.
-_LEAST_PER_TASK, _MOST_PER_TASK = 2**20, 32 * 2**20
 _BYTES_PER_LINK = 64
 
 
@@ -49,8 +47,7 @@ class LanedGraph:
         Adaptive execution would find no more than that, and plan all later steps anew after each.
         """
         spark = self.links.sparkSession
-        busy_cores = min(spark.sparkContext.defaultParallelism, self.link_bytes // _LEAST_PER_TASK)
-        tasks = max(2, busy_cores, self.link_bytes // _MOST_PER_TASK)
+        tasks = tasks_for(spark, self.link_bytes, least=2**20, most=32 * 2**20)
         settings = {
             "spark.sql.adaptive.enabled": "false",
             "spark.sql.shuffle.partitions": str(tasks),

@@ -1,4 +1,4 @@
-"""Sorting, top-k and the best rows of each group."""
+"""Top-k, and the best rows of each group."""
 
 from collections.abc import Sequence
 
@@ -6,15 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sort_rows(rows: DataFrame, *order: Column) -> DataFrame:
-    """Sort a large table whose sort key has frequent values; the order of ties is open.
-
-    A range shuffle sends all rows with equal keys to one task. The number of the input partition
-    as a last key lets it cut through a frequent value, and is the same when a task is retried.
-    """
-    return rows.withColumn("_lane", F.spark_partition_id()).orderBy(*order, "_lane").drop("_lane")
-
-
 def top_rows(rows: DataFrame, count: int, *order: Column) -> DataFrame:
     """The first ``count`` rows in the given order. Each task keeps only that many; none sorts."""
     return rows.orderBy(*order).limit(count)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions import departures
 from tallyworks.functions.numbers import decimal_mean
 from tallyworks.operators.aggregates import count_by, share_within
-from tallyworks.operators.ranking import sort_rows
+from tallyworks.operators.sorting import sort_repeated_rows, sort_rows
 
 LONG_HAUL_MILES = 1000
 LONG_DELAY_MINUTES = 120
@@ -20,8 +20,8 @@ def on_route(flights: DataFrame, origin: str, destination: str) -> DataFrame:
 
 
 def long_flights(flights: DataFrame, miles: int = LONG_HAUL_MILES) -> DataFrame:
-    """The flights of more than ``miles``, the longest first."""
-    return sort_rows(flights.where(F.col("distance") > miles), F.desc("distance"))
+    """The flights of more than ``miles``, the longest first. Pass only the columns needed."""
+    return sort_repeated_rows(flights.where(F.col("distance") > miles), F.desc("distance"))
 
 
 def long_delays(flights: DataFrame, minutes: int = LONG_DELAY_MINUTES) -> DataFrame:
@@ -36,7 +36,7 @@ def delay_bands(flights: DataFrame) -> DataFrame:
 
     The label is added after the sort, to keep it out of the shuffle.
     """
-    ordered = sort_rows(
+    ordered = sort_repeated_rows(
         flights.select("delay", "origin", "destination"), F.asc("origin"), F.desc("delay")
     )
     return ordered.withColumn("flight_delays", departures.report_band(F.col("delay")))

@@ -1,5 +1,6 @@
 """A Spark session with the settings the jobs are tuned for."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -39,3 +40,12 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def tasks_for(spark: SparkSession, work: int, least: int, most: int) -> int:
+    """How many tasks should share an amount of work that adaptive execution cannot see.
+
+    All cores are used if each gets at least ``least``, and no task gets more than ``most``.
+    """
+    busy_cores = min(spark.sparkContext.defaultParallelism, work // least)
+    return max(2, busy_cores, math.ceil(work / most))

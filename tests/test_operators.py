@@ -14,8 +14,9 @@ from tallyworks.operators.grids import complete_grid, daily_with_trailing_mean
 from tallyworks.operators.joins import join_null_safe
 from tallyworks.operators.profiling import narrowest_type, profile_cells
 from tallyworks.operators.quantiles import exact_quantiles
-from tallyworks.operators.ranking import most_frequent_first, sort_rows, top_ranks
+from tallyworks.operators.ranking import most_frequent_first, top_ranks
 from tallyworks.operators.sketches import distinct_estimate, frequent_values
+from tallyworks.operators.sorting import sort_repeated_rows, sort_rows
 from tallyworks.operators.spells import join_spells, short_spells
 from tallyworks.session import temporary_settings
 from tests.support import assert_rows, frame, tuples
@@ -62,15 +63,15 @@ def test_spells_match_a_walk_through_the_sorted_times(spark):
     assert_rows(join_spells(early.union(pieces(events[100:])), "key", HOUR), expected)
 
 
-def test_a_sort_cuts_through_a_value_that_holds_most_rows(spark):
+@pytest.mark.parametrize("sort", [sort_rows, sort_repeated_rows])
+def test_a_sort_cuts_through_a_value_that_holds_most_rows(spark, sort):
     value = F.when(F.col("id") % 10 < 9, 500).otherwise(F.col("id") % 1000).alias("value")
-    rows = spark.range(0, 24_000, numPartitions=12).select(value)
+    rows = spark.range(0, 480_000, numPartitions=12).select(value)
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "4"}
     with temporary_settings(spark, settings):
-        placed = tuples(sort_rows(rows, F.desc("value")).withColumn("task", F.spark_partition_id()))
-    values = [value for value, _ in placed]
-    assert len(values) == 24_000 and values == sorted(values, reverse=True)
-    assert max(Counter(task for _, task in placed).values()) < 10_000
+        placed = tuples(sort(rows, F.desc("value")).withColumn("task", F.spark_partition_id()))
+    assert [(value,) for value, _ in placed] == sorted(tuples(rows), reverse=True)
+    assert max(Counter(task for _, task in placed).values()) < 200_000
 
 
 def test_ranks_keep_ties_and_skip_no_place(spark):
