@@ -62,7 +62,7 @@ def run(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame
 
 def rank_routes(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
     """Store the total delay of the watched routes, and rank each origin's three worst from it."""
-    flights = loading.read_flights(spark, input_folder, trim=True)
+    flights = loading.read_flights_from(spark, input_folder, RANKED_ORIGINS)
     totals = routes.delay_totals(routes.between(flights, RANKED_ORIGINS, RANKED_DESTINATIONS))
     warehouse = Warehouse(spark, output_folder)
     warehouse.drop_table(ROUTE_TOTALS)
@@ -74,9 +74,10 @@ def morning_status(spark: SparkSession, flight_folder: str, airport_folder: str)
 
     The flights, the airports and the morning's flights stay registered as session views.
     """
-    flights = loading.offer_flights(loading.read_flights(spark, flight_folder, trim=True))
+    loading.offer_flights(loading.read_flights(spark, flight_folder, trim=True))
     listed = loading.offer_airports(spark, airport_folder)
-    morning = register_view(late_on_new_years_morning(flights).drop("date_fm"), MORNING_VIEW)
+    from_seattle = loading.read_flights_from(spark, flight_folder, ["SEA"])
+    morning = register_view(late_on_new_years_morning(from_seattle), MORNING_VIEW)
     return (
         airports.with_origin_city(morning, listed)
         .withColumn("status", flight_status(F.col("delay")))

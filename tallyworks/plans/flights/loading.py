@@ -1,13 +1,17 @@
 """Reading the departure and airport files, and offering them to SQL users."""
 
 import logging
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.sql import register_sql_functions
 from tallyworks.sources import schemas
-from tallyworks.sources.delimited import Layout, infer_layout, read_records
+from tallyworks.sources.delimited import Layout, infer_layout, read_records, split_lines
+from tallyworks.sources.text import read_text
 from tallyworks.sources.views import register_view
 
 log = logging.getLogger(__name__)
@@ -22,6 +26,16 @@ def read_flights(spark: SparkSession, input_folder: str, trim: bool = False) ->
     return read_records(spark, input_folder, LAYOUT, trim)
 
 
+def read_flights_from(spark: SparkSession, input_folder: str, origins: Sequence[str]) -> DataFrame:
+    """The flights from some origins, tolerating spaces around their numbers.
+
+    Text files take no filter, but a line that mentions none of the codes need not be parsed.
+    """
+    mentions = reduce(or_, (F.col("line_text").contains(code) for code in origins), F.lit(False))
+    cells = split_lines(read_text(spark, input_folder).where(mentions), LAYOUT)
+    return LAYOUT.typed(cells.where(F.col("origin").isin(*origins)), trim=True)
+
+
 def offer_flights(flights: DataFrame) -> DataFrame:
     """Register the flights, with a readable date, as a session view, and return the view.
 
