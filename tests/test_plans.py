@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tallyworks.operators import sorting
 from tallyworks.operators.components import star_edges
 from tallyworks.plans.books import queries as books
 from tallyworks.plans.candy import queries as candy
@@ -17,7 +18,9 @@ from tests.support import executed_plan, sample_data
 
 
 @pytest.fixture
-def plan_of(spark):
+def plan_of(spark, monkeypatch):
+    """A report's plan down to its source; the counting sort does not write its counts out."""
+    monkeypatch.setattr(sorting, "materialize", lambda rows, _: rows)
     with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         yield lambda report: executed_plan(report(spark, sample_data("sf0.01")))
 
