@@ -2,9 +2,13 @@
 
 import math
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Fused into one method, the code for wider rows takes the JVM long to compile and runs no faster.
+_MOST_FUSED_FIELDS = 20
+_WIDE_ROWS = {"spark.sql.codegen.maxFields": str(_MOST_FUSED_FIELDS)}
 
 # Results never depend on these settings. Speed does: adaptive execution sizes shuffles, decides
 # from measured sizes whether a join side may be broadcast, and splits the hot keys of a join.
@@ -15,6 +19,7 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    **_WIDE_ROWS,
 }
 
 
@@ -42,6 +47,12 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(key, value)
 
 
+def writing(rows: DataFrame) -> AbstractContextManager[None]:
+    """The settings under which to write the rows, also in a session that was built elsewhere."""
+    is_wide = len(rows.columns) > _MOST_FUSED_FIELDS
+    return temporary_settings(rows.sparkSession, _WIDE_ROWS if is_wide else {})
+
+
 def tasks_for(spark: SparkSession, work: int, least: int, most: int) -> int:
     """How many tasks should share an amount of work that adaptive execution cannot see.
 

@@ -5,6 +5,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyworks.session import writing
+
 _TIMESTAMPS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS"}
 
 # Left to its defaults, Spark trims CSV cells, escapes with backslashes and omits JSON nulls.
@@ -49,12 +51,22 @@ def csv_options(header: bool) -> dict[str, object]:
 
 
 def write_files(
-    rows: DataFrame, folder: str, file_format: str, overwrite: bool = False, **options: object
+    rows: DataFrame,
+    folder: str,
+    file_format: str,
+    overwrite: bool = False,
+    partition_by: str | None = None,
+    **options: object,
 ) -> None:
-    """Write one file per task. An existing folder is an error unless ``overwrite`` is set."""
+    """Write one file per task, in a subfolder for each value of ``partition_by`` if it is given.
+
+    An existing folder is an error unless ``overwrite`` is set.
+    """
     writer = rows.write.format(_source_name(rows.sparkSession, file_format))
-    writer = writer.options(**{**_WRITE_OPTIONS[file_format], **options})
-    writer.mode("overwrite" if overwrite else "errorifexists").save(folder)
+    writer = writer.options(partitionOverwriteMode="static", **_WRITE_OPTIONS[file_format])
+    mode = "overwrite" if overwrite else "errorifexists"
+    with writing(rows):
+        writer.save(folder, mode=mode, partitionBy=partition_by, **options)
 
 
 def read_files(

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.sources import schemas
 from tallyworks.sources.files import Folder
+from tallyworks.sources.formats import write_files
 from tallyworks.sources.tables import literal_table
 
 Partition = int | None
@@ -78,8 +79,8 @@ class PartitionedTable:
         """
         existing = self.partitions()
         change = self._folder.new_workspace("changes")
-        writer = rows.select(*self.columns).write.partitionBy(self.partition_column)
-        writer.parquet(f"{self._folder.path}/{change}/new")
+        rows, new = rows.select(*self.columns), f"{self._folder.path}/{change}/new"
+        write_files(rows, new, "parquet", partition_by=self.partition_column)
         filled = self._partitions_in(f"{change}/new")
         emptied = set(partitions) - filled
 

@@ -11,6 +11,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.sources.formats import write_files
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -36,7 +38,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
-    rows.write.parquet(folder)
+    write_files(rows, folder, "parquet")
     return spark.read.schema(rows.schema).parquet(folder)
 
 

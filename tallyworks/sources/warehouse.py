@@ -1,15 +1,19 @@
 """The output of a job: one folder, and a catalog database whose tables are stored inside it."""
 
 import hashlib
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tallyworks.session import writing
 from tallyworks.sources import formats, schemas
 from tallyworks.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TableFacts:
@@ -33,7 +37,7 @@ class Warehouse:
     also by a later application whose catalog has forgotten the table.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, database: str = ""):
         """Create the database if it is absent. By default it is named after the folder."""
         self.spark = spark
         self.folder = Folder(spark, folder)
@@ -82,7 +86,9 @@ class Warehouse:
         if listed and self.table(name).dtypes != rows.dtypes:
             self.drop_table(name)
         self.create_table(name, dict(rows.dtypes))
-        rows.write.insertInto(self.full_name(name), overwrite=True)
+        with writing(rows):
+            rows.write.insertInto(self.full_name(name), overwrite=True)
+        log.info("saved table %s", self.full_name(name))
         return self.table(name)
 
     def save_folder_and_table(
@@ -106,8 +112,8 @@ class Warehouse:
 
         ``tables`` lists the columns of each. They are external tables in the folder ``name``.
         """
-        writer = rows.withColumn("table", table_name).write.partitionBy("table")
-        writer.option("partitionOverwriteMode", "static").parquet(self.path(name), mode="overwrite")
+        named = rows.withColumn("table", table_name)
+        formats.write_files(named, self.path(name), "parquet", overwrite=True, partition_by="table")
         for table, columns in tables.items():
             part = f"{name}/table={table}"
             self.folder.make(part)
