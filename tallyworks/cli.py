@@ -12,6 +12,7 @@ from tallyworks.sources.formats import FORMATS, AvroUnavailableError
 _SHOWN_ROWS = 40
 _DETAILS = {
     "name": {"choices": REPORTS, "metavar": "name", "help": "one of the reports below"},
+    "database": {"help": "where to register the tables; by default one named after the output"},
     "file_format": {"choices": FORMATS},
     "every": {"help": "keep running at an interval such as '1 minute'; else end when caught up"},
 }

@@ -93,31 +93,44 @@ def fire_profile(spark: SparkSession, csv_folder: str, *, sample: bool = False)
 
 @_command
 def fire_ingest(
-    spark: SparkSession, csv_folder: str, output: str, *, overwrite: bool = False
+    spark: SparkSession,
+    csv_folder: str,
+    output: str,
+    *,
+    overwrite: bool = False,
+    database: str = "",
 ) -> None:
     """Load fire-call CSV files into a Parquet folder and a table; unfit cells become null."""
-    fire_loading.ingest(csv_folder, Warehouse(spark, output), overwrite)
+    fire_loading.ingest(csv_folder, Warehouse(spark, output, database), overwrite)
 
 
 @_command
-def fire_screen(spark: SparkSession, csv_folder: str, output: str) -> DataFrame:
+def fire_screen(
+    spark: SparkSession, csv_folder: str, output: str, *, database: str = ""
+) -> DataFrame:
     """Load the sound lines of fire-call CSV files, and quarantine the others with a reason."""
-    rejected = fire_loading.screen_files(csv_folder, Warehouse(spark, output)).rejected
+    rejected = fire_loading.screen_files(csv_folder, Warehouse(spark, output, database)).rejected
     return count_by(rejected, "lines", "reason", "bad_column")
 
 
 @_command
 def fire_analysis(
-    spark: SparkSession, csv_folder: str, output: str, *, year: int = fire_queries.REPORT_YEAR
+    spark: SparkSession,
+    csv_folder: str,
+    output: str,
+    *,
+    year: int = fire_queries.REPORT_YEAR,
+    database: str = "",
 ) -> DataFrame:
     """Go from fire-call CSV files to raw, typed and report tables and the headline answers."""
-    return fire.run(spark, csv_folder, output, year)
+    return fire.run(spark, csv_folder, output, year, database)
 
 
 @_command
-def fire_publish(spark: SparkSession, calls: str, output: str) -> None:
+def fire_publish(spark: SparkSession, calls: str, output: str, *, database: str = "") -> None:
     """Give raw Parquet calls their timestamps, and publish them as a folder and a table."""
-    publishing.publish(typed(_parquet(spark, calls, schemas.FIRE_CALL)), Warehouse(spark, output))
+    raw = _parquet(spark, calls, schemas.FIRE_CALL)
+    publishing.publish(typed(raw), Warehouse(spark, output, database))
 
 
 @_command
@@ -146,9 +159,11 @@ def flight_analysis(spark: SparkSession, csv_folder: str, output: str) -> DataFr
 
 
 @_command
-def route_ranking(spark: SparkSession, csv_folder: str, output: str) -> DataFrame:
+def route_ranking(
+    spark: SparkSession, csv_folder: str, output: str, *, database: str = ""
+) -> DataFrame:
     """Store the total delay of the watched routes, and show each origin's three worst."""
-    return flights.rank_routes(spark, csv_folder, output)
+    return flights.rank_routes(spark, csv_folder, output, database)
 
 
 @_command

@@ -14,13 +14,15 @@ def _busiest(counts: DataFrame) -> Column:
     return most_frequent_first(counts, "calls", 1).drop("calls").scalar()
 
 
-def run(spark: SparkSession, input_folder: str, output_folder: str, year: int) -> DataFrame:
+def run(
+    spark: SparkSession, input_folder: str, output_folder: str, year: int, database: str = ""
+) -> DataFrame:
     """Save the raw and the typed calls and four report tables, and return one row of headlines.
 
     The CSV files are parsed once; every later step reads the Parquet of the step before. Each step
     replaces its output, so a stopped run is simply run again.
     """
-    warehouse = Warehouse(spark, output_folder)
+    warehouse = Warehouse(spark, output_folder, database)
     raw = loading.ingest(input_folder, warehouse, overwrite=True).rows
     calls = publishing.publish(typed(raw), warehouse)
     of_year = in_year(calls, year)

@@ -31,8 +31,8 @@ def late_on_new_years_morning(flights: DataFrame) -> DataFrame:
 def run(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
     """Write three sorted reports as Parquet folders, and return the size and worst delay of each.
 
-    The banded report is summed up per band. A sort reads its input twice, to sample and to shuffle
-    it, so the CSV files are parsed into Parquet once before the three sorts.
+    The banded report is summed up per band. The CSV files are parsed into Parquet once, from which
+    each report reads only its columns.
     """
     parsed = materialize(loading.read_flights(spark, input_folder), "departures")
     flights = loading.offer_flights(parsed)
@@ -60,11 +60,13 @@ def run(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame
     return expected.join(sizes, "report", "left").withColumn("flights", zero_if_null("flights"))
 
 
-def rank_routes(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
+def rank_routes(
+    spark: SparkSession, input_folder: str, output_folder: str, database: str = ""
+) -> DataFrame:
     """Store the total delay of the watched routes, and rank each origin's three worst from it."""
     flights = loading.read_flights_from(spark, input_folder, RANKED_ORIGINS)
     totals = routes.delay_totals(routes.between(flights, RANKED_ORIGINS, RANKED_DESTINATIONS))
-    warehouse = Warehouse(spark, output_folder)
+    warehouse = Warehouse(spark, output_folder, database)
     warehouse.drop_table(ROUTE_TOTALS)
     return routes.worst_destinations(warehouse.save_table(ROUTE_TOTALS, totals, overwrite=True))
 

@@ -102,8 +102,11 @@ def _merge_spells(table: PartitionedTable, events: DataFrame, batch_id: int) ->
 
     Spells are stored by the year they end in, and only the years at stake are rewritten.
     """
-    if table.last_batch() == batch_id:
+    last_batch = table.last_batch()
+    if last_batch == batch_id:
         return
+    if last_batch is not None and last_batch > batch_id:
+        raise RuntimeError("The spells are ahead of the checkpoint; rows would be counted twice.")
     with cached(short_spells(events, "address", "time", SPELL_GAP)) as pieces:
         if years := _years_at_stake(table, pieces):
             stored = table.read(years).drop("end_year")

@@ -69,6 +69,11 @@ def test_command_stores_its_result(spark, inputs, tmp_path, line):
     assert spark.read.parquet(*map(str, parquet_files(tmp_path / STORED[line]))).count() > 0
 
 
+def test_tables_are_registered_in_the_named_database(spark, inputs, tmp_path):
+    main(["route-ranking", str(inputs["flight_lines"]), str(tmp_path), "--database", "routes"])
+    assert spark.table("routes.route_delay_totals").count() == 4
+
+
 def test_a_refusal_is_a_message_and_not_a_traceback(inputs, tmp_path):
     (tmp_path / "fire_calls_raw").mkdir()
     with pytest.raises(SystemExit, match="fire-ingest: fire_calls_raw already exists"):

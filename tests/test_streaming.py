@@ -104,6 +104,15 @@ def test_a_late_row_joins_two_spells_across_new_year(spark, tmp_path):
     assert parquet_files(feed.output / "data/end_year=2018") == recent
 
 
+def test_spells_refuse_a_checkpoint_that_has_fallen_behind_them(spark, tmp_path):
+    feed = Feed(spark, tmp_path, schemas.FIRE_CALL, fire.track_address_spells)
+    for _ in range(2):
+        feed.run(dispatch(1))
+    (feed.output / "checkpoint").rename(tmp_path / "mislaid")
+    with pytest.raises(StreamingQueryException, match="counted twice"):
+        feed.run()
+
+
 def test_each_departure_file_is_loaded_once(spark, tmp_path):
     def load():
         loaded = flights.load_arriving_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
