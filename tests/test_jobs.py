@@ -21,16 +21,8 @@ from tallyworks.sources import schemas
 from tallyworks.sources.files import Folder
 from tallyworks.sources.warehouse import Warehouse
 from tests.awkward_tables import dispatch, fire_line, update
-from tests.support import (
-    Stopped,
-    assert_rows,
-    duck,
-    frame,
-    parquet_files,
-    stop_at,
-    tuples,
-    write_lines,
-)
+from tests.stopping import Stopped, stop_at
+from tests.support import assert_rows, duck, frame, parquet_files, tuples, write_lines
 
 
 @pytest.fixture

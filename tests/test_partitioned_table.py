@@ -5,7 +5,8 @@ import pytest
 from tallyworks.operators.merging import upsert
 from tallyworks.sources.files import Folder
 from tallyworks.sources.partitioned import PartitionedTable
-from tests.support import Stopped, assert_rows, frame, parquet_files, stop_at
+from tests.stopping import Stopped, stop_at
+from tests.support import assert_rows, frame, parquet_files
 
 COLUMNS = {"key": "string", "value": "int"}
 STORED = [("a", 1, 1), ("b", 2, 2), ("c", 3, 3), (None, 4, None)]

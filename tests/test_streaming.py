@@ -12,7 +12,8 @@ from tallyworks.sources.files import Folder
 from tallyworks.streaming import fire, flights
 from tallyworks.streaming.runner import watch_parquet
 from tests.awkward_tables import AIRPORTS, dispatch, update
-from tests.support import assert_rows, frame, parquet_files, stop_at, write_lines, write_parquet
+from tests.stopping import stop_at
+from tests.support import assert_rows, frame, parquet_files, write_lines, write_parquet
 
 
 class Feed:
