@@ -111,7 +111,7 @@ calendar AS (
     FROM counts)
 SELECT call_day, coalesce(calls, 0) AS calls,
        avg(coalesce(calls, 0)) OVER (ORDER BY call_day ROWS 6 PRECEDING) AS avg_7_days
-FROM calendar LEFT JOIN counts USING (call_day)"""
+FROM calendar LEFT JOIN counts USING (call_day) ORDER BY call_day"""
 
 LINKED_CALLS = """
 WITH RECURSIVE hubs AS (

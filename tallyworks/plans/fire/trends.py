@@ -99,4 +99,5 @@ def daily_series(calls: DataFrame, days: int = 7) -> DataFrame:
         .groupBy(F.col("incident_date").cast("date").alias("call_day"))
         .agg(F.count_distinct("call_number").alias("calls"))
     )
-    return daily_with_trailing_mean(counts, "call_day", "calls", days, f"avg_{days}_days")
+    series = daily_with_trailing_mean(counts, "call_day", "calls", days, f"avg_{days}_days")
+    return series.orderBy("call_day")

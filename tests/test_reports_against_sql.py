@@ -32,7 +32,7 @@ CASES = {
     fire.fire_neighborhood_scorecard: [fire_sql.NEIGHBORHOOD_SCORECARD],
     fire.fire_top_types_by_neighborhood: [fire_sql.TOP_TYPES_BY_NEIGHBORHOOD],
     fire.fire_type_year_trend: [fire_sql.TYPE_YEAR_TREND],
-    fire.fire_daily_series: [fire_sql.DAILY_SERIES],
+    fire.fire_daily_series: [fire_sql.DAILY_SERIES, "call_day"],
     fire.fire_linked_calls: [fire_sql.LINKED_CALLS],
     fire.fire_csv_quarantine: [fire_sql.QUARANTINED_LINES],
     fire.fire_typed_publish: [fire_sql.TYPED_CALLS],
