@@ -139,22 +139,29 @@ def encode(
     return spelled.select("kept.*", "piece_ids")
 
 
+def _decoded(lists: pa.ListArray, surfaces: pa.Array, openings: pa.Array) -> pa.Array:
+    ids = lists.flatten()
+    data, piece_offsets = flat_bytes(surfaces.take(ids))
+    offsets = piece_offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
+    first_visible = np.searchsorted(piece_offsets, offsets[:-1], "right") - 1
+    skipped = np.r_[openings.take(ids).fill_null(0), 0][first_visible]
+    contents = zip(cut_bytes(data, offsets).to_pylist(), skipped)
+    texts = [content[skip:].decode(errors="replace") for content, skip in contents]
+    return pa.array(texts, pa.string(), mask=np.asarray(lists.is_null()))
+
+
 def decode(piece_ids: Column | str, model: PieceModel) -> Column:
     """The text that an array of ids stands for; null for null.
 
     Control pieces and null elements give nothing, and bytes that are no UTF-8 give U+FFFD. An id
     outside the vocabulary is an error.
     """
-    surfaces, prefix = model.surfaces, model.prefix.encode()
+    surfaces, openings = model.surfaces, model.openings
 
     @F.arrow_udf("string")
     def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            sizes = lists.value_lengths().fill_null(0).to_numpy()
-            for part in portions(sizes, _BYTES_PER_STEP):
-                data, offsets = flat_bytes(surfaces.take(lists[part].flatten()))
-                contents = cut_bytes(data, offsets[offsets_of(sizes[part])]).to_pylist()
-                texts = [content.removeprefix(prefix).decode(errors="replace") for content in contents]
-                yield pa.array(texts, pa.string(), mask=np.asarray(lists[part].is_null()))
+            for part in portions(lists.value_lengths().fill_null(0).to_numpy(), _BYTES_PER_STEP):
+                yield _decoded(lists[part], surfaces, openings)
 
     return text_of(piece_ids)
