@@ -17,9 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import ranges
-from tallyworks.llm.storage import locate
-from tallyworks.sources.files import Folder
-from tallyworks.sources.scratch import new_folder
+from tallyworks.llm.storage import shared_folder, write_arrow
 
 # The seed of Spark's xxhash64, which digests the stored keys.
 _SEED = 42
@@ -28,23 +26,18 @@ _SEED = 42
 def publish(entries: DataFrame, segments: int) -> list[str | None]:
     """Store rows of ``key`` and ``value``. Returns each segment's file name, None if it is empty."""
     spark = entries.sparkSession
-    folder = Folder(spark, new_folder(spark, "digests"))
-    folder.make("")
-    path = folder.path
+    folder = shared_folder(spark, "digests")
 
     def write(segment: pa.Table) -> pa.Table:
         name = f"digests-{uuid.uuid4().hex}.arrow"
-        ordered = segment.drop_columns("segment").sort_by("digest").combine_chunks()
-        store, target = locate(f"{path}/{name}")
-        with store.open_output_stream(target) as sink, pa.ipc.new_file(sink, ordered.schema) as out:
-            out.write_table(ordered)
+        write_arrow(segment.drop_columns("segment").sort_by("digest"), f"{folder}/{name}")
         return pa.table({"segment": segment["segment"][:1], "name": [name]})
 
     digested = entries.select("key", "value", F.xxhash64("key").alias("digest"))
     dealt = digested.withColumn("segment", F.pmod("digest", F.lit(segments))).groupBy("segment")
     names = dict(dealt.applyInArrow(write, "segment bigint, name string").collect())
     for name in names.values():
-        spark.sparkContext.addFile(f"{path}/{name}")
+        spark.sparkContext.addFile(f"{folder}/{name}")
     return [names.get(segment) for segment in range(segments)]
 
 

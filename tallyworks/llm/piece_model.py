@@ -24,8 +24,8 @@ class PieceModel:
     """``pieces`` has each ``piece``, with plain spaces, its ``id`` and what weighs it on a path.
 
     ``surfaces`` are the bytes that each id stands for, and ``byte_ids`` the ids of the 256 single
-    bytes. ``prefix`` is put before every text that is not empty; ``openings`` says for each id how
-    many of its bytes are that prefix when it opens a text.
+    bytes. ``prefix`` is put before every text that is not empty. The ``verbatim_ids`` start with a
+    space that is never that prefix.
     """
 
     pieces: pa.Table
@@ -33,7 +33,7 @@ class PieceModel:
     surfaces: pa.Array
     byte_ids: list[int]
     prefix: str
-    openings: pa.Array
+    verbatim_ids: list[int]
 
     def cuts(self) -> np.ndarray:
         """By pair of bytes: whether a character ends between them that no piece joins to the next."""
@@ -120,6 +120,5 @@ def load_model(path: str | None = None) -> PieceModel:
         names, weights = list(scores), {"score": list(scores.values())}
     pieces = pa.table({"piece": names, "id": pa.array(map(ids.get, names), pa.int32()), **weights})
     prefix = " " if model.normalizer_spec.add_dummy_prefix else ""
-    opens = (entry.type == _KIND.NORMAL and entry.piece[0] == _SPACE_MARK for entry in model.pieces)
-    openings = pa.array([len(prefix) * spaced for spaced in opens])
-    return PieceModel(pieces, is_bpe, pa.array(surfaces), byte_ids, prefix, openings)
+    verbatim_ids = [model.trainer_spec.unk_id, byte_ids[ord(" ")]]
+    return PieceModel(pieces, is_bpe, pa.array(surfaces), byte_ids, prefix, verbatim_ids)

@@ -1,11 +1,13 @@
 """SentencePiece encoding and decoding of whole texts.
 
 Texts are cut into words where no piece can reach across, and each distinct word of the corpus goes
-through the lattice once. So that no shuffle carries a row per occurrence, a block of texts is kept
-as its own small vocabulary and the compressed numbers of its words. Only the vocabularies are joined
-with the segmented words, and each block then spells its texts out.
+through the lattice once. The texts themselves are never shuffled: a block of them waits in the
+shared folder as the compressed numbers of its words. Only the blocks' vocabularies travel, and each
+block spells its texts out when its own vocabulary comes back segmented.
 """
 
+import base64
+import json
 from collections.abc import Iterator, Sequence
 from itertools import count
 
@@ -16,28 +18,32 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import cut_bytes, flat_bytes, join_lists, offsets_of, portions
+from tallyworks.llm.arrays import cut_bytes, flat_bytes, join_lists, portions
 from tallyworks.llm.columns import text_or_empty
 from tallyworks.llm.piece_lattice import segment_words
 from tallyworks.llm.piece_model import PieceModel
-from tallyworks.llm.storage import stored
+from tallyworks.llm.storage import read_arrow, shared_folder, stored, write_arrow
 from tallyworks.session import tasks_for, temporary_settings
 
 LONGEST_WORD = 2048
-BLOCK_BYTES = 32 * 2**20
-
-_BYTES_PER_STEP = 2**20
-_CHARACTERS_PER_TASK = 400_000
+BLOCK_BYTES = 16 * 2**20
+
+_ITEMS_PER_STEP = 2**20
+# A block's number is that of its task attempt, followed by so many bits for a counter.
+_COUNTER_BITS = 20
+# The blocks that use a word are listed apart for every 2**8 tasks, which bounds the lists.
+_LIST_BITS = 8
+_CHARACTERS_PER_TASK = 150_000
 # Tasks of that size hold their edges in memory, where Spark would sort them from 128 words on.
-_GROUP_BY_HASH = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "200000"}
+_GROUP_BY_HASH = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "100000"}
 
 
 def _word_offsets(
     data: np.ndarray, text_offsets: np.ndarray, cuts: np.ndarray, longest_word: int
 ) -> np.ndarray:
     starts = np.ones(len(data) + 1, bool)
-    for base in range(0, len(data), _BYTES_PER_STEP):
-        step = data[base : base + _BYTES_PER_STEP + 1]
+    for base in range(0, len(data), _ITEMS_PER_STEP):
+        step = data[base : base + _ITEMS_PER_STEP + 1]
         starts[base + 1 : base + len(step)] = cuts.take(step[:-1].astype(np.uint16) << 8 | step[1:])
     starts[text_offsets] = True
     offsets = np.flatnonzero(starts)
@@ -51,56 +57,51 @@ def _word_offsets(
     return np.flatnonzero(starts) if len(overlong) else offsets
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Small numbers as two planes of 16 bits, the upper one nearly all zeros, compressed."""
-    return pa.compress(numbers.astype("<u4").view("<u2").reshape(-1, 2).T.tobytes(), "zstd", True)
-
-
-def _unpack(packed: bytes, size: int) -> np.ndarray:
-    low, high = np.frombuffer(pa.decompress(packed, 4 * size, "zstd"), "<u2").reshape(2, size)
-    return high.astype(np.uint32) << 16 | low
+def _as_numbers(
+    texts: pa.RecordBatch, cuts: np.ndarray, longest_word: int
+) -> tuple[pa.Table, pa.Array]:
+    """The texts as lists of word numbers, and the sorted words that these refer to.
 
-
-def _block_rows(
-    block: int, texts: pa.RecordBatch, cuts: np.ndarray, longest_word: int
-) -> pa.RecordBatch:
-    """One row that holds the block's texts as numbers, then one row per word, in sorted order."""
+    The numbers are kept as their two halves of 16 bits, which compress far better apart.
+    """
     data, text_offsets = flat_bytes(texts["text"])
     offsets = _word_offsets(data, text_offsets, cuts, longest_word)
     words = cut_bytes(data, offsets).dictionary_encode()
     order = pc.sort_indices(words.dictionary).to_numpy()
-    content = {
-        "kept": pa.ListArray.from_arrays([0, texts.num_rows], texts["kept"]),
-        "word_counts": pa.array([np.diff(np.searchsorted(offsets, text_offsets))]),
-        "numbers": pa.array([_pack(np.argsort(order).astype(np.uint32)[words.indices.to_numpy()])]),
-    }
-    vocabulary = words.dictionary.take(order).cast(pa.string())
-    columns = {
-        "block": np.full(len(order) + 1, block),
-        "word": pa.concat_arrays([pa.nulls(1, pa.string()), vocabulary]),
+    numbers = np.argsort(order).astype(np.uint32)[words.indices.to_numpy()]
+    first_words = np.searchsorted(offsets, text_offsets).astype(np.int32)
+    halves = {
+        name: pa.ListArray.from_arrays(first_words, half.astype(np.uint16))
+        for name, half in (("low", numbers), ("high", numbers >> 16))
     }
-    for name, value in content.items():
-        columns[name] = pa.concat_arrays([value, pa.nulls(len(order), value.type)])
-    return pa.record_batch(columns)
+    return pa.table({"kept": texts["kept"], **halves}), words.dictionary.take(order)
 
 
-def _spell_out(block: pa.Table, words: pa.Table) -> pa.Table:
-    offsets = offsets_of(block["word_counts"][0].values.to_numpy())
-    numbers = _unpack(block["numbers"][0].as_py(), int(offsets[-1]))
-    ids = join_lists(words.sort_by("word")["ids"].combine_chunks(), numbers, offsets)
-    texts = pa.record_batch({"kept": block["kept"][0].values, "piece_ids": ids})
-    parts = portions(ids.value_lengths().to_numpy(), _BYTES_PER_STEP)
+def _spell_out(block: pa.RecordBatch, segmented: pa.ListArray, surfaces: pa.Array) -> pa.Table:
+    """The block's texts as piece ids. Its words arrive in any order, but spell themselves."""
+    data, offsets = flat_bytes(surfaces.take(segmented.values))
+    in_order = segmented.take(pc.sort_indices(cut_bytes(data, offsets[segmented.offsets])))
+    low, high = (block[half].values.to_numpy().astype(np.uint32) for half in ("low", "high"))
+    ids = join_lists(in_order, high << 16 | low, block["low"].offsets)
+    texts = pa.record_batch({"kept": block["kept"], "piece_ids": ids})
+    parts = portions(ids.value_lengths().to_numpy(), _ITEMS_PER_STEP)
     return pa.Table.from_batches([texts[part] for part in parts])
 
 
-def _segmented(words: DataFrame, model: PieceModel) -> DataFrame:
-    """The ``ids`` of each distinct word, from lattice tasks of bounded size."""
-    spark = words.sparkSession
-    distinct = stored(words.select("word").distinct(), "words")
-    characters = distinct.agg(F.sum(F.length("word"))).first()[0] or 0
-    tasks = tasks_for(spark, characters, least=20_000, most=_CHARACTERS_PER_TASK)
+def _segmented(vocabularies: DataFrame, model: PieceModel) -> DataFrame:
+    """The rows of ``block`` and ``word``, with the word's ``ids`` in its place."""
+    spark = vocabularies.sparkSession
+    lane = F.shiftright("block", _COUNTER_BITS + _LIST_BITS).alias("lane")
+    uses = vocabularies.groupBy("word", lane).agg(F.collect_list("block").alias("blocks"))
+    uses = stored(uses.drop("lane"), "word-uses")
+
+    characters = uses.agg(F.sum(F.length("word"))).first()[0] or 0
+    uses = uses.repartition(tasks_for(spark, characters, 20_000, _CHARACTERS_PER_TASK), "word")
+    words = uses.select("word").where(F.col("word") != "").distinct()
+    segmented = uses.join(segment_words(words, model).hint("shuffle_hash"), "word", "left")
     with temporary_settings(spark, _GROUP_BY_HASH):
-        return stored(segment_words(distinct.repartition(tasks, "word"), model), "segmented-words")
+        segmented = stored(segmented.drop("word"), "segmented-words")
+    return segmented.selectExpr("explode(blocks) AS block", "coalesce(ids, array()) AS ids")
 
 
 def encode(
@@ -121,47 +122,45 @@ def encode(
     text = F.make_valid_utf8(text_or_empty())
     prefixed = F.when(text_or_empty() == "", "").otherwise(F.concat(F.lit(model.prefix), text))
     texts = documents.select(F.struct(*keep).alias("kept"), prefixed.alias("text"))
-    kept_type, cuts = texts.schema["kept"].dataType.simpleString(), model.cuts()
+    folder = shared_folder(documents.sparkSession, "word-blocks")
+    cuts, surfaces = model.cuts(), model.surfaces
 
-    def into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = count(TaskContext.get().partitionId() << 32)
+    def put_aside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = count(TaskContext.get().taskAttemptId() << _COUNTER_BITS)
         for batch in batches:
-            for part in portions(pc.binary_length(batch["text"]).to_numpy(), block_bytes):
-                yield _block_rows(next(numbers), batch[part], cuts, longest_word)
-
-    content = f"kept array<{kept_type}>, word_counts array<bigint>, numbers binary"
-    rows = stored(texts.mapInArrow(into_blocks, f"block bigint, word string, {content}"), "blocks")
-    blocks = rows.where(F.isnull("word")).drop("word")
-    words = rows.where(F.isnotnull("word")).select("block", "word")
-    segmented = words.join(_segmented(words, model), "word").withColumnRenamed("block", "used_in")
-    pairs = blocks.groupBy(F.col("block")).cogroup(segmented.groupBy(F.col("used_in")))
-    spelled = pairs.applyInArrow(_spell_out, f"kept {kept_type}, piece_ids array<int>")
+            sizes = pc.binary_length(batch["text"]).to_numpy()
+            for part, number in zip(portions(sizes, block_bytes), numbers):
+                block, words = _as_numbers(batch[part], cuts, longest_word)
+                write_arrow(block, f"{folder}/{number}.arrow", "zstd")
+                # A block without words must be called up again too.
+                words = words.cast(pa.string()) if len(words) else [""]
+                yield pa.record_batch({"block": np.full(len(words), number), "word": words})
+
+    def finish(words: pa.Table) -> pa.Table:
+        block = read_arrow(f"{folder}/{words['block'][0]}.arrow")
+        return _spell_out(block, pa.concat_arrays(words["ids"].chunks), surfaces)
+
+    vocabularies = stored(texts.mapInArrow(put_aside, "block bigint, word string"), "vocabularies")
+    schema = texts.select("kept", F.lit(None).cast("array<int>").alias("piece_ids")).schema
+    spelled = _segmented(vocabularies, model).groupBy("block").applyInArrow(finish, schema)
     return spelled.select("kept.*", "piece_ids")
 
 
-def _decoded(lists: pa.ListArray, surfaces: pa.Array, openings: pa.Array) -> pa.Array:
-    ids = lists.flatten()
-    data, piece_offsets = flat_bytes(surfaces.take(ids))
-    offsets = piece_offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
-    first_visible = np.searchsorted(piece_offsets, offsets[:-1], "right") - 1
-    skipped = np.r_[openings.take(ids).fill_null(0), 0][first_visible]
-    contents = zip(cut_bytes(data, offsets).to_pylist(), skipped)
-    texts = [content[skip:].decode(errors="replace") for content, skip in contents]
-    return pa.array(texts, pa.string(), mask=np.asarray(lists.is_null()))
-
-
 def decode(piece_ids: Column | str, model: PieceModel) -> Column:
     """The text that an array of ids stands for; null for null.
 
-    Control pieces and null elements give nothing, and bytes that are no UTF-8 give U+FFFD. An id
-    outside the vocabulary is an error.
+    Control pieces give nothing. Null ids, ids outside the vocabulary and bytes that form no
+    character give U+FFFD.
     """
-    surfaces, openings = model.surfaces, model.openings
-
-    @F.arrow_udf("string")
-    def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            for part in portions(lists.value_lengths().fill_null(0).to_numpy(), _BYTES_PER_STEP):
-                yield _decoded(lists[part], surfaces, openings)
-
-    return text_of(piece_ids)
+    surfaces = model.surfaces.to_pylist()
+    packed = json.dumps([base64.b64encode(surface).decode() for surface in surfaces])
+    table = F.from_json(F.lit(packed), "array<binary>").cast("array<string>")
+    parts = F.transform(piece_ids, lambda number: F.get(table, number))
+    text = F.make_valid_utf8(F.array_join(parts, "", "\N{REPLACEMENT CHARACTER}"))
+
+    silent = [number for number, surface in enumerate(surfaces) if not surface]
+    first = F.get(piece_ids, 0)
+    first_visible = F.get(F.filter(piece_ids, lambda number: ~number.isin(silent)), 0)
+    first = F.when(first.isin(silent), first_visible).otherwise(first)
+    opens = F.get(table, first).startswith(model.prefix) & ~first.isin(model.verbatim_ids)
+    return F.substr(text, F.when(opens, 1 + len(model.prefix)).otherwise(1))

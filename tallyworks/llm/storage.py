@@ -3,11 +3,13 @@
 import os
 import re
 
+import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.session import temporary_settings
-from tallyworks.sources.scratch import materialize
+from tallyworks.sources.files import Folder
+from tallyworks.sources.scratch import materialize, new_folder
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -21,6 +23,13 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+def shared_folder(spark: SparkSession, purpose: str) -> str:
+    """Create a folder in the shared space for files that tasks write, and return its full path."""
+    folder = Folder(spark, new_folder(spark, purpose))
+    folder.make("")
+    return folder.path
+
+
 def locate(path: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a path as Hadoop spells it, and the path within that system."""
     remote = re.fullmatch(r"(?!file:)(\w+)://([^/]*)(.*)", path)
@@ -29,3 +38,19 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     scheme, authority, rest = remote.groups()
     store, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
     return store, root.rstrip("/") + rest
+
+
+def write_arrow(table: pa.Table, path: str, compression: str | None = None) -> None:
+    """Store a table as an Arrow file of one batch."""
+    store, target = locate(path)
+    options = pa.ipc.IpcWriteOptions(compression=compression, use_threads=False)
+    with store.open_output_stream(target) as sink:
+        with pa.ipc.new_file(sink, table.schema, options=options) as writer:
+            writer.write_table(table.combine_chunks())
+
+
+def read_arrow(path: str) -> pa.RecordBatch:
+    """The batch that ``write_arrow`` stored."""
+    store, source = locate(path)
+    with store.open_input_file(source) as file:
+        return pa.ipc.open_file(file).get_batch(0)

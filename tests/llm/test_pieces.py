@@ -72,8 +72,8 @@ def test_tables_without_words(spark, model, texts):
 
 def test_decoding_of_control_unknown_and_broken_ids(spark, model, library):
     lists = [[], [1, *library.encode("a b"), 2], [0], [3 + 0xC3], library.encode("\n\U0002f800")]
-    table = frame(spark, [(ids,) for ids in [*lists, None, [None]]], {"ids": "array<int>"})
-    expected = [*map(library.decode, lists), None, ""]
+    table = frame(spark, [(ids,) for ids in [*lists, None, [None, -1, 32_000]]], {"ids": "array<int>"})
+    expected = [*map(library.decode, lists), None, 3 * "\N{REPLACEMENT CHARACTER}"]
     assert_rows(table.select(decode("ids", model)), [(text,) for text in expected])
 
 
