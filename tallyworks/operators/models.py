@@ -1,26 +1,51 @@
 """Additive models over categorical features: each value of a feature adds its own effect.
 
-Training rows are first folded into one weighted row per combination of values. That gives the same
-fit, but MLlib's passes run over the combinations instead of the full table. The result is a small
-table of effects, so scoring is a few hash lookups and stays in generated code.
+Training rows are first folded into one weighted cell per combination of values, which gives the
+same fit. The effects are a table with a row for every value, however many there are. Each pass over
+the cells backfits all of them at once by a Newton step, which is halved if it overshoots.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.tables import literal_table
 
-# The size of a model, which also bounds what scoring broadcasts. Values rarer than the most
-# frequent this many get no effect of their own; their rows are still learned from and scored.
-_EFFECTS = 2000
-# Each effect is pulled toward 0 about as strongly as by this many rows without one.
-_PRIOR_ROWS = 4.0
+# Training ends when another step promises to lower the loss per row by less than this.
+_TOLERANCE = 1e-4
+
+
+@dataclass(frozen=True)
+class _Family:
+    """SQL over a cell's summed effects ``total``, its mean ``label`` and the ``fitted`` mean.
+
+    ``penalty`` pulls each effect toward 0 about as strongly as four rows without one would.
+    """
+
+    start: str
+    fitted: str
+    curvature: str
+    loss: str
+    penalty: float
+
+
+_LOGISTIC = _Family(
+    start="ln((sum(weight * label) + 0.5) / (sum(weight * (1 - label)) + 0.5))",
+    fitted="1 / (1 + exp(-total))",
+    curvature="fitted * (1 - fitted)",
+    loss="log1p(exp(-abs(total))) + greatest(total, 0) - label * total",
+    penalty=1.0,
+)
+_LEAST_SQUARES = _Family(
+    start="sum(weight * label) / sum(weight)",
+    fitted="total",
+    curvature="1D",
+    loss="pow(label - total, 2) / 2",
+    penalty=4.0,
+)
 
 
 def _level(feature: str) -> Column:
@@ -30,44 +55,85 @@ def _level(feature: str) -> Column:
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """An intercept, the effects of each feature's levels, and how their sum becomes an answer."""
+    """An intercept, a table of each ``level`` and its ``effect``, and how a sum is an answer."""
 
+    features: Sequence[str]
     intercept: float
-    effects: Mapping[str, Mapping[str, float]]
+    effects: DataFrame
     finish: Callable[[Column], Column]
 
+    def with_effects(self, rows: DataFrame) -> tuple[DataFrame, list[Column]]:
+        """The rows joined with the table once per feature, and the effect of each feature."""
+        effects = []
+        for feature in self.features:
+            level, effect = f"_{feature}_level", f"_{feature}_effect"
+            lookup = self.effects.toDF(level, effect)
+            rows = rows.join(lookup, _level(feature) == F.col(level), "left")
+            effects.append(F.coalesce(effect, F.lit(0.0)))
+        return rows, effects
+
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the model's answer as a column. A value it has not seen has no effect."""
-        scored, total = rows, F.lit(self.intercept)
-        for feature, effects in self.effects.items():
-            level, effect = f"_{feature}_level", f"_{feature}_effect"
-            columns = {level: "string", effect: "double"}
-            lookup = F.broadcast(literal_table(rows.sparkSession, effects.items(), columns))
-            scored = scored.join(lookup, _level(feature) == F.col(level), "left")
-            total += F.coalesce(effect, F.lit(0.0))
-        return scored.select(*rows.columns, self.finish(total).alias(name))
+        joined, effects = self.with_effects(rows)
+        return joined.select(*rows.columns, self.finish(sum(effects) + self.intercept).alias(name))
+
+
+def _slopes(cells: DataFrame, model: AdditiveModel, family: _Family) -> tuple[DataFrame, Row]:
+    """The sums of each level's cells; the loss, the intercept's step and the gain it all promises."""
+    joined, effects = model.with_effects(cells)
+    terms = (
+        F.struct(_level(feature).alias("level"), effect.alias("effect"))
+        for feature, effect in zip(model.features, effects)
+    )
+    levels = (
+        joined.withColumn("total", sum(effects) + model.intercept)
+        .withColumn("fitted", F.expr(family.fitted))
+        .select("label", "weight", "total", "fitted", F.inline(F.array(*terms)))
+        .groupBy("level", "effect")
+        .agg(
+            F.expr("sum(weight * (label - fitted)) AS residual"),
+            F.expr(f"sum(weight * {family.curvature}) AS curvature"),
+            F.expr(f"sum(weight * ({family.loss})) AS loss"),
+        )
+    )
+    levels, penalty = materialize(levels, "effects"), f"{family.penalty}D"
+    overall = levels.selectExpr(
+        f"sum(loss) / {len(effects)} + {penalty} * sum(effect * effect) / 2 AS loss",
+        "try_divide(sum(residual), sum(curvature)) AS shift",
+        f"sum(pow(residual - {penalty} * effect, 2) / (curvature + {penalty})) / 2 AS gain",
+    )
+    return levels, overall.first()
 
 
 def _fit(
-    rows: DataFrame, features: Sequence[str], target: Column, family: str
-) -> tuple[float, dict[str, dict[str, float]]]:
+    rows: DataFrame,
+    features: Sequence[str],
+    target: Column,
+    family: _Family,
+    finish: Callable[[Column], Column],
+) -> AdditiveModel:
     cells = rows.groupBy(*features).agg(F.avg(target).alias("label"), F.count("*").alias("weight"))
-    levels = F.array(*map(_level, features)).alias("levels")
-    cells = materialize(cells.select(levels, "label", "weight"), "training")
-    row_count = cells.agg(F.sum("weight")).first()[0]
+    cells = materialize(cells, "training")
+    row_count, start = cells.selectExpr("sum(weight)", family.start).first()
+    no_effects = literal_table(rows.sparkSession, [], {"level": "string", "effect": "double"})
+    model = AdditiveModel(features, start or 0.0, no_effects.limit(0), finish)
     if not row_count:
-        return 0.0, {}
-
-    counter = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=_EFFECTS)
-    encoder = counter.fit(cells)
-    learner = GeneralizedLinearRegression(
-        family=family, weightCol="weight", regParam=_PRIOR_ROWS / row_count, tol=1e-3
-    )
-    fitted = learner.fit(encoder.transform(cells))
-    effects = {feature: {} for feature in features}
-    for level, effect in zip(encoder.vocabulary, fitted.coefficients.toArray().tolist()):
-        effects[level.partition("=")[0]][level] = effect
-    return fitted.intercept, effects
+        return model
+
+    (levels, overall), rate = _slopes(cells, model, family), 1.0
+    while rate * overall.gain > _TOLERANCE * row_count:
+        effect, curvature = F.col("effect"), F.col("curvature")
+        # What all rows lack goes to the intercept, or every feature would supply it once.
+        pull = F.col("residual") - curvature * overall.shift - family.penalty * effect
+        effects = levels.select("level", effect + rate * pull / (curvature + family.penalty))
+        trial = replace(model, intercept=model.intercept + rate * overall.shift, effects=effects)
+        trial_levels, reached = _slopes(cells, trial, family)
+        fell_short = overall.loss - reached.loss < rate * overall.gain / 2
+        if reached.loss < overall.loss:
+            model, levels, overall = trial, trial_levels, reached
+        if fell_short:
+            rate /= 2
+    return model
 
 
 def learn_chance(rows: DataFrame, features: Sequence[str], outcome: str) -> AdditiveModel:
@@ -75,8 +141,8 @@ def learn_chance(rows: DataFrame, features: Sequence[str], outcome: str) -> Addi
 
     With no rows to learn from the chance is one half.
     """
-    intercept, effects = _fit(rows, features, F.col(outcome).cast("double"), "binomial")
-    return AdditiveModel(intercept, effects, lambda total: 1 / (1 + F.exp(-total)))
+    target = F.col(outcome).cast("double")
+    return _fit(rows, features, target, _LOGISTIC, lambda total: 1 / (1 + F.exp(-total)))
 
 
 def learn_typical_size(rows: DataFrame, features: Sequence[str], size: str) -> AdditiveModel:
@@ -85,5 +151,4 @@ def learn_typical_size(rows: DataFrame, features: Sequence[str], size: str) -> A
     For sizes with a long tail this estimates the median, which keeps the absolute error small.
     With no rows to learn from the size is 1.
     """
-    intercept, effects = _fit(rows, features, F.log(size), "gaussian")
-    return AdditiveModel(intercept, effects, F.exp)
+    return _fit(rows, features, F.log(size), _LEAST_SQUARES, F.exp)
