@@ -4,14 +4,13 @@ Spark cannot split a hot join key when one side comes straight from an aggregati
 such loops. The links of a hub are therefore dealt out to lanes beforehand, and joined by lane.
 """
 
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.session import tasks_for, temporary_settings
-from tallyworks.sources.scratch import materialize
+from tallyworks.session import side_session, tasks_for
+from tallyworks.sources.scratch import materialize, reopen
 
 LINKS_PER_LANE = 500_000
 BROADCAST_BYTES = 8 * 2**20
@@ -41,8 +40,8 @@ class LanedGraph:
         strategy = "broadcast" if self.link_bytes <= BROADCAST_BYTES else "merge"
         return laned.join(self.links.hint(strategy), ["node", "lane"])
 
-    def looping(self) -> AbstractContextManager[None]:
-        """Settings under which a loop's shuffles are sized once, by the size of the links.
+    def for_looping(self) -> "LanedGraph":
+        """The graph in a session of its own, whose shuffles are sized once, by the links.
 
         Adaptive execution would find no more than that, and plan all later steps anew after each.
         """
@@ -54,7 +53,8 @@ class LanedGraph:
             # Equal steps then generate equal code, which is compiled once.
             "spark.sql.codegen.useIdInClassName": "false",
         }
-        return temporary_settings(spark, settings)
+        side = side_session(spark, settings)
+        return LanedGraph(reopen(self.nodes, side), reopen(self.links, side), self.link_bytes)
 
 
 def lay_out(links: DataFrame, links_per_lane: int = LINKS_PER_LANE) -> LanedGraph:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.aggregates import overall
 from tallyworks.operators.lanes import LanedGraph
-from tallyworks.sources.scratch import materialize
+from tallyworks.sources.scratch import materialize, reopen
 
 _STEPS = 20
 
@@ -89,14 +89,15 @@ def page_rank(graph: LanedGraph, damping: float = 0.85, tolerance: float = 1e-8)
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    with graph.looping():
-        estimate = _measured(graph.nodes.selectExpr("*", "0D AS value", "1D AS residual"))
-        while estimate.worst_error > tolerance:
-            swept = _sweep(estimate.rows, graph, damping)
-            # Plain iteration is sure to reach this, so a mix that does worse is not taken.
-            assured = estimate.total_error * damping**_STEPS
-            estimate = _advance(swept, _best_corrections(swept))
-            if not estimate.total_error <= assured:
-                estimate = _advance(swept, np.zeros(_STEPS))
-    score = F.col("value") / overall(estimate.rows, F.sum("value"))
-    return estimate.rows.select("node", score.alias("score"))
+    looped = graph.for_looping()
+    estimate = _measured(looped.nodes.selectExpr("*", "0D AS value", "1D AS residual"))
+    while estimate.worst_error > tolerance:
+        swept = _sweep(estimate.rows, looped, damping)
+        # Plain iteration is sure to reach this, so a mix that does worse is not taken.
+        assured = estimate.total_error * damping**_STEPS
+        estimate = _advance(swept, _best_corrections(swept))
+        if not estimate.total_error <= assured:
+            estimate = _advance(swept, np.zeros(_STEPS))
+    values = materialize(estimate.rows.select("node", "value"), "ranks")
+    values = reopen(values, graph.nodes.sparkSession)
+    return values.select("node", (F.col("value") / overall(values, F.sum("value"))).alias("score"))

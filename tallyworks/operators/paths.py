@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.lanes import LanedGraph
-from tallyworks.sources.scratch import materialize
+from tallyworks.sources.scratch import materialize, reopen
 
 _HOPS_PER_WRITE = 6
 
@@ -32,10 +32,12 @@ def fewest_hops(graph: LanedGraph, starts: Sequence[str]) -> DataFrame:
     One row per ``start`` and other ``node`` that can be reached from it, with the fewest ``hops``
     and ``via``, the smallest node from which the last link of such a path can leave.
     """
-    reached = graph.nodes.where(F.col("node").isin(*starts)).selectExpr(
+    looped = graph.for_looping()
+    reached = looped.nodes.where(F.col("node").isin(*starts)).selectExpr(
         "node AS start", "node", "lanes", "0 AS hops", "node AS via", "true AS frontier"
     )
-    with graph.looping():
-        while not reached.where("frontier").isEmpty():
-            reached = _extend(reached, graph)
+    reached = _extend(reached, looped)
+    while not reached.where("frontier").isEmpty():
+        reached = _extend(reached, looped)
+    reached = reopen(reached, graph.nodes.sparkSession)
     return reached.where(F.col("hops") > 0).select("start", "node", "hops", "via")

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +43,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def reopen(written: DataFrame, spark: SparkSession) -> DataFrame:
+    """A scan that ``materialize`` returned, in another session."""
+    folders = {file.rpartition("/")[0] for file in written.inputFiles()}
+    return spark.read.schema(written.schema).parquet(*map(unquote, folders))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute the rows once for all uses within the block. Lost parts are computed again."""

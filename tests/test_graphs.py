@@ -13,6 +13,7 @@ from tallyworks.operators.lanes import BROADCAST_BYTES, lay_out
 from tallyworks.operators.pagerank import page_rank
 from tallyworks.operators.paths import fewest_hops
 from tallyworks.plans.flights.queries import airport_importance_rank
+from tallyworks.sources.scratch import materialize
 from tests.support import assert_rows, duck, frame, tuples
 
 LINK = {"source": "string", "target": "string", "weight": "bigint"}
@@ -102,9 +103,19 @@ def test_airport_importance_is_the_page_rank_of_the_flights(spark, data_dir):
 def test_fewest_hops_match_a_plain_search(spark, tangle):
     starts = ["hub", "ring0", "chain14", "absent"]
     expected = [row for start in starts for row in searched_hops(tangled_links(), start)]
-    settings = spark.conf.getAll
     assert_rows(fewest_hops(tangle, [*starts, "hub"]), expected)
-    assert spark.conf.getAll == settings
+
+
+def test_a_loop_never_touches_the_settings_of_its_caller(spark, tangle, monkeypatch):
+    settings, seen = spark.conf.getAll, []
+
+    def watched(rows, purpose):
+        seen.append((spark.conf.getAll, rows.sparkSession.conf.get("spark.sql.adaptive.enabled")))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr("tallyworks.operators.paths.materialize", watched)
+    assert fewest_hops(tangle, ["pair0"]).sparkSession is spark
+    assert seen == [(settings, "false")]
 
 
 @pytest.mark.parametrize("edges_per_chunk", [2, 40, 100_000])
