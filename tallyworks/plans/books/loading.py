@@ -20,17 +20,20 @@ class Shelf:
     total_lines: int
 
 
-def take_stock(spark: SparkSession, input_folder: str) -> Shelf:
+def take_stock(
+    spark: SparkSession, input_folder: str, folder_key: str = "", keep_returns: bool = False
+) -> Shelf:
     """Count the lines of each text file, empty ones included, and find its first line.
 
-    A long book is read in blocks by many tasks, each of which ships one row for it.
+    A long book is read in blocks by many tasks, each of which ships one row for it. The files below
+    a folder ``<folder_key>=name`` are one book. With ``keep_returns`` only LF ends a line.
     """
     parts = (
-        read_placed_text(spark, input_folder)
+        read_placed_text(spark, input_folder, keep_returns)
         .groupBy("file_path")
         .agg(F.count("*").alias("lines"), F.min_by("line_text", "position").alias("opening"))
     )
-    books = parts.groupBy(file_name_of(F.col("file_path")).alias("file_name")).agg(
+    books = parts.groupBy(file_name_of(F.col("file_path"), folder_key).alias("file_name")).agg(
         F.sum("lines").alias("line_count"), F.min_by("opening", "file_path").alias("first_line")
     )
     books = materialize(books, "books")

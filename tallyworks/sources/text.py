@@ -1,7 +1,8 @@
 """Plain UTF-8 text files, one row per line. A line ends with LF or CRLF.
 
-A large file may be delivered as a folder of ``part-`` files. Such a folder counts as one file: it
-has the folder's name, and its parts follow each other in the order of their names.
+A file goes by its own name. Where large files are delivered in parts, below folders named like
+``book=Tale``, the caller can give that ``folder_key``; all parts below such a folder then count as
+one file of that name, and follow each other in the order of their paths.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,21 +22,25 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**_OPTIONS).text(path).select(_line_text())
 
 
-def read_placed_text(spark: SparkSession, path: str) -> DataFrame:
+def read_placed_text(spark: SparkSession, path: str, keep_returns: bool = False) -> DataFrame:
     """The lines with their ``file_path`` and a ``position`` that rises within that path.
 
     A task reads its block of a file from top to bottom, so the block's offset and the task's row
-    counter order the lines without a shuffle.
+    counter order the lines without a shuffle. With ``keep_returns`` a CR before an LF is text.
     """
     position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
     lines = spark.read.options(**_OPTIONS).text(path)
-    return lines.select("_metadata.file_path", position.alias("position"), _line_text())
+    text = F.col("value").alias("line_text") if keep_returns else _line_text()
+    return lines.select("_metadata.file_path", position.alias("position"), text)
 
 
-def watch_text(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+def watch_text(
+    spark: SparkSession, folder: str, files_per_batch: int, folder_key: str = ""
+) -> DataFrame:
     """A stream of the lines of the files that appear below the folder, with their ``file_name``."""
     lines = spark.readStream.options(**_OPTIONS, maxFilesPerTrigger=files_per_batch).text(folder)
-    return lines.select(file_name_of(F.col("_metadata.file_path")).alias("file_name"), _line_text())
+    name = file_name_of(F.col("_metadata.file_path"), folder_key)
+    return lines.select(name.alias("file_name"), _line_text())
 
 
 def _unescape(text: Column) -> Column:
@@ -43,9 +48,12 @@ def _unescape(text: Column) -> Column:
     return F.coalesce(F.when(text.contains("%"), decoded), text)
 
 
-def file_name_of(file_path: Column) -> Column:
-    """The name a file was delivered under. Parts in a folder ``key=value`` are named ``value``."""
-    name = F.substring_index(file_path, "/", -1)
-    folder = _unescape(F.substring_index(F.substring_index(file_path, "/", -2), "/", 1))
-    folder_value = _unescape(F.substring_index(folder, "=", -1))
-    return F.when(name.startswith("part-"), folder_value).otherwise(_unescape(name))
+def file_name_of(file_path: Column, folder_key: str = "") -> Column:
+    """The file's own name, or ``value`` if it lies below a folder ``<folder_key>=value``."""
+    name = _unescape(F.substring_index(file_path, "/", -1))
+    if not folder_key:
+        return name
+    below = F.substring_index(file_path, f"/{folder_key}=", -1)
+    in_parts = (below != file_path) & below.contains("/")
+    # The value is escaped once as a folder's name, and once more as part of a URI.
+    return F.when(in_parts, _unescape(_unescape(F.substring_index(below, "/", 1)))).otherwise(name)

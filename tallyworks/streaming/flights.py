@@ -25,9 +25,13 @@ def load_arriving_files(
     folder: str,
     files_per_batch: int = FILES_PER_BATCH,
     pace: Pace = Pace(),
+    folder_key: str = "",
 ) -> DataFrame:
-    """Append the records of each new CSV file to a table exactly once, with their ``file_name``."""
-    lines = watch_text(spark, input_folder, files_per_batch)
+    """Append the records of each new CSV file to a table exactly once, with their ``file_name``.
+
+    The files below a folder ``<folder_key>=name`` are booked under that name.
+    """
+    lines = watch_text(spark, input_folder, files_per_batch, folder_key)
     return append_to_table(LAYOUT.typed(split_lines(lines, LAYOUT)), folder, pace)
 
 
