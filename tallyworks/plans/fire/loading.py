@@ -10,7 +10,6 @@ from tallyworks.functions.parsing import us_date, us_timestamp
 from tallyworks.operators.profiling import narrowest_type, profile_cells
 from tallyworks.plans.fire.calls import DISPATCH_KEY, LAYOUT
 from tallyworks.sources.delimited import read_cells, read_records, split_lines
-from tallyworks.sources.files import Folder
 from tallyworks.sources.text import read_placed_text, read_text
 from tallyworks.sources.warehouse import Warehouse
 
@@ -20,8 +19,6 @@ RAW_CALLS = "fire_calls_raw"
 ACCEPTED_CALLS = "fire_calls_accepted"
 QUARANTINE = "fire_calls_quarantine"
 
-# A few hundred lines; a smaller sample says little about any column.
-_SMALLEST_SAMPLE_BYTES = 64 * 1024
 _DATE_READERS = {"call_date": us_date, "watch_date": us_date, "available_dt_tm": us_timestamp}
 
 
@@ -55,10 +52,9 @@ def sampled_schema(
     """Guess the column types from a sample of the lines; only the sample is parsed.
 
     A type is chosen when ``min_fit`` of the filled cells fit it, so that the guess does not turn on
-    whether a stray cell was drawn. For small files the fraction is raised to a useful sample.
+    whether a stray cell was drawn. ``sampled_lines`` tells how far to trust it; it may be 0.
     """
-    enough = _SMALLEST_SAMPLE_BYTES / max(Folder(spark, input_folder).total_bytes(), 1)
-    sample = read_text(spark, input_folder).sample(min(max(fraction, enough), 1.0), seed=1)
+    sample = read_text(spark, input_folder).sample(fraction, seed=1)
     return profile_cells(split_lines(sample, LAYOUT)).select(
         "field_no",
         "column_name",
@@ -127,5 +123,5 @@ def screen(lines: DataFrame, warehouse: Warehouse) -> Screened:
 
 
 def screen_files(input_folder: str, warehouse: Warehouse) -> Screened:
-    """Screen the lines of CSV files. A quarantined line names the file it came from."""
-    return screen(read_placed_text(warehouse.spark, input_folder).drop("position"), warehouse)
+    """Screen the lines of CSV files. A quarantined line names its file and its place in it."""
+    return screen(read_placed_text(warehouse.spark, input_folder), warehouse)
