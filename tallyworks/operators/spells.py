@@ -24,22 +24,30 @@ def short_spells(events: DataFrame, key: str, time: str, gap: timedelta) -> Data
     )
 
 
-def join_spells(pieces: DataFrame, key: str, gap: timedelta) -> DataFrame:
-    """Merge the pieces of a key that overlap or lie at most ``gap`` apart.
+def spell_changes(stored: DataFrame, pieces: DataFrame, key: str, gap: timedelta) -> DataFrame:
+    """What changes when pieces join stored spells that they overlap or lie at most ``gap`` from.
 
-    Whole spells are valid pieces too, which lets late events extend and bridge stored spells.
+    The rows are the spells that are new or have more ``events``, and, with null ``events``, the
+    stored ones that have become part of a longer spell. Late pieces can extend and bridge spells.
     """
-    in_order = Window.partitionBy(key).orderBy("first_time")
-    reach = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(F.col("first_time") > reach + gap, 1).otherwise(0)
-    return (
-        pieces.withColumn("opens", opens)
-        .withColumn("spell", F.sum("opens").over(in_order))
-        .groupBy(key, "spell")
-        .agg(
-            F.min("first_time").alias("first_time"),
-            F.max("last_time").alias("last_time"),
-            F.sum("events").alias("events"),
-        )
-        .drop("spell")
+    first, last, is_new = F.col("first_time"), F.col("last_time"), F.col("is_new")
+    in_order = Window.partitionBy(key).orderBy("first_time", "is_new", "last_time")
+    reach = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    spell = Window.partitionBy(key, "number")
+    whole = F.struct(
+        F.min(first).over(spell).alias("first_time"),
+        F.max(last).over(spell).alias("last_time"),
+        F.sum("events").over(spell).alias("events"),
+    )
+    parts = (
+        stored.withColumn("is_new", F.lit(False))
+        .unionByName(pieces.withColumn("is_new", F.lit(True)))
+        .withColumn("opens", F.coalesce(first > reach + gap, F.lit(True)))
+        .withColumn("number", F.count_if("opens").over(in_order))
+        .withColumns({"whole": whole, "touched": F.bool_or(is_new).over(spell)})
+        .where("touched")
     )
+    outgrown = ~is_new & ((first > F.col("whole.first_time")) | (last < F.col("whole.last_time")))
+    gone = F.struct(first, last, F.lit(None).cast("bigint").alias("events"))
+    changes = F.array(F.when(F.col("opens"), F.col("whole")), F.when(outgrown, gone))
+    return parts.select(key, F.inline(F.array_compact(changes)))

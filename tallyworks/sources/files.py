@@ -50,9 +50,13 @@ class Folder:
         self._workspaces.add(name)
         return name
 
+    def is_workspace(self, name: str) -> bool:
+        """Whether ``new_workspace`` of this object made the folder."""
+        return name in self._workspaces
+
     def discard_workspace(self, name: str) -> None:
         """Remove a folder that ``new_workspace`` of this object made. Any other is refused."""
-        if name not in self._workspaces:
+        if not self.is_workspace(name):
             raise ValueError(f"{name} is not a workspace of this run")
         self._workspaces.discard(name)
         self._store.delete(self._at(name), True)

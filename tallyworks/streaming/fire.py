@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numbers import divide_whole, is_finite
-from tallyworks.operators.merging import upsert
-from tallyworks.operators.spells import join_spells, short_spells
+from tallyworks.functions.numbers import is_finite
+from tallyworks.operators.spells import short_spells, spell_changes
 from tallyworks.plans.fire.calls import DISPATCH_KEY, RESPONSE, SLOW_MINUTES, typed
-from tallyworks.sources.partitioned import Partition, PartitionedTable
+from tallyworks.sources.changes import DELETED, ChangeTable
 from tallyworks.sources.scratch import cached
 from tallyworks.streaming.runner import Pace, append_to_table, first_seen, run_stream
 
@@ -20,26 +21,19 @@ _SPELL_COLUMNS = {
     "address": "string",
     "first_time": "timestamp_ntz",
     "last_time": "timestamp_ntz",
-    "events": "bigint",
+    "dispatches": "bigint",
 }
-# Call numbers rise with time and corrections favor recent calls. Dealing blocks of numbers out to
-# the partitions keeps a batch within few of them, and bounds how many there can be.
-_CALLS_PER_BLOCK = 1_000_000
-_VERSION_PARTITIONS = 256
+_SPELL_KEY = ["first_time", "last_time", "address"]
+_RANGES_PER_SCAN = 16
 
 
-def _keep_current(
-    totals: DataFrame, keys: Sequence[str], partition: Column, folder: str, pace: Pace
-) -> DataFrame:
-    """Upsert the rows of a streaming aggregation that each batch changes.
-
-    They carry whole totals rather than increments, so a batch that is repeated does no harm.
-    """
+def _keep_current(totals: DataFrame, keys: Sequence[str], folder: str, pace: Pace) -> DataFrame:
+    """Store the rows of a streaming aggregation that each batch changes, and no others."""
     spark = totals.sparkSession
-    table = PartitionedTable(spark, folder, dict(totals.dtypes), "part")
-    writer = totals.withColumn("part", partition.cast("int")).writeStream.outputMode("update")
-    run_stream(spark, writer.foreachBatch(lambda rows, _: upsert(table, rows, keys)), folder, pace)
-    return table.read().drop("part")
+    table = ChangeTable(spark, folder, dict(totals.dtypes), keys)
+    writer = totals.writeStream.outputMode("update").foreachBatch(table.apply)
+    run_stream(spark, writer, folder, pace)
+    return table.read()
 
 
 def publish_once(raw: DataFrame, folder: str, pace: Pace = Pace()) -> DataFrame:
@@ -66,8 +60,7 @@ def track_battalion_load(raw: DataFrame, folder: str, pace: Pace = Pace()) -> Da
         )
         .select(F.col("window.start").alias("window_start"), "battalion", "dispatches", "slow")
     )
-    keys = ["window_start", "battalion"]
-    return _keep_current(totals, keys, F.year("window_start"), folder, pace)
+    return _keep_current(totals, ["window_start", "battalion"], folder, pace)
 
 
 def track_latest_versions(updates: DataFrame, folder: str, pace: Pace = Pace()) -> DataFrame:
@@ -80,39 +73,42 @@ def track_latest_versions(updates: DataFrame, folder: str, pace: Pace = Pace())
         .select(*DISPATCH_KEY, "version.*", "versions")
         .select(*DISPATCH_KEY, "update_id", "changed_at", *VERSION_VALUES, "versions")
     )
-    block = divide_whole(F.col("call_number"), F.lit(_CALLS_PER_BLOCK))
-    partition = F.pmod(block, F.lit(_VERSION_PARTITIONS))
-    return _keep_current(latest, DISPATCH_KEY, partition, folder, pace)
+    return _keep_current(latest, DISPATCH_KEY, folder, pace)
+
 
+def _on_days_of(pieces: DataFrame) -> Column:
+    """A filter that a scan can apply, and that passes every spell within a gap of some piece.
 
-def _years_at_stake(table: PartitionedTable, pieces: DataFrame) -> set[Partition]:
-    """The years within a gap of the pieces, and those in which a spell over one of them ends."""
-    reach = F.array(F.year(F.col("first_time") - SPELL_GAP), F.year(F.col("last_time") + SPELL_GAP))
-    near = table.partitions_of(pieces.select(F.explode(reach).alias("end_year")))
-    later = {year for year in table.partitions() - near if near and year > min(near)}
-    if not later:
-        return near
-    spanned = F.sequence(F.year("first_time"), "end_year")
-    reaching_back = table.read(later).where(F.arrays_overlap(spanned, F.lit(list(near))))
-    return near | table.partitions_of(reaching_back)
+    The days at stake, of which the calendar has only so many, are parted at their longest pauses.
+    """
+    edges = F.array(F.col("first_time") - SPELL_GAP, F.col("last_time") + SPELL_GAP)
+    numbers = F.explode(F.transform(edges, lambda time: F.unix_date(time.cast("date"))))
+    days = sorted(day for day, in pieces.select(numbers).distinct().collect())
+    pauses = sorted(range(1, len(days)), key=lambda place: days[place - 1] - days[place])
+    cuts = sorted({0, *pauses[: _RANGES_PER_SCAN - 1], len(days)})
+
+    def midnight(day: int) -> Column:
+        return F.expr(f"CAST(date_from_unix_date({day}) AS timestamp_ntz)")
 
+    ranges = [(midnight(days[a]), midnight(days[b - 1] + 1)) for a, b in zip(cuts, cuts[1:])]
+    overlaps = ((F.col("last_time") >= a) & (F.col("first_time") < b) for a, b in ranges)
+    return reduce(or_, overlaps, F.lit(False))
 
-def _merge_spells(table: PartitionedTable, events: DataFrame, batch_id: int) -> None:
+
+def _merge_spells(table: ChangeTable, events: DataFrame, batch_id: int) -> None:
     """Fold a batch into the stored spells, unless a stopped run has already done so.
 
-    Spells are stored by the year they end in, and only the years at stake are rewritten.
+    Only stored spells at the batch's addresses and days are sorted, and only changed ones written.
     """
-    last_batch = table.last_batch()
-    if last_batch == batch_id:
+    if table.holds(batch_id):
         return
-    if last_batch is not None and last_batch > batch_id:
-        raise RuntimeError("The spells are ahead of the checkpoint; rows would be counted twice.")
     with cached(short_spells(events, "address", "time", SPELL_GAP)) as pieces:
-        if years := _years_at_stake(table, pieces):
-            stored = table.read(years).drop("end_year")
-            spells = join_spells(stored.unionByName(pieces), "address", SPELL_GAP)
-            dated = spells.withColumn("end_year", F.year("last_time"))
-            table.replace(years, table.gathered(dated), batch_id)
+        near = table.read().where(_on_days_of(pieces)).join(pieces, "address", "left_semi")
+        changes = spell_changes(
+            near.withColumnRenamed("dispatches", "events"), pieces, "address", SPELL_GAP
+        )
+        changes = changes.withColumn(DELETED, F.isnull("events"))
+        table.apply(changes.withColumnRenamed("events", "dispatches"), batch_id)
 
 
 def track_address_spells(raw: DataFrame, folder: str, pace: Pace = Pace()) -> DataFrame:
@@ -122,8 +118,8 @@ def track_address_spells(raw: DataFrame, folder: str, pace: Pace = Pace()) -> Da
     state, and a late row may join two stored spells into one.
     """
     spark = raw.sparkSession
-    table = PartitionedTable(spark, folder, _SPELL_COLUMNS, "end_year")
+    table = ChangeTable(spark, folder, _SPELL_COLUMNS, _SPELL_KEY)
     events = typed(raw).select("address", F.col("available_dt_ts").alias("time")).dropna()
     writer = events.writeStream.foreachBatch(lambda rows, batch: _merge_spells(table, rows, batch))
     run_stream(spark, writer, folder, pace)
-    return table.read().drop("end_year").withColumnRenamed("events", "dispatches")
+    return table.read()

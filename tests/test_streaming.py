@@ -1,9 +1,10 @@
 """The streaming jobs across late rows, resent rows, restarts and repeated batches."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -53,12 +54,13 @@ def test_a_dispatch_is_published_once_however_late_it_is_resent(spark, tmp_path)
     assert spark.conf.getAll == settings
 
 
-def test_late_rows_count_in_their_own_four_windows(spark, tmp_path):
+@pytest.mark.parametrize("after", [False, True])
+def test_late_rows_count_in_their_own_four_windows(spark, tmp_path, after):
     feed = Feed(spark, tmp_path, schemas.FIRE_CALL, fire.track_battalion_load)
     feed.run(dispatch(1, available_dt_tm="01/01/2001 06:00:00 AM"), dispatch(2, battalion="B1"))
-    recent = parquet_files(feed.output / "data/part=2018")
+    earlier = parquet_files(feed.output)
     late = dispatch(3, available_dt_tm="01/01/2001 05:59:59 AM", delay=5.5)
-    with stop_at(Folder, "move", after=True), pytest.raises(StreamingQueryException):
+    with stop_at(Folder, "write_note", after=after), pytest.raises(StreamingQueryException):
         feed.run(late, late, dispatch(4, available_dt_tm=None))
     expected = [
         (datetime(2000, 12, 31, 6), None, 2, 2),
@@ -67,8 +69,8 @@ def test_late_rows_count_in_their_own_four_windows(spark, tmp_path):
         (datetime(2001, 1, 1, 0), None, 3, 2),
         (datetime(2001, 1, 1, 6), None, 1, 0),
     ]
-    assert_rows(feed.run().where("battalion IS NULL"), expected)
-    assert recent and parquet_files(feed.output / "data/part=2018") == recent
+    assert_rows(feed.run(dispatch(5, battalion="B1")).where("battalion IS NULL"), expected)
+    assert earlier < parquet_files(feed.output)
 
 
 def test_an_older_version_that_arrives_later_is_counted_but_not_kept(spark, tmp_path):
@@ -91,10 +93,8 @@ def test_a_late_row_joins_two_spells_across_new_year(spark, tmp_path):
     feed = Feed(spark, tmp_path, schemas.FIRE_CALL, fire.track_address_spells)
     times = "12/31/2016 11:00:00 PM", "01/01/2017 01:00:00 AM", "06/01/2018 01:00:00 AM"
     assert feed.run(*at_the_pier(*times)).count() == 3
-    recent = parquet_files(feed.output / "data/end_year=2018")
     feed.run(*at_the_pier("01/01/2017 12:00:00 AM"))
     lose_last_commit(feed.output)
-    # These lie more than the gap before the year in which the spell they meet is stored.
     spells = feed.run(*at_the_pier("12/31/2016 10:00:00 PM", "12/31/2016 08:59:59 PM"))
     expected = [
         ("Pier", datetime(2016, 12, 31, 20, 59, 59), datetime(2016, 12, 31, 20, 59, 59), 1),
@@ -102,16 +102,40 @@ def test_a_late_row_joins_two_spells_across_new_year(spark, tmp_path):
         ("Pier", datetime(2018, 6, 1, 1), datetime(2018, 6, 1, 1), 1),
     ]
     assert_rows(spells, expected)
-    assert parquet_files(feed.output / "data/end_year=2018") == recent
 
 
-def test_spells_refuse_a_checkpoint_that_has_fallen_behind_them(spark, tmp_path):
-    feed = Feed(spark, tmp_path, schemas.FIRE_CALL, fire.track_address_spells)
-    for _ in range(2):
+@pytest.mark.parametrize("batches", [1, 2])
+@pytest.mark.parametrize("job", [fire.track_address_spells, fire.track_battalion_load])
+def test_a_table_refuses_a_fresh_checkpoint(spark, tmp_path, job, batches):
+    feed = Feed(spark, tmp_path, schemas.FIRE_CALL, job)
+    for _ in range(batches):
         feed.run(dispatch(1))
     (feed.output / "checkpoint").rename(tmp_path / "mislaid")
     with pytest.raises(StreamingQueryException, match="counted twice"):
-        feed.run()
+        feed.run(dispatch(2))
+
+
+@pytest.mark.parametrize(
+    ("job", "figure", "per_row", "written_per_row"),
+    [
+        (fire.track_battalion_load, "dispatches", 4, 4),
+        (fire.track_latest_versions, "versions", 1, 1),
+        (fire.track_address_spells, "dispatches", 1, 2),
+    ],
+)
+def test_a_small_late_batch_writes_few_rows(spark, tmp_path, job, figure, per_row, written_per_row):
+    def row(number: int, minutes: int) -> dict:
+        time = datetime(2000, 1, 1) + timedelta(days=3 * number, minutes=minutes)
+        values = {"address": f"{number % 7} Elm St", "available_dt_tm": f"{time:%m/%d/%Y %r}"}
+        return update(10_000 * minutes + number, 1, number, **values)
+
+    feed = Feed(spark, tmp_path, schemas.FIRE_CALL_UPDATE, job)
+    feed.run(*(row(number, 0) for number in range(2000)))
+    stored = parquet_files(feed.output)
+    table = feed.run(*(row(number, -30) for number in range(0, 2000, 100)))
+    written = sum(pq.read_metadata(file).num_rows for file in parquet_files(feed.output) - stored)
+    assert written == 20 * written_per_row
+    assert table.groupBy().sum(figure).first()[0] == 2020 * per_row
 
 
 def test_each_departure_file_is_loaded_once(spark, tmp_path):
@@ -129,6 +153,14 @@ def test_each_departure_file_is_loaded_once(spark, tmp_path):
         assert_rows(load(), [("first day.csv", 3, 1, 10), ("second.csv", 1, 0, 5)])
 
 
+def test_files_named_like_parts_are_accounted_for_one_by_one(spark, tmp_path):
+    for name in ("part-0001.csv", "part-0002.csv"):
+        write_lines(tmp_path / "in" / name, "01010630,5,679,SEA,SFO")
+    loaded = flights.load_arriving_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    expected = [("part-0001.csv", 1, 0, 5), ("part-0002.csv", 1, 0, 5)]
+    assert_rows(flights.account_for_files(loaded), expected)
+
+
 def test_a_flight_counts_once_however_often_its_origin_is_listed(spark, tmp_path):
     def job(stream, output):
         return flights.track_state_status(stream, frame(spark, AIRPORTS, schemas.AIRPORT), output)
