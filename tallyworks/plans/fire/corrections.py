@@ -7,12 +7,18 @@ from tallyworks.functions.parsing import us_date
 from tallyworks.operators.aggregates import count_by
 from tallyworks.operators.ranking import first_rows
 from tallyworks.plans.fire.calls import DISPATCH_KEY
+from tallyworks.session import temporary_settings
 from tallyworks.sources import schemas
 from tallyworks.sources.partitioned import Partition, PartitionedTable
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.tables import literal_table
 
 _YEAR = "incident_year"
+# Every task of a load writes a file for each year, so small tasks would leave tiny files.
+_LARGE_TASKS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "512m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8m",
+}
 
 
 def _with_year(raw: DataFrame) -> DataFrame:
@@ -40,12 +46,14 @@ class CallStore:
         self.table = PartitionedTable(spark, folder, schemas.FIRE_CALL_UPDATE, _YEAR)
 
     def load(self, raw: DataFrame) -> None:
-        """Start afresh with the distinct raw rows."""
+        """Start afresh with the distinct raw rows. The tasks that drop the copies also write."""
         uncorrected = {
             name: F.lit(None).cast(schemas.FIRE_CALL_UPDATE[name])
             for name in ("update_id", "changed_at")
         }
-        self.table.replace_all(_with_year(raw.distinct()).withColumns(uncorrected))
+        rows = _with_year(raw.distinct()).withColumns(uncorrected)
+        with temporary_settings(self.table.spark, _LARGE_TASKS):
+            self.table.replace(self.table.partitions(), rows)
 
     def rows(self) -> DataFrame:
         """The raw columns, and the ``update_id`` of the version if the row was corrected."""

@@ -10,6 +10,7 @@ programs read ``<folder>/data`` like any Parquet folder.
 """
 
 from collections.abc import Collection
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,19 @@ Partition = int | None
 
 _LAST_CHANGE = "last_change.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Object stores on which renaming a folder copies its files one by one.
+_COPYING_STORES = ("cos", "cosn", "gs", "obs", "oss", "s3", "s3a", "s3n", "swift", "wasb", "wasbs")
+
+
+class UnsafeStoreError(ValueError):
+    """The file system cannot rename a folder in one step."""
+
+
+def _require_atomic_renames(path: str) -> None:
+    if urlsplit(path).scheme in _COPYING_STORES:
+        raise UnsafeStoreError(
+            f"{path} is on a store without atomic folder renames, where a stop could lose rows"
+        )
 
 
 class PartitionedTable:
@@ -34,7 +48,9 @@ class PartitionedTable:
         self.spark = spark
         self.partition_column = partition_column
         self.columns = {**columns, partition_column: "int"}
+        _require_atomic_renames(folder)
         self._folder = Folder(spark, folder)
+        _require_atomic_renames(self._folder.path)
         self._own_partitions: set[Partition] = set()
         self._swap_may_be_open = True
 
@@ -56,10 +72,6 @@ class PartitionedTable:
         reader = self.spark.read.schema(schemas.ddl(self.columns)).option("basePath", data)
         return reader.parquet(*(f"{data}/{self._name(partition)}" for partition in wanted))
 
-    def last_batch(self) -> int | None:
-        """The ``batch_id`` of the latest change, by which a stream knows a repeated batch."""
-        return (self._folder.read_note(_LAST_CHANGE) or {}).get("batch_id")
-
     def gathered(self, rows: DataFrame) -> DataFrame:
         """The rows shuffled for writing: one task for a small partition, many for a large one."""
         return rows.hint("rebalance", self.partition_column)
@@ -68,14 +80,12 @@ class PartitionedTable:
         """Make the rows the whole content of the table."""
         self.replace(self.partitions(), self.gathered(rows))
 
-    def replace(
-        self, partitions: Collection[Partition], rows: DataFrame, batch_id: int | None = None
-    ) -> None:
+    def replace(self, partitions: Collection[Partition], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``partitions`` and of any other partition they fill.
 
         The rows may be computed from this table. The files of all other partitions stay as they
         are. Superseded files are removed only if this object wrote them, which keeps a stream from
-        filling the disk. Those of earlier runs are kept under ``changes``.
+        filling the disk. Those of earlier runs are listed by ``superseded_folders``.
         """
         existing = self.partitions()
         change = self._folder.new_workspace("changes")
@@ -85,8 +95,7 @@ class PartitionedTable:
         emptied = set(partitions) - filled
 
         self._swap_may_be_open = True
-        note = {"change": change, "emptied": list(emptied), "batch_id": batch_id}
-        self._folder.write_note(_LAST_CHANGE, note)
+        self._folder.write_note(_LAST_CHANGE, {"change": change, "emptied": list(emptied)})
         self._finish_swap()
 
         if existing & (filled | emptied) <= self._own_partitions:
@@ -116,3 +125,13 @@ class PartitionedTable:
         names = [name for name in self._folder.names(folder) if name.startswith(prefix)]
         values = (name.removeprefix(prefix) for name in names)
         return {None if value == _NULL_PARTITION else int(value) for value in values}
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The replaced partitions that runs have left beside a table. They may be deleted at any time.
+
+    Rows that wait to be swapped in are never among them, so an open swap loses nothing.
+    """
+    folder = Folder(spark, path)
+    names = (f"changes/{change}/old" for change in folder.names("changes"))
+    return [f"{folder.path}/{name}" for name in names if folder.exists(name)]

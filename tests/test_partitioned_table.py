@@ -1,12 +1,13 @@
 """Replacing partitions: what stays untouched, what is kept, and what a stop leaves behind."""
 
+from pathlib import Path
+
 import pytest
 
-from tallyworks.operators.merging import upsert
 from tallyworks.sources.files import Folder
-from tallyworks.sources.partitioned import PartitionedTable
+from tallyworks.sources.partitioned import PartitionedTable, UnsafeStoreError, superseded_folders
 from tests.stopping import Stopped, stop_at
-from tests.support import assert_rows, frame, parquet_files
+from tests.support import assert_rows, frame, parquet_files, tuples
 
 COLUMNS = {"key": "string", "value": "int"}
 STORED = [("a", 1, 1), ("b", 2, 2), ("c", 3, 3), (None, 4, None)]
@@ -32,16 +33,16 @@ def rows(spark, values):
 def test_a_table_that_was_never_written_is_empty(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path / "absent"), COLUMNS, "part")
     assert table.read().dtypes == [*COLUMNS.items(), ("part", "int")]
-    assert (table.read().count(), table.partitions(), table.last_batch()) == (0, set(), None)
+    assert (table.read().count(), table.partitions()) == (0, set())
 
 
 def test_only_the_named_and_the_filled_partitions_change(spark, tmp_path, reopen):
     untouched = parquet_files(tmp_path / "data/part=2")
-    reopen().replace({1, None}, rows(spark, CHANGED), batch_id=7)
+    reopen().replace({1, None}, rows(spark, CHANGED))
     assert_rows(spark.read.parquet(str(tmp_path / "data")), AFTER)
     assert_rows(reopen().read({-5, 9}), [("d", 5, -5)])
     assert parquet_files(tmp_path / "data/part=2") == untouched
-    assert (reopen().partitions(), reopen().last_batch()) == ({-5, 1, 2, 3}, 7)
+    assert reopen().partitions() == {-5, 1, 2, 3}
 
 
 @pytest.mark.parametrize("move", [1, 2, 3, 4])
@@ -68,7 +69,7 @@ def test_a_failing_write_leaves_the_table_as_it_was(spark, reopen):
 def test_a_run_removes_its_own_superseded_files_and_keeps_earlier_ones(spark, tmp_path, reopen):
     table = reopen()
     for value in (10, 11, 12):
-        upsert(table, rows(spark, [("a", value, 1)]), ["key"])
+        table.replace({1}, rows(spark, [("a", value, 1)]))
     kept = spark.read.parquet(*map(str, parquet_files(tmp_path / "changes")))
     assert_rows(kept, [("a", 1)])
 
@@ -80,7 +81,27 @@ def test_only_the_run_that_made_a_workspace_can_discard_it(spark, tmp_path):
     assert (tmp_path / name).is_dir()
 
 
-def test_an_upsert_matches_null_keys_and_can_be_repeated(spark, reopen, join_strategy):
-    for _ in range(2):
-        upsert(reopen(), rows(spark, [(None, 40, None), ("e", 6, 2)]), ["key"])
-    assert_rows(reopen().read(), [*STORED[:3], (None, 40, None), ("e", 6, 2)])
+def files_outside_superseded(spark, folder: Path) -> list[str]:
+    """The files that remain once the listed folders are deleted."""
+    listed = (Path(path.removeprefix("file:")) for path in superseded_folders(spark, str(folder)))
+    return list(map(str, parquet_files(folder).difference(*map(parquet_files, listed))))
+
+
+def test_all_but_the_table_itself_is_listed_as_superseded(spark, tmp_path, reopen):
+    for _ in range(3):
+        reopen().replace_all(rows(spark, STORED))
+    assert len(superseded_folders(spark, str(tmp_path))) == 3
+    assert set(map(Path, files_outside_superseded(spark, tmp_path))) == parquet_files(tmp_path / "data")
+
+
+@pytest.mark.parametrize("move", [2, 3, 4])
+def test_no_live_row_of_an_open_swap_is_listed_as_superseded(spark, tmp_path, reopen, move):
+    with stop_at(Folder, "move", call=move), pytest.raises(Stopped):
+        reopen().replace({1, None}, rows(spark, CHANGED))
+    remaining = spark.read.parquet(*files_outside_superseded(spark, tmp_path))
+    assert {row[:2] for row in AFTER} <= set(tuples(remaining))
+
+
+def test_a_store_that_renames_by_copying_is_refused(spark):
+    with pytest.raises(UnsafeStoreError, match="atomic"):
+        PartitionedTable(spark, "s3a://example/calls", COLUMNS, "part")
