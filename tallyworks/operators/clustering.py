@@ -9,14 +9,25 @@ from pyspark.sql import functions as F
 
 
 def cluster_centres(
-    points: DataFrame, coordinates: Sequence[str], weight: str, clusters: int, seed: int = 1
+    points: DataFrame,
+    coordinates: Sequence[str],
+    weight: str,
+    clusters: int,
+    seed: int = 1,
+    max_steps: int = 1000,
 ) -> list[list[float]]:
-    """The centres that MLlib's k-means settles on; fewer if there are fewer distinct points."""
+    """The centres that MLlib's k-means settles on; fewer if there are fewer distinct points.
+
+    It is an error if they have not settled before ``max_steps``.
+    """
     if points.isEmpty():
         return []
     vectors = points.select(array_to_vector(F.array(*coordinates)).alias("features"), weight)
-    learner = KMeans(k=clusters, weightCol=weight, seed=seed, tol=1e-6, maxIter=300)
-    return sorted(centre.tolist() for centre in learner.fit(vectors).clusterCenters())
+    learner = KMeans(k=clusters, weightCol=weight, seed=seed, tol=1e-6, maxIter=max_steps)
+    model = learner.fit(vectors)
+    if model.summary.numIter >= max_steps:
+        raise RuntimeError(f"k-means has not settled after {max_steps} steps")
+    return sorted(centre.tolist() for centre in model.clusterCenters())
 
 
 def nearest_centre(coordinates: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:

@@ -11,6 +11,7 @@ from tallyworks.session import tasks_for
 from tallyworks.sources.scratch import materialize
 
 _RUNS_PER_TASK = 100
+_RUNS_PER_ARRAY = 2**18
 
 
 def sort_rows(rows: DataFrame, *order: Column) -> DataFrame:
@@ -28,9 +29,13 @@ def sort_repeated_rows(rows: DataFrame, *order: Column) -> DataFrame:
     counts = materialize(count_by(rows, "_copies", *rows.columns), "counted-rows")
     total, distinct = counts.agg(F.sum("_copies"), F.count("*")).first()
     tasks = tasks_for(rows.sparkSession, total or 0, least=100_000, most=10_000_000)
-    longest = F.lit((total or 0) // (distinct + tasks * _RUNS_PER_TASK) + 1)
+    longest = F.lit((total or 0) // (distinct + tasks * _RUNS_PER_TASK) + 1).cast("bigint")
 
-    runs = counts.withColumn("_left", F.explode(F.sequence("_copies", F.lit(1), -longest)))
+    # The runs of a row are listed in two steps, so that no array grows with the table.
+    stride = longest * _RUNS_PER_ARRAY
+    lefts = F.sequence("_top", F.greatest(F.col("_top") - stride + 1, F.lit(1)), -longest)
+    runs = counts.withColumn("_top", F.explode(F.sequence("_copies", F.lit(1), -stride)))
+    runs = runs.withColumn("_left", F.explode(lefts))
     placed = runs.repartitionByRange(tasks, *order, *rows.columns, "_left")
     copy = F.explode(F.sequence(F.lit(1), F.least("_left", longest)))
     return placed.sortWithinPartitions(*order).withColumn("_copy", copy).select(*rows.columns)

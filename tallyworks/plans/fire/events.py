@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.components import connected_components, star_edges
+from tallyworks.sources.scratch import materialize
 
 
 def linked_calls(raw: DataFrame) -> DataFrame:
@@ -13,13 +14,14 @@ def linked_calls(raw: DataFrame) -> DataFrame:
     all calls connected through such links, however long the chain. Only linked calls enter the
     graph, and no pairs of calls are ever listed.
     """
-    node = F.col("call_number").alias("node")
-    placed = raw.where((F.col("address") != "") & (F.col("call_date") != ""))
+    ties = raw.select("call_number", "incident_number", "address", "call_date").distinct()
+    ties, node = materialize(ties, "call-ties"), F.col("call_number").alias("node")
+    placed = ties.where((F.col("address") != "") & (F.col("call_date") != ""))
     by_place = placed.select(node, F.struct("address", "call_date").alias("hub"))
-    by_incident = raw.select(node, F.col("incident_number").alias("hub"))
+    by_incident = ties.select(node, F.col("incident_number").alias("hub"))
     groups = connected_components(star_edges(by_incident).union(star_edges(by_place)))
     return (
-        raw.select(node)
+        ties.select(node)
         .distinct()
         .join(groups, "node", "left")
         .select(
