@@ -3,8 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyworks.functions.parsing import PLAIN_DECIMAL
+from tallyworks.functions.parsing import PLAIN_DECIMAL, matches_whole
 
+_PLAIN_NUMBER = r"-?[0-9]++(?:\.[0-9]++)?"
 _LOCATION = rf"\A\(({PLAIN_DECIMAL}), ({PLAIN_DECIMAL})\)\z"
 
 
@@ -22,3 +23,8 @@ def is_location(text: Column) -> Column:
     """Whether the text names a point on the globe other than ``(0, 0)``, the mark for unknown."""
     north, east = F.abs(latitude(text)), F.abs(longitude(text))
     return (north <= 90) & (east <= 180) & (north + east > 0)
+
+
+def is_plain_location(text: Column) -> Column:
+    """Whether it is a location whose numbers have no plus, and digits on both sides of a point."""
+    return matches_whole(text, rf"\({_PLAIN_NUMBER}, {_PLAIN_NUMBER}\)") & is_location(text)

@@ -244,3 +244,37 @@ SELECT line_id, file_name, fault[1] AS reason, fault[2] AS bad_column FROM (
     FROM fire_call_lines
     WHERE trim(line_text, ' ') <> '' AND NOT starts_with(line_text, 'call_number,'))
 WHERE fault IS NOT NULL"""
+
+DISPATCH_HISTORY = f"""
+SELECT {_COLUMNS}, (row_number() OVER in_time)::INT AS version_no, update_id,
+       changed_at AS valid_from, lead(changed_at) OVER in_time AS valid_to
+FROM (
+    SELECT * FROM fire_call_updates QUALIFY 1 = row_number() OVER (
+        PARTITION BY call_number, unit_id, changed_at ORDER BY update_id DESC)
+    UNION ALL BY NAME
+    SELECT DISTINCT * FROM fire_calls)
+WINDOW in_time AS (PARTITION BY call_number, unit_id ORDER BY changed_at NULLS FIRST)"""
+
+NEIGHBORHOOD_BACKFILL = r"""
+WITH dispatches AS (
+    SELECT DISTINCT call_number, unit_id, neighborhood, geo_location FROM fire_calls
+), located AS (
+    SELECT *, try_cast(string_split(geo_location[2:-2], ', ') AS DOUBLE[]) AS point FROM dispatches
+    WHERE regexp_full_match(geo_location, '\(-?\d+(\.\d+)?, -?\d+(\.\d+)?\)')
+      AND abs(point[1]) <= 90 AND abs(point[2]) <= 180 AND point <> [0, 0]
+), known AS (
+    SELECT geo_location AS place, point[1] AS north, point[2] AS east, neighborhood AS usual
+    FROM located WHERE neighborhood IS NOT NULL GROUP BY 1, 2, 3, 4
+    QUALIFY row_number() OVER (PARTITION BY place ORDER BY count(*) DESC, usual) = 1
+), pairs AS (
+    SELECT geo_location, place, usual,
+           sqrt((point[1] - north) ** 2 + (point[2] - east) ** 2) AS distance
+    FROM (SELECT DISTINCT geo_location, point FROM located WHERE neighborhood IS NULL), known
+), nearest AS (
+    FROM pairs JOIN (SELECT geo_location, min(distance) AS least FROM pairs GROUP BY 1)
+    USING (geo_location) WHERE distance <= least + 1e-10
+    QUALIFY row_number() OVER (PARTITION BY geo_location ORDER BY place) = 1
+)
+SELECT call_number, unit_id, usual AS neighborhood, place AS source_location,
+       distance AS distance_degrees
+FROM dispatches LEFT JOIN nearest USING (geo_location) WHERE dispatches.neighborhood IS NULL"""

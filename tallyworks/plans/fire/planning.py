@@ -1,13 +1,20 @@
 """Models for planning: how long a response will take, and where the demand lies."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.places import is_location, latitude, longitude
 from tallyworks.operators.aggregates import count_by
 from tallyworks.operators.clustering import cluster_centres, nearest_centre
 from tallyworks.operators.models import learn_typical_size
-from tallyworks.plans.fire.calls import DISPATCH_KEY, RESPONSE, incident_year, once_per_dispatch
+from tallyworks.plans.fire.calls import (
+    DISPATCH_KEY,
+    RESPONSE,
+    incident_year,
+    once_per_dispatch,
+    typed,
+    typed_in_year,
+)
 from tallyworks.sources.scratch import materialize
 
 # Longer times are recording errors rather than responses.
@@ -22,16 +29,17 @@ _FEATURES = (
 )
 
 
-def predict_responses(calls: DataFrame, year: int) -> DataFrame:
-    """Learn from the typed rows before ``year``, and predict the response times of that year."""
-    response = F.col(RESPONSE)
-    usable = calls.where((response > 0) & (response <= LONGEST_RESPONSE_MINUTES))
+def predict_responses(raw: DataFrame, year: int) -> DataFrame:
+    """Learn from the raw rows before ``year``, and predict the response times of that year."""
 
-    def dispatches(when: Column) -> DataFrame:
-        return once_per_dispatch(usable.where(when), response.alias("delay"), *_FEATURES)
+    def dispatches(calls: DataFrame) -> DataFrame:
+        response = F.col(RESPONSE)
+        usable = calls.where((response > 0) & (response <= LONGEST_RESPONSE_MINUTES))
+        return once_per_dispatch(usable, response.alias("delay"), *_FEATURES)
 
-    model = learn_typical_size(dispatches(incident_year() < year), _FEATURES, "delay")
-    scored = model.score(dispatches(incident_year() == year), "predicted_delay")
+    earlier = dispatches(typed(raw).where(incident_year() < year))
+    model = learn_typical_size(earlier, _FEATURES, "delay")
+    scored = model.score(dispatches(typed_in_year(raw, year)), "predicted_delay")
     return scored.select(*DISPATCH_KEY, "delay", "predicted_delay")
 
 

@@ -6,8 +6,11 @@ Those that store something do so in a new folder of the cluster's shared scratch
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.plans.fire import (
+    backfill,
     estimates,
     events,
+    forecast,
+    history,
     loading,
     planning,
     publishing,
@@ -154,7 +157,7 @@ def fire_linked_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fire_response_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report year's response times, as predicted from the years before it."""
-    return planning.predict_responses(_calls(spark, data_dir), REPORT_YEAR)
+    return planning.predict_responses(_raw(spark, data_dir), REPORT_YEAR)
 
 
 def fire_demand_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,6 +165,23 @@ def fire_demand_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.demand_zones(_raw(spark, data_dir))
 
 
+def fire_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each battalion's calls on every day of the report year, beside their forecast."""
+    return forecast.forecast_calls(_calls(spark, data_dir), REPORT_YEAR)
+
+
+def fire_dispatch_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each dispatch with the period in which it held, saved as a table."""
+    warehouse = Warehouse(spark, new_folder(spark, "history"))
+    return history.save_history(_raw(spark, data_dir), _updates(spark, data_dir), warehouse)
+
+
+def fire_neighborhood_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dispatches without a neighborhood, given that of the nearest known place."""
+    warehouse = Warehouse(spark, new_folder(spark, "backfill"))
+    return backfill.backfill_neighborhoods(_raw(spark, data_dir), warehouse).gaps()
+
+
 def fire_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the delivered CSV lines, and list those set aside with the reason."""
     warehouse = Warehouse(spark, new_folder(spark, "screening"))

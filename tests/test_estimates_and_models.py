@@ -7,10 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyworks.operators.models import learn_typical_size
 from tallyworks.plans.fire import planning
 from tallyworks.plans.fire import queries as fire
 from tallyworks.plans.fire.calls import typed
 from tallyworks.plans.fire.duckdb_sql import DATE
+from tallyworks.plans.fire.forecast import forecast_calls
 from tallyworks.plans.flights import queries as flights
 from tallyworks.plans.flights.duckdb_sql import VALID_DATE
 from tallyworks.plans.flights.prediction import predict_delays
@@ -26,6 +28,17 @@ USABLE_RESPONSES = f"""
 SELECT DISTINCT call_number, unit_id, delay FROM fire_calls
 WHERE delay > 0 AND delay <= 60 AND year({DATE.format('call_date')})"""
 
+DAILY_CALLS = f"""
+SELECT battalion, ({DATE.format('call_date')})::DATE AS call_day, count(DISTINCT call_number) calls
+FROM fire_calls WHERE battalion IS NOT NULL GROUP BY 1, 2"""
+
+FORECAST_DAYS = f"""
+WITH daily AS ({DAILY_CALLS})
+SELECT battalion, call_day, coalesce(calls, 0) AS calls
+FROM (SELECT DISTINCT battalion, DATE '2018-01-01' + range::INT AS call_day
+      FROM daily, range(365) WHERE year(daily.call_day) < 2018)
+LEFT JOIN daily USING (battalion, call_day)"""
+
 USABLE_LOCATIONS = r"""
 SELECT geo_location, count(*) AS dispatches FROM (
     SELECT geo_location, try_cast(string_split(geo_location[2:-2], ', ') AS DOUBLE[]) AS point
@@ -105,6 +118,52 @@ def test_a_chance_never_depends_on_the_held_out_delay(spark, training_delays):
     assert 0 <= if_on_time <= 1 and chance(500) == pytest.approx(if_on_time)
 
 
+def test_busy_origins_stand_out_among_thousands_of_small_ones(spark, join_strategy):
+    rows = [(f"0101{n % 24:02}00", delay, 1, f"S{n}") for n in range(5500) for delay in (0, 99)]
+    rows += 3000 * [("01010800", 99, 1, "LATE", "B"), ("01010800", 0, 1, "PUNCTUAL", "B")]
+    rows += 6 * [("01010800", 99, 1, "RARE", "B")]
+    rows += [("01250800", 0, 1, origin, "B") for origin in ("LATE", "PUNCTUAL", "RARE", "NEW")]
+    scored = predict_delays(frame(spark, rows, schemas.FLIGHT))
+    chances = dict(tuples(scored.select("origin", "probability")))
+    assert chances["PUNCTUAL"] < 0.01 and chances["LATE"] > 0.99
+    assert chances["NEW"] == pytest.approx(0.5, abs=0.05) and chances["RARE"] > 0.7
+
+
+def test_features_that_say_the_same_share_their_effect(spark):
+    rows = spark.range(3000).selectExpr("id % 3 AS a", "a AS b", "a AS c", "exp(a) AS size")
+    fitted = learn_typical_size(rows, ["a", "b", "c"], "size").score(rows, "fit")
+    assert fitted.where("abs(fit / size - 1) > 0.03").isEmpty()
+
+
+def test_the_forecast_covers_each_day_of_each_known_battalion(spark, data_dir):
+    forecast = fire.fire_demand_forecast(spark, data_dir)
+    sound = forecast.where(F.col("predicted_calls").between(0, 1e12)).drop("predicted_calls")
+    assert_matches_sql(sound, FORECAST_DAYS, data_dir)
+
+
+def test_the_forecast_meets_the_total_and_beats_last_year(spark):
+    data_dir = sample_data("sf0.1")
+    daily = {(battalion, day): calls for battalion, day, calls in exact(data_dir, DAILY_CALLS)}
+    rows = tuples(fire.fire_demand_forecast(spark, data_dir))
+    calls, predicted = np.array([row[2:] for row in rows]).T
+    last_year = np.array([daily.get((row[0], row[1].replace(year=2017)), 0) for row in rows])
+    assert predicted.sum() == pytest.approx(calls.sum(), rel=0.05)
+    assert np.square(predicted - calls).mean() <= 0.75 * np.square(last_year - calls).mean()
+
+
+def test_the_forecast_follows_growth_and_ignores_the_year_itself(spark):
+    def forecast(counts: dict[int, int]) -> list[tuple]:
+        dates = [f"03/01/{year}" for year, count in counts.items() for _ in range(count)]
+        rows = [dispatch(n, call_date=date, battalion="B1") for n, date in enumerate(dates)]
+        days = forecast_calls(typed(frame(spark, rows * 2, schemas.FIRE_CALL)), 2020)
+        return sorted(tuples(days.select("call_day", "predicted_calls")))
+
+    past = {1900: 1, 2017: 40, 2018: 60, 2019: 90}
+    alone = forecast(past)
+    assert len(alone) == 366 and sum(calls for _, calls in alone) == pytest.approx(135)
+    assert forecast({**past, 2020: 500, 2021: 9}) == alone
+
+
 def test_every_response_of_the_year_gets_a_finite_prediction(spark, data_dir):
     predicted = fire.fire_response_prediction(spark, data_dir)
     sound = predicted.where(F.col("predicted_delay") < math.inf).drop("predicted_delay")
@@ -125,7 +184,7 @@ def test_responses_are_learned_from_earlier_years_only(spark):
         dispatch(2, call_date="05/05/2018", delay=50.0),
         dispatch(3, call_date="05/05/2019", delay=50.0),
     ]
-    predicted = planning.predict_responses(typed(frame(spark, rows, schemas.FIRE_CALL)), 2018)
+    predicted = planning.predict_responses(frame(spark, rows, schemas.FIRE_CALL), 2018)
     assert tuples(predicted) == [(2, "E1", 50.0, pytest.approx(4.0))]
 
 

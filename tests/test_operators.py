@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from tallyworks.operators.clustering import cluster_centres
 from tallyworks.operators.grids import complete_grid, daily_with_trailing_mean
 from tallyworks.operators.joins import join_null_safe
+from tallyworks.operators.nearest import nearest_places
 from tallyworks.operators.profiling import narrowest_type, profile_cells
 from tallyworks.operators.quantiles import exact_quantiles
 from tallyworks.operators.ranking import most_frequent_first, top_ranks
 from tallyworks.operators.sketches import distinct_estimate, frequent_values
 from tallyworks.operators.sorting import sort_repeated_rows, sort_rows
-from tallyworks.operators.spells import join_spells, short_spells
+from tallyworks.operators.spells import short_spells, spell_changes
 from tallyworks.session import temporary_settings
 from tests.support import assert_rows, frame, tuples
 
@@ -58,9 +59,12 @@ def test_spells_match_a_walk_through_the_sorted_times(spark):
         table = frame(spark, rows, {"key": "string", "time": "timestamp_ntz"})
         return short_spells(table, "key", "time", HOUR)
 
-    assert_rows(join_spells(pieces(events), "key", HOUR), expected)
-    early = join_spells(pieces(events[:100]), "key", HOUR)
-    assert_rows(join_spells(early.union(pieces(events[100:])), "key", HOUR), expected)
+    assert_rows(spell_changes(pieces([]), pieces(events), "key", HOUR), expected)
+    early = spell_changes(pieces([]), pieces(events[:100]), "key", HOUR)
+    before, after = ({tuple(row[:3]): row[3] for row in rows} for rows in (tuples(early), expected))
+    changed = [span for span in before | after if before.get(span) != after.get(span)]
+    changes = spell_changes(early, pieces(events[100:]), "key", HOUR)
+    assert_rows(changes, [(*span, after.get(span)) for span in changed])
 
 
 @pytest.mark.parametrize("sort", [sort_rows, sort_repeated_rows])
@@ -74,6 +78,33 @@ def test_a_sort_cuts_through_a_value_that_holds_most_rows(spark, sort):
     assert max(Counter(task for _, task in placed).values()) < 200_000
 
 
+def test_the_runs_of_a_hot_row_may_fill_many_arrays(spark, monkeypatch):
+    monkeypatch.setattr("tallyworks.operators.sorting._RUNS_PER_ARRAY", 7)
+    rows = spark.range(5003).select(F.greatest("id", F.lit(4000)).alias("value"))
+    assert tuples(sort_repeated_rows(rows, F.asc("value"))) == tuples(rows)
+
+
+@pytest.mark.parametrize("places_per_leaf", [1, 20])
+def test_the_nearest_place_is_found_however_places_cluster(spark, places_per_leaf):
+    draw = random.Random(4)
+
+    def scattered(count: int) -> list[tuple[float, float]]:
+        spreads = draw.choices([1e-4, 1e-2, 1, 80], k=count)
+        return [(draw.gauss(31, spread), draw.gauss(-141, spread)) for spread in spreads]
+
+    grid = [(float(x), float(y)) for x in range(3) for y in range(3)]
+    places = [(f"{draw.random()}", *spot) for spot in scattered(600) + 2 * grid]
+    points, expected = [*scattered(150), (0.5, 0.5), (1.0, 1.0), (1.5 + 1e-11, 0.0)], []
+    for point in points:
+        distances = {name: math.dist(point, spot) for name, *spot in places}
+        reach = min(distances.values()) + 1e-10
+        winner = min(name for name, distance in distances.items() if distance <= reach)
+        expected.append((*point, winner, distances[winner]))
+    plane = {"x": "double", "y": "double"}
+    tables = frame(spark, points * 2, plane), frame(spark, places, {"place": "string", **plane})
+    assert_rows(nearest_places(*tables, 1e-10, places_per_leaf), expected)
+
+
 def test_ranks_keep_ties_and_skip_no_place(spark):
     scores = [("a", 9), ("a", 9), ("a", 5), ("a", 5), ("a", 1), (None, None), (None, 3)]
     rows = frame(spark, scores, {"key": "string", "score": "int"})
@@ -148,3 +179,5 @@ def test_distinct_estimates_count_empty_text_and_not_null(spark):
 def test_centres_are_weighted_means(spark):
     points = frame(spark, [(0.0, 3), (4.0, 1), (100.0, 1)], {"x": "double", "weight": "bigint"})
     assert cluster_centres(points, ["x"], "weight", 2) == [[1.0], [100.0]]
+    with pytest.raises(RuntimeError, match="not settled"):
+        cluster_centres(points, ["x"], "weight", 2, max_steps=1)
