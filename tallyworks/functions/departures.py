@@ -48,6 +48,13 @@ def flight_hour(flight_date: Column) -> Column:
     return flight_date.substr(5, 2).try_cast("int")
 
 
+def scheduled_time(flight_date: Column, year: int) -> Column:
+    """The wall-clock time in that year; null unless the date is valid and the year has that day."""
+    parts = (flight_date.substr(start, 2).try_cast("int") for start in (1, 3, 5, 7))
+    time = F.try_make_timestamp_ntz(F.lit(year), *parts, F.lit(0))
+    return F.when(is_valid_flight_date(flight_date), time)
+
+
 def readable_flight_date(flight_date: Column) -> Column:
     """``11230745`` as ``11/23 07:45``, without validation; null below eight characters."""
     month, day, hour, minute = (flight_date.substr(start, 2) for start in (1, 3, 5, 7))

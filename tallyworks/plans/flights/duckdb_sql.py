@@ -146,3 +146,31 @@ SELECT * FROM trips WHERE legs > 0"""
 CUBED_IDS = """
 SELECT id, CASE WHEN id <= 2097151 THEN id * id * id END AS id_cubed
 FROM (SELECT row_number() OVER () AS id FROM departure_delays)"""
+
+ORIGIN_COMPARISON = """
+SELECT destination,
+       count(*) FILTER (origin = 'SFO') AS sfo_flights,
+       avg(delay) FILTER (origin = 'SFO') AS sfo_avg_delay,
+       count(*) FILTER (origin = 'JFK') AS jfk_flights,
+       avg(delay) FILTER (origin = 'JFK') AS jfk_avg_delay
+FROM departure_delays WHERE origin IN ('SFO', 'JFK') GROUP BY destination"""
+
+_REPAIRED_CODE = """translate(trim({}, ' '),
+    'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"""
+
+CLEANSED_FLIGHTS = f"""
+WITH codes AS (SELECT {_REPAIRED_CODE.format('iata')} AS code FROM airports WHERE code <> '')
+SELECT *, CASE
+    WHEN scheduled_at IS NULL THEN 'bad_date'
+    WHEN NOT EXISTS (FROM codes WHERE code = origin) THEN 'unknown_origin'
+    WHEN NOT EXISTS (FROM codes WHERE code = destination) THEN 'unknown_destination'
+    WHEN origin = destination THEN 'same_airport'
+    WHEN coalesce(distance, 0) <= 0 THEN 'bad_distance' END AS reject_reason
+FROM (
+    SELECT flight_date,
+           CASE WHEN regexp_full_match(flight_date, '[0-9]{{3,4}}([01][0-9]|2[0-3])[0-5][0-9]')
+                THEN try_strptime('2018' || lpad(flight_date, 8, '0'), '%Y%m%d%H%M')
+           END AS scheduled_at,
+           delay, distance, {_REPAIRED_CODE.format('origin')} AS origin,
+           {_REPAIRED_CODE.format('destination')} AS destination
+    FROM departure_delays)"""

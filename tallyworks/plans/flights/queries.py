@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tallyworks.plans.flights import (
     airports,
     analysis,
+    cleansing,
+    comparison,
     numbering,
     prediction,
     quality,
@@ -13,8 +15,11 @@ from tallyworks.plans.flights import (
     routes,
     sharing,
 )
+from tallyworks.sources.scratch import new_folder
 from tallyworks.sources.tables import read_table
+from tallyworks.sources.warehouse import Warehouse
 
+FLIGHT_YEAR = 2018
 WATCHED_ROUTES = (("SEA", "SFO"), ("SFO", "ORD"), ("JFK", "LAX"), ("HNL", "JFK"), ("JFK", "AAA"))
 
 
@@ -74,6 +79,19 @@ def flight_origin_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharing.origin_views(_flights(spark, data_dir), "SFO", "JFK")
 
 
+def flight_sql_script_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SFO beside JFK per destination, from a SQL script that makes, reads and drops two views."""
+    warehouse = Warehouse(spark, new_folder(spark, "comparison"))
+    return comparison.compare_origins(_flights(spark, data_dir), warehouse)
+
+
+def flight_cleanse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flight with repaired codes and its real time, and why it was rejected if it was."""
+    flights, listed = _flights(spark, data_dir), _airports(spark, data_dir)
+    warehouse = Warehouse(spark, new_folder(spark, "cleansing"))
+    return cleansing.cleanse(flights, listed, FLIGHT_YEAR, warehouse).all_flights()
+
+
 def flight_origin_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights from listed airports, with the city and state in place of the origin."""
     flights = _flights(spark, data_dir)

@@ -9,13 +9,22 @@ from tallyworks.plans.books.loading import take_stock
 from tallyworks.plans.candy import analysis as candy
 from tallyworks.plans.fire import analysis as fire
 from tallyworks.plans.fire import loading, publishing
+from tallyworks.plans.fire.backfill import backfill_neighborhoods
 from tallyworks.plans.fire.calls import typed
 from tallyworks.plans.fire.corrections import CallStore, refresh_years
 from tallyworks.plans.fire.duckdb_sql import TYPED_CALLS
+from tallyworks.plans.fire.history import as_of, save_history
 from tallyworks.plans.fire.queries import fire_csv_export
 from tallyworks.plans.flights import analysis as flights
-from tallyworks.plans.flights import sharing
-from tallyworks.plans.flights.loading import FLIGHTS_VIEW, read_flights
+from tallyworks.plans.flights import cleansing, sharing
+from tallyworks.plans.flights.loading import (
+    AIRPORTS_VIEW,
+    FLIGHTS_VIEW,
+    offer_airports,
+    offer_flights,
+    read_flights,
+)
+from tallyworks.plans.temperatures.reports import SERIES_VIEW, series_figures
 from tallyworks.session import temporary_settings
 from tallyworks.sources import schemas
 from tallyworks.sources.files import Folder
@@ -91,7 +100,102 @@ def test_a_sample_finds_the_types_despite_stray_cells(spark, tmp_path):
     types = {row.column_name: row.inferred_type for row in guess}
     expected = {"call_number": "bigint", "zip_code": "int", "delay": "double", "address": "string"}
     assert {name: types[name] for name in expected} == expected
-    assert 100 < guess[0].sampled_lines < 1000
+    assert 10 <= guess[0].sampled_lines <= 35
+
+
+def test_an_empty_sample_still_lists_every_column(spark, fire_files):
+    guess = loading.sampled_schema(spark, fire_files).select("column_name", "sampled_lines")
+    assert_rows(guess, [(name, 0) for name in schemas.FIRE_CALL])
+
+
+def test_repeated_bad_lines_keep_their_places(spark, tmp_path):
+    folder = write_lines(tmp_path / "in/calls.csv", "bad", fire_line(1), "worse", "bad")
+    rejected = loading.screen_files(folder, Warehouse(spark, str(tmp_path / "out"))).rejected
+    assert_rows(rejected.select("position.row", "line_text"), [(0, "bad"), (2, "worse"), (3, "bad")])
+
+
+def test_the_text_profile_describes_each_column(spark, tmp_path):
+    lines = ",".join(schemas.FIRE_CALL), '9000000000,E1,7,"a, b",true,1.5', "1,,-22,,false,2"
+    profile = loading.text_profile(spark, write_lines(tmp_path / "calls.csv", *lines))
+    cells = [(2, 10, "bigint"), (1, 2, "string"), (2, 3, "int"), (1, 4, "string")]
+    cells += [(2, 5, "boolean"), (2, 3, "double")] + 22 * [(0, None, "string")]
+    columns = enumerate(zip(schemas.FIRE_CALL, cells, strict=True), 1)
+    assert_rows(profile, [(number, name, *figures) for number, (name, figures) in columns])
+
+
+def test_the_calls_can_be_read_as_of_any_time(spark, tmp_path, join_strategy):
+    raw = frame(spark, [dispatch(1), dispatch(1)], schemas.FIRE_CALL)
+    changes = [update(1, 2, 1, delay=3.0), update(2, 2, 1, delay=4.0), update(3, 3, 2)]
+    changes += [update(4, 2, 1, delay=5.0, changed_at=datetime(2019, 1, 2, 0, 30))]
+    updates = frame(spark, changes, schemas.FIRE_CALL_UPDATE)
+    with stop_at(Warehouse, "create_table", after=True), pytest.raises(Stopped):
+        save_history(raw, updates, Warehouse(spark, str(tmp_path)))
+    history = save_history(raw, updates, Warehouse(spark, str(tmp_path)))
+    assert_rows(history.select("version_no", "delay"), [(1, 2.5), (2, 4.0), (3, 5.0), (1, 2.5)])
+    states = {1: [(1, 2.5)], 2: [(1, 4.0)], 3: [(1, 5.0), (2, 2.5)]}
+    for day, expected in states.items():
+        assert_rows(as_of(history, datetime(2019, 1, day)).select("call_number", "delay"), expected)
+
+
+def test_the_backfill_marks_what_it_fills_and_changes_nothing_else(spark, tmp_path):
+    known = 3 * [dispatch(1, neighborhood="Copies", geo_location="(1, 1)")]
+    known += [dispatch(n, neighborhood="Hills", geo_location="(1, 1)") for n in (2, 3)]
+    known += [dispatch(4, neighborhood="", geo_location="(1.0, 1)"), dispatch(5, geo_location="(+4, 5)")]
+    gaps = [dispatch(n, neighborhood=None, geo_location=at) for n, at in ((6, "(4, 5)"), (7, "?"))]
+    raw = frame(spark, known + 2 * gaps, schemas.FIRE_CALL)
+    for _ in range(2):
+        done = backfill_neighborhoods(raw, Warehouse(spark, str(tmp_path)))
+    assert (done.filled, done.still_missing) == (1, 1)
+    assert_rows(done.gaps(), [(6, "E1", "Hills", "(1, 1)", 5.0), (7, "E1", None, None, None)])
+    undone = F.when(~F.col("neighborhood_filled"), F.col("neighborhood"))
+    assert_rows(done.rows.withColumn("neighborhood", undone).select(raw.columns), set(tuples(raw)))
+
+
+def test_cleansing_repairs_what_it_can_and_keeps_the_rest_as_given(spark, tmp_path, join_strategy):
+    rejects = {
+        "bad_date": ("02290800", 1, 0, "sea", None),
+        "unknown_origin": ("02280800", 1, 0, " ", "???"),
+        "unknown_destination": ("02280800", 1, 0, "SEA", "\tSFO"),
+        "same_airport": ("02280800", 1, 0, "SEA", "sea "),
+        "bad_distance": ("02280800", 1, None, "SEA", "SFO"),
+    }
+    given = frame(spark, [("3110230", None, 9, " sea", "SFO"), *rejects.values()], schemas.FLIGHT)
+    airports = frame(spark, [("SEA",), ("sea",), ("sfo ",), ("",), (None,)], schemas.AIRPORT)
+    warehouse = Warehouse(spark, str(tmp_path))
+    with stop_at(Warehouse, "link_table", call=2), pytest.raises(Stopped):
+        cleansing.cleanse(given, airports, 2018, warehouse)
+    assert cleansing.cleanse(given, airports, 2018, warehouse).counts == {"usable": 1, "rejected": 5}
+    usable = ("3110230", datetime(2018, 3, 11, 2, 30), None, 9, "SEA", "SFO")
+    assert_rows(warehouse.table(cleansing.CLEANSED), [usable])
+    kept = warehouse.table(cleansing.QUARANTINE).drop("scheduled_at", "origin", "destination")
+    assert_rows(kept, [(*row, reason) for reason, row in rejects.items()])
+    in_leap_year = cleansing.cleanse(given, airports, 2020, warehouse)
+    assert in_leap_year.rejected.where("reject_reason = 'bad_date'").isEmpty()
+
+
+def test_loaded_flights_and_airports_are_read_by_their_view_names(spark, tmp_path, flight_files):
+    offer_flights(read_flights(spark, flight_files))
+    expected = [
+        ("01010630", 5, 679, "SEA", "SFO", "01/01 06:30"),
+        ("01010700", None, 679, "SEA", "SFO", "01/01 07:00"),
+        ("02011200", 130, 1846, "SFO", "ORD", "02/01 12:00"),
+        ("02021200", 400, 1846, "SFO", "ORD", "02/02 12:00"),
+        ("03011200", None, 2475, "JFK", "LAX", "03/01 12:00"),
+    ]
+    assert_rows(spark.table(FLIGHTS_VIEW), expected)
+
+    header = "\t".join(schemas.AIRPORT)
+    lines = header, "007\tBond, N\t\tUK", "", header, "008\tShort"
+    offer_airports(spark, write_lines(tmp_path / "list/airports.tsv", *lines))
+    listed = [("007", "Bond, N", None, "UK"), ("008", "Short", None, None)]
+    assert_rows(spark.table(AIRPORTS_VIEW), listed)
+
+
+def test_the_union_and_the_series_are_read_by_their_view_names(spark):
+    sharing.offer_with_subset(spark.range(2), spark.range(1))
+    assert_rows(spark.table(sharing.COMBINED_VIEW), [(0,), (0,), (1,)])
+    series_figures(frame(spark, [(77, [35, 36])], schemas.TEMPERATURE_SERIES))
+    assert_rows(spark.table(SERIES_VIEW), [(77, [35, 36])])
 
 
 def test_the_csv_export_comes_back_as_the_same_text(spark, data_dir):
@@ -208,13 +312,23 @@ def test_a_stray_cell_changes_the_inferred_type_but_not_the_candy_totals(spark,
     assert (analysis.inferred_columns["candy_count"], analysis.groups) == ("string", 2)
     scopes = [("all", "CA"), ("all", "TX"), ("ca", "CA"), ("ca_nv_co", "CA")]
     assert tuples(analysis.totals) == [(*scope, "Red", 1) for scope in scopes]
+    forms = [("CA", "Red", 5), ("CA", "Red", None), ("TX", "Red", 1)]
+    assert_rows(spark.table(candy.FORMS_VIEW), forms)
 
 
 def test_a_book_that_many_tasks_read_keeps_its_first_line(spark, tmp_path):
     write_lines(tmp_path / "long tale+.txt", "Zero", *(f"Line {n}" for n in range(2000)))
-    write_lines(tmp_path / "split/part-1", "second part")
-    write_lines(tmp_path / "split/part-0", "", "after an empty line")
+    write_lines(tmp_path / "book=split/part-1", "second part")
+    write_lines(tmp_path / "book=split/part-0", "", "after an empty line")
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
-        shelf = take_stock(spark, str(tmp_path))
+        shelf = take_stock(spark, str(tmp_path), folder_key="book")
     assert_rows(shelf.books, [("long tale+.txt", 2001, "Zero"), ("split", 3, "")])
     assert shelf.total_lines == 2004
+
+
+@pytest.mark.parametrize(("keep_returns", "opening"), [(False, "Ends"), (True, "Ends\r")])
+def test_books_go_by_their_own_file_names(spark, tmp_path, keep_returns, opening):
+    for name in ("part-one.txt", "part-two.txt"):
+        write_lines(tmp_path / "book=shelf" / name, "Ends\r")
+    books = take_stock(spark, str(tmp_path), keep_returns=keep_returns).books
+    assert_rows(books, [("part-one.txt", 1, opening), ("part-two.txt", 1, opening)])

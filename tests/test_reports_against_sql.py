@@ -34,6 +34,8 @@ CASES = {
     fire.fire_type_year_trend: [fire_sql.TYPE_YEAR_TREND],
     fire.fire_daily_series: [fire_sql.DAILY_SERIES, "call_day"],
     fire.fire_linked_calls: [fire_sql.LINKED_CALLS],
+    fire.fire_dispatch_history: [fire_sql.DISPATCH_HISTORY],
+    fire.fire_neighborhood_backfill: [fire_sql.NEIGHBORHOOD_BACKFILL],
     fire.fire_csv_quarantine: [fire_sql.QUARANTINED_LINES],
     fire.fire_typed_publish: [fire_sql.TYPED_CALLS],
     fire.fire_json_export: [fire_sql.TYPED_CALLS_AS_JSON],
@@ -52,6 +54,8 @@ CASES = {
     flights.flight_month_pivot: [flights_sql.MONTH_PIVOT, "destination"],
     flights.flight_union_subset: [flights_sql.FLIGHTS_WITH_SUBSET],
     flights.flight_origin_views: [flights_sql.ORIGIN_VIEWS],
+    flights.flight_sql_script_job: [flights_sql.ORIGIN_COMPARISON],
+    flights.flight_cleanse_job: [flights_sql.CLEANSED_FLIGHTS],
     flights.flight_origin_city: [flights_sql.ORIGIN_CITY],
     flights.flight_destination_city: [flights_sql.DESTINATION_CITY],
     flights.flights_unlisted_origin: [flights_sql.UNLISTED_ORIGIN],

@@ -3,7 +3,9 @@
 import pytest
 
 from tallyworks.functions.sql import register_sql_functions
+from tallyworks.plans.flights.comparison import COMPARISON, compare_origins
 from tallyworks.plans.flights.queries import flight_month_pivot
+from tallyworks.sources.scripts import ScriptError, run_script, split_statements
 from tallyworks.sources.tables import offer_tables
 from tallyworks.sources.views import Scope, drop_view, read_view
 from tallyworks.sources.warehouse import Warehouse
@@ -47,3 +49,32 @@ def test_a_pivot_in_sql_agrees_with_the_report(spark, data_dirs):
                        FROM departure_delays WHERE origin = 'SEA')
         PIVOT (try_cast(avg(delay) AS DECIMAL(4, 2)), max(delay) FOR month IN ('01', '02'))""")
     assert_rows(pivot, tuples(flight_month_pivot(spark, data_dirs["awkward"])))
+
+
+def test_a_semicolon_in_quotes_or_comments_ends_no_statement(spark):
+    first = r"""SELECT 'a;\'', "b;'", r'c\', 1 AS `d;``` -- it's; over""" + "\n/* e; /* f; */ g; */, 2"
+    statements = split_statements(f"-- lead;\n;{first};; /* ; */\n SELECT 3 ; -- done")
+    assert [(each.line, each.text) for each in statements] == [(2, first), (4, "SELECT 3")]
+    assert tuples(run_script(spark, first)) == [("a;'", "b;'", "c\\", 1, 2)]
+
+
+@pytest.mark.parametrize("bad", ["SELEC 1", "SELECT raise_error('no') FROM airports", "/* open"])
+def test_a_script_stops_at_its_first_failure_and_names_it(spark, bad):
+    script = f"SET script.step = 1;\n{bad};\nSET script.step = 3"
+    with pytest.raises(ScriptError, match="statement 2 on line 2") as failure:
+        run_script(spark, script)
+    assert bad in str(failure.value) and spark.conf.get("script.step") == "1"
+
+
+def test_parameters_are_bound_and_never_read_as_sql(spark):
+    assert tuples(run_script(spark, "SELECT :text;", {"text": "'; --"})) == [("'; --",)]
+
+
+def test_the_comparison_outlives_its_views_and_a_catalog_that_forgot_it(spark, tmp_path):
+    flights, warehouse = spark.table("departure_delays"), Warehouse(spark, str(tmp_path))
+    first = tuples(compare_origins(flights, warehouse))
+    warehouse.drop_table(COMPARISON)
+    compare_origins(flights, warehouse)
+    assert_rows(warehouse.table(COMPARISON), first)
+    assert not drop_view(spark, "sfo_departures", Scope.GLOBAL)
+    assert not drop_view(spark, "jfk_departures")
