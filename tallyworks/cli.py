@@ -8,11 +8,16 @@ from collections.abc import Sequence
 from tallyworks.commands import COMMANDS, REPORTS
 from tallyworks.session import build_session
 from tallyworks.sources.formats import FORMATS, AvroUnavailableError
+from tallyworks.sources.partitioned import UnsafeStoreError
+from tallyworks.sources.scripts import ScriptError
 
 _SHOWN_ROWS = 40
+_REFUSALS = AvroUnavailableError, FileExistsError, FileNotFoundError, ScriptError, UnsafeStoreError
 _DETAILS = {
     "name": {"choices": REPORTS, "metavar": "name", "help": "one of the reports below"},
     "database": {"help": "where to register the tables; by default one named after the output"},
+    "folder_key": {"help": "count the files below a folder <key>=<name> as one file of that name"},
+    "keep_returns": {"help": "take a CR before a line's LF for text"},
     "file_format": {"choices": FORMATS},
     "every": {"help": "keep running at an interval such as '1 minute'; else end when caught up"},
 }
@@ -55,7 +60,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tallyworks").setLevel(logging.INFO)
     try:
         result = COMMANDS[name](build_session(f"tallyworks {name}"), **arguments)
-    except (AvroUnavailableError, FileExistsError) as refusal:
+    except _REFUSALS as refusal:
         raise SystemExit(f"tallyworks {name}: {refusal}") from refusal
     if result is not None:
         result.show(_SHOWN_ROWS, truncate=False)

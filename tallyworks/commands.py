@@ -6,7 +6,10 @@ keyword parameters the options, and the table it returns is shown when the job i
 
 import inspect
 import logging
+import os
 from collections.abc import Callable
+from datetime import datetime
+from pathlib import Path
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,18 +21,21 @@ from tallyworks.plans.books import queries as book_queries
 from tallyworks.plans.candy import analysis as candy
 from tallyworks.plans.candy import queries as candy_queries
 from tallyworks.plans.fire import analysis as fire
+from tallyworks.plans.fire import backfill, history, publishing
 from tallyworks.plans.fire import loading as fire_loading
-from tallyworks.plans.fire import publishing
 from tallyworks.plans.fire import queries as fire_queries
 from tallyworks.plans.fire.calls import typed
 from tallyworks.plans.fire.corrections import CallStore, refresh_years
 from tallyworks.plans.flights import analysis as flights
+from tallyworks.plans.flights import cleansing, sharing
 from tallyworks.plans.flights import queries as flight_queries
-from tallyworks.plans.flights import sharing
 from tallyworks.plans.flights.loading import read_flights
 from tallyworks.plans.temperatures import queries as temperature_queries
 from tallyworks.sources import schemas
+from tallyworks.sources.changes import ChangeTable, merged_folders
 from tallyworks.sources.formats import read_files, write_files
+from tallyworks.sources.partitioned import superseded_folders
+from tallyworks.sources.scripts import run_script
 from tallyworks.sources.tables import offer_tables
 from tallyworks.sources.warehouse import Warehouse
 from tallyworks.streaming import fire as fire_streams
@@ -77,11 +83,12 @@ def report(
 
 
 @_command
-def sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
-    """Run Spark SQL, with the tables of a data folder as views and the library's SQL functions."""
+def sql(spark: SparkSession, data_dir: str, script: str) -> DataFrame:
+    """Run SQL statements, or a .sql file, over a data folder's tables and the SQL functions."""
     offer_tables(spark, data_dir)
     register_sql_functions(spark)
-    return spark.sql(statement)
+    is_file = script.endswith(".sql") and os.path.isfile(script)
+    return run_script(spark, Path(script).read_text("utf-8-sig") if is_file else script)
 
 
 @_command
@@ -152,6 +159,48 @@ def fire_merge(spark: SparkSession, updates: str, store: str) -> DataFrame:
     return refresh_years(CallStore(spark, store), corrections)
 
 
+@_command
+def fire_history(
+    spark: SparkSession, calls: str, updates: str, output: str, *, database: str = ""
+) -> None:
+    """Save every version of each dispatch with the period in which it held."""
+    raw = _parquet(spark, calls, schemas.FIRE_CALL)
+    corrections = _parquet(spark, updates, schemas.FIRE_CALL_UPDATE)
+    history.save_history(raw, corrections, Warehouse(spark, output, database))
+
+
+@_command
+def fire_as_of(spark: SparkSession, history_folder: str, time: str, data_dir: str) -> None:
+    """Write the calls as they stood at a time like 2019-01-15T12:00 to a new data folder."""
+    versions = _parquet(spark, f"{history_folder}/tables/{history.HISTORY}", history.COLUMNS)
+    calls = history.as_of(versions, datetime.fromisoformat(time))
+    write_files(calls, f"{data_dir}/fire_calls.parquet", "parquet")
+
+
+@_command
+def fire_backfill(spark: SparkSession, calls: str, output: str, *, database: str = "") -> None:
+    """Publish raw Parquet calls with missing neighborhoods taken from the nearest known place."""
+    raw = _parquet(spark, calls, schemas.FIRE_CALL)
+    backfill.backfill_neighborhoods(raw, Warehouse(spark, output, database))
+
+
+@_command
+def flight_cleanse(
+    spark: SparkSession,
+    departures: str,
+    airports: str,
+    output: str,
+    *,
+    year: int = flight_queries.FLIGHT_YEAR,
+    database: str = "",
+) -> DataFrame:
+    """Repair Parquet departures, publish the usable ones, and quarantine the rest with a reason."""
+    given = _parquet(spark, departures, schemas.FLIGHT)
+    listed = _parquet(spark, airports, schemas.AIRPORT)
+    cleansed = cleansing.cleanse(given, listed, year, Warehouse(spark, output, database))
+    return count_by(cleansed.rejected, "flights", "reject_reason")
+
+
 @_command
 def flight_analysis(spark: SparkSession, csv_folder: str, output: str) -> DataFrame:
     """Go from departure CSV files to the three sorted delay reports."""
@@ -185,9 +234,11 @@ def candy_analysis(spark: SparkSession, csv_folder: str) -> DataFrame:
 
 
 @_command
-def book_stock(spark: SparkSession, text_folder: str) -> DataFrame:
+def book_stock(
+    spark: SparkSession, text_folder: str, *, folder_key: str = "", keep_returns: bool = False
+) -> DataFrame:
     """Show the line count and the first line of each text file."""
-    return book_loading.take_stock(spark, text_folder).books
+    return book_loading.take_stock(spark, text_folder, folder_key, keep_returns).books
 
 
 @_command
@@ -231,3 +282,20 @@ def stream_states(
     stream = watch_parquet(spark, departures, schemas.FLIGHT)
     listed = _parquet(spark, airports, schemas.AIRPORT)
     flight_streams.track_state_status(stream, listed, output, Pace(every))
+
+
+@_command
+def stream_table(spark: SparkSession, folder: str, *, output: str = "") -> DataFrame | None:
+    """Show the current battalions, spells or versions of a stream, or copy them to new Parquet."""
+    rows = ChangeTable.open(spark, folder).read()
+    if not output:
+        return rows
+    write_files(rows, output, "parquet")
+    return None
+
+
+@_command
+def obsolete(spark: SparkSession, folder: str) -> None:
+    """Print the folders of a store or a stream that hold only superseded rows and may be deleted."""
+    for path in (*superseded_folders(spark, folder), *merged_folders(spark, folder)):
+        print(path)

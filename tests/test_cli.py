@@ -10,7 +10,7 @@ from tallyworks.sources.tables import TABLES
 from tests.awkward_tables import ROWS
 from tests.support import parquet_files, write_lines, write_parquet
 
-# A command line, and a text that it must show or a folder in which it must leave Parquet files.
+# Command lines, and a text that they must show or a folder in which they must leave Parquet files.
 SHOWN = {
     "report candy_count_stats {tables}": "2147483647",
     "sql {tables} 'SELECT cubed(count(*)) FROM airports'": "729",
@@ -19,12 +19,17 @@ SHOWN = {
     "fire-screen {fire_call_lines} {out}": "missing_key",
     "fire-analysis {fire_call_lines} {out} --year 2003": "Docks",
     "fire-merge {fire_call_updates} {out}": "2020",
+    "flight-cleanse {departure_delays} {airports} {out} --year 2020": "unknown_origin",
     "flight-analysis {flight_lines} {out}": "sfo_ord",
     "route-ranking {flight_lines} {out}": "360",
     "flight-morning {flight_lines} {airport_lines}": "Seatown, North",
     "flight-tables {flight_lines} {out}": "EXTERNAL",
     "candy-analysis {candy_lines}": "ca_nv_co",
     "book-stock {candy_lines}": "state,color,candy_count",
+    "stream-spells {fire_calls} {out} && stream-table {out}": "Pier 1",
+    "fire-store {fire_calls} {out} && fire-store {fire_calls} {out} && obsolete {out}": "/old",
+    "fire-history {fire_calls} {fire_call_updates} {out} && fire-as-of {out} 2019-01-04 {out}/then"
+    " && report fire_call_types {out}/then": "Older but delivered later",
 }
 STORED = {
     "report candy_count_stats {tables} --output {out}": "candy_count_stats",
@@ -32,6 +37,7 @@ STORED = {
     "fire-publish {fire_calls} {out}": "fire_calls_typed",
     "fire-export {fire_calls} {out} --file-format parquet": "fire_calls_parquet",
     "fire-store {fire_calls} {out}": "data/incident_year=2016",
+    "fire-backfill {fire_calls} {out}": "tables/fire_calls_completed",
     "stream-dispatches {fire_calls} {out}": "data",
     "stream-battalions {fire_calls} {out}": "data",
     "stream-spells {fire_calls} {out}": "data",
@@ -54,12 +60,14 @@ def inputs(data_dirs, tmp_path_factory):
 
 
 def test_all_commands_are_covered():
-    assert {line.split()[0] for line in [*SHOWN, *STORED]} == COMMANDS.keys()
+    commands = " && ".join([*SHOWN, *STORED]).split(" && ")
+    assert {command.split()[0] for command in commands} == COMMANDS.keys()
 
 
 @pytest.mark.parametrize("line", SHOWN)
 def test_command_shows_its_result(inputs, tmp_path, capsys, line):
-    main([word.format(out=tmp_path, **inputs) for word in shlex.split(line)])
+    for command in line.split(" && "):
+        main([word.format(out=tmp_path, **inputs) for word in shlex.split(command)])
     assert SHOWN[line] in capsys.readouterr().out
 
 
@@ -69,6 +77,20 @@ def test_command_stores_its_result(spark, inputs, tmp_path, line):
     assert spark.read.parquet(*map(str, parquet_files(tmp_path / STORED[line]))).count() > 0
 
 
+def test_a_script_file_creates_reads_and_drops_both_kinds_of_view(spark, inputs, tmp_path, capsys):
+    (tmp_path / "views.sql").write_text("""
+        CREATE OR REPLACE GLOBAL TEMP VIEW listed AS SELECT * FROM airports;
+        CREATE OR REPLACE TEMP VIEW cubes AS SELECT cubed(count(*)) FROM global_temp.listed;
+        DECLARE OR REPLACE answer BIGINT;
+        SET VARIABLE answer = (SELECT * FROM cubes);
+        DROP VIEW cubes;
+        DROP VIEW global_temp.listed;
+        SELECT answer;""")
+    main(["sql", inputs["tables"], str(tmp_path / "views.sql")])
+    assert "729" in capsys.readouterr().out
+    assert not any(map(spark.catalog.tableExists, ["cubes", "global_temp.listed"]))
+
+
 def test_tables_are_registered_in_the_named_database(spark, inputs, tmp_path):
     main(["route-ranking", str(inputs["flight_lines"]), str(tmp_path), "--database", "routes"])
     assert spark.table("routes.route_delay_totals").count() == 4
