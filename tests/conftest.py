@@ -26,7 +26,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dirs(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     return {
-        "sample": sample_data("sf0.01"),
         "awkward": awkward_tables.write(tmp_path_factory.mktemp("awkward"), awkward_tables.ROWS),
         "empty": awkward_tables.write(tmp_path_factory.mktemp("empty"), {}),
     }
@@ -35,7 +34,7 @@ def data_dirs(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request: pytest.FixtureRequest, data_dirs: dict[str, str]) -> str:
     """Each of: the sample tables, hand-made tables of boundary cases, and tables without rows."""
-    return data_dirs[request.param]
+    return sample_data("sf0.01") if request.param == "sample" else data_dirs[request.param]
 
 
 @pytest.fixture(params=["broadcast", "shuffle"])

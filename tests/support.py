@@ -8,12 +8,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyworks.sources import schemas
-from tallyworks.sources.tables import TABLES
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -25,7 +25,9 @@ _SPARK_TYPES = {
 
 
 def sample_data(scale: str) -> str:
-    """The folder of the sample tables at a scale such as ``sf0.01``."""
+    """The folder of the sample tables at a scale such as ``sf0.01``. Without them a test skips."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -86,8 +88,8 @@ def assert_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table of the folder."""
     connection = duckdb.connect()
-    for name in TABLES:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path)).create_view(path.stem)
     return connection
 
 
