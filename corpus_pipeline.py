@@ -20,6 +20,9 @@ from tallyworks.llm.toxicity import without_toxic
 from tallyworks.session import build_session
 from tallyworks.sources.formats import write_files
 
+# Fifty words of running text take at least about this much.
+PASSAGE_BYTES = 250
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the model, learned from the data folder's labels, does not reject.
@@ -45,7 +48,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     measured = spread(docs).select(*DOCUMENT, F.octet_length("text").alias("bytes_before"))
     was_cut = F.octet_length("text") < F.col("bytes_before")
     n_chars = F.when(was_cut, F.length("text")).otherwise(F.col("n_chars"))
-    return without_repeats(measured).withColumn("n_chars", n_chars).select(*DOCUMENT)
+    cut = without_repeats(measured, PASSAGE_BYTES)
+    return cut.withColumn("n_chars", n_chars).select(*DOCUMENT)
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
