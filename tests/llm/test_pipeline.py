@@ -17,7 +17,7 @@ from tests.support import assert_rows, tuples, write_parquet
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no vocabulary files")
 
-PASSAGE = prose(-1, 90)
+PASSAGE = prose(-1, 51)
 CLEAN = {number: prose(number + 2, 150) for number in range(100)} | {100: prose(500, 60_000), 101: None}
 TOXIC = {number: f"zorb {prose(number, 150)} quax" for number in range(200, 230)}
 COPIES = {300: CLEAN[1], 301: CLEAN[2].replace(" ", "\n"), 302: CLEAN[100] + " edit", 303: ""}
