@@ -44,40 +44,56 @@ def _spacing(width: int) -> int:
 
 
 def _anchors(
-    triggers: np.ndarray, windows: np.ndarray, width: int, fineness: int
+    parses: list[np.ndarray], windows: np.ndarray, width: int, fineness: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Where each window's anchor starts and stops. It is empty if no whole phrase is there."""
+    """Where each window's anchor starts and stops, by the first triggers that give it a phrase.
+
+    The anchor is empty if none do, as in a long run of one character.
+    """
     if fineness > 1:
         return windows, windows + width
-    first = np.searchsorted(triggers, windows)
-    last = np.searchsorted(triggers, windows + width - TRIGGER_BYTES, "right") - 1
-    anchored = first < last
-    first, last = first[anchored], last[anchored]
-    if fineness == 0 and len(first):
-        merits = np.r_[np.diff(triggers), 0] << 32 | np.arange(len(triggers))
-        first = np.maximum.reduceat(merits, np.c_[first, last].ravel())[::2] & 0xFFFFFFFF
-        last = first + 1
     starts, stops = np.zeros((2, len(windows)), np.int64)
-    starts[anchored], stops[anchored] = triggers[first], triggers[last] + TRIGGER_BYTES
+    for triggers in parses:
+        lacking = np.flatnonzero(stops == 0)
+        first = np.searchsorted(triggers, windows[lacking])
+        last = np.searchsorted(triggers, windows[lacking] + width - TRIGGER_BYTES, "right") - 1
+        whole = first < last
+        anchored, first, last = lacking[whole], first[whole], last[whole]
+        if fineness == 0 and len(anchored):
+            merits = np.r_[np.diff(triggers), 0] << 32 | np.arange(len(triggers))
+            first = np.maximum.reduceat(merits, np.c_[first, last].ravel())[::2] & 0xFFFFFFFF
+            last = first + 1
+        starts[anchored], stops[anchored] = triggers[first], triggers[last] + TRIGGER_BYTES
     return starts, stops
 
 
+def _parses(section: np.ndarray, width: int) -> list[np.ndarray]:
+    """The triggers, and denser ones for the stretches in which a window may lack a whole phrase."""
+    spacing = _spacing(width)
+    usual, dense = (prefix_free.find_triggers(section, each) for each in (spacing, spacing // 4 + 1))
+    edges = np.r_[-1, -1, usual, len(section), len(section)]
+    two_phrases = edges[2:] - edges[:-2] + 2 * TRIGGER_BYTES > width
+    following = np.searchsorted(usual, dense)
+    return [usual, dense[two_phrases[following] | two_phrases[following + 1]]]
+
+
 def _section_runs(
     section: np.ndarray, offsets: np.ndarray, width: int, fineness: int
 ) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """The runs of windows with equal anchors in a stretch of bytes, and the text of each."""
-    total = len(section) - width + 1
-    triggers = prefix_free.find_triggers(section, _spacing(width))
+    total, parses = len(section) - width + 1, _parses(section, width)
     # An anchor can change only where a trigger or the edge of a text enters or leaves the window.
+    leaving = np.concatenate(parses) + 1
+    entering = leaving + TRIGGER_BYTES - 1 - width
     steps = np.arange(0, total, 1 if fineness > 1 else _WINDOWS_PER_RUN)
-    windows = np.r_[steps, triggers + 1, triggers + TRIGGER_BYTES - width, offsets, offsets - width + 1]
+    windows = np.r_[steps, leaving, entering, offsets, offsets - width + 1]
     windows = np.sort(windows[(windows >= 0) & (windows < total)])
     windows = windows[changes(windows)]
     sizes, texts = np.diff(np.r_[windows, total]), np.searchsorted(offsets, windows, "right") - 1
     inside = windows + width <= offsets[texts + 1]
     windows, sizes, texts = windows[inside], sizes[inside], texts[inside]
 
-    starts, stops = _anchors(triggers, windows, width, fineness)
+    starts, stops = _anchors(parses, windows, width, fineness)
     fresh, content = changes(texts, starts, stops), section.tobytes()
     spans = map(slice, starts[fresh].tolist(), stops[fresh].tolist())
     digests = np.fromiter((xxhash.xxh3_64_intdigest(content[span]) for span in spans), np.uint64)

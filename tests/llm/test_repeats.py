@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyworks.llm import prefix_free, queries
+from tallyworks.llm import prefix_free, queries, repeats
 from tallyworks.llm.arrays import flat_bytes
 from tallyworks.llm.repeats import find_repeats, without_repeats
 from tests.llm.corpus import ODD_TEXTS, TEXTS, documents, prose, sample_rows, with_clashes
@@ -57,6 +57,23 @@ def test_the_dictionary_of_a_repetitive_text_stays_small():
     assert len(prefix_free.parse(data, offsets, 32).dictionary) < len(data) / 15
 
 
+@pytest.mark.parametrize("fineness", [0, 1, 2])
+@pytest.mark.parametrize("width", [3, 20, 100, 400])
+def test_equal_windows_get_one_anchor_wherever_they_lie(monkeypatch, width, fineness):
+    monkeypatch.setattr(repeats, "_WINDOWS_PER_SECTION", 3 * width + 1)
+    texts = [text.encode() for text in _patchwork(width, 150, width)]
+    batch = pa.record_batch({"key": range(150), "offset": 150 * [0], "bytes": texts})
+    anchors, counts, occurrences = {}, Counter(), Counter()
+    for run in pa.Table.from_batches(repeats._find_runs([batch], width, fineness)).to_pylist():
+        occurrences[run["anchor"]] += run["occurrences"]
+        for at in range(run["start"], run["start"] + run["size"] - width + 1):
+            window = texts[run["key"]][at : at + width]
+            counts[window] += 1
+            assert anchors.setdefault(window, run["anchor"]) == run["anchor"]
+    assert counts.total() == sum(max(len(text) - width + 1, 0) for text in texts)
+    assert all(occurrences[anchors[window]] > 1 for window in counts if counts[window] > 1)
+
+
 @pytest.mark.parametrize("width, group_bytes", [(5, 2**20), (40, 2**20), (40, 600), (400, 2**20), (400, 4000)])
 def test_spans_are_exact_however_groups_are_split(spark, width, group_bytes):
     rows = list(enumerate(_patchwork(width, 80, width)))
