@@ -51,7 +51,7 @@ def merge(left: Column, right: Column, k: int = K) -> Column:
 
 
 def merge_by(sketches: DataFrame, group: Sequence[str], k: int = K) -> DataFrame:
-    """The ``sketch`` of the union of each group's sketches. Null is a group; a null sketch is empty.
+    """The ``sketch`` of the union of each group's sets. Null is a group; a null sketch is empty.
 
     Spark applies the limit on the rank in every task before the shuffle, for k up to 1000, so no
     task receives more than k hashes of one group from another.
@@ -60,7 +60,8 @@ def merge_by(sketches: DataFrame, group: Sequence[str], k: int = K) -> DataFrame
     hashes = sketches.select(key, F.explode_outer("sketch").alias("hash")).distinct()
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.asc_nulls_last("hash")))
     smallest = hashes.withColumn("place", place).where(F.col("place") <= k).groupBy("key")
-    return smallest.agg(F.sort_array(F.collect_list("hash")).alias("sketch")).select("key.*", "sketch")
+    merged = smallest.agg(F.sort_array(F.collect_list("hash")).alias("sketch"))
+    return merged.select("key.*", "sketch")
 
 
 def _complete_up_to(sketched: Column, k: int) -> Column:
@@ -70,9 +71,8 @@ def _complete_up_to(sketched: Column, k: int) -> Column:
 
 def _comparable(sketched: Column, other: Column, k: int) -> Column:
     """How many hashes of a sketch the other would hold too, if its set had them."""
-    return let(
-        _complete_up_to(other, k), lambda top: F.size(F.filter(sketched, lambda value: value <= top))
-    )
+    limit = _complete_up_to(other, k)
+    return let(limit, lambda top: F.size(F.filter(sketched, lambda value: value <= top)))
 
 
 def resemblance(left: Column, right: Column, k: int = K) -> Column:

@@ -24,7 +24,7 @@ _SEED = 42
 
 
 def publish(entries: DataFrame, segments: int) -> list[str | None]:
-    """Store rows of ``key`` and ``value``. Returns each segment's file name, None if it is empty."""
+    """Store rows of ``key`` and ``value``; give each segment's file name, None if it is empty."""
     spark = entries.sparkSession
     folder = shared_folder(spark, "digests")
 

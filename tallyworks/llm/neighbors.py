@@ -104,9 +104,11 @@ def nearest_neighbors(
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for tree, block in zip(map(_unpack, batch["tree"]), map(_unpack, batch["queries"])):
-                rows, ids, scores = VantageTree(**tree).search(block["vectors"], count + 1, relaxation)
-                yield pa.record_batch({"query_id": block["ids"][rows], "vec_id": ids, "score": scores})
+            for arrays, block in zip(map(_unpack, batch["tree"]), map(_unpack, batch["queries"])):
+                tree = VantageTree(**arrays)
+                rows, ids, scores = tree.search(block["vectors"], count + 1, relaxation)
+                found = {"query_id": block["ids"][rows], "vec_id": ids, "score": scores}
+                yield pa.record_batch(found)
 
     keys = ["dims", "shard", "block"]
     trees = index.rows.select("dims", "part", each_of(blocks), "arrays").toDF(*keys, "tree")

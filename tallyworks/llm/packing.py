@@ -20,7 +20,9 @@ BUCKETS = 16
 TOKEN_BUDGET = 65_536
 
 
-def split_sequences(documents: DataFrame, tokens: Column, max_length: int = MAX_LENGTH) -> DataFrame:
+def split_sequences(
+    documents: DataFrame, tokens: Column, max_length: int = MAX_LENGTH
+) -> DataFrame:
     """Cut each document's tokens into rows of at most ``max_length``; none is lost.
 
     The columns are ``doc_id``, ``token_start``, ``n_tokens`` and ``token_ids``. A document whose
@@ -58,7 +60,8 @@ def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
                 options = slice(earliest, min(latest, end - 1) + 1)
                 totals = cost[options] + (rows[end] - rows[options]) * lengths[end - 1]
                 better[end], starts[end] = totals.min(), earliest + totals.argmin()
-                pending += [(low, end - 1, earliest, starts[end]), (end + 1, high, starts[end], latest)]
+                pending.append((low, end - 1, earliest, starts[end]))
+                pending.append((end + 1, high, starts[end], latest))
         cost = better
         choices.append(starts)
 

@@ -30,7 +30,8 @@ _FORWARD = """aggregate(
         edge.size = 1 OR {weight} >= best[edge.stop].weight,
         concat(
             IF(edge.size = 1, best, slice(best, 1, edge.stop)),
-            array(named_struct('weight', {weight}, 'state', {state}, 'size', edge.size, 'id', edge.id))),
+            array(named_struct(
+                'weight', {weight}, 'state', {state}, 'size', edge.size, 'id', edge.id))),
         best),
     best -> {backward})"""
 

@@ -36,10 +36,11 @@ class PieceModel:
     verbatim_ids: list[int]
 
     def cuts(self) -> np.ndarray:
-        """By pair of bytes: whether a character ends between them that no piece joins to the next."""
+        """By pair of bytes: whether they belong to two characters that no piece joins."""
         allowed = np.ones((256, 256), bool)
         allowed[:, 0x80:0xC0] = False
-        content = np.frombuffer(b"\xff".join(self.pieces["piece"].cast(pa.binary()).to_pylist()), "B")
+        joined = b"\xff".join(self.pieces["piece"].cast(pa.binary()).to_pylist())
+        content = np.frombuffer(joined, np.uint8)
         allowed[content[:-1], content[1:]] = False
         return allowed
 

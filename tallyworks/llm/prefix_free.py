@@ -1,10 +1,10 @@
 """Suffix order by prefix-free parsing (Boucher, Gagie, Kuhnle, Langmead, Manzini and Mun, 2019).
 
-A trigger is a run of eight bytes whose rolling hash is small. A phrase reaches from the start of one
-trigger to the end of the next, so no suffix of a phrase that is longer than a trigger can be a proper
-prefix of another. Two suffixes of the text therefore compare like the rests of their phrases, and
-if those are equal, like the suffixes of the parse that follow. Only the dictionary of distinct
-phrases and the much shorter parse are ever suffix-sorted, however often the text repeats itself.
+A trigger is a run of eight bytes whose rolling hash is small. A phrase reaches from the start of
+one trigger to the end of the next, so no suffix of a phrase that is longer than a trigger can be a
+proper prefix of another. Two suffixes of the text therefore compare like the rests of their
+phrases, and if those are equal, like the suffixes of the parse that follow. Only the dictionary of
+distinct phrases and the much shorter parse are suffix-sorted, however often the text repeats.
 
 Texts are given as bytes laid end to end with their offsets. A suffix ends where its text ends.
 """
@@ -102,7 +102,9 @@ def suffix_order(parsed: Parse, positions: np.ndarray) -> np.ndarray:
     return np.argsort(rest_of_phrase << 32 | continuation[phrases])
 
 
-def _matching_bytes(data: np.ndarray, left: np.ndarray, right: np.ndarray, enough: int) -> np.ndarray:
+def _matching_bytes(
+    data: np.ndarray, left: np.ndarray, right: np.ndarray, enough: int
+) -> np.ndarray:
     words, lengths, open_pairs = _words(data, "<"), np.full(len(left), enough), np.arange(len(left))
     for done in range(0, enough, 8):
         difference = words[left[open_pairs] + done] ^ words[right[open_pairs] + done]

@@ -1,7 +1,7 @@
 """Exact removal of repeated passages, by suffix arrays over a prefix-free parse of the corpus.
 
-A window is the ``min_bytes`` bytes from some position of a text. It is repeated if its suffix shares
-that much with a neighbor in suffix order. The order is built in independent slices:
+A window is the ``min_bytes`` bytes from some position of a text. It is repeated if its suffix
+shares that much with a neighbor in suffix order. The order is built in independent slices:
 
 1. Each window is keyed by its anchor, the longest whole phrase in it. Equal windows have equal
    anchors, and consecutive windows mostly share theirs, so only one small row per run is shuffled.
@@ -10,7 +10,7 @@ that much with a neighbor in suffix order. The order is built in independent sli
 3. A task parses a few groups, combines the suffix arrays of their dictionary and their parse into
    the order of their windows, and compares neighbors byte by byte. Hashes never decide a match.
 4. A group too large for one sort is salted. Each part sends one of every distinct window on to the
-   next pass, where the anchor is finer: first all whole phrases of a window, then the window itself.
+   next pass, where the anchor is finer: first all whole phrases of a window, then all its bytes.
 """
 
 from collections.abc import Callable, Iterator
@@ -70,7 +70,8 @@ def _anchors(
 def _parses(section: np.ndarray, width: int) -> list[np.ndarray]:
     """The triggers, and denser ones for the stretches in which a window may lack a whole phrase."""
     spacing = _spacing(width)
-    usual, dense = (prefix_free.find_triggers(section, each) for each in (spacing, spacing // 4 + 1))
+    usual = prefix_free.find_triggers(section, spacing)
+    dense = prefix_free.find_triggers(section, spacing // 4 + 1)
     edges = np.r_[-1, -1, usual, len(section), len(section)]
     two_phrases = edges[2:] - edges[:-2] + 2 * TRIGGER_BYTES > width
     following = np.searchsorted(usual, dense)
@@ -125,7 +126,7 @@ def _find_runs(
 def _sort_windows(
     data: np.ndarray, offsets: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of the repeated windows of some texts, and of the first of each distinct one."""
+    """Where the repeated windows of some texts start, and where each distinct one first does."""
     windows = ranges(offsets[:-1], np.diff(offsets) - width + 1)
     order = prefix_free.suffix_order(prefix_free.parse(data, offsets, _spacing(width)), windows)
     like_previous = prefix_free.shares_prefix(data, windows, order, width)
@@ -204,7 +205,8 @@ def _shared_pieces(texts: DataFrame, width: int, fineness: int, group_bytes: int
     pieces = texts.join(wanted, ["key", "offset"])
     pieces = pieces.select("key", "offset", F.inline(let(F.col("bytes"), cut)))
     offset = (F.col("offset") + F.col("start")).alias("offset")
-    return pieces.select("key", offset, "group", "salted", "bytes").where(F.length("bytes") >= width)
+    pieces = pieces.where(F.length("bytes") >= width)
+    return pieces.select("key", offset, "group", "salted", "bytes")
 
 
 def _merged(stretches: DataFrame) -> DataFrame:
@@ -274,10 +276,10 @@ def find_repeats(
 ) -> DataFrame:
     """Each row's ``doc_id``, ``n_bytes``, repeated ``spans`` and the bytes ``kept`` outside them.
 
-    A byte of the UTF-8 ``text`` is repeated if it lies in a string of ``min_bytes`` that also starts
-    anywhere else, in the same text or another, overlapping or not. No occurrence is spared. Spans
-    are maximal, from ``start`` up to but not including ``stop``. Null is the empty text. Every row
-    is a text of its own whatever its id, so repeated rows repeat each other.
+    A byte of the UTF-8 ``text`` is repeated if it lies in a string of ``min_bytes`` that also
+    starts anywhere else, in the same text or another, overlapping or not. No occurrence is spared.
+    Spans are maximal, from ``start`` up to but not including ``stop``. Null is the empty text.
+    Every row is a text of its own whatever its id, so repeated rows repeat each other.
 
     ``group_bytes`` bounds what one sort takes of one anchor, and never changes the result.
     """

@@ -6,7 +6,6 @@ then fill each shard up, so the linked ones have all spare room to move in. Ever
 or an aggregation; only one count per pair of shards is gathered.
 """
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
@@ -74,14 +73,14 @@ def _grant(demand: Moves, room: Sequence[int]) -> tuple[Moves, list[int]]:
 
     Opposite moves cancel out. The others take free room, which the second sweep finds freed.
     """
-    granted = Counter({(a, b): min(asked, demand.get((b, a), 0)) for (a, b), asked in demand.items()})
+    granted = {(a, b): min(asked, demand.get((b, a), 0)) for (a, b), asked in demand.items()}
     room = list(room)
     for source, target in 2 * sorted(demand):
         moves = min(demand[source, target] - granted[source, target], room[target])
         granted[source, target] += moves
         room[target] -= moves
         room[source] += moves
-    return dict(granted), room
+    return granted, room
 
 
 def _apply(placed: DataFrame, movers: DataFrame, demand: Moves, granted: Moves) -> DataFrame:
@@ -97,7 +96,7 @@ def _apply(placed: DataFrame, movers: DataFrame, demand: Moves, granted: Moves)
         quotas = literal_table(placed.sparkSession, rows, columns)
         tier = -F.floor(F.log2("gain"))
         movers = number_shuffled(movers, ["shard", "target"], ["doc_id"], "turn", tier)
-        movers = movers.join(quotas, ["shard", "target"]).withColumn("moves", F.expr("turn < quota"))
+        movers = movers.join(quotas, ["shard", "target"]).selectExpr("*", "turn < quota AS moves")
     return placed.join(movers.select("doc_id", "target", "moves"), "doc_id", "left").selectExpr(
         "doc_id", "IF(moves, target, shard) AS shard", "moves <=> false AS rests"
     )
@@ -125,7 +124,8 @@ def assign_shards(
     stalled = resting = False
     for step in range(max_steps):
         movers = stored(_unopposed(edges, stored(_wishes(edges, placed, step), "wishes")), "movers")
-        demand = {(a, b): asked for a, b, asked in movers.groupBy("shard", "target").count().collect()}
+        requests = movers.groupBy("shard", "target").count().collect()
+        demand = {(source, target): asked for source, target, asked in requests}
         granted, room = _grant(demand, room)
         moving = any(granted.values())
         if not moving and (stalled or not (demand or resting)):

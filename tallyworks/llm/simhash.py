@@ -47,7 +47,8 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     @F.arrow_udf("bigint")
     def fingerprint(texts: pa.Array) -> pa.Array:
         contents = texts.cast(pa.large_binary())
-        return pa.array([_fingerprint(text.as_py(), shingle_words) for text in contents], pa.int64())
+        prints = [_fingerprint(text.as_py(), shingle_words) for text in contents]
+        return pa.array(prints, pa.int64())
 
     return fingerprint(text)
 
@@ -86,7 +87,8 @@ def _cells(fingerprints: DataFrame, max_distance: int, cell_rows: int) -> DataFr
 def _tallies(cells: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Pairs of rows that meet in some posting list of their cell, and in how many they do."""
     values = cells["fingerprint"].to_numpy().astype("<i8").view(np.uint8).reshape(-1, _POSITIONS)
-    rows, positions = np.nonzero(np.arange(_POSITIONS) >= cells["next_position"].to_numpy()[:, None])
+    untallied = np.arange(_POSITIONS) >= cells["next_position"].to_numpy()[:, None]
+    rows, positions = np.nonzero(untallied)
     cell_numbers = np.cumsum(changes(cells["cell"].to_numpy()))
     terms = (cell_numbers[rows] * _POSITIONS + positions) * 256 + values[rows, positions]
 
@@ -101,7 +103,9 @@ def _tallies(cells: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np
         yield pairs >> 32, pairs & 0xFFFFFFFF, shared
 
 
-def _verified_links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+def _verified_links(
+    batches: Iterator[pa.RecordBatch], max_distance: int
+) -> Iterator[pa.RecordBatch]:
     for cells in whole_groups(batches, "cell", _ROWS_PER_INDEX):
         fingerprints, matched = cells["fingerprint"].to_numpy(), cells["matched"].to_numpy()
         for left, right, shared in _tallies(cells):
@@ -130,12 +134,14 @@ def _with_leaders(documents: DataFrame, shingle_words: int, max_distance: int) -
     """Each row's ``key`` and ``fingerprint``, and the smallest key that links reach from it."""
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     signed = stored(documents.select(document_key().alias("key"), fingerprint), "simhashes")
-    distinct = stored(signed.groupBy("fingerprint").agg(F.min("key").alias("first")), "fingerprints")
+    distinct = signed.groupBy("fingerprint").agg(F.min("key").alias("first"))
+    distinct = stored(distinct, "fingerprints")
 
     components = connected_components(near_pairs(distinct, max_distance))
     components = components.select(F.col("node").alias("fingerprint"), "component")
     classes = distinct.join(components, "fingerprint", "left")
-    classes = stored(classes.withColumn("component", F.coalesce("component", "fingerprint")), "classes")
+    classes = classes.withColumn("component", F.coalesce("component", "fingerprint"))
+    classes = stored(classes, "classes")
     leaders = stored(classes.groupBy("component").agg(F.min("first").alias("leader")), "leaders")
     return signed.join(classes, "fingerprint").join(leaders, "component")
 

@@ -1,5 +1,7 @@
 """The corpus tables of a data folder."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.sources.files import Folder
@@ -35,5 +37,5 @@ def spread(documents: DataFrame) -> DataFrame:
     cores, files = spark.sparkContext.defaultParallelism, documents.inputFiles()
     if not 0 < len(files) < cores:
         return documents
-    size = sum(Folder(spark, file).total_bytes() for file in files)
+    size = sum(Folder(spark, unquote(file)).total_bytes() for file in files)
     return documents.repartition(cores, "doc_id") if size < cores * _ROW_GROUP_BYTES else documents

@@ -22,7 +22,7 @@ _BYTES_PER_PASS = 16 * 2**20
 def tokenizer_file(path: str | None, default_name: str) -> Path:
     """The given file, or else the default one in the folder that ``TOKENIZER_DIR`` names."""
     if path is None and "TOKENIZER_DIR" not in os.environ:
-        raise FileNotFoundError(f"Give a path, or set TOKENIZER_DIR to the folder of {default_name}")
+        raise FileNotFoundError(f"give a path, or set TOKENIZER_DIR to where {default_name} lies")
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], default_name))
 
 

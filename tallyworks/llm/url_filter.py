@@ -32,7 +32,7 @@ def _lower_ascii(text: Column) -> Column:
 
 
 def _usable(rules: DataFrame) -> DataFrame:
-    """One row per ``rule_host`` and ``rule_path`` that a URL can have, and whether it ``blocks``."""
+    """Each ``rule_host`` and ``rule_path`` that a URL can have, once, and if it ``blocks``."""
     host, path = _lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
     return (
         rules.where(F.col("verdict").isin("allow", "block"))
@@ -55,12 +55,15 @@ def _suffixes(host: str, longest: int) -> Iterator[str]:
 def _best_rules(
     index: DigestArray, hosts: Sequence[str], paths: Sequence[str], longest_host: int
 ) -> pa.StructArray:
-    domains = [(row, end) for row, host in enumerate(hosts) for end in _suffixes(host, longest_host)]
+    domains = [
+        (row, domain) for row, host in enumerate(hosts) for domain in _suffixes(host, longest_host)
+    ]
     candidates = []
     for probe, length in index.find([domain + _LENGTHS_MARK for _, domain in domains]):
         row, domain = domains[probe]
         if length <= len(paths[row]):
-            candidates.append((len(domain) + length, len(domain), row, domain + paths[row][:length]))
+            rule = domain + paths[row][:length]
+            candidates.append((len(rule), len(domain), row, rule))
     candidates.sort()
     best = [None] * len(hosts)
     for probe, blocks in sorted(index.find([rule for *_, rule in candidates])):
@@ -130,7 +133,8 @@ def judge_urls(
     )
     rules = stored(_usable(rules), "url-rules")
     entry_bytes = 2 * (F.octet_length("rule_host") + _BYTES_PER_ENTRY) + F.octet_length("rule_path")
-    size, longest_host = rules.agg(F.sum(entry_bytes), F.max(F.length("rule_host"))).fillna(0).first()
+    totals = rules.agg(F.sum(entry_bytes), F.max(F.length("rule_host")))
+    size, longest_host = totals.fillna(0).first()
     if size <= max_index_bytes:
         matched = _match_by_probing(urls, rules, size, longest_host)
     else:

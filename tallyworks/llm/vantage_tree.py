@@ -1,4 +1,4 @@
-"""A vantage-point tree (Yianilos, 1993) over one shard of vectors, searched by many queries at once.
+"""A vantage-point tree (Yianilos, 1993) over one shard of vectors, for many queries at once.
 
 Distances are chords between unit vectors. They fall as the cosine rises, and unlike one minus the
 cosine they obey the triangle inequality.
@@ -63,7 +63,9 @@ class VantageTree:
         id_offsets = offsets_of(np.bincount(point_of))
         return cls(points[order], ids[np.lexsort((ids, point_of))], id_offsets, vantages, radii)
 
-    def leaves(self, units: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, slice, np.ndarray]]:
+    def leaves(
+        self, units: np.ndarray, reach: np.ndarray
+    ) -> Iterator[tuple[int, slice, np.ndarray]]:
         """Each leaf's number and points, with the queries from which it may be within reach.
 
         ``reach`` is read anew at every node, so lowering it prunes the rest of the walk.

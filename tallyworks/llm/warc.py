@@ -42,7 +42,9 @@ _ENTRY = pa.schema(
 )
 _PAGE_ID = r"^<urn:page:(-?\d+)>$"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _HTTP_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d{1,18})\s*$")
 _UNFINISHED = "_unfinished-"
 _BATCH_BYTES = 8 * 2**20
@@ -56,10 +58,11 @@ def _with_originals(pages: DataFrame) -> DataFrame:
     pages = pages.select(
         "page_id", "url", payload.alias("payload"), F.unhex(F.sha2(payload, 256)).alias("content")
     )
-    copies = pages.groupBy("content").agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
-    shared = stored(copies.where(F.col("n") > 1).drop("n"), "shared-payloads")
+    figures = F.max("page_id").alias("original"), F.count("*").alias("copies")
+    shared = pages.groupBy("content").agg(*figures).where(F.col("copies") > 1).drop("copies")
+    marked = pages.join(stored(shared, "shared-payloads"), "content", "left")
     sha1 = F.unhex(F.sha1("payload")).alias("sha1")
-    return pages.join(shared, "content", "left").select("page_id", "url", "payload", "original", sha1)
+    return marked.select("page_id", "url", "payload", "original", sha1)
 
 
 def _page_record(page: dict, date: str, gzip_level: int | None) -> bytes:

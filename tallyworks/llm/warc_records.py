@@ -95,7 +95,8 @@ def _plain_record(read: Read, start: int, max_bytes: int) -> Record:
             raise _Damage("malformed header")
         head += more
     fields = _parse_fields(head[_START_BYTES:header_bytes])
-    block_start, block_bytes = start + header_bytes + len(_BLANK_LINE), int(fields["content-length"])
+    block_start = start + header_bytes + len(_BLANK_LINE)
+    block_bytes = int(fields["content-length"])
     if block_bytes > max_bytes:
         raise _Damage("too large")
     if read(block_start + block_bytes, len(_BLANK_LINE)) != _BLANK_LINE:

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, frame, sample_data
 
 TEXTS = {"doc_id": "bigint", "text": "string"}
-ODD_TEXTS = [None, "", " \t\n", "a", "One two", "ÄÖ Über  ß\x00x\r\n", "\U0001f600" * 3, "a b c " * 9]
+ODD_TEXTS = [None, "", " \t\n", "a", "One two", "ÄÖ Über  ß\0x\r\n", "\U0001f600" * 3, "a b c " * 9]
 _SYLLABLES = ["ka", "lo", "mi", "ren", "tu", "é", "sha", "ü", "do", "ni", "pe", "ur", "go", "vi"]
 
 
 def prose(seed: int, words: int) -> str:
     """A text of so many words; different seeds give unrelated texts."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(_SYLLABLES, k=chance.randint(1, 3))) for _ in range(words))
+    spellings = (chance.choices(_SYLLABLES, k=chance.randint(1, 3)) for _ in range(words))
+    return " ".join(map("".join, spellings))
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:

@@ -21,10 +21,11 @@ def _sketch(shingles: set[bytes]) -> list[int]:
 
 
 def _estimates(spark, pairs: list[tuple]) -> list[tuple]:
-    sketched = frame(spark, pairs, PAIR).select(*(bottom_k.sketch(side).alias(side) for side in PAIR))
+    sketched = frame(spark, pairs, PAIR).withColumns({side: bottom_k.sketch(side) for side in PAIR})
     left, right = F.col("left"), F.col("right")
-    figures = bottom_k.resemblance(left, right), bottom_k.containment(left, right)
-    return tuples(sketched.select(*figures, bottom_k.distinct_count(left), bottom_k.merge(left, right)))
+    shares = bottom_k.resemblance(left, right), bottom_k.containment(left, right)
+    others = bottom_k.distinct_count(left), bottom_k.merge(left, right)
+    return tuples(sketched.select(*shares, *others))
 
 
 def test_sketches_of_odd_and_long_texts(spark):
@@ -39,7 +40,8 @@ def test_sketches_of_odd_and_long_texts(spark):
 def test_estimates_are_exact_for_small_sets_and_close_for_large_ones(spark, size, error):
     words = prose(1, 2 * size).split()
     shifted = [" ".join(words[start : start + size]) for start in range(0, size + 1, size // 10)]
-    pairs = [(shifted[0], other) for other in shifted] + [(" ".join(words[: size // 3]), shifted[0])]
+    pairs = [(shifted[0], other) for other in shifted]
+    pairs.append((" ".join(words[: size // 3]), shifted[0]))
     for pair, (resemblance, containment, count, merged) in zip(pairs, _estimates(spark, pairs)):
         left, right = map(_shingles, pair)
         assert resemblance == pytest.approx(len(left & right) / len(left | right), abs=error)
@@ -55,9 +57,12 @@ def test_estimates_with_empty_or_incomparable_sets(spark):
 
 
 def test_the_parts_of_a_group_merge_into_the_sketch_of_its_union(spark):
-    rows = [(1, prose(seed % 40, 60)) for seed in range(120)] + [(None, "a b"), (None, None), (2, "")]
+    rows = [(1, prose(seed % 40, 60)) for seed in range(120)]
+    rows += [(None, "a b"), (None, None), (2, "")]
     sketched = frame(spark, rows, TEXTS).withColumn("sketch", bottom_k.sketch("text"))
     merged = bottom_k.merge_by(with_clashes(sketched, ["key", "hash"]), ["doc_id"])
-    unions = {key: set().union(*(_shingles(text) for n, text in rows if n == key)) for key in (1, 2, None)}
+    unions = {1: set(), 2: set(), None: set()}
+    for key, text in rows:
+        unions[key] |= _shingles(text)
     assert_rows(merged, [(key, _sketch(union)) for key, union in unions.items()])
     assert "Partial" in executed_plan(merged)

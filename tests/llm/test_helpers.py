@@ -43,7 +43,8 @@ def test_count_below_is_a_binary_search(spark, bounds):
 def test_numbers_are_gapless_in_each_group_and_follow_the_tiers(spark):
     rows = spark.range(9000).selectExpr("id", "int(id % 3 = 0) AS part", "id % 2 AS tier")
     numbered = defaultdict(list)
-    for _, part, tier, turn in tuples(number_shuffled(rows, ["part"], ["id"], "turn", F.col("tier"))):
+    turns = number_shuffled(rows, ["part"], ["id"], "turn", F.col("tier"))
+    for _, part, tier, turn in tuples(turns):
         numbered[part].append((turn, tier))
     for members in numbered.values():
         turns, tiers = zip(*sorted(members))

@@ -20,8 +20,9 @@ def _cosine(a: list[float], b: list[float]) -> float:
 def _brute_force(rows: list[tuple], asked: list[tuple], count: int) -> list[tuple]:
     nearest = []
     for query_id, query in asked:
-        ranked = sorted((-_cosine(query, vector), other) for other, vector in rows if other != query_id)
-        nearest += [(query_id, rank, other, -score) for rank, (score, other) in enumerate(ranked[:count], 1)]
+        others = [(-_cosine(query, vector), other) for other, vector in rows if other != query_id]
+        for rank, (score, other) in enumerate(sorted(others)[:count], 1):
+            nearest.append((query_id, rank, other, -score))
     return nearest
 
 
@@ -68,10 +69,9 @@ def test_odd_vectors_ids_and_columns(spark):
     rows = [*enumerate(unusable, 10), *usable, usable[0], (1, [5.0, 5.0]), (None, [1.0, 0.0])]
     table = with_clashes(frame(spark, rows, EMBEDDING), ["dims", "part", "score", "rank"])
     half = math.sqrt(0.5)
-    assert_rows(
-        nearest_neighbors(build_index(table), table, 5),
-        [(1, 1, 2, half), (1, 2, 3, -1.0), (2, 1, 1, half), (2, 2, 3, -half), (3, 1, 2, -half), (3, 2, 1, -1.0)],
-    )
+    expected = [(1, 1, 2, half), (1, 2, 3, -1.0), (2, 1, 1, half), (2, 2, 3, -half)]
+    expected += [(3, 1, 2, -half), (3, 2, 1, -1.0)]
+    assert_rows(nearest_neighbors(build_index(table), table, 5), expected)
 
 
 def test_empty_sides_give_no_rows(spark):

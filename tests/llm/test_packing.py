@@ -17,12 +17,13 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, with_clas
 from tests.support import assert_rows, frame, sample_data
 
 SEQUENCE = {"doc_id": "bigint", "token_start": "int", "n_tokens": "int"}
-needs_vocabulary = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no vocabulary files")
+needs_vocabulary = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no vocabulary")
 
 
 @pytest.fixture(scope="module")
 def encoding():
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(), special_tokens={})
+    ranks = read_ranks()
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def _padded(histogram: dict[int, int], widths: list[int]) -> int:
@@ -31,9 +32,11 @@ def _padded(histogram: dict[int, int], widths: list[int]) -> int:
 
 def _assert_lawful(rows: list, buckets: int, budget: int) -> None:
     rows = [row for row in rows if row.n_tokens]
-    widths, batches = optimal_boundaries(Counter(row.n_tokens for row in rows), buckets), defaultdict(list)
+    widths = optimal_boundaries(Counter(row.n_tokens for row in rows), buckets)
+    batches = defaultdict(list)
     for row in rows:
-        assert row.bucket == bisect_left(widths, row.n_tokens) and row.padded_length == widths[row.bucket]
+        assert row.bucket == bisect_left(widths, row.n_tokens)
+        assert row.padded_length == widths[row.bucket]
         batches[row.batch_id].append(row)
     assert sorted(batches) == list(range(len(batches)))
     for number, members in batches.items():
@@ -47,7 +50,8 @@ def _assert_lawful(rows: list, buckets: int, budget: int) -> None:
 def test_no_other_boundaries_pad_less(buckets):
     chance = random.Random(buckets)
     for _ in range(40):
-        histogram = {size: chance.choice([1, 2, 10**10]) for size in chance.sample(range(1, 40), 11)}
+        sizes = chance.sample(range(1, 40), 11)
+        histogram = {size: chance.choice([1, 2, 10**10]) for size in sizes}
         *shorter, longest = sorted(histogram)
         choices = combinations(shorter, min(buckets - 1, len(shorter)))
         found = optimal_boundaries(histogram, buckets)
@@ -75,15 +79,14 @@ def test_no_rows_and_a_row_over_the_budget(spark):
 def test_long_documents_are_split_and_not_truncated(spark):
     rows = [(1, [1, 2, 3, 4, 5]), (2, [6, 7]), (3, []), (None, None)]
     table = frame(spark, rows, {"doc_id": "bigint", "token_start": "array<int>"})
-    assert_rows(
-        split_sequences(table, F.col("token_start"), 2),
-        [(1, 0, 2, [1, 2]), (1, 2, 2, [3, 4]), (1, 4, 1, [5]), (2, 0, 2, [6, 7]), (3, 0, 0, []), (None, 0, 0, [])],
-    )
+    expected = [(1, 0, 2, [1, 2]), (1, 2, 2, [3, 4]), (1, 4, 1, [5]), (2, 0, 2, [6, 7])]
+    expected += [(3, 0, 0, []), (None, 0, 0, [])]
+    assert_rows(split_sequences(table, F.col("token_start"), 2), expected)
 
 
 @needs_vocabulary
 def test_word_by_word_encoding_equals_that_of_whole_texts(spark, encoding):
-    chance, marks = random.Random(1), [" ", " ", "\n", "\xa0", "\x1f", "a", "é", "'s", "1", ".", "\x7f"]
+    chance, marks = random.Random(1), [*"  \n\xa0\x1f\x7faé1.", "'s"]
     mixed = ["".join(chance.choices(marks, k=30)) for _ in range(500)]
     texts = [*ODD_TEXTS, *mixed, "<|endoftext|>", prose(1, 200_000)]
     encoded = documents(spark, texts).select("doc_id", token_ids(spark, "text"))

@@ -61,7 +61,8 @@ def test_odd_and_long_texts_come_back_unchanged(spark, model):
     texts = [*ODD_TEXTS, " lead", "a▁b ▁", "éa" * 4000, prose(1, 200_000)]
     rows = [*enumerate(texts), (None, "a"), (3, "a")]
     table = with_clashes(frame(spark, rows, TEXTS), ["word", "block", "kept", "piece_ids"])
-    decoded = encode(table, model, ["doc_id", "word"]).withColumn("piece_ids", decode("piece_ids", model))
+    encoded = encode(table, model, ["doc_id", "word"])
+    decoded = encoded.withColumn("piece_ids", decode("piece_ids", model))
     assert_rows(decoded, [(doc_id, "clash", text or "") for doc_id, text in rows])
 
 
@@ -72,7 +73,7 @@ def test_tables_without_words(spark, model, texts):
 
 def test_decoding_of_control_unknown_and_broken_ids(spark, model, library):
     lists = [[], [1, *library.encode("a b"), 2], [0], [3 + 0xC3], library.encode("\n\U0002f800")]
-    table = frame(spark, [(ids,) for ids in [*lists, None, [None, -1, 32_000]]], {"ids": "array<int>"})
+    table = frame(spark, zip([*lists, None, [None, -1, 32_000]]), {"ids": "array<int>"})
     expected = [*map(library.decode, lists), None, 3 * "\N{REPLACEMENT CHARACTER}"]
     assert_rows(table.select(decode("ids", model)), [(text,) for text in expected])
 

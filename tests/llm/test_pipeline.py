@@ -18,7 +18,7 @@ from tests.support import assert_rows, tuples, write_parquet
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no vocabulary files")
 
 PASSAGE = prose(-1, 51)
-CLEAN = {number: prose(number + 2, 150) for number in range(100)} | {100: prose(500, 60_000), 101: None}
+CLEAN = dict(enumerate([*(prose(seed, 150) for seed in range(2, 102)), prose(500, 60_000), None]))
 TOXIC = {number: f"zorb {prose(number, 150)} quax" for number in range(200, 230)}
 COPIES = {300: CLEAN[1], 301: CLEAN[2].replace(" ", "\n"), 302: CLEAN[100] + " edit", 303: ""}
 HOSTS = {400: (prose(400, 200) + "(", ")"), 401: ("[", "]" + prose(401, 200))}
@@ -32,8 +32,10 @@ def test_each_stage_removes_what_was_planted_and_nothing_else(spark, tmp_path):
     hosts = {doc_id: PASSAGE.join(parts) for doc_id, parts in HOSTS.items()} | {402: PASSAGE}
     survivors = CLEAN | {doc_id: "".join(parts) for doc_id, parts in HOSTS.items()}
     twice = _rows({5: CLEAN[5]})
-    write_parquet(tmp_path / "documents.parquet", _rows(CLEAN | TOXIC | COPIES | hosts) + twice, DOCUMENT)
-    write_parquet(tmp_path / "labels.parquet", [(n, 1, int(n in TOXIC)) for n in CLEAN | TOXIC], LABEL)
+    given = _rows(CLEAN | TOXIC | COPIES | hosts) + twice
+    labels = [(doc_id, 1, int(doc_id in TOXIC)) for doc_id in CLEAN | TOXIC]
+    write_parquet(tmp_path / "documents.parquet", given, DOCUMENT)
+    write_parquet(tmp_path / "labels.parquet", labels, LABEL)
 
     docs = read_corpus(spark, str(tmp_path), "documents")
     expected = [_rows(CLEAN | COPIES | hosts) + twice, _rows(CLEAN | hosts), _rows(survivors), None]
@@ -57,7 +59,8 @@ def test_empty_tables_give_no_batches(spark, tmp_path):
 
 
 def test_the_script_runs_where_workers_cannot_import_the_package(spark, tmp_path):
-    write_parquet(tmp_path / "documents.parquet", _rows({1: PASSAGE, 2: PASSAGE, 3: "x" * 900}), DOCUMENT)
+    texts = {1: PASSAGE, 2: PASSAGE, 3: "x" * 900}
+    write_parquet(tmp_path / "documents.parquet", _rows(texts), DOCUMENT)
     write_parquet(tmp_path / "labels.parquet", [(1, 1, 0), (2, 1, 0), (3, 1, 0)], LABEL)
     submit = "--master local[2] --conf spark.sql.shuffle.partitions=2 pyspark-shell"
     environment = os.environ | {"PYTHONPATH": "", "PYSPARK_SUBMIT_ARGS": submit}

@@ -45,10 +45,12 @@ def _patchwork(seed: int, count: int, width: int) -> list[str]:
 
 @pytest.mark.parametrize("spacing", [1, 2, 7, 40, 10**9])
 def test_dictionary_and_parse_give_the_order_of_all_suffixes(spacing):
-    texts = [text.encode() for text in _patchwork(spacing, 30, 40)] + [b"\0" * 30, b"\0" * 9, b"\xff" * 20]
+    texts = [text.encode() for text in _patchwork(spacing, 30, 40)]
+    texts += [b"\0" * 30, b"\0" * 9, b"\xff" * 20]
     data, offsets = flat_bytes(pa.array(texts))
     suffixes = [text[at:] for text in texts for at in range(len(text))]
-    order = prefix_free.suffix_order(prefix_free.parse(data, offsets, spacing), np.arange(len(data)))
+    parsed = prefix_free.parse(data, offsets, spacing)
+    order = prefix_free.suffix_order(parsed, np.arange(len(data)))
     assert [suffixes[at] for at in order] == sorted(suffixes)
 
 
@@ -74,10 +76,13 @@ def test_equal_windows_get_one_anchor_wherever_they_lie(monkeypatch, width, fine
     assert all(occurrences[anchors[window]] > 1 for window in counts if counts[window] > 1)
 
 
-@pytest.mark.parametrize("width, group_bytes", [(5, 2**20), (40, 2**20), (40, 600), (400, 2**20), (400, 4000)])
+@pytest.mark.parametrize(
+    "width, group_bytes", [(5, 2**20), (40, 2**20), (40, 600), (400, 2**20), (400, 4000)]
+)
 def test_spans_are_exact_however_groups_are_split(spark, width, group_bytes):
     rows = list(enumerate(_patchwork(width, 80, width)))
-    assert_rows(find_repeats(frame(spark, rows, TEXTS), width, group_bytes), _brute_force(rows, width))
+    found = find_repeats(frame(spark, rows, TEXTS), width, group_bytes)
+    assert_rows(found, _brute_force(rows, width))
 
 
 def test_one_byte_decides_at_every_place_in_the_phrases(spark, join_strategy):
@@ -91,14 +96,15 @@ def test_one_byte_decides_at_every_place_in_the_phrases(spark, join_strategy):
 
 def test_a_passage_and_a_line_in_a_third_of_the_texts(spark):
     shared = [prose(-1, 120), prose(-2, 50), ""]
-    rows = list(enumerate(prose(n + 9, 70) + shared[n % 3] + prose(n + 900, 70) for n in range(150)))
+    rows = [(n, prose(n + 9, 70) + shared[n % 3] + prose(n + 900, 70)) for n in range(150)]
     assert_rows(find_repeats(frame(spark, rows, TEXTS), 400, 5000), _brute_force(rows, 400))
 
 
 def test_odd_and_long_texts_ids_and_columns(spark):
     long_text, twice = prose(1, 100_000), prose(2, 30)
     texts = [*ODD_TEXTS, long_text, long_text[230_000:260_000], "=" * 9000, "\0" * 9000, "-" * 50]
-    rows = [*enumerate(texts), (50, twice), (50, twice), (50, prose(3, 30)), (None, twice), (None, None)]
+    rows = [*enumerate(texts), (None, twice), (None, None)]
+    rows += [(50, twice), (50, twice), (50, prose(3, 30))]
     table = with_clashes(frame(spark, rows, TEXTS), ["key", "spans", "bytes", "document"])
     assert_rows(find_repeats(table, 50), _brute_force(rows, 50))
     assert_rows(find_repeats(table.limit(0)), [])

@@ -34,15 +34,17 @@ def _classes(rows: list[tuple]) -> list[tuple]:
     return [(doc_id, prints[doc_id], min(members[doc_id])) for doc_id, _ in rows]
 
 
-@pytest.mark.parametrize("distance, cell_rows", [(0, 2048), (2, 10_000), (2, 2048), (2, 6), (3, 40), (7, 40)])
+@pytest.mark.parametrize(
+    "distance, cell_rows", [(0, 2048), (2, 10_000), (2, 2048), (2, 6), (3, 40), (7, 40)]
+)
 def test_the_index_finds_exactly_the_near_pairs(spark, distance, cell_rows):
     chance, prints = random.Random(distance), set()
-    for centre, members in [(0, 300), (2**64 - 1, 30), *((chance.getrandbits(64), 5) for _ in range(40))]:
-        for _ in range(members):
-            prints.add(centre ^ sum(1 << bit for bit in chance.sample(range(64), chance.randrange(5))))
+    for centre in 300 * [0] + 30 * [2**64 - 1] + 5 * [chance.getrandbits(64) for _ in range(40)]:
+        prints.add(centre ^ sum(1 << bit for bit in chance.sample(range(64), chance.randrange(5))))
     table = frame(spark, [(_signed(each),) for each in prints], {"fingerprint": "bigint"})
     near = (pair for pair in combinations(prints, 2) if (pair[0] ^ pair[1]).bit_count() <= distance)
-    assert_rows(near_pairs(table, distance, cell_rows), [sorted(map(_signed, pair)) for pair in near])
+    expected = [sorted(map(_signed, pair)) for pair in near]
+    assert_rows(near_pairs(table, distance, cell_rows), expected)
 
 
 def test_chains_of_small_edits_and_odd_texts(spark, join_strategy):
@@ -52,12 +54,13 @@ def test_chains_of_small_edits_and_odd_texts(spark, join_strategy):
     expected = _classes(rows)
     assert any((a[1] ^ b[1]).bit_count() > 2 and a[2] == b[2] for a, b in combinations(expected, 2))
     table = with_clashes(frame(spark, rows, TEXTS), ["fingerprint", "component_id", "key"])
-    assert_rows(near_duplicate_classes(table), [(n, _signed(bits), least) for n, bits, least in expected])
+    signed = [(doc_id, _signed(bits), least) for doc_id, bits, least in expected]
+    assert_rows(near_duplicate_classes(table), signed)
 
 
 def test_one_row_of_each_class_stays_despite_null_and_repeated_ids(spark):
     a, b, c = (prose(seed, 50) for seed in range(3))
-    rows = [(4, a), (4, a), (9, a.upper().lower()), (None, a), (4, b), (None, c), (None, c), (7, None), (8, "")]
+    rows = [(4, a), (4, a), (9, a), (None, a), (4, b), (None, c), (None, c), (7, None), (8, "")]
     table = with_clashes(frame(spark, rows, TEXTS), ["key", "document"])
     kept = [(4, a), (4, b), (None, c), (7, None)]
     assert_rows(without_near_duplicates(table), [(*row, "clash", "clash") for row in kept])

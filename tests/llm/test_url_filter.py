@@ -12,6 +12,7 @@ from tallyworks.llm.url_filter import RULE, judge_urls
 from tests.llm.corpus import assert_matches_sql_on_pages, with_clashes
 from tests.support import assert_rows, executed_plan, frame, sample_data, write_parquet
 
+LONG_HOST, LONG_PATH = "a." * 50_000 + "net", "/b" * 50_000
 CASES = [
     (None, "", "", None, "allow"),
     ("", "", "", None, "allow"),
@@ -25,9 +26,10 @@ CASES = [
     ("http://example.net/en", "example.net", "/en", "net/", "block"),
     ("http://myexample.net/en/", "myexample.net", "/en/", "net/", "block"),
     ("http://example.net:80/x", "example.net:80", "/x", None, "allow"),
-    ("x://Ä.example.com/de/\n?u=http://a.org/", "Ä.example.com", "/de/\n", "example.com/de/", "block"),
+    ("x://Ä.net/de/\n?u=http://a.org/", "Ä.net", "/de/\n", "net/", "block"),
+    ("http://example.com/de/", "example.com", "/de/", "example.com/de/", "block"),
     ("://.org/fr/", ".org", "/fr/", "org/fr/", "allow"),
-    (f"http://{'a.' * 50_000}net/{'b/' * 50_000}", "a." * 50_000 + "net", "/" + "b/" * 50_000, "net/", "block"),
+    (f"http://{LONG_HOST}{LONG_PATH}", LONG_HOST, LONG_PATH, "net/", "block"),
 ]
 BOTH_WAYS = pytest.mark.parametrize("max_index_bytes", [2**20, 0], ids=["probed", "joined"])
 
@@ -37,7 +39,7 @@ def test_odd_urls_ids_and_columns(spark, max_index_bytes):
     numbered = [*enumerate(CASES), (None, CASES[5]), (5, CASES[5])]
     pages = frame(spark, [(number, case[0]) for number, case in numbered], PAGE)
     pages = with_clashes(pages, ["host", "path", "rule", "verdict", "match"])
-    judged = judge_urls(pages, frame(spark, queries.URL_RULES, RULE), max_index_bytes=max_index_bytes)
+    judged = judge_urls(pages, frame(spark, queries.URL_RULES, RULE), False, max_index_bytes)
     assert_rows(judged, [(number, *case[1:]) for number, case in numbered])
 
 
@@ -61,7 +63,8 @@ def test_random_rules_against_a_scan(spark, max_index_bytes):
         expected.append((number, host, path, rule, verdict))
     unusable = [(None, "a", "/"), ("block", None, "/"), ("maybe", "a", "/"), ("block", "a", "b")]
     pages = frame(spark, enumerate(f"http://{host}{path}" for host, path in places), PAGE)
-    assert_rows(judge_urls(pages, frame(spark, rules + unusable, RULE), True, max_index_bytes), expected)
+    judged = judge_urls(pages, frame(spark, rules + unusable, RULE), True, max_index_bytes)
+    assert_rows(judged, expected)
 
 
 def test_no_rules_and_no_pages(spark):

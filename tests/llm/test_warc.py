@@ -41,7 +41,9 @@ def _salvaged(content: bytes, max_record_bytes: int = 2**20) -> list[Record | Ga
 
 
 def _summary(found: list[Record | Gap]) -> list[str]:
-    return [each.problem if isinstance(each, Gap) else each.fields["warc-record-id"] for each in found]
+    return [
+        each.problem if isinstance(each, Gap) else each.fields["warc-record-id"] for each in found
+    ]
 
 
 @LEVELS
@@ -50,9 +52,10 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path, level):
     folder = str(tmp_path / "web archives")
     write_archives(with_clashes(pages, ["payload", "original"]), folder, level, archive_bytes=500)
     entries = read_archives(spark, folder)
+    columns = "page_id", "url", "record_type", "refers_to", "payload_bytes"
     escaped = "http://example.org/%C3%A9%20x%0D%0AWARC-Type:%20forged"
     assert_rows(
-        entries.selectExpr("page_id", "url", "record_type", "refers_to", "payload_bytes", "string(payload)"),
+        entries.selectExpr(*columns, "string(payload)"),
         [
             *2 * [(1, PAGES[0][1], "revisit", 7, 2, None), (7, escaped, "response", None, 2, "é")],
             (2, "about:blank", "response", None, 0, ""),
