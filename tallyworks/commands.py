@@ -296,6 +296,6 @@ def stream_table(spark: SparkSession, folder: str, *, output: str = "") -> DataF
 
 @_command
 def obsolete(spark: SparkSession, folder: str) -> None:
-    """Print the folders of a store or a stream that hold only superseded rows and may be deleted."""
+    """Print the folders of a store or a stream that are superseded and may be deleted."""
     for path in (*superseded_folders(spark, folder), *merged_folders(spark, folder)):
         print(path)

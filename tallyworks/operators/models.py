@@ -79,7 +79,7 @@ class AdditiveModel:
 
 
 def _slopes(cells: DataFrame, model: AdditiveModel, family: _Family) -> tuple[DataFrame, Row]:
-    """The sums of each level's cells; the loss, the intercept's step and the gain it all promises."""
+    """The sums of each level's cells; and the loss, the intercept's step and the gain in sight."""
     joined, effects = model.with_effects(cells)
     terms = (
         F.struct(_level(feature).alias("level"), effect.alias("effect"))

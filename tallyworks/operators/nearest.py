@@ -19,22 +19,23 @@ _AXES = ("x", "y")
 
 
 def _extent() -> list[Column]:
-    ends = {"low": F.min, "high": F.max}
-    return [pick(f"place_{axis}").alias(f"{end}_{axis}") for axis in _AXES for end, pick in ends.items()]
+    lows = [F.min(f"place_{axis}").alias(f"low_{axis}") for axis in _AXES]
+    return lows + [F.max(f"place_{axis}").alias(f"high_{axis}") for axis in _AXES]
 
 
 def _cell(whole: Row, level: int) -> Column:
     """The number of a place's cell in a square grid over the extent of all places."""
     side = max(whole.high_x - whole.low_x, whole.high_y - whole.low_y) or 1.0
     shares = ((F.col(f"place_{axis}") - whole[f"low_{axis}"]) / side for axis in _AXES)
-    across, up = (F.least(F.floor(share * _SPLIT**level), F.lit(_SPLIT**level - 1)) for share in shares)
-    return across * _SPLIT**level + up
+    count = _SPLIT**level
+    across, up = (F.least(F.floor(share * count), F.lit(count - 1)) for share in shares)
+    return across * count + up
 
 
 def _promising(points: DataFrame, cells: DataFrame, tolerance: float) -> DataFrame:
     """Move each point from its cells to those children that are within its ``reach``."""
-    nearest = F.expr("hypot(greatest(low_x - x, x - high_x, 0), greatest(low_y - y, y - high_y, 0))")
-    farthest = F.expr("hypot(greatest(x - low_x, high_x - x), greatest(y - low_y, high_y - y))")
+    nearest = F.hypot(*(F.expr(f"greatest(low_{a} - {a}, {a} - high_{a}, 0)") for a in _AXES))
+    farthest = F.hypot(*(F.expr(f"greatest({a} - low_{a}, high_{a} - {a})") for a in _AXES))
     reach = F.least("reach", F.min(farthest).over(Window.partitionBy(*_AXES)))
     met = points.join(cells, "cell").withColumn("reach", reach)
     kept = met.where(nearest <= F.col("reach") + 2 * tolerance)
@@ -52,15 +53,16 @@ def nearest_places(
     sites = places.groupBy(*(F.col(axis).alias(f"place_{axis}") for axis in _AXES))
     sites = materialize(sites.agg(F.min("place").alias("place")), "sites")
     whole = sites.agg(*_extent()).fillna(0.0).first()
-    points = points.select(*_AXES).distinct().selectExpr("*", "double('inf') AS reach", "0L AS cell")
+    points = points.selectExpr(*_AXES, "double('inf') AS reach", "0L AS cell").distinct()
 
     pairs = []
     for level in range(1, _LEVELS + 1):
         is_leaf = (F.count("*") <= places_per_leaf) | F.lit(level == _LEVELS)
-        cells = sites.groupBy(_cell(whole, level - 1).alias("cell"), _cell(whole, level).alias("child"))
+        parent, child = _cell(whole, level - 1), _cell(whole, level)
+        cells = sites.groupBy(parent.alias("cell"), child.alias("child"))
         cells = materialize(cells.agg(is_leaf.alias("is_leaf"), *_extent()), "cells")
         reached = materialize(_promising(points, cells, tolerance), "reached-cells")
-        pairs.append(reached.where("is_leaf").join(sites, F.col("cell") == _cell(whole, level)))
+        pairs.append(reached.where("is_leaf").join(sites, F.col("cell") == child))
         points = reached.where("NOT is_leaf").drop("is_leaf")
         if points.isEmpty():
             break

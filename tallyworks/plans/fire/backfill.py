@@ -36,13 +36,14 @@ class Backfilled:
 
 
 def _fills(raw: DataFrame) -> DataFrame:
-    """For each usable ``location`` with a gap: the nearest known place and its usual neighborhood."""
+    """For each usable ``location`` with a gap: the nearest known place and its neighborhood."""
     dispatches = once_per_dispatch(raw, F.col("geo_location").alias("place"), "neighborhood")
     counts = materialize(count_by(dispatches, "rows", "place", "neighborhood"), "place-counts")
     text = F.col("place")
     located = counts.where(is_plain_location(text))
     located = located.withColumns({"x": longitude(text), "y": latitude(text)})
-    known, gaps = located.where(F.isnotnull("neighborhood")), located.where(F.isnull("neighborhood"))
+    known = located.where(F.isnotnull("neighborhood"))
+    gaps = located.where(F.isnull("neighborhood"))
 
     usual = first_rows(known, ["place"], 1, F.desc("rows"), F.col("neighborhood"))
     return (
@@ -61,7 +62,7 @@ def backfill_neighborhoods(raw: DataFrame, warehouse: Warehouse) -> Backfilled:
     neighborhood that most of its dispatches name. Ties go to the smaller text.
     """
     fills = materialize(_fills(raw), "fills")
-    # The few rows with a gap are joined apart, so the others are shuffled only to drop their copies.
+    # Rows with a gap are joined apart, so the others are shuffled only to drop their copies.
     gaps = raw.where(F.isnull("neighborhood")).distinct()
     gaps = gaps.join(fills, F.col("geo_location") == F.col("location"), "left")
     gaps = gaps.withColumn("neighborhood", F.col("usual")).drop("location", "usual")
@@ -69,6 +70,7 @@ def backfill_neighborhoods(raw: DataFrame, warehouse: Warehouse) -> Backfilled:
     marked = rows.withColumn("neighborhood_filled", F.isnotnull("source_location"))
 
     table = warehouse.save_table(COMPLETED_CALLS, marked, overwrite=True)
-    counts = table.agg(F.count_if("neighborhood_filled"), F.count_if(F.isnull("neighborhood"))).first()
+    figures = F.count_if("neighborhood_filled"), F.count_if(F.isnull("neighborhood"))
+    counts = table.agg(*figures).first()
     log.info("filled in %d neighborhoods; %d dispatches stay without one", *counts)
     return Backfilled(table, *counts)

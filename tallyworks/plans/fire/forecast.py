@@ -50,7 +50,7 @@ def _day_shares(totals: Counter, year: int) -> list[float]:
 
 
 def forecast_calls(calls: DataFrame, year: int) -> DataFrame:
-    """The ``calls`` and ``predicted_calls`` of each day, for each battalion with earlier typed rows.
+    """Each day's ``calls`` and ``predicted_calls``, for each battalion with earlier typed rows.
 
     Calls are distinct call numbers. No row of ``year`` or later bears on a forecast.
     """
@@ -63,7 +63,7 @@ def forecast_calls(calls: DataFrame, year: int) -> DataFrame:
     recent = dict(sorted(past.groupBy(F.year(day)).sum("calls").collect())[-_RECENT_YEARS:])
     recent = {each: total for each, total in recent.items() if each > max(recent) - _RECENT_YEARS}
     seasons = past.groupBy(F.month(day), F.day(day)).sum("calls").collect()
-    shares = _day_shares(Counter({(month, number): total for month, number, total in seasons}), year)
+    shares = _day_shares(Counter({tuple(when): total for *when, total in seasons}), year)
 
     volume = F.sum(F.when(F.year(day).isin(*recent), F.col("calls")).otherwise(0))
     expected = volume * (_next_year_factor(recent) if recent else 0.0)

@@ -1,4 +1,4 @@
-"""Every version of each dispatch with the period in which it held, for reports as of a past time."""
+"""Every version of each dispatch with the period in which it held, for reports on the past."""
 
 from datetime import datetime
 

@@ -32,7 +32,7 @@ def build_session(
 
 
 def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A second session with the settings of the first and some more, which leave the first alone."""
+    """A second session with the settings of the first and some more of its own."""
     side = spark.newSession()
     inherited = side.conf.getAll
     for key, value in {**spark.conf.getAll, **settings}.items():

@@ -111,7 +111,8 @@ def test_an_empty_sample_still_lists_every_column(spark, fire_files):
 def test_repeated_bad_lines_keep_their_places(spark, tmp_path):
     folder = write_lines(tmp_path / "in/calls.csv", "bad", fire_line(1), "worse", "bad")
     rejected = loading.screen_files(folder, Warehouse(spark, str(tmp_path / "out"))).rejected
-    assert_rows(rejected.select("position.row", "line_text"), [(0, "bad"), (2, "worse"), (3, "bad")])
+    places = rejected.select("position.row", "line_text")
+    assert_rows(places, [(0, "bad"), (2, "worse"), (3, "bad")])
 
 
 def test_the_text_profile_describes_each_column(spark, tmp_path):
@@ -140,7 +141,7 @@ def test_the_calls_can_be_read_as_of_any_time(spark, tmp_path, join_strategy):
 def test_the_backfill_marks_what_it_fills_and_changes_nothing_else(spark, tmp_path):
     known = 3 * [dispatch(1, neighborhood="Copies", geo_location="(1, 1)")]
     known += [dispatch(n, neighborhood="Hills", geo_location="(1, 1)") for n in (2, 3)]
-    known += [dispatch(4, neighborhood="", geo_location="(1.0, 1)"), dispatch(5, geo_location="(+4, 5)")]
+    known += [dispatch(4, geo_location="(1.0, 1)"), dispatch(5, geo_location="(+4, 5)")]
     gaps = [dispatch(n, neighborhood=None, geo_location=at) for n, at in ((6, "(4, 5)"), (7, "?"))]
     raw = frame(spark, known + 2 * gaps, schemas.FIRE_CALL)
     for _ in range(2):
@@ -164,7 +165,8 @@ def test_cleansing_repairs_what_it_can_and_keeps_the_rest_as_given(spark, tmp_pa
     warehouse = Warehouse(spark, str(tmp_path))
     with stop_at(Warehouse, "link_table", call=2), pytest.raises(Stopped):
         cleansing.cleanse(given, airports, 2018, warehouse)
-    assert cleansing.cleanse(given, airports, 2018, warehouse).counts == {"usable": 1, "rejected": 5}
+    counts = cleansing.cleanse(given, airports, 2018, warehouse).counts
+    assert counts == {"usable": 1, "rejected": 5}
     usable = ("3110230", datetime(2018, 3, 11, 2, 30), None, 9, "SEA", "SFO")
     assert_rows(warehouse.table(cleansing.CLEANSED), [usable])
     kept = warehouse.table(cleansing.QUARANTINE).drop("scheduled_at", "origin", "destination")

@@ -91,7 +91,8 @@ def test_all_but_the_table_itself_is_listed_as_superseded(spark, tmp_path, reope
     for _ in range(3):
         reopen().replace_all(rows(spark, STORED))
     assert len(superseded_folders(spark, str(tmp_path))) == 3
-    assert set(map(Path, files_outside_superseded(spark, tmp_path))) == parquet_files(tmp_path / "data")
+    remaining = set(map(Path, files_outside_superseded(spark, tmp_path)))
+    assert remaining == parquet_files(tmp_path / "data")
 
 
 @pytest.mark.parametrize("move", [2, 3, 4])

@@ -52,7 +52,8 @@ def test_a_pivot_in_sql_agrees_with_the_report(spark, data_dirs):
 
 
 def test_a_semicolon_in_quotes_or_comments_ends_no_statement(spark):
-    first = r"""SELECT 'a;\'', "b;'", r'c\', 1 AS `d;``` -- it's; over""" + "\n/* e; /* f; */ g; */, 2"
+    first = r"""SELECT 'a;\'', "b;'", r'c\', 1 AS `d;``` -- it's; over
+        /* e; /* f; */ g; */, 2"""
     statements = split_statements(f"-- lead;\n;{first};; /* ; */\n SELECT 3 ; -- done")
     assert [(each.line, each.text) for each in statements] == [(2, first), (4, "SELECT 3")]
     assert tuples(run_script(spark, first)) == [("a;'", "b;'", "c\\", 1, 2)]
