@@ -39,33 +39,38 @@ def _edges(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _wishes(edges: DataFrame, placed: DataFrame, step: int) -> DataFrame:
-    """The documents with more neighbors in a ``target`` than in their ``shard``, by ``gain``."""
+    """Each document's ``shard``, the ``target`` with most of its neighbors, and the ``gain`` there.
+
+    Those that would gain and do not rest have a ``claim``, which ranks them against each other.
+    """
     votes = edges.join(placed.selectExpr("doc_id AS neighbor", "shard"), "neighbor")
-    votes = votes.selectExpr("doc_id", "shard", "1 AS votes", "false AS own")
-    homes = placed.where(~F.col("rests")).selectExpr("doc_id", "shard", "0", "true")
-    tally = votes.union(homes).groupBy("doc_id", "shard")
-    tally = tally.agg(F.sum("votes").alias("votes"), F.bool_or("own").alias("own"))
+    votes = votes.selectExpr("doc_id", "shard", "1 AS votes", "false AS own", "false AS rests")
+    homes = placed.selectExpr("doc_id", "shard", "0", "true", "rests")
+    flags = [F.bool_or(name).alias(name) for name in ("own", "rests")]
+    tally = votes.union(homes).groupBy("doc_id", "shard").agg(F.sum("votes").alias("votes"), *flags)
 
     appeal = F.struct("votes", F.xxhash64("doc_id", "shard", F.lit(step)))
     wishes = tally.groupBy("doc_id").agg(
-        F.max(F.when(F.col("own"), F.col("shard"))).alias("shard"),
+        F.max_by("shard", "own").alias("shard"),
         F.max_by("shard", appeal).alias("target"),
-        (F.max("votes") - F.max(F.when(F.col("own"), F.col("votes")))).alias("gain"),
+        (F.max("votes") - F.max_by("votes", "own")).alias("gain"),
         F.sum("votes").alias("degree"),
+        F.bool_or("rests").alias("rests"),
     )
-    claim = F.struct("gain", "degree", F.xxhash64("doc_id", F.lit(step)).alias("lot"))
-    return wishes.where(F.col("gain") > 0).withColumn("claim", claim)
+    rank = F.struct("gain", "degree", F.xxhash64("doc_id", F.lit(step)).alias("lot"))
+    claim = F.when((F.col("gain") > 0) & ~F.col("rests"), rank).alias("claim")
+    return wishes.select("doc_id", "shard", "target", "gain", claim)
 
 
 def _unopposed(edges: DataFrame, wishes: DataFrame) -> DataFrame:
-    """The wishes with a better claim than any neighbor's.
+    """Mark as ``asks`` the documents with a better claim than any of their neighbors.
 
     Neighbors that moved together could trade places forever. This way each gain is realised.
     """
-    rivals = edges.join(wishes.selectExpr("doc_id AS neighbor", "claim"), "neighbor")
-    rivals = rivals.groupBy("doc_id").agg(F.max("claim").alias("rival"))
-    free = wishes.join(rivals, "doc_id", "left").where("rival IS NULL OR rival < claim")
-    return free.select("doc_id", "shard", "target", "gain")
+    claims = wishes.selectExpr("doc_id AS neighbor", "claim").dropna()
+    rivals = edges.join(claims, "neighbor").groupBy("doc_id").agg(F.max("claim").alias("rival"))
+    asks = "coalesce(claim > rival, claim IS NOT NULL) AS asks"
+    return wishes.join(rivals, "doc_id", "left").selectExpr(*wishes.drop("claim").columns, asks)
 
 
 def _grant(demand: Moves, room: Sequence[int]) -> tuple[Moves, list[int]]:
@@ -83,23 +88,24 @@ def _grant(demand: Moves, room: Sequence[int]) -> tuple[Moves, list[int]]:
     return granted, room
 
 
-def _apply(placed: DataFrame, movers: DataFrame, demand: Moves, granted: Moves) -> DataFrame:
+def _apply(requests: DataFrame, demand: Moves, granted: Moves) -> DataFrame:
     """Move the granted number of documents, high gains first.
 
     One that is refused rests for a step, so that the neighbors it held back get their turn.
     """
-    if granted == demand:
-        movers = movers.withColumn("moves", F.lit(True))
-    else:
-        rows = [(*pair, quota) for pair, quota in granted.items()]
-        columns = {"shard": "int", "target": "int", "quota": "bigint"}
-        quotas = literal_table(placed.sparkSession, rows, columns)
-        tier = -F.floor(F.log2("gain"))
-        movers = number_shuffled(movers, ["shard", "target"], ["doc_id"], "turn", tier)
-        movers = movers.join(quotas, ["shard", "target"]).selectExpr("*", "turn < quota AS moves")
-    return placed.join(movers.select("doc_id", "target", "moves"), "doc_id", "left").selectExpr(
-        "doc_id", "IF(moves, target, shard) AS shard", "moves <=> false AS rests"
-    )
+    placement = "doc_id", "IF(moves, target, shard) AS shard", "asks AND NOT moves AS rests"
+    if granted == demand or not any(granted.values()):
+        moves = F.col("asks") & F.lit(granted == demand)
+        return requests.withColumn("moves", moves).selectExpr(*placement)
+
+    pair, columns = ["shard", "target"], {"shard": "int", "target": "int", "quota": "bigint"}
+    rows = [(*shards, quota) for shards, quota in granted.items()]
+    quotas = literal_table(requests.sparkSession, rows, columns)
+    tier = -F.floor(F.log2("gain"))
+    queued = number_shuffled(requests.where("asks"), pair, ["doc_id"], "turn", tier)
+    askers = queued.join(quotas, pair).selectExpr("*", "turn < quota AS moves")
+    others = requests.where("NOT asks").selectExpr("*", "false AS moves")
+    return stored(askers.selectExpr(*placement).union(others.selectExpr(*placement)), "placement")
 
 
 def assign_shards(
@@ -123,15 +129,17 @@ def assign_shards(
 
     stalled = resting = False
     for step in range(max_steps):
-        movers = stored(_unopposed(edges, stored(_wishes(edges, placed, step), "wishes")), "movers")
-        requests = movers.groupBy("shard", "target").count().collect()
-        demand = {(source, target): asked for source, target, asked in requests}
+        wishes = stored(_wishes(edges, placed, step), "wishes")
+        if (stalled or not resting) and wishes.where(F.isnotnull("claim")).isEmpty():
+            break
+        requests = stored(_unopposed(edges, wishes), "requests")
+        counts = requests.where("asks").groupBy("shard", "target").count().collect()
+        demand = {(source, target): asked for source, target, asked in counts}
         granted, room = _grant(demand, room)
-        moving = any(granted.values())
-        if not moving and (stalled or not (demand or resting)):
+        if stalled and not any(granted.values()):
             break
-        placed = stored(_apply(placed, movers, demand, granted), "placement")
-        stalled, resting = not moving, granted != demand
+        placed = _apply(requests, demand, granted)
+        stalled, resting = not any(granted.values()), granted != demand
 
     fillers = _deal(nodes.join(placed, "doc_id", "left_anti"), room)
     everyone = stored(placed.select("doc_id", "shard").union(fillers), "shards")
