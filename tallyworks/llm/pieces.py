@@ -60,29 +60,37 @@ def _word_offsets(
 def _as_numbers(
     texts: pa.RecordBatch, cuts: np.ndarray, longest_word: int
 ) -> tuple[pa.Table, pa.Array]:
-    """The texts as lists of word numbers, and the sorted words that these refer to.
+    """The texts as one row of arrays, and their distinct words in sorted order.
 
-    The numbers are kept as their two halves of 16 bits, which compress far better apart.
+    Frequent words get small numbers, and the two halves of a number are kept apart, for the sake
+    of compression. Each word's rough ``rarity`` is enough to find that numbering again.
     """
     data, text_offsets = flat_bytes(texts["text"])
     offsets = _word_offsets(data, text_offsets, cuts, longest_word)
     words = cut_bytes(data, offsets).dictionary_encode()
-    order = pc.sort_indices(words.dictionary).to_numpy()
-    numbers = np.argsort(order).astype(np.uint32)[words.indices.to_numpy()]
-    first_words = np.searchsorted(offsets, text_offsets).astype(np.int32)
-    halves = {
-        name: pa.ListArray.from_arrays(first_words, half.astype(np.uint16))
-        for name, half in (("low", numbers), ("high", numbers >> 16))
+    alphabetical, occurrences = pc.sort_indices(words.dictionary), words.indices.to_numpy()
+    rarity = -np.log2(np.bincount(occurrences)[alphabetical]).astype(np.int8)
+    by_frequency = alphabetical.to_numpy()[np.argsort(rarity, kind="stable")]
+    numbers = np.argsort(by_frequency).astype(np.uint32)[occurrences]
+    arrays = {
+        "kept": texts["kept"],
+        "first_words": np.searchsorted(offsets, text_offsets),
+        "rarity": rarity,
+        "low": numbers.astype(np.uint16),
+        "high": (numbers >> 16).astype(np.uint16),
     }
-    return pa.table({"kept": texts["kept"], **halves}), words.dictionary.take(order)
+    row = {name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()}
+    return pa.table(row), words.dictionary.take(alphabetical)
 
 
-def _spell_out(block: pa.RecordBatch, segmented: pa.ListArray, surfaces: pa.Array) -> pa.Table:
-    """The block's texts as piece ids. Its words arrive in any order, but spell themselves."""
+def _spell_out(row: pa.RecordBatch, segmented: pa.ListArray, surfaces: pa.Array) -> pa.Table:
+    """A block's texts as piece ids. Its words arrive in any order, but spell themselves."""
+    block = {name: row[name].values for name in row.column_names}
     data, offsets = flat_bytes(surfaces.take(segmented.values))
-    in_order = segmented.take(pc.sort_indices(cut_bytes(data, offsets[segmented.offsets])))
-    low, high = (block[half].values.to_numpy().astype(np.uint32) for half in ("low", "high"))
-    ids = join_lists(in_order, high << 16 | low, block["low"].offsets)
+    alphabetical = pc.sort_indices(cut_bytes(data, offsets[segmented.offsets])).to_numpy()
+    by_frequency = alphabetical[np.argsort(block["rarity"].to_numpy(), kind="stable")]
+    numbers = block["high"].to_numpy().astype(np.uint32) << 16 | block["low"].to_numpy()
+    ids = join_lists(segmented.take(by_frequency), numbers, block["first_words"])
     texts = pa.record_batch({"kept": block["kept"], "piece_ids": ids})
     parts = portions(ids.value_lengths().to_numpy(), _ITEMS_PER_STEP)
     return pa.Table.from_batches([texts[part] for part in parts])
