@@ -1,8 +1,9 @@
 """A keyed table that a stream keeps current by writing only the rows that each batch changes.
 
-A batch becomes a Parquet folder under ``data``, and counts once a note under ``log`` lists it.
-Readers take the newest row of each key. Whenever eight folders of one tier have gathered they are
-merged into one of the next, so a row is rewritten once for every eightfold growth of the stream.
+A batch becomes a Parquet folder under ``data``. It counts once it holds a note, which also lists
+the older folders that are still in use. Readers take the newest row of each key. Whenever eight
+folders of one tier have gathered they are merged into one of the next, so a row is rewritten once
+for every eightfold growth of the stream.
 """
 
 from collections.abc import Sequence
@@ -19,6 +20,7 @@ from tallyworks.sources.tables import literal_table
 DELETED = "_deleted"
 FOLDERS_PER_MERGE = 8
 _BATCH = "_batch"
+_NOTE = "_table.json"
 
 
 class ChangeTable:
@@ -64,17 +66,18 @@ class ChangeTable:
             return
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
         marked = changes.withColumns({_BATCH: F.lit(batch_id).cast("bigint"), DELETED: deleted})
-        parts, merged = [*_latest_note(self._folder).get("parts", []), self._write(marked, 0)], []
+        parts = [*_latest_note(self._folder).get("parts", []), self._write(marked, batch_id, 0)]
+        merged = []
         while [part["tier"] for part in parts].count(parts[-1]["tier"]) >= FOLDERS_PER_MERGE:
             parts, peers = parts[:-FOLDERS_PER_MERGE], parts[-FOLDERS_PER_MERGE:]
             # A deletion is kept as long as an older folder may still hold its key.
             rows = self._newest(peers).where(F.lit(bool(parts)) | ~F.col(DELETED))
-            parts.append(self._write(rows, peers[0]["tier"] + 1))
+            parts.append(self._write(rows, batch_id, peers[0]["tier"] + 1))
             merged += peers
 
         note = {"stream": self._stream(), "batch_id": batch_id, "parts": parts}
         layout = {"columns": self.columns, "keys": self.keys}
-        self._folder.write_note(f"log/{batch_id:012}.json", {**note, **layout, "merged": merged})
+        self._folder.write_note(f"{parts[-1]['name']}/{_NOTE}", {**note, **layout})
         for part in merged:
             if self._folder.is_workspace(part["name"]):
                 self._folder.discard_workspace(part["name"])
@@ -82,8 +85,8 @@ class ChangeTable:
     def _stream(self) -> str | None:
         return (self._folder.read_note("checkpoint/metadata") or {}).get("id")
 
-    def _write(self, rows: DataFrame, tier: int) -> dict:
-        name = self._folder.new_workspace("data")
+    def _write(self, rows: DataFrame, batch_id: int, tier: int) -> dict:
+        name = self._folder.new_workspace("data", _prefix(batch_id))
         ordered = rows.sortWithinPartitions(*self.keys)
         write_files(ordered, f"{self._folder.path}/{name}", "parquet", overwrite=True)
         return {"name": name, "tier": tier}
@@ -98,15 +101,21 @@ class ChangeTable:
 
 
 def merged_folders(spark: SparkSession, path: str) -> list[str]:
-    """The folders of earlier runs that a table has merged into others. They may be deleted."""
+    """The folders of finished batches that a table no longer uses. They may be deleted."""
     folder = Folder(spark, path)
-    notes = (folder.read_note(f"log/{name}") or {} for name in folder.names("log"))
-    merged = {part["name"] for note in notes for part in note.get("merged", [])}
-    present = (f"data/{name}" for name in folder.names("data"))
-    return [f"{folder.path}/{name}" for name in present if name in merged]
+    note = _latest_note(folder)
+    if not note:
+        return []
+    unfinished, in_use = _prefix(note["batch_id"] + 1), {part["name"] for part in note["parts"]}
+    finished = (f"data/{name}" for name in folder.names("data") if name < unfinished)
+    return [f"{folder.path}/{name}" for name in finished if name not in in_use]
+
+
+def _prefix(batch_id: int) -> str:
+    return f"{batch_id:012}-"
 
 
 def _latest_note(folder: Folder) -> dict:
     """The last note that was written in full; empty if there is none."""
-    notes = (folder.read_note(f"log/{name}") for name in sorted(folder.names("log"), reverse=True))
-    return next(filter(None, notes), {})
+    names = sorted(folder.names("data"), reverse=True)
+    return next(filter(None, (folder.read_note(f"data/{name}/{_NOTE}") for name in names)), {})

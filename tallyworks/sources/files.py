@@ -43,9 +43,9 @@ class Folder:
         if not self._store.rename(self._at(source), self._at(target)):
             raise OSError(f"could not move {source} to {target} in {self.path}")
 
-    def new_workspace(self, parent: str) -> str:
+    def new_workspace(self, parent: str, prefix: str = "") -> str:
         """Create a folder below ``parent`` under a name never used before, and return that name."""
-        name = f"{parent}/{uuid.uuid4().hex}"
+        name = f"{parent}/{prefix}{uuid.uuid4().hex}"
         self.make(name)
         self._workspaces.add(name)
         return name

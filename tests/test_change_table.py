@@ -8,7 +8,7 @@ from tallyworks.sources import changes
 from tallyworks.sources.changes import DELETED, ChangeTable, merged_folders
 from tallyworks.sources.files import Folder
 from tests.stopping import Stopped, stop_at
-from tests.support import assert_rows, executed_plan, frame
+from tests.support import assert_rows, executed_plan, frame, write_lines
 
 COLUMNS = {"key": "int", "value": "int"}
 
@@ -50,7 +50,7 @@ def test_a_stopped_batch_counts_wholly_or_not_at_all(spark, reopen, after):
 
 def test_a_note_that_was_cut_off_is_passed_over(spark, tmp_path, reopen):
     reopen().apply(batch(spark, {1: 1}), 0)
-    (tmp_path / f"log/{1:012}.json").write_text('{"stream": ')
+    write_lines(tmp_path / f"data/{1:012}-stopped/_table.json", '{"stream": ')
     assert_rows(reopen().read(), [(1, 1)])
 
 
