@@ -46,22 +46,36 @@ def watch_parquet(
     return reader.schema(schemas.ddl(columns)).parquet(folder)
 
 
-def first_seen(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first row of each key, however late its copies arrive.
+def thinned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, the copies of a key that follow it closely within a task.
 
-    Streaming deduplication has no step before its shuffle, so a row resent millions of times would
-    land in one task. Each task therefore first drops the copies within each of its Arrow batches,
-    which needs no state. The state holds only the keys.
+    A task remembers a key for as long as it recurs in every Arrow batch, as a hot key does.
     """
     keys = list(keys)
 
     def without_near_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        recurring, done = [], 0
         for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
+            places = np.arange(done, done + len(batch))
+            numbered = pa.table(batch.select(keys)).append_column("_row", [places])
+            groups = pa.concat_tables([*recurring, numbered]).group_by(keys, use_threads=False)
+            firsts = groups.aggregate([("_row", "min"), ([], "count_all")])
+            fresh = firsts["_row_min"].to_numpy() - done
+            yield batch.take(fresh[fresh >= 0])
+            repeated = firsts.filter(firsts["count_all"].to_numpy() > 1).select([*keys, "_row_min"])
+            recurring = [pa.table(repeated.columns, schema=numbered.schema)]
+            done += len(batch)
+
+    return rows.mapInArrow(without_near_copies, rows.schema)
+
 
-    return stream.mapInArrow(without_near_copies, stream.schema).dropDuplicates(keys)
+def first_seen(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of each key, however late its copies arrive. The state holds only the keys.
+
+    Streaming deduplication has no step before its shuffle, so a row resent millions of times would
+    land in one task if the stream were not thinned first.
+    """
+    return thinned(stream, keys).dropDuplicates(list(keys))
 
 
 def run_stream(spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace) -> None:

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tallyworks.sources import schemas
 from tallyworks.sources.files import Folder
 from tallyworks.streaming import fire, flights
-from tallyworks.streaming.runner import watch_parquet
+from tallyworks.streaming.runner import thinned, watch_parquet
 from tests.awkward_tables import AIRPORTS, dispatch, update
 from tests.stopping import stop_at
 from tests.support import assert_rows, frame, parquet_files, write_lines, write_parquet
@@ -54,6 +54,11 @@ def test_a_dispatch_is_published_once_however_late_it_is_resent(spark, tmp_path)
     assert spark.conf.getAll == settings
 
 
+def test_a_hot_key_leaves_each_task_once(spark):
+    rows = spark.range(1, 90_001, numPartitions=2).selectExpr("id * sign(id % 3) AS key")
+    assert_rows(thinned(rows, ["key"]).selectExpr("count_if(key = 0)", "count(*)"), [(2, 60_002)])
+
+
 @pytest.mark.parametrize("after", [False, True])
 def test_late_rows_count_in_their_own_four_windows(spark, tmp_path, after):
     feed = Feed(spark, tmp_path, schemas.FIRE_CALL, fire.track_battalion_load)
