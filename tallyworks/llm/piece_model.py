@@ -14,7 +14,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from tallyworks.llm.tokens import tokenizer_file
 
 _MODEL_FILE = "piece_bpe_32k.model"
-_SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
+SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _KIND = ModelProto.SentencePiece
 _MERGE_COLUMNS = ("state", "right_size", "first_state", "last_state")
 
@@ -25,7 +25,7 @@ class PieceModel:
 
     ``surfaces`` are the bytes that each id stands for, and ``byte_ids`` the ids of the 256 single
     bytes. ``prefix`` is put before every text that is not empty. The ``verbatim_ids`` start with a
-    space that is never that prefix.
+    space that is never that prefix. ``unprefixed`` is the model file with the prefix switched off.
     """
 
     pieces: pa.Table
@@ -34,15 +34,7 @@ class PieceModel:
     byte_ids: list[int]
     prefix: str
     verbatim_ids: list[int]
-
-    def cuts(self) -> np.ndarray:
-        """By pair of bytes: whether they belong to two characters that no piece joins."""
-        allowed = np.ones((256, 256), bool)
-        allowed[:, 0x80:0xC0] = False
-        joined = b"\xff".join(self.pieces["piece"].cast(pa.binary()).to_pylist())
-        content = np.frombuffer(joined, np.uint8)
-        allowed[content[:-1], content[1:]] = False
-        return allowed
+    unprefixed: bytes
 
 
 def _last_merge(piece: str, scores: Mapping[str, float]) -> tuple[str, str] | None:
@@ -103,7 +95,7 @@ def load_model(path: str | None = None) -> PieceModel:
     ids, scores, surfaces, byte_ids = {}, {}, [], [0] * 256
     for number, entry in enumerate(model.pieces):
         if entry.type == _KIND.NORMAL:
-            piece = entry.piece.replace(_SPACE_MARK, " ")
+            piece = entry.piece.replace(SPACE_MARK, " ")
             ids[piece], scores[piece] = number, entry.score
             surfaces.append(piece.encode())
         elif entry.type == _KIND.BYTE:
@@ -122,4 +114,6 @@ def load_model(path: str | None = None) -> PieceModel:
     pieces = pa.table({"piece": names, "id": pa.array(map(ids.get, names), pa.int32()), **weights})
     prefix = " " if model.normalizer_spec.add_dummy_prefix else ""
     verbatim_ids = [model.trainer_spec.unk_id, byte_ids[ord(" ")]]
-    return PieceModel(pieces, is_bpe, pa.array(surfaces), byte_ids, prefix, verbatim_ids)
+    model.normalizer_spec.add_dummy_prefix = False
+    surfaces, unprefixed = pa.array(surfaces), model.SerializeToString()
+    return PieceModel(pieces, is_bpe, surfaces, byte_ids, prefix, verbatim_ids, unprefixed)

@@ -22,13 +22,13 @@ from tallyworks.llm.arrays import cut_bytes, flat_bytes, join_lists, portions
 from tallyworks.llm.columns import text_or_empty
 from tallyworks.llm.piece_lattice import segment_words
 from tallyworks.llm.piece_model import PieceModel
+from tallyworks.llm.piece_words import WordSplitter
 from tallyworks.llm.storage import read_arrow, shared_folder, stored, write_arrow
 from tallyworks.session import tasks_for, temporary_settings
 
-LONGEST_WORD = 2048
 BLOCK_BYTES = 16 * 2**20
 
-_ITEMS_PER_STEP = 2**20
+_IDS_PER_BATCH = 2**20
 # A block's number is that of its task attempt, followed by so many bits for a counter.
 _COUNTER_BITS = 20
 # The blocks that use a word are listed apart for every 2**8 tasks, which bounds the lists.
@@ -38,35 +38,14 @@ _CHARACTERS_PER_TASK = 150_000
 _GROUP_BY_HASH = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "100000"}
 
 
-def _word_offsets(
-    data: np.ndarray, text_offsets: np.ndarray, cuts: np.ndarray, longest_word: int
-) -> np.ndarray:
-    starts = np.ones(len(data) + 1, bool)
-    for base in range(0, len(data), _ITEMS_PER_STEP):
-        step = data[base : base + _ITEMS_PER_STEP + 1]
-        starts[base + 1 : base + len(step)] = cuts.take(step[:-1].astype(np.uint16) << 8 | step[1:])
-    starts[text_offsets] = True
-    offsets = np.flatnonzero(starts)
-
-    overlong = np.flatnonzero(np.diff(offsets) > longest_word)
-    for word in overlong:
-        for position in range(offsets[word] + longest_word, offsets[word + 1], longest_word):
-            while data[position] & 0xC0 == 0x80:
-                position -= 1
-            starts[position] = True
-    return np.flatnonzero(starts) if len(overlong) else offsets
-
-
-def _as_numbers(
-    texts: pa.RecordBatch, cuts: np.ndarray, longest_word: int
-) -> tuple[pa.Table, pa.Array]:
+def _as_numbers(texts: pa.RecordBatch, splitter: WordSplitter) -> tuple[pa.Table, pa.Array]:
     """The texts as one row of arrays, and their distinct words in sorted order.
 
     Frequent words get small numbers, and the two halves of a number are kept apart, for the sake
     of compression. Each word's rough ``rarity`` is enough to find that numbering again.
     """
     data, text_offsets = flat_bytes(texts["text"])
-    offsets = _word_offsets(data, text_offsets, cuts, longest_word)
+    offsets = splitter.word_offsets(data, text_offsets)
     words = cut_bytes(data, offsets).dictionary_encode()
     alphabetical, occurrences = pc.sort_indices(words.dictionary), words.indices.to_numpy()
     rarity = -np.log2(np.bincount(occurrences)[alphabetical]).astype(np.int8)
@@ -92,7 +71,7 @@ def _spell_out(row: pa.RecordBatch, segmented: pa.ListArray, surfaces: pa.Array)
     numbers = block["high"].to_numpy().astype(np.uint32) << 16 | block["low"].to_numpy()
     ids = join_lists(segmented.take(by_frequency), numbers, block["first_words"])
     texts = pa.record_batch({"kept": block["kept"], "piece_ids": ids})
-    parts = portions(ids.value_lengths().to_numpy(), _ITEMS_PER_STEP)
+    parts = portions(ids.value_lengths().to_numpy(), _IDS_PER_BATCH)
     return pa.Table.from_batches([texts[part] for part in parts])
 
 
@@ -116,29 +95,26 @@ def encode(
     documents: DataFrame,
     model: PieceModel,
     keep: Sequence[str] = ("doc_id",),
-    longest_word: int = LONGEST_WORD,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """One row per input row: the columns to ``keep``, and the ``piece_ids`` of its ``text``.
 
     Null and empty texts have no pieces; ids are never looked at, so they may be null or repeat.
-    Decoding gives every text back. The ids are those of the SentencePiece library, with two
-    exceptions: a literal U+2581 is spelled in bytes rather than turned into a space, and a stretch
-    in which pieces could overlap everywhere is cut every ``longest_word`` bytes, since the fold
-    over a word's edges takes quadratic time.
+    The ids are those of the SentencePiece library, except that a literal U+2581 is spelled in bytes
+    rather than turned into a space. Decoding therefore gives every text back.
     """
     text = F.make_valid_utf8(text_or_empty())
     prefixed = F.when(text_or_empty() == "", "").otherwise(F.concat(F.lit(model.prefix), text))
     texts = documents.select(F.struct(*keep).alias("kept"), prefixed.alias("text"))
     folder = shared_folder(documents.sparkSession, "word-blocks")
-    cuts, surfaces = model.cuts(), model.surfaces
+    splitter, surfaces = WordSplitter(model), model.surfaces
 
     def put_aside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = count(TaskContext.get().taskAttemptId() << _COUNTER_BITS)
         for batch in batches:
             sizes = pc.binary_length(batch["text"]).to_numpy()
             for part, number in zip(portions(sizes, block_bytes), numbers):
-                block, words = _as_numbers(batch[part], cuts, longest_word)
+                block, words = _as_numbers(batch[part], splitter)
                 write_arrow(block, f"{folder}/{number}.arrow", "zstd")
                 # A block without words must be called up again too.
                 words = words.cast(pa.string()) if len(words) else [""]

@@ -36,7 +36,8 @@ def _tricky_texts(library: SentencePieceProcessor) -> list[str]:
     glued = ["".join(chance.choices(vocabulary, k=12)) for _ in range(400)]
     alphabets = ["th", "aeinrst", "= -", " \t\r\n", ".*/", "ооа", "\U0002f800é\x00"]
     runs = ["".join(chance.choices(each, k=chance.randint(1, 60))) for each in alphabets * 40]
-    return [*glued, *runs, *(f"a{mark * size}b" for mark in " =a" for size in range(50))]
+    rows = [f"a{mark * size}b" for mark in " =a" for size in [*range(50), 3001]]
+    return [*glued, *runs, *rows, "".join(chance.choices("aeinrsté", k=3000))]
 
 
 def test_bpe_ids_are_the_librarys(spark, model, library):
