@@ -55,11 +55,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the pages in scratch space, and list the records that are read back."""
+    """Archive the pages in scratch space, and list the records read back. A gap is an error."""
     folder = new_folder(spark, "archives")
     warc.write_archives(read_corpus(spark, data_dir, "pages"), folder)
-    records = warc.sound_records(warc.read_archives(spark, folder))
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    damage = F.raise_error(F.concat_ws(": ", "archive", "problem"))
+    record_type = F.coalesce("record_type", damage).alias("record_type")
+    entries = warc.read_archives(spark, folder)
+    return entries.select("page_id", "payload_bytes", "payload_digest", record_type, "refers_to")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
