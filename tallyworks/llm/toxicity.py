@@ -89,7 +89,8 @@ def toxicity_score(spark: SparkSession, model: FactorizationMachine, text: Colum
             scores[part] = machine.probabilities(list(map(hashed_terms, texts[part].to_pylist())))
         return pa.array(scores)
 
-    return score(text)
+    # The mark keeps Spark from pushing a filter on the score below a repartitioning for it.
+    return score.asNondeterministic()(text)
 
 
 def without_toxic(
