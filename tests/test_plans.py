@@ -3,12 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyworks.operators import sorting
 from tallyworks.operators.components import star_edges
 from tallyworks.plans.books import queries as books
 from tallyworks.plans.candy import queries as candy
 from tallyworks.plans.fire import queries as fire
+from tallyworks.plans.fire.corrections import CallStore
+from tallyworks.plans.fire.events import linked_calls
 from tallyworks.plans.flights import airports
 from tallyworks.plans.flights import queries as flights
 from tallyworks.plans.temperatures import queries as temperatures
@@ -115,3 +118,27 @@ def test_a_huge_incident_is_split_when_its_calls_are_linked(spark, small_cluster
     columns = "xxhash64(id) AS node", "IF(id % 3 = 0, -1, id DIV 2) AS hub"
     members = spark.range(0, 60_000, numPartitions=8).selectExpr(*columns)
     assert "skew=true" in executed_plan(star_edges(members).distinct())
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all tables that are written during a test."""
+    plans, save = [], DataFrameWriter.save
+
+    def recording(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        save(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", recording)
+    return plans
+
+
+def test_linked_calls_scan_the_raw_rows_once(spark, written_plans):
+    raw = spark.range(9).selectExpr("id call_number", "id % 2 incident_number", "'a' address")
+    written_plans.append(executed_plan(linked_calls(raw.selectExpr("*", "'b' call_date"))))
+    assert sum(plan.count("Range (0, 9") for plan in written_plans) == 1
+
+
+def test_the_call_store_is_loaded_through_one_shuffle(spark, tmp_path, data_dirs, written_plans):
+    CallStore(spark, str(tmp_path)).load(read_table(spark, data_dirs["awkward"], "fire_calls"))
+    assert [plan.count("Exchange") for plan in written_plans] == [1]
