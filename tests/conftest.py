@@ -18,7 +18,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("tests", "local[4]", settings)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = build_session("tests", "local[4,2]", settings)
     yield session
     session.stop()
 
