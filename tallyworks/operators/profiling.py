@@ -45,10 +45,10 @@ def profile_cells(cells: DataFrame) -> DataFrame:
 
 
 def narrowest_type(min_fit: float = 1.0) -> Column:
-    """Over a profile: the first candidate type that this share of the filled cells fits."""
-    filled = F.col("filled")
-    fitting = [
-        F.when((filled > 0) & (F.col(f"fit_{name}") >= filled * min_fit), name)
-        for name in CANDIDATE_TYPES
-    ]
+    """Over a profile: the first candidate type that this share of the filled cells fits.
+
+    The number is rounded down, to no less than a majority, so a few cells may hold a stray one too.
+    """
+    needed = F.greatest(F.floor(F.col("filled") * min_fit), F.floor(F.col("filled") / 2) + 1)
+    fitting = [F.when(F.col(f"fit_{name}") >= needed, name) for name in CANDIDATE_TYPES]
     return F.coalesce(*fitting, F.lit("string"))

@@ -54,7 +54,8 @@ def sampled_schema(
     A type is chosen when ``min_fit`` of the filled cells fit it, so that the guess does not turn on
     whether a stray cell was drawn. ``sampled_lines`` tells how far to trust it; it may be 0.
     """
-    sample = read_text(spark, input_folder).sample(fraction, seed=1)
+    # PySpark ignores the seed unless the fraction is named too.
+    sample = read_text(spark, input_folder).sample(fraction=fraction, seed=1)
     return profile_cells(split_lines(sample, LAYOUT)).select(
         "field_no",
         "column_name",

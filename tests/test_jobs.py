@@ -101,6 +101,13 @@ def test_a_sample_finds_the_types_despite_stray_cells(spark, tmp_path):
     expected = {"call_number": "bigint", "zip_code": "int", "delay": "double", "address": "string"}
     assert {name: types[name] for name in expected} == expected
     assert 10 <= guess[0].sampled_lines <= 35
+    assert loading.sampled_schema(spark, str(tmp_path)).collect() == guess
+
+
+def test_one_stray_cell_does_not_decide_a_small_sample(spark, tmp_path):
+    folder = write_lines(tmp_path / "calls.csv", *5 * [fire_line(1)], fire_line(2, zip_code="n/a"))
+    guess = loading.sampled_schema(spark, folder, fraction=1.0).where("column_name = 'zip_code'")
+    assert guess.first().inferred_type == "int"
 
 
 def test_an_empty_sample_still_lists_every_column(spark, fire_files):
