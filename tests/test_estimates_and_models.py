@@ -99,8 +99,9 @@ def test_every_held_out_flight_gets_a_chance(spark, data_dir):
     assert_matches_sql(sound.drop("probability"), HELD_OUT_FLIGHTS, data_dir)
 
 
-def test_the_chances_rank_the_held_out_flights_and_match_their_share(spark):
-    scored = flights.flight_delay_prediction(spark, sample_data("sf0.1")).toArrow().to_pandas()
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_the_chances_rank_the_held_out_flights_and_match_their_share(spark, scale):
+    scored = flights.flight_delay_prediction(spark, sample_data(scale)).toArrow().to_pandas()
     delayed, on_time = scored.is_delayed.sum(), (~scored.is_delayed).sum()
     ranks = scored.probability.rank()[scored.is_delayed].sum()
     assert (ranks - delayed * (delayed + 1) / 2) / (delayed * on_time) >= 0.70
@@ -170,8 +171,9 @@ def test_every_response_of_the_year_gets_a_finite_prediction(spark, data_dir):
     assert_matches_sql(sound, f"{USABLE_RESPONSES} = 2018", data_dir)
 
 
-def test_predicted_responses_beat_the_training_median(spark):
-    data_dir = sample_data("sf0.1")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_predicted_responses_beat_the_training_median(spark, scale):
+    data_dir = sample_data(scale)
     median = np.median([row[2] for row in exact(data_dir, f"{USABLE_RESPONSES} < 2018")])
     found = fire.fire_response_prediction(spark, data_dir).toArrow().to_pandas()
     error = (found.predicted_delay - found.delay).abs().mean()
