@@ -7,11 +7,9 @@ from tallyworks.llm import neighbors, packing, pieces, repeats, simhash, toxicit
 from tallyworks.llm.columns import hex_digits, text_or_empty
 from tallyworks.llm.factorization import FactorizationMachine
 from tallyworks.llm.piece_model import load_model
-from tallyworks.llm.sharding import assign_shards
-from tallyworks.llm.storage import stored
+from tallyworks.llm.sharding import shard_groups
 from tallyworks.llm.tables import read_corpus, spread
 from tallyworks.llm.tokens import token_ids
-from tallyworks.operators.components import star_edges
 from tallyworks.sources.scratch import new_folder
 from tallyworks.sources.tables import literal_table
 
@@ -98,11 +96,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         (F.length(content).cast("bigint") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
-        F.unhex(F.sha2(content, 256)).alias("hub"),
+        F.unhex(F.sha2(content, 256)).alias("digest"),
     )
-    facts = stored(facts, "document-facts")
-    links = star_edges(facts.select("hub", F.col("doc_id").alias("node")))
-    return facts.join(assign_shards(facts, links, SHARDS), "doc_id", "left").select(
+    return shard_groups(facts, "digest", SHARDS).select(
         "doc_id",
         "size",
         "text_crc32",

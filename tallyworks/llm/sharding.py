@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm.columns import count_below
 from tallyworks.llm.numbering import number_shuffled
 from tallyworks.llm.storage import stored
+from tallyworks.operators.components import star_edges
 from tallyworks.sources.tables import literal_table
 
 Moves = Mapping[tuple[int, int], int]
@@ -146,6 +147,41 @@ def assign_shards(
     return number_shuffled(everyone, ["shard"], ["doc_id"], "slot")
 
 
+def _with_nodes(rows: DataFrame) -> DataFrame:
+    """Each ``row`` and ``hub`` with a ``node`` that no other row has, whatever its ``doc_id``.
+
+    That is the id itself, plus 2**64 for every earlier row of that id. Null counts as id 0.
+    """
+    uses = rows.groupBy("doc_id").count()
+    reused = stored(uses.where(F.col("count") > 1).select("doc_id"), "reused-ids")
+    numbered = rows.withColumn("copy", F.lit(0))
+    if not reused.isEmpty():
+        copies = number_shuffled(rows.join(reused, "doc_id"), ["doc_id"], ["serial"], "copy")
+        numbered = stored(numbered.join(reused, "doc_id", "left_anti").unionByName(copies), "rows")
+    node = F.expr(f"CAST(doc_id + copy * {2**64}BD AS decimal(38, 0))")
+    return numbered.select("row", "hub", node.alias("node"))
+
+
+def shard_groups(documents: DataFrame, group: str, shards: int) -> DataFrame:
+    """Every row with a ``shard`` and ``slot`` of its own, keeping rows of equal ``group`` together.
+
+    The two columns are added, or replace columns of those names. The shards' row counts are at most
+    one apart, also where ids are null or repeat. A row whose group is null is linked to no other.
+    All columns are written out and shuffled, so leave texts behind and join them later.
+    """
+    rows = documents.select(
+        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)).alias("doc_id"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col(group).alias("hub"),
+        F.struct("*").alias("row"),
+    )
+    rows = _with_nodes(stored(rows, "rows"))
+    places = assign_shards(rows.selectExpr("node AS doc_id"), star_edges(rows), shards)
+    placed = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
+    joined = rows.join(places.withColumnRenamed("doc_id", "node"), "node")
+    return joined.select(placed.alias("placed")).select("placed.*")
+
+
 def cut_links(assignment: DataFrame, links: DataFrame) -> DataFrame:
     """The links whose two ends lie in different shards."""
     for end in "ab":
