@@ -4,8 +4,7 @@ Executors turn texts into terms and score them, without a shuffle. Only the term
 sample of labelled texts are gathered for training, and that bound also limits the model's size.
 """
 
-import re
-import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,22 +16,19 @@ from tallyworks.llm.arrays import portions
 from tallyworks.llm.columns import document_key, text_or_empty
 from tallyworks.llm.factorization import FactorizationMachine, fit
 from tallyworks.llm.storage import stored
+from tallyworks.llm.terms import TermHasher
 
 THRESHOLD = 0.7
-_WORD = re.compile(r"\w+")
-_STEM_LENGTHS = (4, 5, 6, 7)
 _BYTES_PER_PASS = 2**18
 
 
-def hashed_terms(text: str | None) -> np.ndarray:
-    """The sorted, distinct 32-bit hashes of a text's lower-cased words and of their beginnings.
-
-    The beginnings stand for stems, so that a word is known in inflections that were never seen.
-    """
-    words = set(_WORD.findall(" ".join(set((text or "").lower().split()))))
-    stems = {word[:size] + "-" for size in _STEM_LENGTHS for word in words if len(word) > size}
-    hashes = set(map(zlib.crc32, map(str.encode, words | stems)))
-    return np.sort(np.fromiter(hashes, np.uint32, len(hashes)))
+def _term_sets(batches: Iterator[pa.Array]) -> Iterator[list[np.ndarray]]:
+    """The hashed terms of every text, for a bounded amount of text at a time."""
+    hasher = TermHasher()
+    for texts in batches:
+        for part in portions(pc.binary_length(texts).fill_null(0).to_numpy(), _BYTES_PER_PASS):
+            contents = texts[part].cast(pa.large_binary()).fill_null(b"").to_pylist()
+            yield hasher([content.decode(errors="replace") for content in contents])
 
 
 def _training_sample(
@@ -67,8 +63,9 @@ def train_toxicity(
     """
 
     @F.arrow_udf("binary")
-    def terms_of(texts: pa.Array) -> pa.Array:
-        return pa.array([hashed_terms(text.as_py()).tobytes() for text in texts], pa.binary())
+    def terms_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for term_sets in _term_sets(batches):
+            yield pa.array([terms.tobytes() for terms in term_sets], pa.binary())
 
     sample = F.broadcast(_training_sample(documents, labels, max_rows, max_bytes))
     chosen = documents.select(document_key().alias("key"), "text").join(sample, "key")
@@ -83,11 +80,9 @@ def toxicity_score(spark: SparkSession, model: FactorizationMachine, text: Colum
     shared = spark.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        machine, scores = FactorizationMachine(**shared.value), np.empty(len(texts))
-        for part in portions(pc.binary_length(texts).fill_null(0).to_numpy(), _BYTES_PER_PASS):
-            scores[part] = machine.probabilities(list(map(hashed_terms, texts[part].to_pylist())))
-        return pa.array(scores)
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for term_sets in _term_sets(batches):
+            yield pa.array(FactorizationMachine(**shared.value).probabilities(term_sets))
 
     # The mark keeps Spark from pushing a filter on the score below a repartitioning for it.
     return score.asNondeterministic()(text)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tallyworks.llm import queries
 from tallyworks.llm.factorization import fit
 from tallyworks.llm.tables import DOCUMENT, LABEL
-from tallyworks.llm.toxicity import hashed_terms, toxicity_score, train_toxicity, without_toxic
+from tallyworks.llm.terms import TermHasher
+from tallyworks.llm.toxicity import toxicity_score, train_toxicity, without_toxic
 from tests.llm.corpus import ODD_TEXTS, TEXTS, documents, prose, sample_rows, with_clashes
 from tests.support import assert_rows, executed_plan, frame, sample_data, tuples, write_parquet
 
@@ -32,14 +33,14 @@ def model(spark):
 
 
 def test_factors_learn_what_no_sum_of_weights_can():
-    chance, rows, labels = random.Random(1), [], []
+    chance, texts, labels = random.Random(1), [], []
     for _ in range(1500):
         mixed = chance.random() < 0.5
         pool = chance.choice([INSULTS, GROUPS])
         pair = [chance.choice(INSULTS), chance.choice(GROUPS)] if mixed else chance.sample(pool, 2)
-        rows.append(hashed_terms(" ".join([*pair, *chance.sample("abcdefghijklmnop", 4)])))
+        texts.append(" ".join([*pair, *chance.sample("abcdefghijklmnop", 4)]))
         labels.append(int(mixed))
-    labels = np.array(labels)
+    rows, labels = TermHasher()(texts), np.array(labels)
 
     def accuracy(factors: int) -> float:
         scores = fit(rows[:1000], labels[:1000], factors).probabilities(rows[1000:])
@@ -50,7 +51,7 @@ def test_factors_learn_what_no_sum_of_weights_can():
 
 
 def test_the_score_is_the_sum_over_terms_and_pairs(model):
-    terms = hashed_terms(prose(999, 30))
+    [terms] = TermHasher()([prose(999, 30)])
     columns = model.columns_of(terms)
     values = model.evidence[columns] + 0.5 / np.sqrt(len(columns))
     weights, *factors = model.parameters[:, columns] * values
