@@ -7,16 +7,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import cut_bytes, flat_bytes, join_lists, portions
+from tallyworks.llm.arrays import cut_bytes, flat_bytes, join_lists, offsets_of, portions
 
 # How byte-level BPE vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-_BYTES_PER_PASS = 16 * 2**20
+_BYTES_PER_PASS = 2 * 2**20
 
 
 def tokenizer_file(path: str | None, default_name: str) -> Path:
@@ -32,31 +33,54 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def _encode(encoding: tiktoken.Encoding, texts: pa.Array) -> pa.ListArray:
-    """Encode each distinct word once. No token joins a visible character to a space after it."""
-    data, offsets = flat_bytes(texts)
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] < 128)
-    cuts[offsets] = True
-    cuts = np.flatnonzero(cuts)
-    words = cut_bytes(data, cuts).dictionary_encode()
-    distinct = (word.decode(errors="replace") for word in words.dictionary.to_numpy(False))
-    ids = pa.array(map(encoding.encode_ordinary, distinct), pa.list_(pa.int32()))
-    return join_lists(ids, words.indices, np.searchsorted(cuts, offsets))
+def _is_visible(data: np.ndarray) -> np.ndarray:
+    return (data > ord(" ")) & (data < 128)
+
+
+class _WordEncoder:
+    """Encodes each distinct word once. No token joins a visible character to a space after it."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self._encoding = tiktoken.Encoding(
+            "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
+        self._token_bytes = np.zeros(self._encoding.n_vocab, np.int32)
+        self._token_bytes[list(ranks.values())] = list(map(len, ranks))
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        data, offsets = flat_bytes(texts)
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[1:-1] = (data[1:] == ord(" ")) & _is_visible(data[:-1])
+        cuts[offsets] = True
+        cuts = np.flatnonzero(cuts)
+        words = cut_bytes(data, cuts).dictionary_encode()
+        ids = self._ids_of(words.dictionary)
+        return join_lists(ids, words.indices, np.searchsorted(cuts, offsets))
+
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """Neighboring words go to the tokenizer in one call wherever no token can join them."""
+        data, offsets = flat_bytes(words)
+        seams = offsets[1:-1]
+        seams = seams[(data[seams] != ord(" ")) | ~_is_visible(data[seams - 1])]
+        runs = (run.tobytes().decode() for run in np.split(data, seams))
+        ids = np.concatenate(list(map(self._encoding.encode_to_numpy, runs))).view(np.int32)
+        firsts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return pa.ListArray.from_arrays(firsts, ids)
 
 
 def token_ids(spark: SparkSession, text: Column | str, ranks_path: str | None = None) -> Column:
-    """The ids of the whole text, none for null. Names of special tokens are ordinary text."""
+    """The ids of the whole text, none for null.
+
+    Names of special tokens are ordinary text, and bytes that form no character count as U+FFFD.
+    """
     ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoding = None
+        encoder = None
         for texts in batches:
-            encoding = encoding or tiktoken.Encoding(
-                "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={}
-            )
-            for part in portions(np.diff(flat_bytes(texts)[1]), _BYTES_PER_PASS):
-                yield _encode(encoding, texts[part])
+            encoder = encoder or _WordEncoder(ranks.value)
+            for part in portions(pc.binary_length(texts).fill_null(0).to_numpy(), _BYTES_PER_PASS):
+                yield encoder(texts[part])
 
-    return encode(text)
+    return encode(F.make_valid_utf8(text))
