@@ -30,7 +30,7 @@ from tallyworks.llm.prefix_free import TRIGGER_BYTES
 from tallyworks.llm.storage import stored
 
 MIN_BYTES = 400
-GROUP_BYTES = 2**20
+GROUP_BYTES = 2**18
 
 _PHRASES_PER_WINDOW = 12
 _WINDOWS_PER_SECTION = 2**18
