@@ -32,16 +32,36 @@ def _cell(whole: Row, level: int) -> Column:
     return across * count + up
 
 
+def _within_reach(
+    points: DataFrame, contents: DataFrame, nearest: Column, farthest: Column, tolerance: float
+) -> DataFrame:
+    """Pair each point with those contents of its cells that could be or hold its nearest place.
+
+    ``nearest`` and ``farthest`` bound the distance of a pair. A point has hundreds of pairs and
+    keeps a few, so they are formed twice rather than shuffled: first to shorten its ``reach``, then
+    to filter by it.
+    """
+    reach = F.min(F.least("reach", farthest)).alias("reach")
+    reaches = points.join(contents, "cell").groupBy(*_AXES).agg(reach)
+    points = materialize(points.drop("reach").join(reaches, list(_AXES)), "reaches")
+    return points.join(contents, "cell").where(nearest <= F.col("reach") + 2 * tolerance)
+
+
 def _promising(points: DataFrame, cells: DataFrame, tolerance: float) -> DataFrame:
     """Move each point from its cells to those children that are within its ``reach``."""
     nearest = F.hypot(*(F.expr(f"greatest(low_{a} - {a}, {a} - high_{a}, 0)") for a in _AXES))
     farthest = F.hypot(*(F.expr(f"greatest({a} - low_{a}, high_{a} - {a})") for a in _AXES))
-    reach = F.least("reach", F.min(farthest).over(Window.partitionBy(*_AXES)))
-    met = points.join(cells, "cell").withColumn("reach", reach)
-    kept = met.where(nearest <= F.col("reach") + 2 * tolerance)
+    kept = _within_reach(points, cells, nearest, farthest, tolerance)
     return kept.select(*_AXES, "reach", F.col("child").alias("cell"), "is_leaf")
 
 
+def _candidates(points: DataFrame, sites: DataFrame, tolerance: float) -> DataFrame:
+    """Of the places in each point's cells, those that could be nearest, with their ``distance``."""
+    distance = F.expr("hypot(x - place_x, y - place_y)")
+    kept = _within_reach(points, sites, distance, distance, tolerance)
+    return kept.select(*_AXES, "place", distance.alias("distance"))
+
+
 def nearest_places(
     points: DataFrame, places: DataFrame, tolerance: float, places_per_leaf: int = PLACES_PER_LEAF
 ) -> DataFrame:
@@ -62,13 +82,13 @@ def nearest_places(
         cells = sites.groupBy(parent.alias("cell"), child.alias("child"))
         cells = materialize(cells.agg(is_leaf.alias("is_leaf"), *_extent()), "cells")
         reached = materialize(_promising(points, cells, tolerance), "reached-cells")
-        pairs.append(reached.where("is_leaf").join(sites, F.col("cell") == child))
+        leaves = reached.where("is_leaf")
+        pairs.append(_candidates(leaves, sites.withColumn("cell", child), tolerance))
         points = reached.where("NOT is_leaf").drop("is_leaf")
         if points.isEmpty():
             break
 
-    distance = F.expr("hypot(x - place_x, y - place_y)").alias("distance")
-    measured = reduce(DataFrame.union, pairs).select(*_AXES, "place", distance)
+    measured = reduce(DataFrame.union, pairs)
     least = F.min("distance").over(Window.partitionBy(*_AXES))
     tied = measured.withColumn("ties", F.col("distance") <= least + tolerance).where("ties")
     return first_rows(tied.drop("ties"), _AXES, 1, F.col("place"))

@@ -119,3 +119,19 @@ def executed_plan(table: DataFrame) -> str:
             kept.append(line)
             skip_from = indent if "== Initial Plan ==" in line else math.inf
     return "\n".join(kept)
+
+
+def shuffled(table: DataFrame, metric: str = "shuffleRecordsWritten") -> int:
+    """Run the query and add up a metric over its shuffles."""
+    table.collect()
+    total, nodes = 0, [table._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply(metric).value()
+        elif node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += map(node.children().apply, range(node.children().size()))
+    return total

@@ -105,6 +105,17 @@ def test_the_nearest_place_is_found_however_places_cluster(spark, places_per_lea
     assert_rows(nearest_places(*tables, 1e-10, places_per_leaf), expected)
 
 
+def test_nearest_places_tie_across_levels_and_need_a_place_and_a_point(spark, join_strategy):
+    plane = {"x": "double", "y": "double"}
+    crowd = [("a", 1 + 5e-11, 0.0), ("a", 1 + 5e-11, 0.0), (None, 1.125, 0.0)]
+    places = frame(spark, [("b", -1.0, 0.0), *crowd], {"place": "string", **plane})
+    points = frame(spark, [(0.0, 0.0), (-0.0, 0.0), (2.0, 0.0), (None, 0.0)], plane)
+    expected = [(0.0, 0.0, "a", 1.0), (2.0, 0.0, None, 0.875)]
+    assert_rows(nearest_places(points, places, 1e-10, places_per_leaf=1), expected)
+    assert nearest_places(points, places.limit(0), 1e-10).isEmpty()
+    assert nearest_places(points.limit(0), places, 1e-10).isEmpty()
+
+
 def test_ranks_keep_ties_and_skip_no_place(spark):
     scores = [("a", 9), ("a", 9), ("a", 5), ("a", 5), ("a", 1), (None, None), (None, 3)]
     rows = frame(spark, scores, {"key": "string", "score": "int"})

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from tallyworks.operators import sorting
 from tallyworks.operators.components import star_edges
+from tallyworks.operators.nearest import nearest_places
 from tallyworks.plans.books import queries as books
 from tallyworks.plans.candy import queries as candy
 from tallyworks.plans.fire import queries as fire
@@ -17,7 +18,7 @@ from tallyworks.plans.flights import queries as flights
 from tallyworks.plans.temperatures import queries as temperatures
 from tallyworks.session import temporary_settings
 from tallyworks.sources.tables import read_table
-from tests.support import executed_plan, sample_data
+from tests.support import executed_plan, sample_data, shuffled
 
 
 @pytest.fixture
@@ -142,3 +143,25 @@ def test_linked_calls_scan_the_raw_rows_once(spark, written_plans):
 def test_the_call_store_is_loaded_through_one_shuffle(spark, tmp_path, data_dirs, written_plans):
     CallStore(spark, str(tmp_path)).load(read_table(spark, data_dirs["awkward"], "fire_calls"))
     assert [plan.count("Exchange") for plan in written_plans] == [1]
+
+
+@pytest.fixture
+def written_tables(monkeypatch):
+    """The queries whose rows are written during a test."""
+    tables, start = [], DataFrameWriter.__init__
+
+    def recording(writer, table):
+        tables.append(table)
+        start(writer, table)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    return tables
+
+
+def test_the_pairs_that_a_nearest_search_compares_are_not_shuffled(spark, written_tables):
+    places = spark.range(4000).selectExpr("string(id) place", "rand(1) x", "rand(11) y")
+    points = spark.range(1000).selectExpr("rand(21) x", "rand(31) y")
+    found = nearest_places(points, places, 1e-10)
+    pairs_with_the_coarsest_grid = 1000 * 64
+    assert sum(map(shuffled, [*written_tables, found])) < pairs_with_the_coarsest_grid
+    assert found.count() == 1000
