@@ -10,7 +10,7 @@ from tallyworks.functions.places import is_plain_location, latitude, longitude
 from tallyworks.operators.aggregates import count_by
 from tallyworks.operators.nearest import nearest_places
 from tallyworks.operators.ranking import first_rows
-from tallyworks.plans.fire.calls import DISPATCH_KEY, once_per_dispatch
+from tallyworks.plans.fire.calls import DISPATCH_KEY, once_per_dispatch, without_copies
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.warehouse import Warehouse
 
@@ -63,10 +63,10 @@ def backfill_neighborhoods(raw: DataFrame, warehouse: Warehouse) -> Backfilled:
     """
     fills = materialize(_fills(raw), "fills")
     # Rows with a gap are joined apart, so the others are shuffled only to drop their copies.
-    gaps = raw.where(F.isnull("neighborhood")).distinct()
+    gaps = without_copies(raw.where(F.isnull("neighborhood")))
     gaps = gaps.join(fills, F.col("geo_location") == F.col("location"), "left")
     gaps = gaps.withColumn("neighborhood", F.col("usual")).drop("location", "usual")
-    rows = raw.where(F.isnotnull("neighborhood")).distinct().unionByName(gaps, True)
+    rows = without_copies(raw.where(F.isnotnull("neighborhood"))).unionByName(gaps, True)
     marked = rows.withColumn("neighborhood_filled", F.isnotnull("source_location"))
 
     table = warehouse.save_table(COMPLETED_CALLS, marked, overwrite=True)

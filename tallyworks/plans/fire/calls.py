@@ -12,6 +12,16 @@ LAYOUT = Layout(schemas.FIRE_CALL)
 DISPATCH_KEY = ("call_number", "unit_id")
 RESPONSE = "response_delayed_in_mins"
 SLOW_MINUTES = 5
+# Names and descriptions. Unlike codes and dates, they differ much in length from row to row.
+_FREE_TEXTS = {
+    "call_type",
+    "call_final_disposition",
+    "address",
+    "city",
+    "call_type_group",
+    "unit_type",
+    "neighborhood",
+}
 
 
 def typed(raw: DataFrame) -> DataFrame:
@@ -51,3 +61,18 @@ def once_per_dispatch(calls: DataFrame, *columns: Column | str) -> DataFrame:
     Projecting first keeps the shuffle narrow, and each task drops its own copies before it.
     """
     return calls.select(*DISPATCH_KEY, *columns).distinct()
+
+
+def shuffle_order(calls: DataFrame) -> list[str]:
+    """The columns as they are cheapest to shuffle: numbers, then codes and dates, then free text.
+
+    A shuffled row records where each of its texts starts. Behind a text of varying length all
+    those positions vary too, and compress badly.
+    """
+    types = dict(calls.dtypes)
+    return sorted(types, key=lambda name: (types[name] == "string", name in _FREE_TEXTS))
+
+
+def without_copies(calls: DataFrame) -> DataFrame:
+    """The distinct whole rows. ``distinct`` would shuffle their columns in an order of its own."""
+    return calls.groupBy(shuffle_order(calls)).agg({}).select(calls.columns)

@@ -10,7 +10,7 @@ from tallyworks.plans.candy import analysis as candy
 from tallyworks.plans.fire import analysis as fire
 from tallyworks.plans.fire import loading, publishing
 from tallyworks.plans.fire.backfill import backfill_neighborhoods
-from tallyworks.plans.fire.calls import typed
+from tallyworks.plans.fire.calls import typed, without_copies
 from tallyworks.plans.fire.corrections import CallStore, refresh_years
 from tallyworks.plans.fire.duckdb_sql import TYPED_CALLS
 from tallyworks.plans.fire.history import as_of, save_history
@@ -29,7 +29,7 @@ from tallyworks.session import temporary_settings
 from tallyworks.sources import schemas
 from tallyworks.sources.files import Folder
 from tallyworks.sources.warehouse import Warehouse
-from tests.awkward_tables import dispatch, fire_line, update
+from tests.awkward_tables import FIRE_CALLS, dispatch, fire_line, update
 from tests.stopping import Stopped, stop_at
 from tests.support import assert_rows, duck, frame, parquet_files, tuples, write_lines
 
@@ -145,6 +145,15 @@ def test_the_calls_can_be_read_as_of_any_time(spark, tmp_path, join_strategy):
         assert_rows(as_of(history, datetime(2019, 1, day)).select("call_number", "delay"), expected)
 
 
+def test_only_rows_equal_in_all_columns_are_copies(spark):
+    odd = [{}, dispatch(None), dispatch(1, None), dispatch(1, city=""), dispatch(9, delay=-0.0)]
+    raw = frame(spark, 2 * [*FIRE_CALLS, *odd], schemas.FIRE_CALL)
+    found = without_copies(raw)
+    assert found.schema == raw.schema
+    assert sorted(map(repr, tuples(found))) == sorted(map(repr, tuples(raw.distinct())))
+    assert without_copies(raw.limit(0)).isEmpty()
+
+
 def test_the_backfill_marks_what_it_fills_and_changes_nothing_else(spark, tmp_path):
     known = 3 * [dispatch(1, neighborhood="Copies", geo_location="(1, 1)")]
     known += [dispatch(n, neighborhood="Hills", geo_location="(1, 1)") for n in (2, 3)]

@@ -11,6 +11,8 @@ from tallyworks.operators.nearest import nearest_places
 from tallyworks.plans.books import queries as books
 from tallyworks.plans.candy import queries as candy
 from tallyworks.plans.fire import queries as fire
+from tallyworks.plans.fire.backfill import backfill_neighborhoods
+from tallyworks.plans.fire.calls import without_copies
 from tallyworks.plans.fire.corrections import CallStore
 from tallyworks.plans.fire.events import linked_calls
 from tallyworks.plans.flights import airports
@@ -18,6 +20,7 @@ from tallyworks.plans.flights import queries as flights
 from tallyworks.plans.temperatures import queries as temperatures
 from tallyworks.session import temporary_settings
 from tallyworks.sources.tables import read_table
+from tallyworks.sources.warehouse import Warehouse
 from tests.support import executed_plan, sample_data, shuffled
 
 
@@ -165,3 +168,18 @@ def test_the_pairs_that_a_nearest_search_compares_are_not_shuffled(spark, writte
     pairs_with_the_coarsest_grid = 1000 * 64
     assert sum(map(shuffled, [*written_tables, found])) < pairs_with_the_coarsest_grid
     assert found.count() == 1000
+
+
+def shuffled_bytes(table):
+    return shuffled(table, "shuffleBytesWritten")
+
+
+def test_the_completed_calls_take_less_shuffle_than_a_distinct(spark, tmp_path, written_tables):
+    raw = read_table(spark, sample_data("sf0.01"), "fire_calls")
+    backfill_neighborhoods(raw, Warehouse(spark, str(tmp_path)))
+    assert shuffled_bytes(written_tables[-1]) < 0.9 * shuffled_bytes(raw.distinct())
+
+
+def test_each_task_drops_its_own_copies_of_a_dispatch(spark):
+    copies = spark.range(0, 1000, numPartitions=4).selectExpr("id % 2 call_number", "'E1' unit_id")
+    assert shuffled(without_copies(copies)) == 4 * 2
