Shuffle the call store's rows with free text last

Symptom: fire_year_refresh shuffled 214 MB for 31 MB of calls and corrections (980,000 rows).
Evidence: 203 MB were whole rows, 178 MB of them in the load; texts of varying length stood between the other columns, so the rows compressed badly.
Fix: Load and merge shuffle numbers first, then codes and dates, then free text; stored files keep their column order. The load's task sizes, given in compressed bytes, shrink to match so that tasks do not grow.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 526 -> 563 s, shuffle 2.17 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.64 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 872 -> 503 MB; at 6 GB of input CPU 2995 -> 2419 s, shuffle 17.45 -> 16.04 GB, spill 22.24 -> 6.15 GB, read 3.54 -> 3.98 GB, longest task 63 -> 29 s, peak JVM execution memory of a task 3188 -> 1141 MB; with hot keys, at 1 GB of input CPU 509 -> 565 s, shuffle 2.18 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.64 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 872 -> 503 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.parsing import us_date
 from tallyworks.operators.aggregates import count_by
 from tallyworks.operators.ranking import first_rows
-from tallyworks.plans.fire.calls import DISPATCH_KEY
+from tallyworks.plans.fire.calls import DISPATCH_KEY, shuffle_order, without_copies
 from tallyworks.session import temporary_settings
 from tallyworks.sources import schemas
 from tallyworks.sources.partitioned import Partition, PartitionedTable
@@ -15,9 +15,10 @@ from tallyworks.sources.tables import literal_table
 
 _YEAR = "incident_year"
 # Every task of a load writes a file for each year, so small tasks would leave tiny files.
+# These are compressed sizes: the better the rows compress, the more of them a task must hold.
 _LARGE_TASKS = {
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "512m",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "400m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "6m",
 }
 
 
@@ -51,7 +52,7 @@ class CallStore:
             name: F.lit(None).cast(schemas.FIRE_CALL_UPDATE[name])
             for name in ("update_id", "changed_at")
         }
-        rows = _with_year(raw.distinct()).withColumns(uncorrected)
+        rows = _with_year(without_copies(raw)).withColumns(uncorrected)
         with temporary_settings(self.table.spark, _LARGE_TASKS):
             self.table.replace(self.table.partitions(), rows)
 
@@ -71,14 +72,16 @@ class CallStore:
         corrected keys small enough to broadcast, those years are rewritten without a shuffle.
         """
         key = list(DISPATCH_KEY)
-        offered = materialize(_with_year(newest_versions(updates)), "corrections")
-        stored = self.table.read().select(*key, _YEAR, _version().alias("old"))
+        newest = newest_versions(updates.select(shuffle_order(updates)))
+        offered = materialize(_with_year(newest), "corrections")
+        whole = self.table.read()
+        stored = whole.select(*key, _YEAR, _version().alias("old"))
         matches = stored.join(offered.select(*key, _version().alias("new")), key)
         matches = materialize(matches.selectExpr(*key, _YEAR, "new < old AS stale"), "matches")
         winners = offered.join(matches.where("stale"), key, "left_anti")
         replaced = matches.where("NOT stale")
         if years := self.table.partitions_of(winners.select(_YEAR).union(replaced.select(_YEAR))):
-            kept = self.table.read(years).join(replaced, key, "left_anti")
+            kept = self.table.read(years, shuffle_order(whole)).join(replaced, key, "left_anti")
             self.table.replace(years, kept.unionByName(self.table.gathered(winners)))
         return years
 

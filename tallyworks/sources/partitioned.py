@@ -9,7 +9,7 @@ One job at a time may hold a table, and the file system must rename folders atom
 programs read ``<folder>/data`` like any Parquet folder.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,13 +63,20 @@ class PartitionedTable:
         """The partitions into which the rows fall."""
         return {row[0] for row in rows.select(self.partition_column).distinct().collect()}
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The rows, or those of some partitions. The files of the others are not even listed."""
+    def read(
+        self, partitions: Collection[Partition] | None = None, column_order: Sequence[str] = ()
+    ) -> DataFrame:
+        """The rows, or those of some partitions. The files of the others are not even listed.
+
+        ``column_order`` lists the columns as the scan is to give them, except that Spark puts the
+        partition column last. A join shuffles rows as they were scanned, not as they were selected.
+        """
+        columns = {name: self.columns[name] for name in column_order or self.columns}
         wanted = [each for each in self.partitions() if partitions is None or each in partitions]
         if not wanted:
-            return literal_table(self.spark, [], self.columns)
+            return literal_table(self.spark, [], columns)
         data = f"{self._folder.path}/data"
-        reader = self.spark.read.schema(schemas.ddl(self.columns)).option("basePath", data)
+        reader = self.spark.read.schema(schemas.ddl(columns)).option("basePath", data)
         return reader.parquet(*(f"{data}/{self._name(partition)}" for partition in wanted))
 
     def gathered(self, rows: DataFrame) -> DataFrame:

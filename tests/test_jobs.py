@@ -267,6 +267,19 @@ def test_merges_survive_a_stop_a_repeat_and_a_stale_batch(spark, tmp_path, store
     assert_rows(store.rows().select("call_number", "delay", "update_id"), expected)
 
 
+def test_the_store_keeps_its_columns_null_keys_and_unequal_rows(spark, tmp_path, join_strategy):
+    rows = [dispatch(1), dispatch(1, city=""), dispatch(2), dispatch(2, city=""), dispatch(3, None)]
+    changes = [update(1, 1, 2, city="New"), update(2, 1, 3, unit_id=None, city="New")]
+    store = CallStore(spark, str(tmp_path))
+    store.load(frame(spark, 2 * [*rows, {}], schemas.FIRE_CALL))
+    years = refresh_years(store, frame(spark, 2 * changes, schemas.FIRE_CALL_UPDATE))
+    assert_rows(years, [(2018, 5, 5, True), (None, 1, 1, False)])
+    expected = [(1, None), (1, ""), (2, "New"), (3, None), (3, "New"), (None, None)]
+    assert_rows(store.rows().select("call_number", "city"), expected)
+    for file in parquet_files(tmp_path / "data"):
+        assert spark.read.parquet(str(file)).dtypes == list(schemas.FIRE_CALL_UPDATE.items())
+
+
 def test_the_flight_analysis_writes_sorted_reports(spark, tmp_path, flight_files):
     for _ in range(2):
         sizes = flights.run(spark, flight_files, str(tmp_path / "out"))

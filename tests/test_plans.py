@@ -183,3 +183,19 @@ def test_the_completed_calls_take_less_shuffle_than_a_distinct(spark, tmp_path,
 def test_each_task_drops_its_own_copies_of_a_dispatch(spark):
     copies = spark.range(0, 1000, numPartitions=4).selectExpr("id % 2 call_number", "'E1' unit_id")
     assert shuffled(without_copies(copies)) == 4 * 2
+
+
+def test_the_call_store_is_loaded_with_less_shuffle_than_distinct(spark, tmp_path, written_tables):
+    raw = read_table(spark, sample_data("sf0.01"), "fire_calls")
+    CallStore(spark, str(tmp_path)).load(raw)
+    assert sum(map(shuffled_bytes, written_tables)) < 0.9 * shuffled_bytes(raw.distinct())
+
+
+def test_a_merge_takes_up_whole_rows_with_free_text_last(spark, tmp_path, data_dirs, written_plans):
+    store = CallStore(spark, str(tmp_path))
+    store.load(read_table(spark, data_dirs["awkward"], "fire_calls"))
+    store.merge(read_table(spark, data_dirs["awkward"], "fire_call_updates"))
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", written_plans[-1])
+    whole_rows = [columns for columns in scans if "call_type#" in columns]
+    assert len(whole_rows) == 2
+    assert all(re.search("call_date#.*call_type#", columns) for columns in whole_rows)
