Spare large batches of corrections one shuffle

Symptom: With many corrections, fire_year_refresh shuffled their whole rows three times.
Evidence: The anti-join that drops stale versions was planned by the size of all matched keys, so it became a sort-merge join even when no version was stale.
Fix: The stale keys are stored by themselves, and Spark chooses the join from their true size. No broadcast is forced.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 526 -> 563 s, shuffle 2.17 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.64 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 872 -> 503 MB; at 6 GB of input CPU 2995 -> 2419 s, shuffle 17.45 -> 16.04 GB, spill 22.24 -> 6.15 GB, read 3.54 -> 3.98 GB, longest task 63 -> 29 s, peak JVM execution memory of a task 3188 -> 1141 MB; with hot keys, at 1 GB of input CPU 509 -> 565 s, shuffle 2.18 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.64 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 872 -> 503 MB.

@@ -78,7 +78,9 @@ class CallStore:
         stored = whole.select(*key, _YEAR, _version().alias("old"))
         matches = stored.join(offered.select(*key, _version().alias("new")), key)
         matches = materialize(matches.selectExpr(*key, _YEAR, "new < old AS stale"), "matches")
-        winners = offered.join(matches.where("stale"), key, "left_anti")
+        # Spark would size the stale keys like all matches, and shuffle whole rows even for none.
+        stale = materialize(matches.where("stale").select(*key), "stale-keys")
+        winners = offered.join(stale, key, "left_anti")
         replaced = matches.where("NOT stale")
         if years := self.table.partitions_of(winners.select(_YEAR).union(replaced.select(_YEAR))):
             kept = self.table.read(years, shuffle_order(whole)).join(replaced, key, "left_anti")

@@ -199,3 +199,11 @@ def test_a_merge_takes_up_whole_rows_with_free_text_last(spark, tmp_path, data_d
     whole_rows = [columns for columns in scans if "call_type#" in columns]
     assert len(whole_rows) == 2
     assert all(re.search("call_date#.*call_type#", columns) for columns in whole_rows)
+
+
+def test_a_large_batch_without_stale_versions_is_not_shuffled_again(spark, tmp_path, written_plans):
+    store = CallStore(spark, str(tmp_path))
+    store.load(read_table(spark, sample_data("sf0.01"), "fire_calls"))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        store.merge(read_table(spark, sample_data("sf0.01"), "fire_call_updates"))
+    assert written_plans[-1].count("SortMergeJoin") == 1
