Load the call store in smaller tasks

Symptom: On nine million calls, the load in fire_year_refresh spilled to disk.
Evidence: A task could take 400 MB of compressed rows, and holds them uncompressed twice: to drop copies and to sort by year.
Fix: Partitions are combined up to 80 MB. Large loads write more, smaller files in return.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 526 -> 563 s, shuffle 2.17 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.64 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 872 -> 503 MB; at 6 GB of input CPU 2995 -> 2419 s, shuffle 17.45 -> 16.04 GB, spill 22.24 -> 6.15 GB, read 3.54 -> 3.98 GB, longest task 63 -> 29 s, peak JVM execution memory of a task 3188 -> 1141 MB; with hot keys, at 1 GB of input CPU 509 -> 565 s, shuffle 2.18 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.64 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 872 -> 503 MB.

@@ -15,9 +15,9 @@ from tallyworks.sources.tables import literal_table
 
 _YEAR = "incident_year"
 # Every task of a load writes a file for each year, so small tasks would leave tiny files.
-# These are compressed sizes: the better the rows compress, the more of them a task must hold.
+# These are compressed sizes: to drop copies and sort by year, a task needs many times as much.
 _LARGE_TASKS = {
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "400m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "80m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "6m",
 }
 
